@@ -1,0 +1,39 @@
+"""Writers for raw, silver and gold tables.
+
+Tables are folders of Parquet files replaced in full on every run, so a
+rerun after a failure leaves the same tables as one clean run.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def table_path(root: str, name: str) -> str:
+    return os.path.join(root, name)
+
+
+def write_table(df: DataFrame, root: str, name: str, partition_by=None, fmt: str = "parquet") -> str:
+    """Replace table ``name`` under ``root`` with ``df``; returns its path."""
+    path = table_path(root, name)
+    writer = df.write.mode("overwrite").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+    return path
+
+
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    return spark.read.format(fmt).load(table_path(root, name))
+
+
+def land_raw(feeds: dict[str, DataFrame], root: str, fmt: str = "parquet") -> dict[str, str]:
+    """Write every feed unchanged as a raw table (full overwrite)."""
+    return {name: write_table(df, root, name, fmt=fmt) for name, df in feeds.items()}
+
+
+def publish(tables: list[tuple[str, DataFrame]], root: str, fmt: str = "parquet") -> dict[str, str]:
+    """Write tables in the given order (dimensions before facts), each a full overwrite."""
+    return {name: write_table(df, root, name, fmt=fmt) for name, df in tables}
