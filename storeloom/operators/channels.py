@@ -95,9 +95,18 @@ MARKETPLACE_TIE_COLUMNS = (
 )
 
 
-def dedup_marketplace(typed: DataFrame, latest: bool = False) -> DataFrame:
+def dedup_marketplace(typed: DataFrame, latest: bool = False, extra_aggs=()) -> DataFrame:
     """One row per marketplace order id under :func:`marketplace_order_rule`."""
-    return keep_first(typed, ["order_id"], marketplace_order_rule(latest), list(MARKETPLACE_TIE_COLUMNS))
+    return keep_first(typed, ["order_id"], marketplace_order_rule(latest), list(MARKETPLACE_TIE_COLUMNS),
+                      extra_aggs)
+
+
+def marketplace_dedup_latest(raw: DataFrame) -> DataFrame:
+    """Alternative dedup keeping the latest purchase per order id, with the id's row count."""
+    kept = dedup_marketplace(marketplace_typed(raw), latest=True,
+                             extra_aggs=[F.count(F.lit(1)).alias("duplicate_rows")])
+    return kept.select("order_id", "order_date_utc", "order_status", "sku", "quantity",
+                       money("item_price").alias("item_price"), "duplicate_rows")
 
 
 def clean_marketplace(raw: DataFrame, skus: DataFrame) -> DataFrame:

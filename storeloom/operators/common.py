@@ -62,7 +62,7 @@ def sort_key(order) -> list[Column]:
     return fields
 
 
-def keep_first(df: DataFrame, keys, order, columns=None) -> DataFrame:
+def keep_first(df: DataFrame, keys, order, columns=None, extra_aggs=()) -> DataFrame:
     """One row per ``keys``: the row that sorts first under ``order``.
 
     ``order`` is a list of ``(column, descending)`` pairs with NULLs last;
@@ -77,5 +77,6 @@ def keep_first(df: DataFrame, keys, order, columns=None) -> DataFrame:
     tie_break = [(F.col(c), False) for c in columns]
     key_fields = sort_key(list(order) + tie_break)
     payload = F.struct(*[F.col(c).alias(c) for c in columns]).alias("_row")
-    best = df.groupBy(*keys).agg(F.min(F.struct(*key_fields, payload)).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in columns])
+    best = df.groupBy(*keys).agg(F.min(F.struct(*key_fields, payload)).alias("_best"), *extra_aggs)
+    extra = [c for c in best.columns if c not in keys and c != "_best"]
+    return best.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in columns], *extra)

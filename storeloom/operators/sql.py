@@ -280,3 +280,328 @@ select customer_email, min(order_date_utc) as first_order_utc,
   strftime(min(order_date_utc), '%Y-%m') as cohort_month, count(distinct order_id) as order_count,
   count(*) as line_count, cast(sum(gross_sales) as decimal(18,2)) as lifetime_gross
 from customer_lines group by customer_email""", "customer_lines")
+
+# audits and reports
+
+ROWS_REMOVED = """
+select 'voided' as step, count(*) as rows_before,
+  count(*) filter (where financial_status is not null and financial_status <> 'voided') as rows_after,
+  count(*) - count(*) filter (where financial_status is not null and financial_status <> 'voided') as rows_removed
+from storefront_orders
+union all
+select 'duplicate', count(*), count(distinct order_id), count(*) - count(distinct order_id) from marketplace_orders"""
+
+step("social_checks", ("xw",), f"""
+select o.*,
+  ({mdy('o.order_date')}) is null as bad_date,
+  coalesce(o.currency = 'CAD', false) as is_cad,
+  (o.currency is null or o.currency not in ('USD', 'CAD')) as unknown_currency,
+  x.product_id is null as unmapped_sku,
+  coalesce(o.gross_sales < 0 or o.net_sales < 0, false) as negative_amount
+from social_orders o left join (select sku, product_id from xw where platform = 'TikTok') x on o.sku_id = x.sku""")
+
+SOCIAL_FEED_AUDIT = with_steps("""
+select count(*) as total_rows, count(*) filter (where bad_date) as date_failures,
+  count(*) filter (where is_cad) as cad_rows, count(*) filter (where unknown_currency) as unconverted_rows,
+  count(*) filter (where unmapped_sku) as unmapped_skus
+from social_checks""", "social_checks")
+
+ROWS_BY_PLATFORM = with_steps("""
+select 'fact_orders' as table_name, platform, count(*) as row_count from fact_orders group by platform
+union all
+select 'fact_financials', platform, count(*) from fact_financials group by platform""", "fact_orders", "fact_financials")
+
+NULL_PRODUCT_COUNT = with_steps("""
+select 'fact_orders' as table_name, platform, count(*) as total_rows,
+  count(*) filter (where product_id is null) as null_product_rows from fact_orders group by platform
+union all
+select 'fact_financials', platform, count(*), count(*) filter (where product_id is null)
+from fact_financials group by platform""", "fact_orders", "fact_financials")
+
+PLATFORM_ORDER_SUMMARY = with_steps(f"""
+select platform, count(*) as order_lines, cast(sum(gross_sales) as decimal(18,2)) as gmv,
+  {mean('gross_sales')} as avg_line_value
+from fact_orders group by platform""", "fact_orders")
+
+DATE_RANGE_BY_PLATFORM = with_steps("""
+select platform, min(order_date_utc) as first_order_utc, max(order_date_utc) as last_order_utc,
+  count(*) filter (where order_date_utc is null) as undated_rows
+from fact_orders group by platform""", "fact_orders")
+
+PLATFORM_FINANCIAL_SUMMARY = with_steps("""
+select platform, count(*) as row_count, cast(sum(gross_revenue) as decimal(18,2)) as gross_revenue,
+  cast(sum(platform_fee) as decimal(18,2)) as platform_fees,
+  cast(sum(fulfillment_fee) as decimal(18,2)) as fulfillment_fees,
+  cast(sum(affiliate_commission) as decimal(18,2)) as affiliate_costs,
+  cast(sum(net_revenue) as decimal(18,2)) as net_revenue
+from fact_financials group by platform""", "fact_financials")
+
+SILVER_VALIDATION_REPORT = with_steps("""
+select o.platform, o.order_rows, f.financial_rows, o.orders_without_product, f.financials_without_product,
+  o.first_order_utc, o.last_order_utc, o.gmv, f.net_revenue
+from (select platform, count(*) as order_rows, count(*) filter (where product_id is null) as orders_without_product,
+        min(order_date_utc) as first_order_utc, max(order_date_utc) as last_order_utc,
+        cast(sum(gross_sales) as decimal(18,2)) as gmv from fact_orders group by platform) o
+join (select platform, count(*) as financial_rows, count(*) filter (where product_id is null) as financials_without_product,
+        cast(sum(net_revenue) as decimal(18,2)) as net_revenue from fact_financials group by platform) f
+  on o.platform = f.platform""", "fact_orders", "fact_financials")
+
+UNMAPPED_SKUS = with_steps("""
+select platform, raw_sku, count(*) as line_count, cast(sum(quantity) as bigint) as units,
+  cast(sum(gross_sales) as decimal(18,2)) as gross_sales
+from (
+  select 'Shopify' as platform, raw_sku, quantity, gross_sales from clean_storefront where product_id is null
+  union all select 'Amazon', sku, quantity, item_price from clean_marketplace where product_id is null
+  union all select 'TikTok', raw_sku, quantity, gross_sales from clean_social where product_id is null
+) group by platform, raw_sku""", "clean_storefront", "clean_marketplace", "clean_social")
+
+SETTLEMENT_ORPHANS = """
+select order_id, count(*) as ledger_rows, count(distinct settlement_id) as batches,
+  cast(sum(cast(amount as decimal(18,2))) as decimal(18,2)) as total_amount,
+  cast(coalesce(sum(case when amount_description = 'Principal' then cast(amount as decimal(18,2)) end), 0)
+    as decimal(18,2)) as principal
+from settlement_ledger where order_id not in (select order_id from marketplace_orders where order_id is not null)
+group by order_id"""
+
+SETTLEMENT_RECONCILIATION = with_steps("""
+select m.order_id, m.item_price as expected_principal,
+  cast(coalesce(l.principal, 0) as decimal(18,2)) as settled_principal,
+  coalesce(l.ledger_rows, 0) as ledger_rows,
+  cast(coalesce(l.principal, 0) - m.item_price as decimal(18,2)) as difference,
+  case when coalesce(l.ledger_rows, 0) = 0 then 'missing'
+       when coalesce(l.principal, 0) - m.item_price = 0 then 'matched' else 'mismatch' end as status
+from clean_marketplace m
+left join (select order_id, count(*) as ledger_rows,
+             sum(case when amount_description = 'Principal' then cast(amount as decimal(18,2)) end) as principal
+           from settlement_ledger group by order_id) l on m.order_id = l.order_id
+where m.order_status = 'Shipped'""", "clean_marketplace")
+
+DATA_QUALITY_RULES = with_steps("""
+select 'email_missing' as rule, 'storefront_orders' as table_name, count(*) as rows_checked,
+  count(*) filter (where email is null or email = '') as violations from storefront_orders
+union all select 'status_invalid', 'storefront_orders', count(*),
+  count(*) filter (where financial_status is null or financial_status not in ('paid', 'refunded', 'partially_refunded', 'voided'))
+  from storefront_orders
+union all select 'line_repeated', 'storefront_orders', count(*), count(*) - (select count(*) from (select distinct * from storefront_orders))
+  from storefront_orders
+union all select 'order_id_reused', 'marketplace_orders', count(*), count(*) - count(distinct order_id) from marketplace_orders
+union all select 'ledger_row_repeated', 'settlement_ledger', count(*), count(*) - (select count(*) from (select distinct * from settlement_ledger))
+  from settlement_ledger
+union all select 'ledger_order_unknown', 'settlement_ledger', count(*),
+  count(*) filter (where order_id is null or order_id not in (select order_id from marketplace_orders where order_id is not null))
+  from settlement_ledger
+union all select 'date_unreadable', 'social_orders', count(*), count(*) filter (where bad_date) from social_checks
+union all select 'sku_unmapped', 'social_orders', count(*), count(*) filter (where unmapped_sku) from social_checks
+union all select 'currency_unknown', 'social_orders', count(*), count(*) filter (where unknown_currency) from social_checks
+union all select 'adjustment_order_unknown', 'social_adjustments', count(*),
+  count(*) filter (where related_order_id is null or related_order_id not in (select order_id from social_orders where order_id is not null))
+  from social_adjustments
+union all select 'adjustment_repeated', 'social_adjustments', count(*), count(*) - (select count(*) from (select distinct * from social_adjustments))
+  from social_adjustments
+union all select 'catalog_sku_repeated', 'product_catalog', (select count(*) from product_catalog),
+  (select coalesce(sum(n - 1), 0) from (select platform, sku, count(*) as n from (
+     select 'Shopify' as platform, storefront_sku as sku from product_catalog
+     union all select 'Amazon', marketplace_sku from product_catalog
+     union all select 'TikTok', social_sku from product_catalog) where sku is not null group by all))
+""", "social_checks")
+
+SOCIAL_QUARANTINE = with_steps("""
+select order_id, order_date, sku_id, currency, gross_sales,
+  concat_ws(',', case when bad_date then 'bad_date' end, case when unknown_currency then 'unknown_currency' end,
+    case when unmapped_sku then 'unmapped_sku' end, case when negative_amount then 'negative_amount' end) as reasons
+from social_checks where bad_date or unknown_currency or unmapped_sku or negative_amount""", "social_checks")
+
+MONTHLY_GMV = with_steps("""
+select strftime(order_date_utc, '%Y-%m') as order_month, platform, cast(sum(gross_sales) as decimal(18,2)) as gmv
+from fact_orders where order_date_utc is not null group by all""", "fact_orders")
+
+step("product_performance", ("fact_orders",), PRODUCT_PERFORMANCE[PRODUCT_PERFORMANCE.index("\nselect g.product_id"):])
+
+TOP_PRODUCTS_BY_NAME = with_steps("""
+select cast(row_number() over (order by total_gmv desc nulls last, product_name asc nulls last) as integer) as rank,
+  product_name, total_gmv, total_units
+from (select product_name, cast(sum(gmv) as decimal(18,2)) as total_gmv, cast(sum(units_sold) as bigint) as total_units
+      from product_performance group by product_name)
+order by total_gmv desc nulls last, product_name asc nulls last limit 5""", "product_performance")
+
+CHANNEL_MARGIN_SUMMARY = with_steps(f"""
+select platform, cast(sum(gross_revenue) as decimal(18,2)) as total_gross,
+  cast(sum(net_revenue) as decimal(18,2)) as total_net,
+  cast({mean('cast(fee_ratio_pct as decimal(18,2))')} as double) as avg_fee_ratio_pct,
+  cast({mean('cast(net_margin_pct as decimal(18,2))')} as double) as avg_net_margin_pct
+from channel_analysis_mart group by platform""", "channel_analysis_mart")
+
+EARLY_RETENTION = with_steps("select * from customer_cohort where months_since_first between 0 and 3",
+                             "customer_cohort")
+
+RETENTION_MATRIX = with_steps("select cohort_month, max(cohort_size) as cohort_size, " + ", ".join(
+    f"max(case when months_since_first = {i} then retention_rate_pct end) as m{i}" for i in range(13))
+    + " from customer_cohort group by cohort_month", "customer_cohort")
+
+# KPIs and dashboard datasets
+
+EXECUTIVE_SUMMARY = with_steps(f"""
+select o.gmv, o.orders, {half_up('o.total', 'o.orders')} as aov, f.net_revenue
+from (select cast(sum(gross_sales) as decimal(18,2)) as gmv, count(distinct (platform, order_id)) as orders,
+        sum(total) as total from fact_orders) o,
+     (select cast(sum(net_revenue) as decimal(18,2)) as net_revenue from fact_financials) f""",
+    "fact_orders", "fact_financials")
+
+CATEGORY_REVENUE = with_steps("""
+select c.category, o.platform, cast(sum(o.gross_sales) as decimal(18,2)) as gmv,
+  cast(sum(o.quantity) as bigint) as units, count(*) as lines
+from fact_orders o left join product_catalog c on o.product_id = c.product_id
+where o.product_id is not null group by all""", "fact_orders")
+
+REPORTING_WINDOW = with_steps("""
+select * from fact_orders
+where order_date_utc >= timestamp '2025-01-01 00:00:00' and order_date_utc < timestamp '2026-01-01 00:00:00'""",
+    "fact_orders")
+
+GMV_BY_GRAIN = with_steps("""
+select 'day' as grain, strftime(order_date_utc, '%Y-%m-%d') as grain_value,
+  cast(sum(gross_sales) as decimal(18,2)) as gmv, count(*) as lines
+from fact_orders where order_date_utc is not null group by 2
+union all select 'month', strftime(order_date_utc, '%Y-%m'), cast(sum(gross_sales) as decimal(18,2)), count(*)
+from fact_orders where order_date_utc is not null group by 2
+union all select 'platform', platform, cast(sum(gross_sales) as decimal(18,2)), count(*) from fact_orders group by 2""",
+    "fact_orders")
+
+step("apply_adjustments", ("clean_social",), f"""
+select s.order_id, s.order_date_utc, s.settlement_amount, coalesce(a.n, 0) as adjustment_count,
+  cast(coalesce(a.refund_total, 0) as decimal(18,2)) as refund_total,
+  cast(coalesce(a.correction_total, 0) as decimal(18,2)) as correction_total,
+  coalesce(a.refunded, false) as refunded,
+  cast(s.settlement_amount + coalesce(a.refund_total, 0) + coalesce(a.correction_total, 0) as decimal(18,2))
+    as adjusted_settlement
+from clean_social s left join (
+  select related_order_id, count(*) as n,
+    sum(case when adjustment_type = 'Refund' then {usd('adjustment_amount')} end) as refund_total,
+    sum(case when adjustment_type = 'Correction' then {usd('adjustment_amount')} end) as correction_total,
+    bool_or(adjustment_type = 'Refund') as refunded
+  from (select distinct * from social_adjustments) group by related_order_id
+) a on s.order_id = a.related_order_id""")
+
+APPLY_ADJUSTMENTS = with_steps("select * from apply_adjustments", "apply_adjustments")
+
+NET_REVENUE_KPI = with_steps("""
+select platform, order_month, gmv, fees, refunds, adjustment_refunds,
+  cast(gmv + fees - refunds - adjustment_refunds as decimal(18,2)) as net_revenue
+from (
+  select platform, order_month, cast(coalesce(sum(gmv), 0) as decimal(18,2)) as gmv,
+    cast(coalesce(sum(fees), 0) as decimal(18,2)) as fees, cast(coalesce(sum(refunds), 0) as decimal(18,2)) as refunds,
+    cast(-coalesce(sum(adj), 0) as decimal(18,2)) as adjustment_refunds
+  from (
+    select platform, strftime(order_date_utc, '%Y-%m') as order_month, gross_sales as gmv, null as fees,
+      case when order_status in ('refunded', 'Cancelled') then gross_sales end as refunds, null as adj from fact_orders
+    union all select platform, strftime(order_date_utc, '%Y-%m'), null, platform_fee + fulfillment_fee + affiliate_commission,
+      null, null from fact_financials
+    union all select 'TikTok', strftime(order_date_utc, '%Y-%m'), null, null, null, refund_total from apply_adjustments
+  ) group by platform, order_month)""", "fact_orders", "fact_financials", "apply_adjustments")
+
+step("monthly", ("fact_orders",), """
+select platform, strftime(order_date_utc, '%Y-%m') as order_month,
+  year(order_date_utc) * 12 + month(order_date_utc) - 1 as month_idx,
+  cast(sum(gross_sales) as decimal(18,2)) as gmv
+from fact_orders where order_date_utc is not null group by all""")
+
+MOM_GROWTH = with_steps(f"""
+select m.platform, m.order_month, m.gmv, p.gmv as prev_gmv, {pct('m.gmv - p.gmv', 'p.gmv')} as mom_growth_pct
+from monthly m left join monthly p on m.platform = p.platform and p.month_idx = m.month_idx - 1""", "monthly")
+
+TRUE_AOV = with_steps(f"""
+select *, {half_up('revenue', 'orders')} as aov from (
+  select platform, strftime(order_date_utc, '%Y-%m') as order_month, count(distinct order_id) as orders,
+    cast(sum(total) as decimal(18,2)) as revenue
+  from fact_orders where order_date_utc is not null group by all)""", "fact_orders")
+
+TOP_SKUS_BY_PERIOD = with_steps("""
+select r.order_month, r.rank, r.product_id, c.product_name, r.revenue, r.units from (
+  select *, cast(row_number() over (partition by order_month order by revenue desc nulls last, product_id) as integer) as rank
+  from (select strftime(order_date_utc, '%Y-%m') as order_month, product_id,
+          cast(sum(gross_sales) as decimal(18,2)) as revenue, cast(sum(quantity) as bigint) as units
+        from fact_orders where product_id is not null and order_date_utc is not null group by all)
+) r left join product_catalog c on r.product_id = c.product_id where r.rank <= 10""", "fact_orders")
+
+REFUND_RATE_KPI = with_steps(f"""
+select platform, orders, refunded_orders, {pct('refunded_orders', 'orders')} as refund_rate_pct from (
+  select o.platform, count(*) as orders,
+    count(*) filter (where o.refund or (o.platform = 'TikTok' and a.order_id is not null)) as refunded_orders
+  from (select platform, order_id, bool_or(order_status in ('refunded', 'Cancelled')) as refund
+        from fact_orders group by all) o
+  left join (select distinct related_order_id as order_id from social_adjustments where adjustment_type = 'Refund') a
+    on o.order_id = a.order_id
+  group by o.platform)""", "fact_orders")
+
+FEE_RATIO_KPI = with_steps(f"""
+select platform, order_month, gmv, fees, case when n > 0 then {pct('fees', 'gmv')} end as fee_ratio_pct from (
+  select platform, order_month, cast(sum(gmv) as decimal(18,2)) as gmv,
+    cast(abs(coalesce(sum(fees), 0)) as decimal(18,2)) as fees, sum(n) as n
+  from (
+    select platform, strftime(order_date_utc, '%Y-%m') as order_month, gross_sales as gmv, null as fees, 1 as n
+    from fact_orders where order_date_utc is not null
+    union all select platform, strftime(order_date_utc, '%Y-%m'), null,
+      platform_fee + fulfillment_fee + affiliate_commission, 0
+    from fact_financials where order_date_utc is not null
+  ) group by platform, order_month)""", "fact_orders", "fact_financials")
+
+CHANNEL_MIX = with_steps(f"""
+select order_month, platform, gmv, month_gmv, {pct('gmv', 'month_gmv')} as share_pct from (
+  select order_month, platform, gmv, cast(sum(gmv) over (partition by order_month) as decimal(18,2)) as month_gmv
+  from monthly)""", "monthly")
+
+REPEAT_PURCHASE_RATE = with_steps(f"""
+select quarter, customers, repeat_customers, {pct('repeat_customers', 'customers')} as repeat_rate_pct from (
+  select quarter, count(*) as customers, count(*) filter (where n >= 2) as repeat_customers from (
+    select year(order_date_utc) || '-Q' || quarter(order_date_utc) as quarter, customer_email,
+      count(distinct order_id) as n
+    from customer_lines group by all) group by quarter)""", "customer_lines")
+
+CREATOR_ROI = with_steps(f"""
+select *, cast({half_up('creator_gmv', 'commission')} as double) as roi from (
+  select lower(regexp_replace(affiliate_creator, '^\\s+|\\s+$', '', 'g')) as creator,
+    strftime(order_date_utc, '%Y-%m') as order_month, count(*) as orders,
+    cast(sum(gross_sales) as decimal(18,2)) as creator_gmv,
+    cast(abs(sum(affiliate_commission)) as decimal(18,2)) as commission
+  from clean_social
+  where lower(regexp_replace(affiliate_creator, '^\\s+|\\s+$', '', 'g')) <> ''
+  group by all)""", "clean_social")
+
+step("weekly", ("fact_orders",), """
+select platform, cast(date_trunc('week', order_date_utc) as date) as week_start,
+  cast(sum(gross_sales) as decimal(18,2)) as gmv
+from fact_orders where order_date_utc is not null group by all""")
+
+PERIOD_OVER_PERIOD = with_steps(f"""
+select w.platform, w.week_start, w.gmv, p.gmv as prev_week_gmv, y.gmv as prev_year_gmv,
+  {pct('w.gmv - p.gmv', 'p.gmv')} as wow_pct, {pct('w.gmv - y.gmv', 'y.gmv')} as yoy_pct
+from weekly w
+left join weekly p on p.platform = w.platform and p.week_start = w.week_start - 7
+left join weekly y on y.platform = w.platform and y.week_start = w.week_start - 364""", "weekly")
+
+
+STOREFRONT_PROCESSING_FEE = with_steps("""
+select order_id, lines, order_total, processing_fee, cast(order_total + processing_fee as decimal(18,2)) as net_after_fee
+from (select order_id, count(*) as lines, cast(sum(total) as decimal(18,2)) as order_total,
+        cast(-round(cast(sum(total) as decimal(18,2)) * 0.029 + 0.30, 2) as decimal(18,2)) as processing_fee
+      from clean_storefront where order_status = 'paid' group by order_id)""", "clean_storefront")
+
+CONVERT_CURRENCY_DATED = f"""
+select o.order_id, cast(o.d as date) as order_date, o.currency,
+  case when o.currency = 'USD' then null else r.rate_date end as rate_date,
+  case when o.currency = 'USD' then 1.0 else r.usd_per_unit end as rate,
+  cast(round(cast(o.gross_sales as decimal(18,2)) * cast(case when o.currency = 'USD' then 1.0 else r.usd_per_unit end as decimal(18,8)), 2) as decimal(18,2)) as gross_usd,
+  cast(round(cast(o.net_sales as decimal(18,2)) * cast(case when o.currency = 'USD' then 1.0 else r.usd_per_unit end as decimal(18,8)), 2) as decimal(18,2)) as net_usd,
+  cast(round(cast(o.settlement_amount as decimal(18,2)) * cast(case when o.currency = 'USD' then 1.0 else r.usd_per_unit end as decimal(18,8)), 2) as decimal(18,2)) as settlement_usd
+from (select *, {mdy('order_date')} as d from social_orders) o
+left join lateral (
+  select rate_date, usd_per_unit from (select distinct * from fx_rates) f
+  where f.currency_code = o.currency and f.rate_date <= cast(o.d as date)
+  order by rate_date desc limit 1) r on true
+where o.d is not null"""
+
+MARKETPLACE_DEDUP_LATEST = with_steps(f"""
+select order_id, order_date_utc, order_status, sku, quantity, cast(item_price as decimal(18,2)) as item_price,
+  count(*) over (partition by order_id) as duplicate_rows
+from mp_typed
+qualify row_number() over (partition by order_id order by {MARKETPLACE_ORDER_LATEST}) = 1""", "mp_typed")

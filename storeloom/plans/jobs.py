@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import channels, facts, marts, settlement
+from ..config import MARKETPLACE, SOCIAL, STOREFRONT
+from ..operators import adjustments, channels, facts, kpi, marts, quality, reports, settlement
 from ..operators.catalog import sku_crosswalk as _crosswalk
 from .model import Model
 
@@ -94,3 +95,222 @@ def customer_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_first_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
     """First purchase, cohort and lifetime value per known storefront customer."""
     return marts.customer_first_purchase(Model(spark, base_dir).fact_orders)
+
+
+# audits and reports
+
+def rows_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows dropped by the voided-line filter and the marketplace dedup."""
+    m = Model(spark, base_dir)
+    return reports.rows_removed(m.raw("storefront_orders"), m.raw("marketplace_orders"))
+
+
+def social_feed_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data-quality counts of the social feed."""
+    m = Model(spark, base_dir)
+    return reports.social_feed_audit(m.raw("social_orders"), m.skus(SOCIAL))
+
+
+def rows_by_platform(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of both facts per platform."""
+    m = Model(spark, base_dir)
+    return reports.rows_by_platform(m.fact_orders, m.fact_financials)
+
+
+def null_product_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact rows without a product per fact and platform."""
+    m = Model(spark, base_dir)
+    return reports.null_product_count(m.fact_orders, m.fact_financials)
+
+
+def platform_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, GMV and mean line value per platform."""
+    return reports.platform_order_summary(Model(spark, base_dir).fact_orders)
+
+
+def date_range_by_platform(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First and last order time and undated lines per platform."""
+    return reports.date_range_by_platform(Model(spark, base_dir).fact_orders)
+
+
+def platform_financial_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Financial fact totals per platform."""
+    return reports.platform_financial_summary(Model(spark, base_dir).fact_financials)
+
+
+def silver_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per platform checks over both facts."""
+    m = Model(spark, base_dir)
+    return reports.silver_validation_report(m.fact_orders, m.fact_financials)
+
+
+def unmapped_skus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw SKUs that mapped to no product."""
+    m = Model(spark, base_dir)
+    sf = channels.clean_storefront(m.raw("storefront_orders"), m.skus(STOREFRONT),
+                                   extra=[F.col("lineitem_sku").alias("raw_sku")])
+    so = channels.clean_social(m.raw("social_orders"), m.skus(SOCIAL), extra=[F.col("sku_id").alias("raw_sku")])
+    return reports.unmapped_skus(sf, m.marketplace, so)
+
+
+def settlement_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger order ids missing from the marketplace export."""
+    m = Model(spark, base_dir)
+    return settlement.settlement_orphans(m.raw("settlement_ledger"), m.raw("marketplace_orders"))
+
+
+def settlement_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shipped order prices against settled principal."""
+    m = Model(spark, base_dir)
+    return settlement.settlement_reconciliation(m.marketplace, m.raw("settlement_ledger"))
+
+
+def data_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violation counts of the fixed data-quality rules."""
+    m = Model(spark, base_dir)
+    return quality.data_quality_rules(
+        m.raw("product_catalog"), m.raw("storefront_orders"), m.raw("marketplace_orders"),
+        m.raw("settlement_ledger"), m.raw("social_orders"), m.raw("social_adjustments"), m.skus(SOCIAL))
+
+
+def social_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Social orders set aside with the reasons they fail validation."""
+    m = Model(spark, base_dir)
+    return quality.social_quarantine(m.raw("social_orders"), m.skus(SOCIAL))
+
+
+def monthly_gmv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """GMV per month and platform from the daily mart."""
+    return reports.monthly_gmv(marts.daily_sales_summary(Model(spark, base_dir).fact_orders))
+
+
+def top_products_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five best-selling product names by GMV."""
+    m = Model(spark, base_dir)
+    return reports.top_products_by_name(marts.product_performance(m.fact_orders, m.dim_products, m.catalog_small))
+
+
+def channel_margin_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per platform totals and mean monthly fee ratio and margin."""
+    return reports.channel_margin_summary(marts.channel_analysis(Model(spark, base_dir).fact_financials))
+
+
+def early_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cohort cells for the first four months."""
+    return reports.early_retention(marts.customer_cohort(Model(spark, base_dir).fact_orders))
+
+
+def retention_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cohort-by-offset retention grid."""
+    return reports.retention_matrix(marts.customer_cohort(Model(spark, base_dir).fact_orders))
+
+
+# KPIs and dashboard datasets
+
+def executive_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline GMV, orders, AOV and net revenue."""
+    m = Model(spark, base_dir)
+    return kpi.executive_summary(m.fact_orders, m.fact_financials)
+
+
+def category_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """GMV, units and lines by category and platform."""
+    m = Model(spark, base_dir)
+    return kpi.category_revenue(m.fact_orders, m.dim_products, m.catalog_small)
+
+
+def reporting_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines inside the 2025 reporting year."""
+    return kpi.reporting_window(Model(spark, base_dir).fact_orders)
+
+
+def gmv_by_grain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """GMV by day, month and platform at once."""
+    return kpi.gmv_by_grain(Model(spark, base_dir).fact_orders)
+
+
+def apply_adjustments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Social orders with their refunds and corrections."""
+    m = Model(spark, base_dir)
+    return adjustments.apply_adjustments(m.social, m.raw("social_adjustments"))
+
+
+def net_revenue_kpi(spark: SparkSession, base_dir: str) -> DataFrame:
+    """KPI net revenue per platform and month."""
+    m = Model(spark, base_dir)
+    adj = adjustments.apply_adjustments(m.social, m.raw("social_adjustments"))
+    return kpi.net_revenue_kpi(m.fact_orders, m.fact_financials, adj)
+
+
+def mom_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-over-month GMV growth per platform."""
+    return kpi.mom_growth(Model(spark, base_dir).fact_orders)
+
+
+def true_aov(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average order value per platform and month."""
+    return kpi.true_aov(Model(spark, base_dir).fact_orders)
+
+
+def top_skus_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top ten products by revenue per month."""
+    m = Model(spark, base_dir)
+    return kpi.top_skus_by_period(m.fact_orders, m.dim_products, products_small=m.catalog_small)
+
+
+def refund_rate_kpi(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of refunded or cancelled orders per platform."""
+    m = Model(spark, base_dir)
+    return kpi.refund_rate_kpi(m.fact_orders, m.raw("social_adjustments"))
+
+
+def fee_ratio_kpi(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fees as a percentage of GMV per platform and month."""
+    m = Model(spark, base_dir)
+    return kpi.fee_ratio_kpi(m.fact_orders, m.fact_financials)
+
+
+def channel_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each platform's share of monthly GMV."""
+    return kpi.channel_mix(Model(spark, base_dir).fact_orders)
+
+
+def repeat_purchase_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarterly share of storefront customers with repeat orders."""
+    return kpi.repeat_purchase_rate(Model(spark, base_dir).fact_orders)
+
+
+def creator_roi(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Creator GMV per dollar of commission by creator and month."""
+    return kpi.creator_roi(Model(spark, base_dir).social)
+
+
+def period_over_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly GMV against last week and the same week last year."""
+    return kpi.period_over_period(Model(spark, base_dir).fact_orders)
+
+
+def unique_orders_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct orders per day and platform."""
+    return kpi.unique_orders_approx(Model(spark, base_dir).fact_orders)
+
+
+def order_value_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile order value per platform."""
+    return kpi.order_value_quantiles_approx(Model(spark, base_dir).fact_orders)
+
+
+def storefront_processing_fee(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated processing fee per paid storefront order."""
+    return kpi.storefront_processing_fee(Model(spark, base_dir).storefront)
+
+
+def convert_currency_dated(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Social orders converted at the rate in force on their date."""
+    m = Model(spark, base_dir)
+    return adjustments.convert_currency_dated(m.raw("social_orders"), m.raw("fx_rates"))
+
+
+def marketplace_dedup_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Marketplace dedup keeping the latest purchase per order id."""
+    return channels.marketplace_dedup_latest(Model(spark, base_dir).raw("marketplace_orders"))
