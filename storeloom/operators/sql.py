@@ -605,3 +605,32 @@ select order_id, order_date_utc, order_status, sku, quantity, cast(item_price as
   count(*) over (partition by order_id) as duplicate_rows
 from mp_typed
 qualify row_number() over (partition by order_id order by {MARKETPLACE_ORDER_LATEST}) = 1""", "mp_typed")
+
+# layered builds: row counts of the tables each layer writes
+
+RAW_LANDING = "\nunion all\n".join(
+    f"select '{n}' as table_name, count(*) as row_count from {n}" for n in
+    ("storefront_orders", "marketplace_orders", "settlement_ledger", "social_orders", "social_adjustments"))
+
+step("dim_customers", ("clean_storefront",), DIM_CUSTOMERS[DIM_CUSTOMERS.index("\nselect customer_email"):])
+step("daily_sales_summary", ("fact_orders",), DAILY_SALES_SUMMARY[DAILY_SALES_SUMMARY.index("\nselect strftime"):])
+
+SILVER_BUILD = with_steps("""
+select 'dim_products' as table_name, count(*) as row_count from product_catalog
+union all select 'dim_customers', count(*) from dim_customers
+union all select 'fact_orders', count(*) from fact_orders
+union all select 'fact_financials', count(*) from fact_financials""", "dim_customers", "fact_orders", "fact_financials")
+
+GOLD_BUILD = with_steps("""
+select 'daily_sales_summary' as table_name, count(*) as row_count from daily_sales_summary
+union all select 'product_performance', count(*) from product_performance
+union all select 'channel_analysis', count(*) from channel_analysis
+union all select 'customer_cohort', count(*) from customer_cohort""",
+    "daily_sales_summary", "product_performance", "channel_analysis", "customer_cohort")
+
+WEEKLY_REFRESH = with_steps(
+    "select 'raw' as layer, * from (" + RAW_LANDING + ")\nunion all select 'silver', * from (" +
+    SILVER_BUILD[SILVER_BUILD.index("\nselect 'dim_products'"):] + ")\nunion all select 'gold', * from (" +
+    GOLD_BUILD[GOLD_BUILD.index("\nselect 'daily_sales_summary'"):] + ")",
+    "dim_customers", "fact_orders", "fact_financials", "daily_sales_summary", "product_performance",
+    "channel_analysis", "customer_cohort")

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ..config import MARKETPLACE, SOCIAL, STOREFRONT
 from ..operators import adjustments, channels, facts, kpi, marts, quality, reports, settlement
 from ..operators.catalog import sku_crosswalk as _crosswalk
+from ..session import use_utc, work_dir
+from . import layers
 from .model import Model
 
 
@@ -314,3 +316,29 @@ def convert_currency_dated(spark: SparkSession, base_dir: str) -> DataFrame:
 def marketplace_dedup_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Marketplace dedup keeping the latest purchase per order id."""
     return channels.marketplace_dedup_latest(Model(spark, base_dir).raw("marketplace_orders"))
+
+
+# layered builds; tables go to a fresh folder below the session's checkpoint folder
+
+def raw_landing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the five raw exports and report their row counts."""
+    root = layers.refresh_dirs(work_dir(use_utc(spark), "raw_landing"))
+    return layers.raw_landing(spark, base_dir, root["raw"])
+
+
+def silver_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build and write the star schema from the exports; report rows written."""
+    root = layers.refresh_dirs(work_dir(use_utc(spark), "silver_build"))
+    return layers.silver_build(spark, base_dir, base_dir, root["silver"], root["reports"])
+
+
+def gold_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the star schema, then the four marts from it; report mart rows written."""
+    root = layers.refresh_dirs(work_dir(use_utc(spark), "gold_build"))
+    layers.silver_build(spark, base_dir, base_dir, root["silver"])
+    return layers.gold_build(spark, root["silver"], root["gold"], root["reports"])
+
+
+def weekly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw, silver and gold layers in order; one row per table written."""
+    return layers.weekly_refresh(use_utc(spark), base_dir, work_dir(spark, "weekly_refresh"))
