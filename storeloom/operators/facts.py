@@ -21,6 +21,8 @@ FACT_FINANCIAL_COLUMNS = (
     "fulfillment_fee", "affiliate_commission", "net_revenue",
 )
 
+ORDER_ITEM_COLUMNS = ("order_id", "platform", "line_number") + FACT_ORDER_COLUMNS[2:]
+
 DIM_CUSTOMER_COLUMNS = ("customer_email", "customer_name", "city", "state", "zip_code")
 
 ZERO = F.lit(0).cast(MONEY)
@@ -141,5 +143,4 @@ def fact_order_items(orders: DataFrame) -> DataFrame:
     w = Window.partitionBy("platform", "order_id").orderBy(
         *[F.col(c).asc_nulls_last() for c in first + rest])
     numbered = orders.withColumn("line_number", F.row_number().over(w))
-    cols = list(FACT_ORDER_COLUMNS)
-    return numbered.select("order_id", "platform", "line_number", *cols[2:])
+    return numbered.select(*ORDER_ITEM_COLUMNS)
