@@ -25,15 +25,16 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, registering a local one if unset."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="storeloom-checkpoints-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    local = tempfile.mkdtemp(prefix="storeloom-checkpoints-")
+    sc.setCheckpointDir(local)
+    return local
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
