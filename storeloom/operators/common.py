@@ -62,21 +62,34 @@ def sort_key(order) -> list[Column]:
     return fields
 
 
-def keep_first(df: DataFrame, keys, order, columns=None, extra_aggs=()) -> DataFrame:
-    """One row per ``keys``: the row that sorts first under ``order``.
+def best_row(order, columns) -> Column:
+    """Aggregate expression: the row (as a struct) that sorts first under ``order``.
 
     ``order`` is a list of ``(column, descending)`` pairs with NULLs last;
-    every output column is appended as a final tie-breaker, so the survivor
-    is fully determined by the data, never by partitioning.  Implemented as
-    a ``min`` of a struct, an ordinary aggregate: it is combined map-side
-    before the shuffle, so a key holding a large share of the rows never
-    reaches one task whole.
+    every payload column is appended as a final tie-breaker, so the survivor
+    is fully determined by the data, never by partitioning or arrival order.
+    Being a ``min``, it is combined map-side before a shuffle and kept as
+    ordinary aggregation state by a streaming query.
     """
-    keys = list(keys)
-    columns = list(columns or [c for c in df.columns if c not in keys])
     tie_break = [(F.col(c), False) for c in columns]
     key_fields = sort_key(list(order) + tie_break)
     payload = F.struct(*[F.col(c).alias(c) for c in columns]).alias("_row")
-    best = df.groupBy(*keys).agg(F.min(F.struct(*key_fields, payload)).alias("_best"), *extra_aggs)
-    extra = [c for c in best.columns if c not in keys and c != "_best"]
-    return best.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in columns], *extra)
+    return F.min(F.struct(*key_fields, payload))
+
+
+def unpack_best(df: DataFrame, keys, columns, best: str = "_best") -> DataFrame:
+    """Flatten the struct produced by :func:`best_row` back into columns."""
+    extra = [c for c in df.columns if c not in keys and c != best]
+    return df.select(*keys, *[F.col(f"{best}._row.{c}").alias(c) for c in columns], *extra)
+
+
+def keep_first(df: DataFrame, keys, order, columns=None, extra_aggs=()) -> DataFrame:
+    """One row per ``keys``: the row that sorts first under ``order`` (see :func:`best_row`).
+
+    An aggregate rather than a window, so a key holding a large share of the
+    rows never reaches one task whole.
+    """
+    keys = list(keys)
+    columns = list(columns or [c for c in df.columns if c not in keys])
+    best = df.groupBy(*keys).agg(best_row(order, columns).alias("_best"), *extra_aggs)
+    return unpack_best(best, keys, columns)

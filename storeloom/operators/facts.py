@@ -25,7 +25,8 @@ ORDER_ITEM_COLUMNS = ("order_id", "platform", "line_number") + FACT_ORDER_COLUMN
 
 DIM_CUSTOMER_COLUMNS = ("customer_email", "customer_name", "city", "state", "zip_code")
 
-ZERO = F.lit(0).cast(MONEY)
+def _zero():
+    return F.lit(0).cast(MONEY)
 
 
 def storefront_order_lines(storefront: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def marketplace_order_lines(marketplace: DataFrame) -> DataFrame:
     return marketplace.select(
         "order_id", F.lit(MARKETPLACE).alias("platform"), "order_date_utc", "product_id",
         "product_name", "quantity", "unit_price",
-        F.col("item_price").alias("gross_sales"), ZERO.alias("discount_amount"),
+        F.col("item_price").alias("gross_sales"), _zero().alias("discount_amount"),
         F.col("shipping_price").alias("shipping"), F.col("item_tax").alias("tax"),
         (F.col("item_price") + F.col("shipping_price") + F.col("item_tax")).cast(MONEY).alias("total"),
         "order_status", F.lit(UNKNOWN).alias("customer_email"), "state",
@@ -59,7 +60,7 @@ def social_order_lines(social: DataFrame) -> DataFrame:
         F.try_divide(F.col("gross_sales").cast("double"),
                      F.nullif(F.col("quantity"), F.lit(0))).alias("unit_price"),
         "gross_sales", F.col("seller_discount").alias("discount_amount"),
-        ZERO.alias("shipping"), ZERO.alias("tax"),
+        _zero().alias("shipping"), _zero().alias("tax"),
         F.col("settlement_amount").alias("total"),
         F.lit(SOCIAL_STATUS).alias("order_status"), F.lit(UNKNOWN).alias("customer_email"),
         F.lit(UNKNOWN).alias("state"), F.lit(BASE_CURRENCY).alias("currency"),
@@ -85,22 +86,22 @@ def fact_financials(storefront: DataFrame, wide: DataFrame, marketplace: DataFra
     """
     sf = storefront.select(
         "order_id", F.lit(STOREFRONT).alias("platform"), "order_date_utc", "product_id",
-        F.col("gross_sales").alias("gross_revenue"), ZERO.alias("platform_fee"),
-        ZERO.alias("fulfillment_fee"), ZERO.alias("affiliate_commission"),
+        F.col("gross_sales").alias("gross_revenue"), _zero().alias("platform_fee"),
+        _zero().alias("fulfillment_fee"), _zero().alias("affiliate_commission"),
         F.col("gross_sales").alias("net_revenue"),
     )
     dates = marketplace.select("order_id", "order_date_utc")
     mp = map_sku(wide, marketplace_skus, "sku").join(dates, "order_id", "left").select(
         "order_id", F.lit(MARKETPLACE).alias("platform"), "order_date_utc", "product_id",
         F.col("item_revenue").alias("gross_revenue"), F.col("referral_fee").alias("platform_fee"),
-        F.col("fba_fee").alias("fulfillment_fee"), ZERO.alias("affiliate_commission"),
+        F.col("fba_fee").alias("fulfillment_fee"), _zero().alias("affiliate_commission"),
         "net_revenue",
     )
     so = social.select(
         "order_id", F.lit(SOCIAL).alias("platform"), "order_date_utc", "product_id",
         F.col("net_sales").alias("gross_revenue"),
         (F.col("transaction_fee") + F.col("referral_fee")).cast(MONEY).alias("platform_fee"),
-        ZERO.alias("fulfillment_fee"), "affiliate_commission",
+        _zero().alias("fulfillment_fee"), "affiliate_commission",
         F.col("settlement_amount").alias("net_revenue"),
     )
     return union_all([sf, mp, so])

@@ -342,3 +342,57 @@ def gold_build(spark: SparkSession, base_dir: str) -> DataFrame:
 def weekly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw, silver and gold layers in order; one row per table written."""
     return layers.weekly_refresh(use_utc(spark), base_dir, work_dir(spark, "weekly_refresh"))
+
+
+# streaming jobs: each run processes everything available, keeping its
+# progress under a fresh folder below the session's checkpoint folder
+
+def _stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    from ..streaming import jobs as streaming
+
+    return streaming.read_stream(spark, base_dir, name, glob=f"{name}.parquet")
+
+
+def storefront_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned storefront lines appended by a streaming query; the committed table."""
+    from ..streaming import jobs as streaming
+
+    root = work_dir(use_utc(spark), "storefront_stream_ingest")
+    m = Model(spark, base_dir)
+    table, ckpt = f"{root}/table", f"{root}/checkpoint"
+    streaming.ingest_storefront(spark, _stream(spark, base_dir, "storefront_orders"), m.raw("product_catalog"),
+                                table, ckpt)
+    return streaming.read_ingested(spark, table)
+
+
+def marketplace_stream_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per marketplace order id maintained by a streaming query."""
+    from ..streaming import jobs as streaming
+
+    root = work_dir(use_utc(spark), "marketplace_stream_dedup")
+    m = Model(spark, base_dir)
+    table, ckpt = f"{root}/table", f"{root}/checkpoint"
+    streaming.dedup_marketplace(spark, _stream(spark, base_dir, "marketplace_orders"), m.raw("product_catalog"),
+                                table, ckpt)
+    return streaming.read_marketplace(spark, table)
+
+
+def settlement_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The widened ledger maintained by a streaming query."""
+    from ..streaming import jobs as streaming
+
+    root = work_dir(use_utc(spark), "settlement_stream_upsert")
+    table, ckpt = f"{root}/table", f"{root}/checkpoint"
+    streaming.widen_settlement(spark, _stream(spark, base_dir, "settlement_ledger"), table, ckpt)
+    return streaming.read_settlement(spark, table)
+
+
+def daily_sales_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily sales mart kept current by streaming queries over the three order exports."""
+    from ..streaming import jobs as streaming
+
+    root = work_dir(use_utc(spark), "daily_sales_stream")
+    m = Model(spark, base_dir)
+    streams = {n: _stream(spark, base_dir, n) for n in ("storefront_orders", "marketplace_orders", "social_orders")}
+    streaming.daily_sales(spark, streams, m.raw("product_catalog"), root)
+    return streaming.read_daily_sales(spark, root)
