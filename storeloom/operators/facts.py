@@ -76,27 +76,41 @@ def fact_orders(storefront: DataFrame, marketplace: DataFrame, social: DataFrame
     ])
 
 
-def fact_financials(storefront: DataFrame, wide: DataFrame, marketplace: DataFrame,
-                    social: DataFrame, marketplace_skus: DataFrame) -> DataFrame:
-    """Revenue, fees and net revenue per storefront line, settled marketplace item and social order.
+def marketplace_order_dates(marketplace_typed: DataFrame) -> DataFrame:
+    """The kept order time of every marketplace order id.
+
+    The dedup rule orders by time first (NULL last), so the kept row's time
+    is the id's earliest time: a hash aggregate on one column instead of the
+    full dedup, exact by construction.
+    """
+    return marketplace_typed.groupBy("order_id").agg(F.min("order_date_utc").alias("order_date_utc"))
+
 
-    Marketplace rows are the widened ledger, dated from the deduplicated
-    order of the same id (unique on that side, so the join keeps the row
-    count; ids without an order stay undated).
+def marketplace_financial_rows(wide: DataFrame, marketplace_dates: DataFrame, marketplace_skus: DataFrame) -> DataFrame:
+    """Widened ledger rows in the financial-fact schema, dated with the kept order time.
+
+    ``marketplace_dates`` is unique per id, so the join keeps the row count;
+    ids without an order stay undated.
     """
+    dates = marketplace_dates.select("order_id", "order_date_utc")
+    return map_sku(wide, marketplace_skus, "sku").join(dates, "order_id", "left").select(
+        "order_id", F.lit(MARKETPLACE).alias("platform"), "order_date_utc", "product_id",
+        F.col("item_revenue").alias("gross_revenue"), F.col("referral_fee").alias("platform_fee"),
+        F.col("fba_fee").alias("fulfillment_fee"), _zero().alias("affiliate_commission"),
+        "net_revenue",
+    )
+
+
+def fact_financials(storefront: DataFrame, wide: DataFrame, marketplace_dates: DataFrame,
+                    social: DataFrame, marketplace_skus: DataFrame) -> DataFrame:
+    """Revenue, fees and net revenue per storefront line, settled marketplace item and social order."""
     sf = storefront.select(
         "order_id", F.lit(STOREFRONT).alias("platform"), "order_date_utc", "product_id",
         F.col("gross_sales").alias("gross_revenue"), _zero().alias("platform_fee"),
         _zero().alias("fulfillment_fee"), _zero().alias("affiliate_commission"),
         F.col("gross_sales").alias("net_revenue"),
     )
-    dates = marketplace.select("order_id", "order_date_utc")
-    mp = map_sku(wide, marketplace_skus, "sku").join(dates, "order_id", "left").select(
-        "order_id", F.lit(MARKETPLACE).alias("platform"), "order_date_utc", "product_id",
-        F.col("item_revenue").alias("gross_revenue"), F.col("referral_fee").alias("platform_fee"),
-        F.col("fba_fee").alias("fulfillment_fee"), _zero().alias("affiliate_commission"),
-        "net_revenue",
-    )
+    mp = marketplace_financial_rows(wide, marketplace_dates, marketplace_skus)
     so = social.select(
         "order_id", F.lit(SOCIAL).alias("platform"), "order_date_utc", "product_id",
         F.col("net_sales").alias("gross_revenue"),
@@ -145,3 +159,59 @@ def fact_order_items(orders: DataFrame) -> DataFrame:
         *[F.col(c).asc_nulls_last() for c in first + rest])
     numbered = orders.withColumn("line_number", F.row_number().over(w))
     return numbered.select(*ORDER_ITEM_COLUMNS)
+
+
+COMBINED_COLUMNS = (
+    "platform", "order_id", "order_date_utc", "product_id", "order_row", "fin_row", "gross_sales", "total",
+    "order_status", "gross_revenue", "platform_fee", "fulfillment_fee", "affiliate_commission", "net_revenue",
+)
+
+
+def _money_null():
+    return F.lit(None).cast(MONEY)
+
+
+def stack_facts(orders: DataFrame, financials: DataFrame) -> DataFrame:
+    """Both facts in one tagged relation (``order_row`` / ``fin_row`` flags), one row per fact row.
+
+    Reports and KPIs that need measures of both facts aggregate this once
+    instead of joining two aggregates.
+    """
+    o = orders.select(
+        "platform", "order_id", "order_date_utc", "product_id", F.lit(1).alias("order_row"), F.lit(0).alias("fin_row"),
+        "gross_sales", "total", "order_status", *[_money_null().alias(c) for c in COMBINED_COLUMNS[9:]])
+    f = financials.select(
+        "platform", "order_id", "order_date_utc", "product_id", F.lit(0).alias("order_row"), F.lit(1).alias("fin_row"),
+        _money_null().alias("gross_sales"), _money_null().alias("total"), F.lit(None).cast("string").alias("order_status"),
+        *COMBINED_COLUMNS[9:])
+    return union_all([o, f])
+
+
+def combined_facts(storefront: DataFrame, marketplace: DataFrame, wide: DataFrame, marketplace_dates: DataFrame,
+                   social: DataFrame, marketplace_skus: DataFrame) -> DataFrame:
+    """The same relation as :func:`stack_facts`, reading each export once.
+
+    A storefront line and a social order each give exactly one row of both
+    facts with the same keys, so one row carries both measure sets; only the
+    marketplace has separate order rows (deduplicated orders) and financial
+    rows (the widened ledger).
+    """
+    sf = storefront.select(
+        F.lit(STOREFRONT).alias("platform"), "order_id", "order_date_utc", "product_id", F.lit(1).alias("order_row"),
+        F.lit(1).alias("fin_row"), "gross_sales", "total", "order_status", F.col("gross_sales").alias("gross_revenue"),
+        _zero().alias("platform_fee"), _zero().alias("fulfillment_fee"), _zero().alias("affiliate_commission"),
+        F.col("gross_sales").alias("net_revenue"))
+    so = social.select(
+        F.lit(SOCIAL).alias("platform"), "order_id", "order_date_utc", "product_id", F.lit(1).alias("order_row"),
+        F.lit(1).alias("fin_row"), "gross_sales", F.col("settlement_amount").alias("total"),
+        F.lit(SOCIAL_STATUS).alias("order_status"), F.col("net_sales").alias("gross_revenue"),
+        (F.col("transaction_fee") + F.col("referral_fee")).cast(MONEY).alias("platform_fee"),
+        _zero().alias("fulfillment_fee"), "affiliate_commission", F.col("settlement_amount").alias("net_revenue"))
+    mo = marketplace_order_lines(marketplace).select(
+        "platform", "order_id", "order_date_utc", "product_id", F.lit(1).alias("order_row"), F.lit(0).alias("fin_row"),
+        "gross_sales", "total", "order_status", *[_money_null().alias(c) for c in COMBINED_COLUMNS[9:]])
+    mf = marketplace_financial_rows(wide, marketplace_dates, marketplace_skus).select(
+        "platform", "order_id", "order_date_utc", "product_id", F.lit(0).alias("order_row"), F.lit(1).alias("fin_row"),
+        _money_null().alias("gross_sales"), _money_null().alias("total"), F.lit(None).cast("string").alias("order_status"),
+        *COMBINED_COLUMNS[9:])
+    return union_all([sf, so, mo, mf])

@@ -28,19 +28,25 @@ def _is_refund():
     return F.col("order_status").isin(list(REFUND_STATUSES))
 
 
-def executive_summary(orders: DataFrame, financials: DataFrame) -> DataFrame:
-    """One row: GMV, distinct (platform, order) count, true AOV and net revenue."""
-    null = F.lit(None)
-    stacked = union_all([
-        orders.select("platform", "order_id", "gross_sales", "total", null.cast(MONEY).alias("net_revenue")),
-        financials.select(null.cast("string").alias("platform"), null.cast("string").alias("order_id"),
-                          null.cast(MONEY).alias("gross_sales"), null.cast(MONEY).alias("total"), "net_revenue"),
-    ])
-    agg = stacked.agg(
-        money_sum("gross_sales").alias("gmv"),
-        F.count_distinct("platform", "order_id").alias("orders"),
-        F.sum("total").alias("_total"),
-        money_sum("net_revenue").alias("net_revenue"),
+def _is_order():
+    return F.col("order_row") == 1
+
+
+def _fees():
+    return F.col("platform_fee") + F.col("fulfillment_fee") + F.col("affiliate_commission")
+
+
+def executive_summary(combined: DataFrame) -> DataFrame:
+    """One row: GMV, distinct (platform, order) count, true AOV and net revenue.
+
+    ``combined`` is the tagged relation of both facts
+    (:func:`storeloom.operators.facts.combined_facts` or ``stack_facts``).
+    """
+    agg = combined.agg(
+        money_sum(F.when(_is_order(), F.col("gross_sales"))).alias("gmv"),
+        F.count_distinct(F.when(_is_order(), F.col("platform")), F.col("order_id")).alias("orders"),
+        F.sum(F.when(_is_order(), F.col("total"))).alias("_total"),
+        money_sum(F.when(F.col("fin_row") == 1, F.col("net_revenue"))).alias("net_revenue"),
     )
     return agg.select("gmv", "orders", ratio_half_up("_total", "orders").cast(MONEY).alias("aov"), "net_revenue")
 
@@ -79,21 +85,20 @@ def gmv_by_grain(orders: DataFrame) -> DataFrame:
         money_sum("gross_sales").alias("gmv"), F.count(F.lit(1)).alias("lines"))
 
 
-def net_revenue_kpi(orders: DataFrame, financials: DataFrame, adjustments: DataFrame) -> DataFrame:
+def net_revenue_kpi(combined: DataFrame, adjustments: DataFrame) -> DataFrame:
     """KPI net revenue per platform and month (NULL month for undated rows).
 
-    ``adjustments`` is the per-order result of
-    :func:`storeloom.operators.adjustments.apply_adjustments`, whose refunds
-    land in their social order's month.
+    ``combined`` is the tagged relation of both facts; ``adjustments`` is the
+    per-order result of :func:`storeloom.operators.adjustments.apply_adjustments`,
+    whose refunds land in their social order's month.
     """
     z = F.lit(None).cast(MONEY)
     month = month_key("order_date_utc").alias("order_month")
+    is_order = _is_order()
     parts = [
-        orders.select("platform", month, F.col("gross_sales").alias("gmv"), z.alias("fees"),
-                      F.when(_is_refund(), F.col("gross_sales")).alias("refunds"), z.alias("adj")),
-        financials.select("platform", month, z.alias("gmv"),
-                          (F.col("platform_fee") + F.col("fulfillment_fee") + F.col("affiliate_commission")).alias("fees"),
-                          z.alias("refunds"), z.alias("adj")),
+        combined.select("platform", month, F.when(is_order, F.col("gross_sales")).alias("gmv"),
+                        F.when(F.col("fin_row") == 1, _fees()).alias("fees"),
+                        F.when(is_order & _is_refund(), F.col("gross_sales")).alias("refunds"), z.alias("adj")),
         adjustments.select(F.lit(SOCIAL).alias("platform"), month, z.alias("gmv"), z.alias("fees"),
                            z.alias("refunds"), F.col("refund_total").alias("adj")),
     ]
@@ -162,21 +167,12 @@ def refund_rate_kpi(orders: DataFrame, adjustments_raw: DataFrame) -> DataFrame:
     return out.withColumn("refund_rate_pct", percent("refunded_orders", "orders"))
 
 
-def fee_ratio_kpi(orders: DataFrame, financials: DataFrame) -> DataFrame:
+def fee_ratio_kpi(combined: DataFrame) -> DataFrame:
     """All channel fees as a percentage of GMV per platform and month (dated rows)."""
-    z = F.lit(None).cast(MONEY)
-    month = month_key("order_date_utc").alias("order_month")
-    parts = [
-        _dated(orders).select("platform", month, F.col("gross_sales").alias("gmv"), z.alias("fees"),
-                              F.lit(1).alias("order_row")),
-        _dated(financials).select("platform", month, z.alias("gmv"),
-                                  (F.col("platform_fee") + F.col("fulfillment_fee") + F.col("affiliate_commission")).alias("fees"),
-                                  F.lit(0).alias("order_row")),
-    ]
-    agg = union_all(parts).groupBy("platform", "order_month").agg(
-        F.sum("gmv").cast(MONEY).alias("gmv"),
-        F.abs(F.coalesce(F.sum("fees"), F.lit(0))).cast(MONEY).alias("fees"),
-        F.sum("order_row").alias("_order_rows"))
+    agg = _dated(combined).groupBy("platform", month_key("order_date_utc").alias("order_month")).agg(
+        money_sum(F.when(_is_order(), F.col("gross_sales"))).alias("gmv"),
+        F.abs(F.coalesce(F.sum(F.when(F.col("fin_row") == 1, _fees())), F.lit(0))).cast(MONEY).alias("fees"),
+        F.count_if(_is_order()).alias("_order_rows"))
     ratio = F.when(F.col("_order_rows") > 0, percent("fees", "gmv"))
     return agg.select("platform", "order_month", "gmv", "fees", ratio.alias("fee_ratio_pct"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import MARKETPLACE, SOCIAL, STOREFRONT, VOIDED_STATUS
-from ..functions import MONEY, mean_half_up, money, money_sum, parse_mdy, to_double
+from ..functions import mean_half_up, money, money_sum, parse_mdy, to_double
 from .common import union_all
 
 COHORT_OFFSETS = range(13)
@@ -58,25 +58,35 @@ def social_feed_audit(raw: DataFrame, social_skus: DataFrame) -> DataFrame:
     )
 
 
-def _per_platform(orders: DataFrame, financials: DataFrame, *aggs) -> DataFrame:
-    parts = []
-    for name, df in (("fact_orders", orders), ("fact_financials", financials)):
-        parts.append(df.groupBy("platform").agg(*aggs).withColumn("table_name", F.lit(name)))
-    return union_all(parts)
+def _by_fact(combined: DataFrame, measures: dict) -> DataFrame:
+    """Per platform measures of both facts from the tagged relation, one row per (fact, platform) with rows.
+
+    ``measures`` maps an output column to a function of the fact flag column
+    giving the aggregate for that fact.
+    """
+    facts = (("fact_orders", "order_row"), ("fact_financials", "fin_row"))
+    agg = combined.groupBy("platform").agg(
+        *[fn(F.col(flag) == 1).alias(f"{flag}__{name}") for _, flag in facts for name, fn in measures.items()])
+    entries = F.explode(F.array(*[
+        F.struct(F.lit(table).alias("table_name"),
+                 *[F.col(f"{flag}__{name}").alias(name) for name in measures]) for table, flag in facts]))
+    first = next(iter(measures))
+    return agg.select("platform", entries.alias("e")).select("e.table_name", "platform", *[
+        f"e.{name}" for name in measures]).filter(F.col(first) > 0)
 
 
-def rows_by_platform(orders: DataFrame, financials: DataFrame) -> DataFrame:
-    """Row counts of both facts by platform."""
-    return _per_platform(orders, financials, F.count(F.lit(1)).alias("row_count")).select(
-        "table_name", "platform", "row_count")
+def rows_by_platform(combined: DataFrame) -> DataFrame:
+    """Row counts of both facts by platform (from :func:`storeloom.operators.facts.stack_facts` or
+    :func:`~storeloom.operators.facts.combined_facts`)."""
+    return _by_fact(combined, {"row_count": lambda is_fact: F.count_if(is_fact)})
 
 
-def null_product_count(orders: DataFrame, financials: DataFrame) -> DataFrame:
+def null_product_count(combined: DataFrame) -> DataFrame:
     """Fact rows whose SKU mapped to no product, by fact and platform."""
-    return _per_platform(
-        orders, financials, F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(F.col("product_id").isNull()).alias("null_product_rows"),
-    ).select("table_name", "platform", "total_rows", "null_product_rows")
+    return _by_fact(combined, {
+        "total_rows": lambda is_fact: F.count_if(is_fact),
+        "null_product_rows": lambda is_fact: F.count_if(is_fact & F.col("product_id").isNull()),
+    })
 
 
 def platform_order_summary(orders: DataFrame) -> DataFrame:
@@ -109,26 +119,19 @@ def platform_financial_summary(financials: DataFrame) -> DataFrame:
     )
 
 
-def silver_validation_report(orders: DataFrame, financials: DataFrame) -> DataFrame:
-    """Per platform checks over both facts in one aggregation of their tagged union."""
-    null = F.lit(None)
-    o = orders.select(
-        "platform", F.lit(1).alias("is_order"), F.lit(0).alias("is_fin"),
-        F.col("product_id").isNull().alias("no_product"), "order_date_utc",
-        "gross_sales", null.cast(MONEY).alias("net_revenue"))
-    f = financials.select(
-        "platform", F.lit(0).alias("is_order"), F.lit(1).alias("is_fin"),
-        F.col("product_id").isNull().alias("no_product"), null.cast("timestamp_ntz").alias("order_date_utc"),
-        null.cast(MONEY).alias("gross_sales"), "net_revenue")
-    return union_all([o, f]).groupBy("platform").agg(
-        F.sum("is_order").cast("bigint").alias("order_rows"),
-        F.sum("is_fin").cast("bigint").alias("financial_rows"),
-        F.count_if((F.col("is_order") == 1) & F.col("no_product")).alias("orders_without_product"),
-        F.count_if((F.col("is_fin") == 1) & F.col("no_product")).alias("financials_without_product"),
-        F.min("order_date_utc").alias("first_order_utc"),
-        F.max("order_date_utc").alias("last_order_utc"),
-        money_sum("gross_sales").alias("gmv"),
-        money_sum("net_revenue").alias("net_revenue"),
+def silver_validation_report(combined: DataFrame) -> DataFrame:
+    """Per platform checks over both facts in one aggregation of the tagged relation."""
+    is_order, is_fin = F.col("order_row") == 1, F.col("fin_row") == 1
+    no_product = F.col("product_id").isNull()
+    return combined.groupBy("platform").agg(
+        F.count_if(is_order).alias("order_rows"),
+        F.count_if(is_fin).alias("financial_rows"),
+        F.count_if(is_order & no_product).alias("orders_without_product"),
+        F.count_if(is_fin & no_product).alias("financials_without_product"),
+        F.min(F.when(is_order, F.col("order_date_utc"))).alias("first_order_utc"),
+        F.max(F.when(is_order, F.col("order_date_utc"))).alias("last_order_utc"),
+        money_sum(F.when(is_order, F.col("gross_sales"))).alias("gmv"),
+        money_sum(F.when(is_fin, F.col("net_revenue"))).alias("net_revenue"),
     )
 
 

@@ -115,14 +115,12 @@ def social_feed_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rows_by_platform(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts of both facts per platform."""
-    m = Model(spark, base_dir)
-    return reports.rows_by_platform(m.fact_orders, m.fact_financials)
+    return reports.rows_by_platform(Model(spark, base_dir).combined_facts)
 
 
 def null_product_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fact rows without a product per fact and platform."""
-    m = Model(spark, base_dir)
-    return reports.null_product_count(m.fact_orders, m.fact_financials)
+    return reports.null_product_count(Model(spark, base_dir).combined_facts)
 
 
 def platform_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -142,8 +140,7 @@ def platform_financial_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def silver_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per platform checks over both facts."""
-    m = Model(spark, base_dir)
-    return reports.silver_validation_report(m.fact_orders, m.fact_financials)
+    return reports.silver_validation_report(Model(spark, base_dir).combined_facts)
 
 
 def unmapped_skus(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,8 +208,7 @@ def retention_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def executive_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline GMV, orders, AOV and net revenue."""
-    m = Model(spark, base_dir)
-    return kpi.executive_summary(m.fact_orders, m.fact_financials)
+    return kpi.executive_summary(Model(spark, base_dir).combined_facts)
 
 
 def category_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -241,7 +237,7 @@ def net_revenue_kpi(spark: SparkSession, base_dir: str) -> DataFrame:
     """KPI net revenue per platform and month."""
     m = Model(spark, base_dir)
     adj = adjustments.apply_adjustments(m.social, m.raw("social_adjustments"))
-    return kpi.net_revenue_kpi(m.fact_orders, m.fact_financials, adj)
+    return kpi.net_revenue_kpi(m.combined_facts, adj)
 
 
 def mom_growth(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -268,8 +264,7 @@ def refund_rate_kpi(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fee_ratio_kpi(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fees as a percentage of GMV per platform and month."""
-    m = Model(spark, base_dir)
-    return kpi.fee_ratio_kpi(m.fact_orders, m.fact_financials)
+    return kpi.fee_ratio_kpi(Model(spark, base_dir).combined_facts)
 
 
 def channel_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import marts, reports
+from ..operators.facts import stack_facts
 from ..operators.common import union_all
 from ..sources.exports import RAW_EXPORTS, SCHEMAS, export_path, read_export
 from ..sources.sinks import write_table
+from ..session import reliable_checkpoint
 from .model import Model
 
 SILVER_TABLES = ("dim_products", "dim_customers", "fact_orders", "fact_financials")
@@ -67,12 +69,15 @@ def silver_build(spark: SparkSession, raw_dir: str, catalog_dir: str, silver_dir
     the written facts is stored there too.
     """
     m = silver_model(spark, raw_dir, catalog_dir)
+    # The cleaned channels feed several tables: compute each once.
+    for name in ("storefront", "marketplace", "social"):
+        setattr(m, name, reliable_checkpoint(spark, getattr(m, name)))
     for name in SILVER_TABLES:
         _write(getattr(m, name), silver_dir, name)
     if reports_dir is not None:
         orders = spark.read.parquet(_table_file(silver_dir, "fact_orders"))
         fin = spark.read.parquet(_table_file(silver_dir, "fact_financials"))
-        _write(reports.silver_validation_report(orders, fin), reports_dir, "silver_validation_report")
+        _write(reports.silver_validation_report(stack_facts(orders, fin)), reports_dir, "silver_validation_report")
     return _counts(spark, silver_dir, SILVER_TABLES)
 
 

@@ -72,11 +72,20 @@ class Model:
     def fact_orders(self) -> DataFrame:
         return facts.fact_orders(self.storefront, self.marketplace, self.social)
 
+    @cached_property
+    def marketplace_dates(self) -> DataFrame:
+        return facts.marketplace_order_dates(channels.marketplace_typed(self.raw("marketplace_orders")))
+
     @cached_property
     def fact_financials(self) -> DataFrame:
-        return facts.fact_financials(self.storefront, self.settlement_wide, self.marketplace,
+        return facts.fact_financials(self.storefront, self.settlement_wide, self.marketplace_dates,
                                      self.social, self.skus(MARKETPLACE))
 
     @cached_property
     def dim_customers(self) -> DataFrame:
         return facts.dim_customers(self.storefront)
+
+    @cached_property
+    def combined_facts(self) -> DataFrame:
+        return facts.combined_facts(self.storefront, self.marketplace, self.settlement_wide, self.marketplace_dates,
+                                    self.social, self.skus(MARKETPLACE))

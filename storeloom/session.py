@@ -41,3 +41,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run of a job."""
     root = checkpoint_root(spark)
     return os.path.join(root, "storeloom", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def reliable_checkpoint(spark: SparkSession, df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several written tables, so it is
+    computed once and survives the loss of the executors that computed it.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)

@@ -179,7 +179,7 @@ def test_margin_mean_is_unweighted(spark):
         "platform_fee decimal(18,2), fulfillment_fee decimal(18,2), affiliate_commission decimal(18,2), net_revenue decimal(18,2)")
     assert reports.channel_margin_summary(marts.channel_analysis(fin)).first().avg_fee_ratio_pct == 15.0
     orders = _orders(spark, [line("A", 100, T(2025, 1, 5), "Amazon"), line("B", 900, T(2025, 2, 5), "Amazon")])
-    weighted = kpi.fee_ratio_kpi(orders, fin).agg(F.sum("fees"), F.sum("gmv")).first()
+    weighted = kpi.fee_ratio_kpi(facts.stack_facts(orders, fin)).agg(F.sum("fees"), F.sum("gmv")).first()
     assert weighted[0] * 100 / weighted[1] == 19
 
 
