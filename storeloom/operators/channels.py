@@ -80,12 +80,11 @@ def marketplace_typed(raw: DataFrame) -> DataFrame:
 def marketplace_order_rule(latest: bool = False):
     """Ordering that picks the kept row among rows sharing an order id.
 
-    Earliest (or latest) order time first with NULL times last, then the
-    smallest SKU and item price; :func:`keep_first` breaks any remaining tie
-    on the other columns in export order.
+    Earliest (or latest) order time first with NULL times last; the kept
+    columns (:data:`MARKETPLACE_TIE_COLUMNS`, smallest SKU, then item price,
+    then the other columns in export order) break any remaining tie.
     """
-    ts = F.unix_micros(F.col("order_date_utc").cast("timestamp"))
-    return [(ts, latest), (F.col("sku"), False), (F.col("item_price"), False)]
+    return [(F.unix_micros(F.col("order_date_utc").cast("timestamp")), latest)]
 
 
 MARKETPLACE_TIE_COLUMNS = (

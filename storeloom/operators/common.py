@@ -47,7 +47,7 @@ def union_all(dfs) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
-def sort_key(order) -> list[Column]:
+def sort_key(order, prefix: str = "_k") -> list[Column]:
     """Flatten an ordering into struct fields whose natural order is the wanted one.
 
     ``order`` is a list of ``(column, descending)`` pairs.  Each column
@@ -57,8 +57,8 @@ def sort_key(order) -> list[Column]:
     fields = []
     for i, (c, desc) in enumerate(order):
         c = _col(c)
-        fields.append(c.isNull().alias(f"_n{i}"))
-        fields.append((-c if desc else c).alias(f"_v{i}"))
+        fields.append(c.isNull().alias(f"{prefix}{i}_null"))
+        fields.append((-c if desc else c).alias(f"{prefix}{i}"))
     return fields
 
 
@@ -66,21 +66,23 @@ def best_row(order, columns) -> Column:
     """Aggregate expression: the row (as a struct) that sorts first under ``order``.
 
     ``order`` is a list of ``(column, descending)`` pairs with NULLs last;
-    every payload column is appended as a final tie-breaker, so the survivor
-    is fully determined by the data, never by partitioning or arrival order.
-    Being a ``min``, it is combined map-side before a shuffle and kept as
-    ordinary aggregation state by a streaming query.
+    then every payload column breaks remaining ties, ascending with NULLs
+    last, so the survivor is fully determined by the data, never by
+    partitioning or arrival order.  The payload columns are stored once, as
+    those tie-break fields.  Being a ``min``, it is combined map-side before
+    a shuffle and kept as ordinary aggregation state by a streaming query.
     """
-    tie_break = [(F.col(c), False) for c in columns]
-    key_fields = sort_key(list(order) + tie_break)
-    payload = F.struct(*[F.col(c).alias(c) for c in columns]).alias("_row")
-    return F.min(F.struct(*key_fields, payload))
+    fields = sort_key(order)
+    for c in columns:
+        fields.append(F.col(c).isNull().alias(f"{c}__null"))
+        fields.append(F.col(c).alias(c))
+    return F.min(F.struct(*fields))
 
 
 def unpack_best(df: DataFrame, keys, columns, best: str = "_best") -> DataFrame:
     """Flatten the struct produced by :func:`best_row` back into columns."""
     extra = [c for c in df.columns if c not in keys and c != best]
-    return df.select(*keys, *[F.col(f"{best}._row.{c}").alias(c) for c in columns], *extra)
+    return df.select(*keys, *[F.col(best).getField(c).alias(c) for c in columns], *extra)
 
 
 def keep_first(df: DataFrame, keys, order, columns=None, extra_aggs=()) -> DataFrame:
