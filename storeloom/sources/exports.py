@@ -7,8 +7,10 @@ pass over the data and turns text codes such as ZIPs into numbers.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, D, I, L = T.StringType(), T.DoubleType(), T.IntegerType(), T.LongType()
@@ -74,22 +76,49 @@ def read_exports(spark: SparkSession, base_dir: str, names=None) -> dict[str, Da
     return {n: read_export(spark, base_dir, n) for n in (names or SCHEMAS)}
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",") -> DataFrame:
+def header_key(text: str) -> str:
+    """Snake_case form of an export header: lower case, runs of other characters become '_'."""
+    return re.sub(r"[^0-9a-z]+", "_", str(text).strip().lower()).strip("_")
+
+
+# Export headers whose snake_case form differs from the column name.
+HEADER_ALIASES = {
+    "storefront_orders": {"name": "order_name"},
+    "marketplace_orders": {"amazon_order_id": "order_id"},
+}
+
+
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",",
+             aliases: dict[str, str] | None = None) -> DataFrame:
     """Read a delimited export with a header row.
 
-    With a schema the header only names columns; without one, types are
-    inferred (an extra pass, kept for ad-hoc files).  The ``comment`` option
-    stays unset because storefront order names start with ``#``.
+    With a schema, every field is read as text, headers are matched to the
+    schema by their snake_case form (``Lineitem quantity`` ->
+    ``lineitem_quantity``), and values are cast with ``try_cast``, so an
+    unreadable number becomes NULL instead of failing the job; a column the
+    file lacks is NULL.  Without a schema, types are inferred (an extra pass
+    over the data, kept for ad-hoc files).  The ``comment`` option stays
+    unset because storefront order names start with ``#``.
     """
     reader = spark.read.option("header", True).option("sep", sep).option("mode", "PERMISSIVE")
-    reader = reader.option("enforceSchema", False)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    text = reader.option("inferSchema", False).csv(path)
+    aliases = aliases or {}
+    by_key = {aliases.get(header_key(c), header_key(c)): c for c in text.columns}
+    return text.select(*[
+        (F.col(f"`{by_key[f.name]}`").try_cast(f.dataType) if f.name in by_key
+         else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ])
+
+
+def scan_tsv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             aliases: dict[str, str] | None = None) -> DataFrame:
+    """Tab-separated variant of :func:`scan_csv` (marketplace orders and settlement)."""
+    return scan_csv(spark, path, schema, sep="\t", aliases=aliases)
 
 
-def scan_tsv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Tab-separated variant of :func:`scan_csv` (marketplace orders and settlement)."""
-    return scan_csv(spark, path, schema, sep="\t")
+def scan_text_export(spark: SparkSession, path: str, name: str, sep: str = ",") -> DataFrame:
+    """A delimited export file or folder read into the declared schema of export ``name``."""
+    return scan_csv(spark, path, SCHEMAS[name], sep=sep, aliases=HEADER_ALIASES.get(name))
