@@ -29,7 +29,7 @@ from ..operators import channels, facts, marts
 from ..operators.catalog import platform_skus, sku_crosswalk
 from ..operators.common import best_row, fits_broadcast, union_all, unpack_best
 from ..operators.settlement import LEDGER_KEYS, WIDE_AMOUNTS, ledger_amount_columns, settlement_net
-from ..functions import MONEY, day_key
+from ..functions import MONEY, day_key, month_key
 from ..sources.exports import SCHEMAS
 from . import versioned
 
@@ -123,6 +123,9 @@ def read_settlement(spark: SparkSession, table: str) -> DataFrame:
 # daily sales mart
 
 MART_KEYS = ["order_date", "platform"]
+# Files written per order month by one micro-batch: spreads a busy month over
+# several writers without creating a file per month in every task.
+LINE_FILES_PER_MONTH = 4
 
 
 def _lines_dir(root: str, platform: str) -> str:
@@ -150,15 +153,27 @@ def _recompute_days(spark: SparkSession, root: str, platform: str, lines: DataFr
 
 def _append_lines_job(spark: SparkSession, stream: DataFrame, root: str, platform: str, clean, checkpoint: str,
                       available_now: bool):
-    """Stream of an append-only channel: store its order lines, then refresh touched days."""
+    """Stream of an append-only channel: store its order lines by month, then refresh the touched days.
+
+    Lines are stored partitioned by batch and UTC order month; the refresh
+    reads only the months holding the batch's days (dynamic partition
+    pruning on the month), not the whole history.
+    """
     lines_root = _lines_dir(root, platform)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        versioned.write_batch(clean(batch), lines_root, batch_id)
-        all_lines = spark.read.parquet(lines_root).filter(F.col(versioned.BATCH) <= batch_id)
+        lines = clean(batch).withColumn("order_month", month_key("order_date_utc"))
+        # a few files per month instead of one per (month, task)
+        spread = F.pmod(F.xxhash64(*lines.columns), F.lit(LINE_FILES_PER_MONTH))
+        versioned.write_batch(lines.repartition("order_month", spread), lines_root, batch_id,
+                              partition_by=["order_month"])
         touched = spark.read.parquet(versioned.batch_path(lines_root, batch_id)).filter(
-            F.col("order_date_utc").isNotNull()).select(day_key("order_date_utc").alias("order_date"))
-        _recompute_days(spark, root, platform, all_lines.drop(versioned.BATCH, versioned.DELETED), touched, batch_id)
+            F.col("order_date_utc").isNotNull()).select(day_key("order_date_utc").alias("order_date")).distinct()
+        months = touched.select(F.substring("order_date", 1, 7).alias("order_month")).distinct()
+        stored = spark.read.parquet(lines_root).filter(F.col(versioned.BATCH) <= batch_id)
+        recent = stored.join(F.broadcast(months), "order_month", "left_semi")
+        _recompute_days(spark, root, platform, recent.drop(versioned.BATCH, versioned.DELETED, "order_month"),
+                        touched, batch_id)
 
     return _run(stream.writeStream.foreachBatch(process), checkpoint, available_now)
 

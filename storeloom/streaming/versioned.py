@@ -25,11 +25,18 @@ def batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"{BATCH}={batch_id}")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Store the rows a micro-batch changed; a replay of the same batch overwrites them."""
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by=None) -> None:
+    """Store the rows a micro-batch changed; a replay of the same batch overwrites them.
+
+    ``partition_by`` lays the batch out by further columns (such as the order
+    day) so later reads can prune to the partitions they need.
+    """
     if DELETED not in df.columns:
         df = df.withColumn(DELETED, F.lit(False))
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(batch_path(root, batch_id))
 
 
 def has_batches(spark: SparkSession, root: str) -> bool:
