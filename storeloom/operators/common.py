@@ -42,6 +42,12 @@ def bounded_broadcast(dim: DataFrame, small: bool | None = None, max_rows: int =
     return F.broadcast(dim) if small else dim
 
 
+def ordered(df: DataFrame, keys, n: int | None = None) -> DataFrame:
+    """Ascending sort on ``keys`` for display, optionally only the first ``n`` rows (a top-n)."""
+    out = df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+    return out.limit(n) if n is not None else out
+
+
 def union_all(dfs) -> DataFrame:
     """Union by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b), dfs)

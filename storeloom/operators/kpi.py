@@ -51,9 +51,15 @@ def executive_summary(combined: DataFrame) -> DataFrame:
     return agg.select("gmv", "orders", ratio_half_up("_total", "orders").cast(MONEY).alias("aov"), "net_revenue")
 
 
-def category_revenue(orders: DataFrame, products: DataFrame, products_small: bool | None = None) -> DataFrame:
-    """GMV, units and lines by catalog category and platform (mapped lines only)."""
+def category_revenue(orders: DataFrame, products: DataFrame, products_small: bool | None = None,
+                     platform: str | None = None) -> DataFrame:
+    """GMV, units and lines by catalog category and platform (mapped lines only).
+
+    ``platform`` restricts the page to one channel, as the dashboard's filter does.
+    """
     cats = bounded_broadcast(products.select("product_id", "category"), products_small)
+    if platform is not None:
+        orders = orders.filter(F.col("platform") == platform)
     return orders.filter(F.col("product_id").isNotNull()).join(cats, "product_id", "left").groupBy(
         "category", "platform").agg(
         money_sum("gross_sales").alias("gmv"),
@@ -137,17 +143,49 @@ def true_aov(orders: DataFrame) -> DataFrame:
     return agg.withColumn("aov", ratio_half_up("revenue", "orders").cast(MONEY))
 
 
+PERIODS = {"month": ("order_month", month_key), "quarter": ("order_quarter", quarter_key)}
+
+
 def top_skus_by_period(orders: DataFrame, products: DataFrame, k: int = 10,
-                       products_small: bool | None = None) -> DataFrame:
-    """Top ``k`` products by revenue across channels in each month, ties by product id."""
+                       products_small: bool | None = None, period: str = "month") -> DataFrame:
+    """Top ``k`` products by revenue across channels in each month or quarter, ties by product id.
+
+    The rank filter lets Spark keep only the top ``k`` per period in each
+    task before the shuffle (a partial window group limit).
+    """
+    name, key = PERIODS[period]
     per = _dated(orders).filter(F.col("product_id").isNotNull()).groupBy(
-        month_key("order_date_utc").alias("order_month"), "product_id").agg(
+        key("order_date_utc").alias(name), "product_id").agg(
         money_sum("gross_sales").alias("revenue"), F.sum("quantity").cast("bigint").alias("units"))
-    w = Window.partitionBy("order_month").orderBy(F.col("revenue").desc_nulls_last(), F.col("product_id"))
+    w = Window.partitionBy(name).orderBy(F.col("revenue").desc_nulls_last(), F.col("product_id"))
     ranked = per.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
     names = bounded_broadcast(products.select("product_id", "product_name"), products_small)
     return ranked.join(names, "product_id", "left").select(
-        "order_month", "rank", "product_id", "product_name", "revenue", "units")
+        name, "rank", "product_id", "product_name", "revenue", "units")
+
+
+def _social_refund_orders(adjustments_raw: DataFrame) -> DataFrame:
+    return adjustments_raw.filter(F.col("adjustment_type") == "Refund").select(
+        F.lit(SOCIAL).alias("platform"), F.col("related_order_id").alias("order_id"))
+
+
+def refund_rate_by_product(orders: DataFrame, adjustments_raw: DataFrame) -> DataFrame:
+    """Share of orders refunded or cancelled per platform and product, social refund adjustments included.
+
+    An order counts for each product it has a line of; it is refunded for
+    that product when one of those lines has a refund status, or when the
+    (social) order has a refund adjustment.  The adjustment side is reduced
+    to distinct order ids first, so the join never multiplies lines.
+    """
+    lines = orders.filter(F.col("product_id").isNotNull()).select(
+        "platform", "order_id", "product_id", _is_refund().alias("refund"))
+    adj = _social_refund_orders(adjustments_raw).distinct().withColumn("adj_refund", F.lit(True))
+    flagged = lines.join(adj, ["platform", "order_id"], "left")
+    per_order = flagged.groupBy("platform", "product_id", "order_id").agg(
+        (F.max("refund") | F.coalesce(F.max("adj_refund"), F.lit(False))).alias("refunded"))
+    out = per_order.groupBy("platform", "product_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("refunded").alias("refunded_orders"))
+    return out.withColumn("refund_rate_pct", percent("refunded_orders", "orders"))
 
 
 def refund_rate_kpi(orders: DataFrame, adjustments_raw: DataFrame) -> DataFrame:
@@ -157,9 +195,8 @@ def refund_rate_kpi(orders: DataFrame, adjustments_raw: DataFrame) -> DataFrame:
     order id), so adjustments for unknown orders drop out without a join.
     """
     lines = orders.select("platform", "order_id", F.lit(True).alias("in_fact"), _is_refund().alias("refund"))
-    adj = adjustments_raw.filter(F.col("adjustment_type") == "Refund").select(
-        F.lit(SOCIAL).alias("platform"), F.col("related_order_id").alias("order_id"),
-        F.lit(False).alias("in_fact"), F.lit(True).alias("refund"))
+    adj = _social_refund_orders(adjustments_raw).select(
+        "platform", "order_id", F.lit(False).alias("in_fact"), F.lit(True).alias("refund"))
     per_order = union_all([lines, adj]).groupBy("platform", "order_id").agg(
         F.max("in_fact").alias("in_fact"), F.max("refund").alias("refund"))
     out = per_order.filter("in_fact").groupBy("platform").agg(

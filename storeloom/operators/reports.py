@@ -17,6 +17,17 @@ from .common import union_all
 COHORT_OFFSETS = range(13)
 
 
+def table_row_counts(tables: dict[str, DataFrame], layer: str | None = None) -> DataFrame:
+    """One row per table with its row count: one aggregate per table, stacked."""
+    parts = []
+    for name, df in tables.items():
+        cols = [F.lit(name).alias("table_name"), F.col("row_count")]
+        if layer is not None:
+            cols.insert(0, F.lit(layer).alias("layer"))
+        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(*cols))
+    return union_all(parts)
+
+
 def rows_removed(storefront_raw: DataFrame, marketplace_raw: DataFrame) -> DataFrame:
     """Rows before and after the voided-line filter and the marketplace id dedup.
 

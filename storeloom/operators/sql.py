@@ -634,3 +634,21 @@ WEEKLY_REFRESH = with_steps(
     GOLD_BUILD[GOLD_BUILD.index("\nselect 'daily_sales_summary'"):] + ")",
     "dim_customers", "fact_orders", "fact_financials", "daily_sales_summary", "product_performance",
     "channel_analysis", "customer_cohort")
+
+TOP_SKUS_BY_QUARTER = with_steps("""
+select r.order_quarter, r.rank, r.product_id, c.product_name, r.revenue, r.units from (
+  select *, cast(row_number() over (partition by order_quarter order by revenue desc nulls last, product_id) as integer) as rank
+  from (select year(order_date_utc) || '-Q' || quarter(order_date_utc) as order_quarter, product_id,
+          cast(sum(gross_sales) as decimal(18,2)) as revenue, cast(sum(quantity) as bigint) as units
+        from fact_orders where product_id is not null and order_date_utc is not null group by all)
+) r left join product_catalog c on r.product_id = c.product_id where r.rank <= 10""", "fact_orders")
+
+REFUND_RATE_BY_PRODUCT = with_steps(f"""
+select platform, product_id, orders, refunded_orders, {pct('refunded_orders', 'orders')} as refund_rate_pct from (
+  select o.platform, o.product_id, count(*) as orders,
+    count(*) filter (where o.refund or (o.platform = 'TikTok' and a.order_id is not null)) as refunded_orders
+  from (select platform, product_id, order_id, bool_or(order_status in ('refunded', 'Cancelled')) as refund
+        from fact_orders where product_id is not null group by all) o
+  left join (select distinct related_order_id as order_id from social_adjustments where adjustment_type = 'Refund') a
+    on o.order_id = a.order_id
+  group by o.platform, o.product_id)""", "fact_orders")

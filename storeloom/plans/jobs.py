@@ -256,6 +256,18 @@ def top_skus_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpi.top_skus_by_period(m.fact_orders, m.dim_products, products_small=m.catalog_small)
 
 
+def top_skus_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top ten products by revenue per calendar quarter."""
+    m = Model(spark, base_dir)
+    return kpi.top_skus_by_period(m.fact_orders, m.dim_products, products_small=m.catalog_small, period="quarter")
+
+
+def refund_rate_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of refunded or cancelled orders per platform and product."""
+    m = Model(spark, base_dir)
+    return kpi.refund_rate_by_product(m.fact_orders, m.raw("social_adjustments"))
+
+
 def refund_rate_kpi(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of refunded or cancelled orders per platform."""
     m = Model(spark, base_dir)

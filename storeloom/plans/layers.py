@@ -37,14 +37,8 @@ def _write(df: DataFrame, root: str, name: str) -> str:
 
 
 def _counts(spark: SparkSession, root: str, names, layer: str | None = None) -> DataFrame:
-    parts = []
-    for name in names:
-        counted = spark.read.parquet(_table_file(root, name)).agg(F.count(F.lit(1)).alias("row_count"))
-        cols = [F.lit(name).alias("table_name"), "row_count"]
-        if layer is not None:
-            cols.insert(0, F.lit(layer).alias("layer"))
-        parts.append(counted.select(*cols))
-    return union_all(parts)
+    """Row counts of tables as written, read back from storage."""
+    return reports.table_row_counts({n: spark.read.parquet(_table_file(root, n)) for n in names}, layer)
 
 
 def raw_landing(spark: SparkSession, source_dir: str, raw_dir: str) -> DataFrame:

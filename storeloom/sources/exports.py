@@ -63,6 +63,11 @@ RAW_EXPORTS = (
 )
 
 
+def catalog_from_rows(spark: SparkSession, rows) -> DataFrame:
+    """A product catalog given inline (tuples in catalog column order) as a typed DataFrame."""
+    return spark.createDataFrame(list(rows), SCHEMAS["product_catalog"])
+
+
 def export_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 

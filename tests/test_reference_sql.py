@@ -57,6 +57,8 @@ JOBS = {
     "true_aov": sql.TRUE_AOV,
     "top_skus_by_period": sql.TOP_SKUS_BY_PERIOD,
     "refund_rate_kpi": sql.REFUND_RATE_KPI,
+    "top_skus_by_quarter": sql.TOP_SKUS_BY_QUARTER,
+    "refund_rate_by_product": sql.REFUND_RATE_BY_PRODUCT,
     "fee_ratio_kpi": sql.FEE_RATIO_KPI,
     "channel_mix": sql.CHANNEL_MIX,
     "repeat_purchase_rate": sql.REPEAT_PURCHASE_RATE,
