@@ -45,7 +45,11 @@ class Model:
 
     @cached_property
     def crosswalk(self) -> DataFrame:
-        return cat.sku_crosswalk(self.raw("product_catalog"))
+        catalog = self.raw("product_catalog")
+        if self.catalog_small:
+            # A checked-small catalog fits one task: its dedup then needs no shuffle.
+            catalog = catalog.coalesce(1)
+        return cat.sku_crosswalk(catalog)
 
     def skus(self, platform: str) -> DataFrame:
         return cat.platform_skus(self.crosswalk, platform, self.catalog_small)
