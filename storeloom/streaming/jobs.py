@@ -34,6 +34,10 @@ from ..sources.exports import SCHEMAS
 from . import versioned
 
 
+# Micro-batches between snapshots of an upserted table.
+COMPACT_EVERY = 20
+
+
 def read_stream(spark: SparkSession, path: str, name: str, glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """An export as a file stream with its declared schema.
@@ -84,14 +88,15 @@ def _marketplace_best(stream: DataFrame) -> DataFrame:
 
 
 def dedup_marketplace(spark: SparkSession, stream: DataFrame, catalog: DataFrame, table: str,
-                      checkpoint: str, available_now: bool = True):
+                      checkpoint: str, available_now: bool = True, compact_every: int | None = COMPACT_EVERY):
     """Keep one cleaned row per order id in ``table``, replaced when an earlier purchase arrives."""
     skus = _skus(spark, catalog, MARKETPLACE)
     cols = list(channels.MARKETPLACE_TIE_COLUMNS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         kept = unpack_best(batch, ["order_id"], cols)
-        versioned.write_batch(channels.conform_marketplace(kept, skus), table, batch_id)
+        versioned.write_and_compact(spark, channels.conform_marketplace(kept, skus), table, ["order_id"],
+                                    batch_id, compact_every)
 
     writer = _marketplace_best(stream).writeStream.outputMode("update").foreachBatch(upsert)
     return _run(writer, checkpoint, available_now)
@@ -102,14 +107,15 @@ def read_marketplace(spark: SparkSession, table: str) -> DataFrame:
 
 
 def widen_settlement(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str,
-                     available_now: bool = True):
+                     available_now: bool = True, compact_every: int | None = COMPACT_EVERY):
     """Keep the widened ledger in ``table``: running sums per (batch, order, SKU) upserted each micro-batch."""
     routed = stream.select(*LEDGER_KEYS, *ledger_amount_columns())
     sums = routed.groupBy(*LEDGER_KEYS).agg(*[F.sum(c).alias(c) for c in WIDE_AMOUNTS])
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         wide = batch.select(*LEDGER_KEYS, *[F.coalesce(F.col(c), F.lit(0)).cast(MONEY).alias(c) for c in WIDE_AMOUNTS])
-        versioned.write_batch(wide.withColumn("net_revenue", settlement_net()), table, batch_id)
+        versioned.write_and_compact(spark, wide.withColumn("net_revenue", settlement_net()), table,
+                                    list(LEDGER_KEYS), batch_id, compact_every)
 
     writer = sums.writeStream.outputMode("update").foreachBatch(upsert)
     return _run(writer, checkpoint, available_now)
@@ -206,7 +212,7 @@ def daily_sales(spark: SparkSession, streams: dict[str, DataFrame], catalog: Dat
     def process_marketplace(batch: DataFrame, batch_id: int) -> None:
         kept = facts.marketplace_order_lines(
             channels.conform_marketplace(unpack_best(batch, ["order_id"], cols), mp_skus))
-        versioned.write_batch(kept, kept_root, batch_id)
+        versioned.write_and_compact(spark, kept, kept_root, ["order_id"], batch_id, COMPACT_EVERY)
         written = spark.read.parquet(versioned.batch_path(kept_root, batch_id))
         ids = written.select("order_id")
         previous = versioned.current(spark, kept_root, ["order_id"], before=batch_id).join(

@@ -74,3 +74,24 @@ def test_daily_stream_restart_equals_batch(spark, scratch):
         streams = {n: streaming.read_stream(spark, inboxes[n], n, max_files_per_trigger=1) for n in names}
         streaming.daily_sales(spark, streams, catalog, root)
     assert_same(streaming.read_daily_sales(spark, root), jobs.daily_sales_summary(spark, data_dir(FOLDER)))
+
+
+def test_snapshots_keep_reads_exact(spark, scratch):
+    """With a snapshot every other micro-batch, the upserted tables still equal the batch jobs."""
+    for name, run, read, expected in (
+        ("marketplace_orders",
+         lambda stream, cat, table, ckpt: streaming.dedup_marketplace(spark, stream, cat, table, ckpt, compact_every=2),
+         streaming.read_marketplace, jobs.clean_marketplace),
+        ("settlement_ledger",
+         lambda stream, cat, table, ckpt: streaming.widen_settlement(spark, stream, table, ckpt, compact_every=2),
+         streaming.read_settlement, jobs.settlement_wide),
+    ):
+        root = os.path.join(scratch, name)
+        source, inbox = os.path.join(root, "source"), os.path.join(root, "inbox")
+        files = split_into_files(spark, name, source, 5, seed=3)
+        stage(spark, source, files, inbox)
+        catalog = Model(spark, data_dir(FOLDER)).raw("product_catalog")
+        run(streaming.read_stream(spark, inbox, name, max_files_per_trigger=1), catalog,
+            os.path.join(root, "table"), os.path.join(root, "ckpt"))
+        assert os.path.isdir(os.path.join(root, "table_snapshots"))
+        assert_same(read(spark, os.path.join(root, "table")), expected(spark, data_dir(FOLDER)))
