@@ -269,3 +269,23 @@ def test_line_numbers_make_a_key(spark, wrap):
     items = facts.fact_order_items(wrap(_orders(spark, rows)))
     got = sorted((r.platform, r.line_number, r.product_id) for r in items.collect())
     assert got == [("Amazon", 1, "P1"), ("Shopify", 1, "P1"), ("Shopify", 2, "P1"), ("Shopify", 3, None)]
+
+
+def test_hot_order_is_numbered_across_partitions(spark):
+    """One order holding a third of the lines, spread over several range partitions, numbers 1..n in line order."""
+    rows = [line("HOT", (i * 7) % 50 + 1, T(2025, 1, 1), product=f"P{i % 13:02d}", qty=i % 3 + 1) for i in range(1200)]
+    rows += [line(f"O{i}", i % 9 + 1, T(2025, 1, 2), product=None if i % 10 == 0 else f"P{i % 5}") for i in range(2400)]
+    orders = _orders(spark, rows)
+    items = facts.fact_order_items(orders.repartition(6), partitions=7)
+    got = items.collect()
+    assert len(got) == len(rows)
+    by_order = {}
+    for r in got:
+        by_order.setdefault((r.platform, r.order_id), []).append(r)
+    for lines in by_order.values():
+        lines.sort(key=lambda r: r.line_number)
+        assert [r.line_number for r in lines] == list(range(1, len(lines) + 1))
+        keys = [tuple((getattr(r, c) is None, getattr(r, c)) for c in facts.line_sort_columns()) for r in lines]
+        assert keys == sorted(keys)
+    spread = items.filter(F.col("order_id") == "HOT").select(F.spark_partition_id()).distinct().count()
+    assert spread > 1
