@@ -71,14 +71,15 @@ def rate_calendar(fx_rates: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def convert_currency_dated(social_raw: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Social orders converted to USD at the rate in force on each order's date."""
-    small = fits_broadcast(fx_rates)
     calendar, latest = rate_calendar(fx_rates)
+    # The calendar's size follows the span of the rate table; it is checked, not assumed.
+    small = fits_broadcast(calendar)
     orders = social_raw.withColumn("order_date", parse_mdy("order_date")).filter(F.col("order_date").isNotNull())
     cal = bounded_broadcast(calendar.select(
         F.col("currency_code").alias("_c1"), F.col("day").alias("_day"),
         F.col("rate_date").alias("_cal_date"), F.col("usd_per_unit").alias("_cal_rate")), small)
     last = bounded_broadcast(latest.select(
-        F.col("currency_code").alias("_c2"), "last_rate_date", "last_rate"), small)
+        F.col("currency_code").alias("_c2"), "last_rate_date", "last_rate"))
     joined = (orders
               .join(cal, (F.col("currency") == F.col("_c1")) & (F.col("order_date") == F.col("_day")), "left")
               .join(last, F.col("currency") == F.col("_c2"), "left"))

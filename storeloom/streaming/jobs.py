@@ -177,7 +177,7 @@ def _append_lines_job(spark: SparkSession, stream: DataFrame, root: str, platfor
             F.col("order_date_utc").isNotNull()).select(day_key("order_date_utc").alias("order_date")).distinct()
         months = touched.select(F.substring("order_date", 1, 7).alias("order_month")).distinct()
         stored = spark.read.parquet(lines_root).filter(F.col(versioned.BATCH) <= batch_id)
-        recent = stored.join(F.broadcast(months), "order_month", "left_semi")
+        recent = stored.join(months, "order_month", "left_semi")
         _recompute_days(spark, root, platform, recent.drop(versioned.BATCH, versioned.DELETED, "order_month"),
                         touched, batch_id)
 
