@@ -44,12 +44,18 @@ def storefront_lines(raw: DataFrame) -> DataFrame:
     return exclude_status(raw, "financial_status", [VOIDED_STATUS])
 
 
-def clean_storefront(raw: DataFrame, skus: DataFrame, extra=()) -> DataFrame:
+def clean_storefront(raw: DataFrame, skus: DataFrame, extra=(), observation=None) -> DataFrame:
     """Drop voided and status-less lines, read payment time as UTC, map SKUs, default emails.
 
     Repeated export lines stay; emails keep their case and spaces, only NULL
-    or empty ones become ``'unknown'``.
+    or empty ones become ``'unknown'``.  With a ``pyspark.sql.Observation``,
+    the job also reports ``rows`` and ``removed`` (voided or status-less
+    lines) as it runs, without a separate pass.
     """
+    if observation is not None:
+        status = F.col("financial_status")
+        raw = raw.observe(observation, F.count(F.lit(1)).alias("rows"),
+                          F.count_if(status.isNull() | (status == VOIDED_STATUS)).alias("removed"))
     kept = storefront_lines(raw)
     mapped = map_sku(kept, skus, "lineitem_sku")
     return mapped.select(
@@ -108,10 +114,18 @@ def marketplace_dedup_latest(raw: DataFrame) -> DataFrame:
                        money("item_price").alias("item_price"), "duplicate_rows")
 
 
-def clean_marketplace(raw: DataFrame, skus: DataFrame) -> DataFrame:
-    """Deduplicate to one row per order id (earliest purchase), UTC time, product id."""
-    kept = dedup_marketplace(marketplace_typed(raw))
-    return conform_marketplace(kept, skus)
+def clean_marketplace(raw: DataFrame, skus: DataFrame, observation=None) -> DataFrame:
+    """Deduplicate to one row per order id (earliest purchase), UTC time, product id.
+
+    With a ``pyspark.sql.Observation``, the job reports ``rows`` (export
+    rows), ``kept`` (order ids) and ``removed`` (duplicate rows dropped).
+    """
+    if observation is None:
+        return conform_marketplace(dedup_marketplace(marketplace_typed(raw)), skus)
+    kept = dedup_marketplace(marketplace_typed(raw), extra_aggs=[F.count(F.lit(1)).alias("_rows")])
+    kept = kept.observe(observation, F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("kept"),
+                        (F.sum("_rows") - F.count(F.lit(1))).alias("removed"))
+    return conform_marketplace(kept.drop("_rows"), skus)
 
 
 def conform_marketplace(kept: DataFrame, skus: DataFrame) -> DataFrame:
@@ -137,9 +151,19 @@ def fixed_rate_usd(amount, currency) -> Column:
                    F.round(amount * F.lit(CAD_TO_USD), 2).cast("decimal(18,2)")))
 
 
-def clean_social(raw: DataFrame, skus: DataFrame, extra=()) -> DataFrame:
-    """Parse the strict month/day/year date, convert amounts to USD, map SKUs."""
+def clean_social(raw: DataFrame, skus: DataFrame, extra=(), observation=None) -> DataFrame:
+    """Parse the strict month/day/year date, convert amounts to USD, map SKUs.
+
+    With a ``pyspark.sql.Observation``, the job reports ``date_failures``,
+    ``cad_rows`` and ``unmapped_skus`` as it runs.
+    """
     mapped = map_sku(raw, skus, "sku_id")
+    if observation is not None:
+        mapped = mapped.observe(
+            observation,
+            F.count_if(parse_mdy_midnight("order_date").isNull()).alias("date_failures"),
+            F.count_if(F.col("currency") == FIXED_RATE_CURRENCY).alias("cad_rows"),
+            F.count_if(F.col("product_id").isNull()).alias("unmapped_skus"))
     return mapped.select(
         "order_id",
         parse_mdy_midnight("order_date").alias("order_date_utc"),

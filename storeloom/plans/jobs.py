@@ -173,9 +173,11 @@ def data_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def social_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Social orders set aside with the reasons they fail validation."""
+    """Social orders set aside with the reasons they fail validation, as the written quarantine table."""
     m = Model(spark, base_dir)
-    return quality.social_quarantine(m.raw("social_orders"), m.skus(SOCIAL))
+    table = f"{work_dir(spark, 'social_quarantine')}/quarantine"
+    quality.quarantine_social(m.raw("social_orders"), m.skus(SOCIAL), table)
+    return spark.read.parquet(table)
 
 
 def monthly_gmv(spark: SparkSession, base_dir: str) -> DataFrame:

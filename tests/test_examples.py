@@ -289,3 +289,45 @@ def test_hot_order_is_numbered_across_partitions(spark):
         assert keys == sorted(keys)
     spread = items.filter(F.col("order_id") == "HOT").select(F.spark_partition_id()).distinct().count()
     assert spread > 1
+
+
+def test_cleaning_observations(spark):
+    from pyspark.sql import Observation
+
+    rows = [{"order_name": "#1", "financial_status": s, "lineitem_sku": "mocha-8", "subtotal": 1.0}
+            for s in ("paid", "voided", None, "refunded")]
+    m = Model(spark, None, product_catalog=frame(spark, "product_catalog", CATALOG))
+    obs = Observation("storefront")
+    channels.clean_storefront(frame(spark, "storefront_orders", rows), m.skus("Shopify"),
+                              observation=obs).write.format("noop").mode("overwrite").save()
+    assert obs.get == {"rows": 4, "removed": 2}
+    social = frame(spark, "social_orders", [
+        {"order_id": "1", "order_date": "01/02/2025", "currency": "CAD", "sku_id": "S8"},
+        {"order_id": "2", "order_date": "1/2/2025", "currency": "USD", "sku_id": ""}])
+    obs2 = Observation("social")
+    channels.clean_social(social, m.skus("TikTok"), observation=obs2).write.format("noop").mode("overwrite").save()
+    assert obs2.get == {"date_failures": 1, "cad_rows": 1, "unmapped_skus": 1}
+
+
+def test_quarantine_writes_failures_and_passes_the_rest(spark, scratch):
+    from storeloom.operators import quality
+
+    social = frame(spark, "social_orders", [
+        {"order_id": "1", "order_date": "01/02/2025", "currency": "CAD", "sku_id": "S8", "gross_sales": 5.0, "net_sales": 5.0},
+        {"order_id": "2", "order_date": "13/45/2025", "currency": "MXN", "sku_id": None, "gross_sales": -1.0}])
+    m = Model(spark, None, product_catalog=frame(spark, "product_catalog", CATALOG))
+    passing = quality.quarantine_social(social, m.skus("TikTok"), f"{scratch}/q")
+    assert [r.order_id for r in passing.collect()] == ["1"]
+    bad = spark.read.parquet(f"{scratch}/q").collect()
+    assert [(r.order_id, r.reasons) for r in bad] == [("2", "bad_date,unknown_currency,unmapped_sku,negative_amount")]
+
+
+def test_marketplace_observation(spark):
+    from pyspark.sql import Observation
+
+    rows = [{"order_id": o, "purchase_date": "2025-03-01T10:00:00Z", "sku": s, "item_price": 1.0, "quantity": 1}
+            for o, s in (("X", "a"), ("X", "b"), ("X", "b"), ("Y", "a"))]
+    m = Model(spark, None, product_catalog=frame(spark, "product_catalog", CATALOG))
+    obs = Observation("marketplace")
+    out = channels.clean_marketplace(frame(spark, "marketplace_orders", rows), m.skus("Amazon"), observation=obs)
+    assert out.count() == 2 and obs.get == {"rows": 4, "kept": 2, "removed": 2}
