@@ -19,6 +19,7 @@ overwrites a table the same plan reads.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,8 +68,11 @@ def _items_for(state: dict[str, DataFrame], skus, keys: DataFrame | None) -> Dat
 
 
 def _write_state(spark: SparkSession, root: str, version: int, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write one version of the state tables as concurrent jobs and read them back."""
     vdir = _version_dir(root, version)
-    return {name: spark.read.parquet(write_table(df, vdir, name)) for name, df in tables.items()}
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        paths = {name: pool.submit(write_table, df, vdir, name) for name, df in tables.items()}
+        return {name: spark.read.parquet(f.result()) for name, f in paths.items()}
 
 
 def load_orders(spark: SparkSession, root: str, batch: dict[str, DataFrame], catalog: DataFrame) -> dict[str, DataFrame]:

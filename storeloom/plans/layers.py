@@ -10,6 +10,7 @@ which also cuts the lineage between layers.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,22 @@ def _write(df: DataFrame, root: str, name: str) -> str:
     return write_table(df, root, f"{name}.parquet")
 
 
+def _write_all(tables: dict[str, DataFrame], root: str) -> None:
+    """Write independent tables as concurrent Spark jobs; the first failure is raised.
+
+    Small tables do not fill a cluster on their own, so their jobs share the
+    executors; a failed write stops the layer before anything later runs.
+    """
+    if len(tables) == 1:
+        (name, df), = tables.items()
+        _write(df, root, name)
+        return
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = [pool.submit(_write, df, root, name) for name, df in tables.items()]
+        for f in futures:
+            f.result()
+
+
 def _counts(spark: SparkSession, root: str, names, layer: str | None = None) -> DataFrame:
     """Row counts of tables as written, read back from storage."""
     return reports.table_row_counts({n: spark.read.parquet(_table_file(root, n)) for n in names}, layer)
@@ -43,8 +60,7 @@ def _counts(spark: SparkSession, root: str, names, layer: str | None = None) ->
 
 def raw_landing(spark: SparkSession, source_dir: str, raw_dir: str) -> DataFrame:
     """Land the five channel exports unchanged (declared schemas, every row kept)."""
-    for name in RAW_EXPORTS:
-        _write(read_export(spark, source_dir, name), raw_dir, name)
+    _write_all({name: read_export(spark, source_dir, name) for name in RAW_EXPORTS}, raw_dir)
     return _counts(spark, raw_dir, RAW_EXPORTS)
 
 
@@ -66,8 +82,8 @@ def silver_build(spark: SparkSession, raw_dir: str, catalog_dir: str, silver_dir
     # The cleaned channels feed several tables: compute each once.
     for name in ("storefront", "marketplace", "social"):
         setattr(m, name, reliable_checkpoint(spark, getattr(m, name)))
-    for name in SILVER_TABLES:
-        _write(getattr(m, name), silver_dir, name)
+    _write_all({name: getattr(m, name) for name in SILVER_TABLES[:2]}, silver_dir)
+    _write_all({name: getattr(m, name) for name in SILVER_TABLES[2:]}, silver_dir)
     if reports_dir is not None:
         orders = spark.read.parquet(_table_file(silver_dir, "fact_orders"))
         fin = spark.read.parquet(_table_file(silver_dir, "fact_financials"))
@@ -92,15 +108,16 @@ def gold_build(spark: SparkSession, silver_dir: str, gold_dir: str, reports_dir:
         "channel_analysis": marts.channel_analysis(fin),
         "customer_cohort": marts.customer_cohort(orders),
     }
-    for name in GOLD_TABLES:
-        _write(built[name], gold_dir, name)
+    _write_all(built, gold_dir)
     if reports_dir is not None:
         def gold(name):
             return spark.read.parquet(_table_file(gold_dir, name))
-        _write(reports.monthly_gmv(gold("daily_sales_summary")), reports_dir, "monthly_gmv")
-        _write(reports.top_products_by_name(gold("product_performance")), reports_dir, "top_products_by_name")
-        _write(reports.channel_margin_summary(gold("channel_analysis")), reports_dir, "channel_margin_summary")
-        _write(reports.early_retention(gold("customer_cohort")), reports_dir, "early_retention")
+        _write_all({
+            "monthly_gmv": reports.monthly_gmv(gold("daily_sales_summary")),
+            "top_products_by_name": reports.top_products_by_name(gold("product_performance")),
+            "channel_margin_summary": reports.channel_margin_summary(gold("channel_analysis")),
+            "early_retention": reports.early_retention(gold("customer_cohort")),
+        }, reports_dir)
     return _counts(spark, gold_dir, GOLD_TABLES)
 
 
