@@ -8,6 +8,8 @@ that report raw values, such as unmapped SKUs).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -142,13 +144,17 @@ def conform_marketplace(kept: DataFrame, skus: DataFrame) -> DataFrame:
     )
 
 
-def fixed_rate_usd(amount, currency) -> Column:
-    """An amount in USD: kept for USD, times the fixed CAD rate (half-up cents) for CAD, else NULL."""
-    amount = money(amount)
+def fixed_rate(currency) -> Column:
+    """USD per unit of ``currency`` at the fixed rates: 1 for USD, the CAD rate for CAD, else NULL."""
     currency = F.col(currency) if isinstance(currency, str) else currency
-    return (F.when(currency == BASE_CURRENCY, amount)
-             .when(currency == FIXED_RATE_CURRENCY,
-                   F.round(amount * F.lit(CAD_TO_USD), 2).cast("decimal(18,2)")))
+    return (F.when(currency == BASE_CURRENCY, F.lit(Decimal("1")))
+             .when(currency == FIXED_RATE_CURRENCY, F.lit(CAD_TO_USD)))
+
+
+def fixed_rate_usd(amount, currency, rate: Column | None = None) -> Column:
+    """An amount in USD at the fixed rate, rounded half-up to cents (NULL for other currencies)."""
+    rate = fixed_rate(currency) if rate is None else rate
+    return F.round(money(amount) * rate, 2).cast("decimal(18,2)")
 
 
 def clean_social(raw: DataFrame, skus: DataFrame, extra=(), observation=None) -> DataFrame:
@@ -157,7 +163,7 @@ def clean_social(raw: DataFrame, skus: DataFrame, extra=(), observation=None) ->
     With a ``pyspark.sql.Observation``, the job reports ``date_failures``,
     ``cad_rows`` and ``unmapped_skus`` as it runs.
     """
-    mapped = map_sku(raw, skus, "sku_id")
+    mapped = map_sku(raw, skus, "sku_id").withColumn("_rate", fixed_rate("currency"))
     if observation is not None:
         mapped = mapped.observe(
             observation,
@@ -170,8 +176,8 @@ def clean_social(raw: DataFrame, skus: DataFrame, extra=(), observation=None) ->
         "product_id", "product_name", "quantity",
         F.lit(BASE_CURRENCY).alias("currency"),
         F.col("currency").alias("original_currency"),
-        *[fixed_rate_usd(c, "currency").alias(c) for c in SOCIAL_MONEY[:5]],
+        *[fixed_rate_usd(c, None, F.col("_rate")).alias(c) for c in SOCIAL_MONEY[:5]],
         "affiliate_creator",
-        *[fixed_rate_usd(c, "currency").alias(c) for c in SOCIAL_MONEY[5:]],
+        *[fixed_rate_usd(c, None, F.col("_rate")).alias(c) for c in SOCIAL_MONEY[5:]],
         *extra,
     )
