@@ -176,7 +176,7 @@ def fact_order_items(orders: DataFrame, partitions: int | None = None) -> DataFr
     ranged = (orders.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id()))
     schema = T.StructType(ranged.schema.fields + [T.StructField("line_local", T.LongType(), False)])
-    local = ranged.mapInPandas(number_within_partition, schema)
+    local = ranged.mapInArrow(number_within_partition, schema)
     edges = local.groupBy("_part").agg(
         F.max(F.struct("platform", "order_id", "line_local")).alias("_last"))
     chain = edges.select("_part", F.col("_last.platform").alias("platform"), F.col("_last.order_id").alias("order_id"),

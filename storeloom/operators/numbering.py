@@ -1,7 +1,8 @@
-"""Per-partition line numbering run inside ``mapInPandas``.
+"""Per-partition line numbering run inside ``mapInArrow``.
 
 Kept in its own small module, shipped to executors by value, so tasks need
-only pandas and not this package.
+only pyarrow and numpy, not this package.  Only the two key columns are
+read into NumPy; every other column passes through as Arrow data.
 """
 
 from __future__ import annotations
@@ -14,25 +15,33 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def number_within_partition(batches):
-    """Running line number per order within one range partition (input sorted by order, then line order).
+    """Running line number per (platform, order_id) within one sorted range partition.
 
-    The count of the order seen last is carried across Arrow batches of the
-    same partition, so a partition is numbered in one pass.
+    Input batches arrive in partition order; the key and count of the order
+    seen last are carried across batches, so a partition is numbered in one
+    pass.
     """
-    import pandas as pd
+    import numpy as np
+    import pyarrow as pa
 
     carry_key, carry_count = None, 0
-    for pdf in batches:
-        if pdf.empty:
-            yield pdf.assign(line_local=pd.Series(dtype="int64"))
+    for rb in batches:
+        n = rb.num_rows
+        if n == 0:
+            yield pa.RecordBatch.from_arrays(rb.columns + [pa.array([], pa.int64())],
+                                             names=rb.schema.names + ["line_local"])
             continue
-        key = pdf["platform"].astype(str) + "\x00" + pdf["order_id"].astype(str)
-        prev = key.shift(1)
-        prev.iloc[0] = carry_key
-        starts = (key != prev).cumsum()
-        local = pdf.groupby(starts.values).cumcount() + 1
-        if carry_key is not None and key.iloc[0] == carry_key:
-            local = local + (starts == 0).astype("int64") * carry_count
-        local = local.astype("int64")
-        carry_key, carry_count = key.iloc[-1], int(local.iloc[-1])
-        yield pdf.assign(line_local=local.values)
+        platform = rb.column(rb.schema.get_field_index("platform")).to_numpy(zero_copy_only=False)
+        order = rb.column(rb.schema.get_field_index("order_id")).to_numpy(zero_copy_only=False)
+        change = np.empty(n, dtype=bool)
+        change[1:] = (platform[1:] != platform[:-1]) | (order[1:] != order[:-1])
+        continues = carry_key is not None and (platform[0], order[0]) == carry_key
+        change[0] = not continues
+        idx = np.arange(n)
+        starts = np.maximum.accumulate(np.where(change, idx, 0))
+        local = idx - starts + 1
+        if continues:
+            local[np.cumsum(change) == 0] += carry_count
+        carry_key, carry_count = (platform[-1], order[-1]), int(local[-1])
+        yield pa.RecordBatch.from_arrays(rb.columns + [pa.array(local, pa.int64())],
+                                         names=rb.schema.names + ["line_local"])
