@@ -91,15 +91,19 @@ def gmv_by_grain(orders: DataFrame) -> DataFrame:
         money_sum("gross_sales").alias("gmv"), F.count(F.lit(1)).alias("lines"))
 
 
-def net_revenue_kpi(combined: DataFrame, adjustments: DataFrame) -> DataFrame:
-    """KPI net revenue per platform and month (NULL month for undated rows).
+NET_REVENUE_GRAINS = {"month": ("order_month", month_key), "day": ("order_date", day_key)}
+
+
+def net_revenue_kpi(combined: DataFrame, adjustments: DataFrame, grain: str = "month") -> DataFrame:
+    """KPI net revenue per platform and month or day (NULL period for undated rows).
 
     ``combined`` is the tagged relation of both facts; ``adjustments`` is the
     per-order result of :func:`storeloom.operators.adjustments.apply_adjustments`,
-    whose refunds land in their social order's month.
+    whose refunds land in their social order's period.
     """
     z = F.lit(None).cast(MONEY)
-    month = month_key("order_date_utc").alias("order_month")
+    name, key = NET_REVENUE_GRAINS[grain]
+    month = key("order_date_utc").alias(name)
     is_order = _is_order()
     parts = [
         combined.select("platform", month, F.when(is_order, F.col("gross_sales")).alias("gmv"),
@@ -108,11 +112,11 @@ def net_revenue_kpi(combined: DataFrame, adjustments: DataFrame) -> DataFrame:
         adjustments.select(F.lit(SOCIAL).alias("platform"), month, z.alias("gmv"), z.alias("fees"),
                            z.alias("refunds"), F.col("refund_total").alias("adj")),
     ]
-    agg = union_all(parts).groupBy("platform", "order_month").agg(
+    agg = union_all(parts).groupBy("platform", name).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast(MONEY).alias(c) for c in ("gmv", "fees", "refunds", "adj")])
     adj = (-F.col("adj")).cast(MONEY)
     return agg.select(
-        "platform", "order_month", "gmv", "fees", "refunds", adj.alias("adjustment_refunds"),
+        "platform", name, "gmv", "fees", "refunds", adj.alias("adjustment_refunds"),
         (F.col("gmv") + F.col("fees") - F.col("refunds") - adj).cast(MONEY).alias("net_revenue"))
 
 
@@ -169,25 +173,36 @@ def _social_refund_orders(adjustments_raw: DataFrame) -> DataFrame:
         F.lit(SOCIAL).alias("platform"), F.col("related_order_id").alias("order_id"))
 
 
-def refund_rate_by_product(orders: DataFrame, adjustments_raw: DataFrame) -> DataFrame:
-    """Share of orders refunded or cancelled per platform and product, social refund adjustments included.
+def _refund_rate_by(orders: DataFrame, adjustments_raw: DataFrame, grain) -> DataFrame:
+    """Share of orders refunded or cancelled per ``grain`` (platform plus one more column).
 
-    An order counts for each product it has a line of; it is refunded for
-    that product when one of those lines has a refund status, or when the
-    (social) order has a refund adjustment.  The adjustment side is reduced
-    to distinct order ids first, so the join never multiplies lines.
+    An order counts in each group it has a line in; it is refunded there when
+    one of those lines has a refund status, or when the (social) order has a
+    refund adjustment.  The adjustment side is reduced to distinct order ids
+    first, so the join never multiplies lines.
     """
-    lines = orders.filter(F.col("product_id").isNotNull()).select(
-        "platform", "order_id", "product_id", _is_refund().alias("refund"))
+    name, value = grain
+    lines = orders.select("platform", "order_id", value.alias(name), _is_refund().alias("refund"))
     adj = _social_refund_orders(adjustments_raw).distinct().withColumn("adj_refund", F.lit(True))
     flagged = lines.join(adj, ["platform", "order_id"], "left")
-    per_order = flagged.groupBy("platform", "product_id", "order_id").agg(
+    per_order = flagged.groupBy("platform", name, "order_id").agg(
         (F.max("refund") | F.coalesce(F.max("adj_refund"), F.lit(False))).alias("refunded"))
-    out = per_order.groupBy("platform", "product_id").agg(
+    out = per_order.groupBy("platform", name).agg(
         F.count(F.lit(1)).alias("orders"), F.count_if("refunded").alias("refunded_orders"))
     return out.withColumn("refund_rate_pct", percent("refunded_orders", "orders"))
 
 
+def refund_rate_by_product(orders: DataFrame, adjustments_raw: DataFrame) -> DataFrame:
+    """Share of orders refunded or cancelled per platform and product (mapped lines)."""
+    mapped = orders.filter(F.col("product_id").isNotNull())
+    return _refund_rate_by(mapped, adjustments_raw, ("product_id", F.col("product_id")))
+
+
+def refund_rate_by_month(orders: DataFrame, adjustments_raw: DataFrame) -> DataFrame:
+    """Share of orders refunded or cancelled per platform and UTC order month (NULL for undated lines)."""
+    return _refund_rate_by(orders, adjustments_raw, ("order_month", month_key("order_date_utc")))
+
+
 def refund_rate_kpi(orders: DataFrame, adjustments_raw: DataFrame) -> DataFrame:
     """Share of orders refunded or cancelled per platform, social refund adjustments included.
 

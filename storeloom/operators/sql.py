@@ -484,20 +484,26 @@ from clean_social s left join (
 
 APPLY_ADJUSTMENTS = with_steps("select * from apply_adjustments", "apply_adjustments")
 
-NET_REVENUE_KPI = with_steps("""
-select platform, order_month, gmv, fees, refunds, adjustment_refunds,
+def _net_revenue(fmt: str, name: str) -> str:
+    """KPI net revenue per platform and period (``fmt`` formats the UTC time into the period key)."""
+    return with_steps(f"""
+select platform, {name}, gmv, fees, refunds, adjustment_refunds,
   cast(gmv + fees - refunds - adjustment_refunds as decimal(18,2)) as net_revenue
 from (
-  select platform, order_month, cast(coalesce(sum(gmv), 0) as decimal(18,2)) as gmv,
+  select platform, {name}, cast(coalesce(sum(gmv), 0) as decimal(18,2)) as gmv,
     cast(coalesce(sum(fees), 0) as decimal(18,2)) as fees, cast(coalesce(sum(refunds), 0) as decimal(18,2)) as refunds,
     cast(-coalesce(sum(adj), 0) as decimal(18,2)) as adjustment_refunds
   from (
-    select platform, strftime(order_date_utc, '%Y-%m') as order_month, gross_sales as gmv, null as fees,
+    select platform, strftime(order_date_utc, '{fmt}') as {name}, gross_sales as gmv, null as fees,
       case when order_status in ('refunded', 'Cancelled') then gross_sales end as refunds, null as adj from fact_orders
-    union all select platform, strftime(order_date_utc, '%Y-%m'), null, platform_fee + fulfillment_fee + affiliate_commission,
+    union all select platform, strftime(order_date_utc, '{fmt}'), null, platform_fee + fulfillment_fee + affiliate_commission,
       null, null from fact_financials
-    union all select 'TikTok', strftime(order_date_utc, '%Y-%m'), null, null, null, refund_total from apply_adjustments
-  ) group by platform, order_month)""", "fact_orders", "fact_financials", "apply_adjustments")
+    union all select 'TikTok', strftime(order_date_utc, '{fmt}'), null, null, null, refund_total from apply_adjustments
+  ) group by platform, {name})""", "fact_orders", "fact_financials", "apply_adjustments")
+
+
+NET_REVENUE_KPI = _net_revenue("%Y-%m", "order_month")
+NET_REVENUE_DAILY = _net_revenue("%Y-%m-%d", "order_date")
 
 step("monthly", ("fact_orders",), """
 select platform, strftime(order_date_utc, '%Y-%m') as order_month,
@@ -652,3 +658,14 @@ select platform, product_id, orders, refunded_orders, {pct('refunded_orders', 'o
   left join (select distinct related_order_id as order_id from social_adjustments where adjustment_type = 'Refund') a
     on o.order_id = a.order_id
   group by o.platform, o.product_id)""", "fact_orders")
+
+REFUND_RATE_BY_MONTH = with_steps(f"""
+select platform, order_month, orders, refunded_orders, {pct('refunded_orders', 'orders')} as refund_rate_pct from (
+  select o.platform, o.order_month, count(*) as orders,
+    count(*) filter (where o.refund or (o.platform = 'TikTok' and a.order_id is not null)) as refunded_orders
+  from (select platform, strftime(order_date_utc, '%Y-%m') as order_month, order_id,
+          bool_or(order_status in ('refunded', 'Cancelled')) as refund
+        from fact_orders group by all) o
+  left join (select distinct related_order_id as order_id from social_adjustments where adjustment_type = 'Refund') a
+    on o.order_id = a.order_id
+  group by o.platform, o.order_month)""", "fact_orders")

@@ -242,6 +242,19 @@ def net_revenue_kpi(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpi.net_revenue_kpi(m.combined_facts, adj)
 
 
+def net_revenue_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """KPI net revenue per platform and UTC day."""
+    m = Model(spark, base_dir)
+    adj = adjustments.apply_adjustments(m.social, m.raw("social_adjustments"))
+    return kpi.net_revenue_kpi(m.combined_facts, adj, grain="day")
+
+
+def refund_rate_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of refunded or cancelled orders per platform and month."""
+    m = Model(spark, base_dir)
+    return kpi.refund_rate_by_month(m.fact_orders, m.raw("social_adjustments"))
+
+
 def mom_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     """Month-over-month GMV growth per platform."""
     return kpi.mom_growth(Model(spark, base_dir).fact_orders)

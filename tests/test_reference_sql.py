@@ -59,6 +59,8 @@ JOBS = {
     "refund_rate_kpi": sql.REFUND_RATE_KPI,
     "top_skus_by_quarter": sql.TOP_SKUS_BY_QUARTER,
     "refund_rate_by_product": sql.REFUND_RATE_BY_PRODUCT,
+    "refund_rate_by_month": sql.REFUND_RATE_BY_MONTH,
+    "net_revenue_daily": sql.NET_REVENUE_DAILY,
     "fee_ratio_kpi": sql.FEE_RATIO_KPI,
     "channel_mix": sql.CHANNEL_MIX,
     "repeat_purchase_rate": sql.REPEAT_PURCHASE_RATE,
