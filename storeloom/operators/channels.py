@@ -92,7 +92,7 @@ def marketplace_order_rule(latest: bool = False):
     columns (:data:`MARKETPLACE_TIE_COLUMNS`, smallest SKU, then item price,
     then the other columns in export order) break any remaining tie.
     """
-    return [(F.unix_micros(F.col("order_date_utc").cast("timestamp")), latest)]
+    return [("unix_micros(cast(order_date_utc as timestamp))", latest)]
 
 
 MARKETPLACE_TIE_COLUMNS = (

@@ -53,42 +53,38 @@ def union_all(dfs) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
-def sort_key(order, prefix: str = "_k") -> list[Column]:
-    """Flatten an ordering into struct fields whose natural order is the wanted one.
-
-    ``order`` is a list of ``(column, descending)`` pairs.  Each column
-    contributes ``isnull(column)`` first, so NULLs sort last, then the value;
-    descending keys must be numeric and are negated.
-    """
-    fields = []
-    for i, (c, desc) in enumerate(order):
-        c = _col(c)
-        fields.append(c.isNull().alias(f"{prefix}{i}_null"))
-        fields.append((-c if desc else c).alias(f"{prefix}{i}"))
-    return fields
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def best_row(order, columns) -> Column:
     """Aggregate expression: the row (as a struct) that sorts first under ``order``.
 
-    ``order`` is a list of ``(column, descending)`` pairs with NULLs last;
-    then every payload column breaks remaining ties, ascending with NULLs
-    last, so the survivor is fully determined by the data, never by
-    partitioning or arrival order.  The payload columns are stored once, as
-    those tie-break fields.  Being a ``min``, it is combined map-side before
-    a shuffle and kept as ordinary aggregation state by a streaming query.
+    ``order`` is a list of ``(sql_expression, descending)`` pairs with NULLs
+    last (a plain column name is an expression); then every payload column
+    breaks remaining ties, ascending with NULLs last, so the survivor is fully
+    determined by the data, never by partitioning or arrival order.  Each
+    key contributes ``isnull(key)`` before its value, so NULLs sort last;
+    descending keys must be numeric and are negated.  The payload columns
+    are stored once, as those tie-break fields.  Being a ``min``, it is
+    combined map-side before a shuffle and kept as ordinary aggregation state
+    by a streaming query.
     """
-    fields = sort_key(order)
+    fields = []
+    for i, (expr, desc) in enumerate(order):
+        value = f"-({expr})" if desc else f"({expr})"
+        fields += [f"'_k{i}_null', isnull({expr})", f"'_k{i}', {value}"]
     for c in columns:
-        fields.append(F.col(c).isNull().alias(f"{c}__null"))
-        fields.append(F.col(c).alias(c))
-    return F.min(F.struct(*fields))
+        fields += [f"'{c}__null', isnull({_quoted(c)})", f"'{c}', {_quoted(c)}"]
+    return F.expr(f"min(named_struct({', '.join(fields)}))")
 
 
 def unpack_best(df: DataFrame, keys, columns, best: str = "_best") -> DataFrame:
     """Flatten the struct produced by :func:`best_row` back into columns."""
     extra = [c for c in df.columns if c not in keys and c != best]
-    return df.select(*keys, *[F.col(best).getField(c).alias(c) for c in columns], *extra)
+    return df.selectExpr(*[_quoted(k) for k in keys],
+                         *[f"{_quoted(best)}.{_quoted(c)} as {_quoted(c)}" for c in columns],
+                         *[_quoted(c) for c in extra])
 
 
 def keep_first(df: DataFrame, keys, order, columns=None, extra_aggs=()) -> DataFrame:

@@ -125,7 +125,7 @@ def fact_financials(storefront: DataFrame, wide: DataFrame, marketplace_dates: D
 
 def customer_order_rule():
     """A customer's earliest line: order time (NULL last), order id, then ZIP (NULL last)."""
-    return [(F.col("order_date_utc"), False), (F.col("order_id"), False), (F.col("billing_zip"), False)]
+    return [("order_date_utc", False), ("order_id", False), ("billing_zip", False)]
 
 
 def known_customers(storefront: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def _snapshots(spark: SparkSession, root: str) -> list[int]:
 def _latest(df: DataFrame, keys) -> DataFrame:
     keys = list(keys)
     columns = [c for c in df.columns if c not in keys and c != BATCH] + [BATCH]
-    latest = df.groupBy(*keys).agg(best_row([(F.col(BATCH), True)], columns).alias("_best"))
+    latest = df.groupBy(*keys).agg(best_row([(BATCH, True)], columns).alias("_best"))
     return unpack_best(latest, keys, columns)
 
 
