@@ -22,34 +22,60 @@ def _rules(df: DataFrame, table: str, rules: dict) -> DataFrame:
         "r.rule", F.lit(table).alias("table_name"), "rows_checked", "r.violations")
 
 
-def _rule(df: DataFrame, rule: str, table: str, rows, violations) -> DataFrame:
-    """One rule evaluated as a single aggregate returning (rows checked, violations)."""
-    return df.agg(rows.alias("rows_checked"), violations.alias("violations")).select(
-        F.lit(rule).alias("rule"), F.lit(table).alias("table_name"),
-        F.coalesce(F.col("rows_checked"), F.lit(0)).cast("bigint").alias("rows_checked"),
-        F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"))
+def _copies(df: DataFrame) -> DataFrame:
+    """``df`` grouped on every column with the number of copies ``_c`` of each distinct row.
 
+    Copies combine map-side, so a group of copies holding many rows costs no
+    more than one row downstream; every rule on the table is then a
+    weighted sum over these groups, in one pass over the table.
+    """
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
+
+
+def _weighted_rules(groups: DataFrame, table: str, rules: dict) -> DataFrame:
+    """Rules as weighted counts over :func:`_copies` groups: each maps to a condition on a row."""
+    def weighted(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("_c"))), F.lit(0))
 
-def _repeats(df: DataFrame, rule: str, table: str) -> DataFrame:
-    """Rows minus distinct rows: group on every column (repeats combine map-side), add the surplus."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
-    return _rule(groups, rule, table, F.sum("_c"), F.sum("_c") - F.count(F.lit(1)))
+    exprs = {name: (F.sum("_c") - F.count(F.lit(1))) if cond is None else weighted(cond)
+             for name, cond in rules.items()}
+    agg = groups.agg(F.sum("_c").alias("_rows"), *[e.alias(n) for n, e in exprs.items()])
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("rule"), F.col(name).cast("bigint").alias("violations")) for name in rules]))
+    return agg.select(F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint").alias("rows_checked"),
+                      stacked.alias("r")).select("r.rule", F.lit(table).alias("table_name"), "rows_checked",
+                                                 F.coalesce(F.col("r.violations"), F.lit(0)).alias("violations"))
 
 
-def _unknown_reference(df: DataFrame, col: str, known: DataFrame, rule: str, table: str) -> DataFrame:
-    """Rows whose ``col`` matches no value of ``known`` (distinct, so the left join keeps row counts)."""
-    ref = known.distinct().withColumn("_known", F.lit(True))
-    joined = df.select(col).join(ref, col, "left")
-    return _rule(joined, rule, table, F.count(F.lit(1)), F.count_if(F.col("_known").isNull()))
+def _with_reference(groups: DataFrame, col: str, known: DataFrame) -> DataFrame:
+    """Flag each group whose ``col`` matches a value of ``known`` (distinct, so counts are kept)."""
+    return groups.join(known.distinct().withColumn("_known", F.lit(True)), col, "left")
 
 
 def data_quality_rules(catalog: DataFrame, storefront: DataFrame, marketplace: DataFrame, ledger: DataFrame,
                        social: DataFrame, adjustments: DataFrame, social_skus: DataFrame) -> DataFrame:
-    """Violation counts of a fixed list of null, uniqueness, domain and reference rules."""
+    """Violation counts of a fixed list of null, uniqueness, domain and reference rules.
+
+    Each table is read once: its rows are grouped into distinct rows with
+    copy counts, and all of the table's rules are weighted sums over those
+    groups (``None`` marks the repeated-rows rule: rows minus groups).
+    """
     status = F.col("financial_status")
-    sf = _rules(storefront, "storefront_orders", {
-        "email_missing": F.count_if(F.col("email").isNull() | (F.col("email") == "")),
-        "status_invalid": F.count_if(status.isNull() | ~status.isin(list(STOREFRONT_STATUSES))),
+    sf = _weighted_rules(_copies(storefront), "storefront_orders", {
+        "email_missing": F.col("email").isNull() | (F.col("email") == ""),
+        "status_invalid": status.isNull() | ~status.isin(list(STOREFRONT_STATUSES)),
+        "line_repeated": None,
+    })
+    known_orders = marketplace.select("order_id")
+    led = _weighted_rules(_with_reference(_copies(ledger), "order_id", known_orders), "settlement_ledger", {
+        "ledger_row_repeated": None,
+        "ledger_order_unknown": F.col("_known").isNull(),
+    })
+    known_social = social.select(F.col("order_id").alias("related_order_id"))
+    adj = _weighted_rules(_with_reference(_copies(adjustments), "related_order_id", known_social),
+                          "social_adjustments", {
+        "adjustment_order_unknown": F.col("_known").isNull(),
+        "adjustment_repeated": None,
     })
     so = _rules(social_checks(social, social_skus), "social_orders", {
         "date_unreadable": F.count_if("bad_date"),
@@ -63,25 +89,13 @@ def data_quality_rules(catalog: DataFrame, storefront: DataFrame, marketplace: D
         F.struct(F.lit(p).alias("platform"), F.col(c).alias("sku")) for p, c in SKU_COLUMNS])).alias("s"))
     sku_groups = stacked.groupBy("s.platform", "s.sku").agg(F.count(F.lit(1)).alias("_c"))
     first_platform = SKU_COLUMNS[0][0]
-    catalog_rule = _rule(
-        sku_groups, "catalog_sku_repeated", "product_catalog",
-        F.sum(F.when(F.col("platform") == first_platform, F.col("_c"))),
-        F.sum(F.when(F.col("sku").isNotNull(), F.col("_c") - 1)))
-    parts = [
-        sf,
-        _repeats(storefront, "line_repeated", "storefront_orders"),
-        mp,
-        _repeats(ledger, "ledger_row_repeated", "settlement_ledger"),
-        _unknown_reference(ledger, "order_id", marketplace.select("order_id"),
-                           "ledger_order_unknown", "settlement_ledger"),
-        so,
-        _unknown_reference(adjustments, "related_order_id",
-                           social.select(F.col("order_id").alias("related_order_id")),
-                           "adjustment_order_unknown", "social_adjustments"),
-        _repeats(adjustments, "adjustment_repeated", "social_adjustments"),
-        catalog_rule,
-    ]
-    return union_all(parts)
+    cat = sku_groups.agg(
+        F.sum(F.when(F.col("platform") == first_platform, F.col("_c"))).alias("rows_checked"),
+        F.coalesce(F.sum(F.when(F.col("sku").isNotNull(), F.col("_c") - 1)), F.lit(0)).alias("violations"),
+    ).select(F.lit("catalog_sku_repeated").alias("rule"), F.lit("product_catalog").alias("table_name"),
+             F.coalesce(F.col("rows_checked"), F.lit(0)).cast("bigint").alias("rows_checked"),
+             F.col("violations").cast("bigint").alias("violations"))
+    return union_all([sf, mp, led, so, adj, cat])
 
 
 def social_quarantine(social: DataFrame, social_skus: DataFrame) -> DataFrame:
