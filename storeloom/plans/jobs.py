@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import MARKETPLACE, SOCIAL, STOREFRONT
+from ..config import SOCIAL, STOREFRONT
 from ..operators import adjustments, channels, facts, kpi, marts, quality, reports, settlement
 from ..operators.catalog import sku_crosswalk as _crosswalk
 from ..session import use_utc, work_dir

@@ -1,6 +1,5 @@
 """Spreadsheet reader over workbooks built by the test: shared strings, skipped cells, dates."""
 
-import datetime as dt
 import os
 import zipfile
 
