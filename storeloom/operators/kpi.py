@@ -258,6 +258,28 @@ def creator_roi(social: DataFrame) -> DataFrame:
     return agg.withColumn("roi", ratio_half_up("creator_gmv", "commission").cast("double"))
 
 
+def creator_monthly_leaderboard(social: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` creators per month by creator-driven GMV, with their share of the month's social GMV.
+
+    Creators are normalised handles as in :func:`creator_roi`; the month's
+    social GMV counts every dated social order, organic ones included.  Ties
+    go to the smaller handle.  Both aggregates are combined in one pass over
+    the social orders; the rank filter keeps only the top ``k`` per month in
+    each task before the shuffle.
+    """
+    creator = F.lower(F.regexp_replace(F.col("affiliate_creator"), r"^\s+|\s+$", ""))
+    dated = social.filter(F.col("order_date_utc").isNotNull()).withColumn("order_month", month_key("order_date_utc"))
+    rows = dated.select("order_month", F.when(creator != "", creator).alias("creator"), "gross_sales")
+    per = rows.groupBy("order_month", "creator").agg(
+        F.count(F.lit(1)).alias("orders"), money_sum("gross_sales").alias("creator_gmv"))
+    month_total = F.sum("creator_gmv").over(Window.partitionBy("order_month")).cast(MONEY)
+    with_total = per.withColumn("social_gmv", month_total).filter(F.col("creator").isNotNull())
+    w = Window.partitionBy("order_month").orderBy(F.col("creator_gmv").desc_nulls_last(), F.col("creator"))
+    ranked = with_total.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
+    return ranked.select("order_month", "rank", "creator", "orders", "creator_gmv", "social_gmv",
+                         percent("creator_gmv", "social_gmv").alias("share_pct"))
+
+
 def period_over_period(orders: DataFrame) -> DataFrame:
     """Weekly GMV per platform against the previous week and the same week a year earlier."""
     weekly = _dated(orders).groupBy("platform", week_start("order_date_utc").alias("week_start")).agg(

@@ -309,6 +309,11 @@ def creator_roi(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpi.creator_roi(Model(spark, base_dir).social)
 
 
+def creator_monthly_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top ten creators per month by creator-driven GMV and their share of social GMV."""
+    return kpi.creator_monthly_leaderboard(Model(spark, base_dir).social)
+
+
 def period_over_period(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly GMV against last week and the same week last year."""
     return kpi.period_over_period(Model(spark, base_dir).fact_orders)

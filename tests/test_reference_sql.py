@@ -61,6 +61,7 @@ JOBS = {
     "refund_rate_by_product": sql.REFUND_RATE_BY_PRODUCT,
     "refund_rate_by_month": sql.REFUND_RATE_BY_MONTH,
     "net_revenue_daily": sql.NET_REVENUE_DAILY,
+    "creator_monthly_leaderboard": sql.CREATOR_MONTHLY_LEADERBOARD,
     "fee_ratio_kpi": sql.FEE_RATIO_KPI,
     "channel_mix": sql.CHANNEL_MIX,
     "repeat_purchase_rate": sql.REPEAT_PURCHASE_RATE,
