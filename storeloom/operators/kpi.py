@@ -178,17 +178,20 @@ def _refund_rate_by(orders: DataFrame, adjustments_raw: DataFrame, grain) -> Dat
 
     An order counts in each group it has a line in; it is refunded there when
     one of those lines has a refund status, or when the (social) order has a
-    refund adjustment.  The adjustment side is reduced to distinct order ids
-    first, so the join never multiplies lines.
+    refund adjustment.  Lines are first reduced to one row per (platform,
+    group, order), combined map-side, so even an order holding a large share
+    of all lines reaches the join as a few rows (one per group value); the
+    adjustment side is reduced to distinct order ids, so the join never
+    multiplies rows.
     """
     name, value = grain
     lines = orders.select("platform", "order_id", value.alias(name), _is_refund().alias("refund"))
+    per_order = lines.groupBy("platform", name, "order_id").agg(F.max("refund").alias("refund"))
     adj = _social_refund_orders(adjustments_raw).distinct().withColumn("adj_refund", F.lit(True))
-    flagged = lines.join(adj, ["platform", "order_id"], "left")
-    per_order = flagged.groupBy("platform", name, "order_id").agg(
-        (F.max("refund") | F.coalesce(F.max("adj_refund"), F.lit(False))).alias("refunded"))
-    out = per_order.groupBy("platform", name).agg(
-        F.count(F.lit(1)).alias("orders"), F.count_if("refunded").alias("refunded_orders"))
+    flagged = per_order.join(adj, ["platform", "order_id"], "left")
+    refunded = F.col("refund") | F.coalesce(F.col("adj_refund"), F.lit(False))
+    out = flagged.groupBy("platform", name).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(refunded).alias("refunded_orders"))
     return out.withColumn("refund_rate_pct", percent("refunded_orders", "orders"))
 
 

@@ -55,3 +55,14 @@ def test_dedup_uses_an_aggregate_not_a_window(spark):
 def test_pivot_has_no_discovery_and_one_shuffle(spark):
     text = plan(jobs.settlement_wide(spark, data_dir("sf0.001")))
     assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 1
+
+
+def test_refund_lines_are_reduced_per_order_before_the_adjustment_join(spark):
+    df = jobs.refund_rate_by_product(spark, data_dir("sf0.001"))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    lines = out.getvalue().splitlines()
+    at = next(i for i, line in enumerate(lines) if "Join" in line and "LeftOuter" in line)
+    below = [line for line in lines[at + 1:] if not re.search(r"[-:] (Sort|Exchange|AQEShuffleRead) ", line)]
+    assert "HashAggregate" in below[0] and "max(refund" in below[0]
