@@ -37,7 +37,9 @@ def _weighted_rules(groups: DataFrame, table: str, rules: dict) -> DataFrame:
     def weighted(cond):
         return F.coalesce(F.sum(F.when(cond, F.col("_c"))), F.lit(0))
 
-    exprs = {name: (F.sum("_c") - F.count(F.lit(1))) if cond is None else weighted(cond)
+    # groups already summed per key carry their number of distinct rows in ``_g``
+    distinct_rows = F.sum("_g") if "_g" in groups.columns else F.count(F.lit(1))
+    exprs = {name: (F.sum("_c") - distinct_rows) if cond is None else weighted(cond)
              for name, cond in rules.items()}
     agg = groups.agg(F.sum("_c").alias("_rows"), *[e.alias(n) for n, e in exprs.items()])
     stacked = F.explode(F.array(*[
@@ -48,8 +50,15 @@ def _weighted_rules(groups: DataFrame, table: str, rules: dict) -> DataFrame:
 
 
 def _with_reference(groups: DataFrame, col: str, known: DataFrame) -> DataFrame:
-    """Flag each group whose ``col`` matches a value of ``known`` (distinct, so counts are kept)."""
-    return groups.join(known.distinct().withColumn("_known", F.lit(True)), col, "left")
+    """Copy groups summed per ``col`` value, flagged when the value occurs in ``known``.
+
+    Each value keeps its row count ``_c`` and its number of distinct rows
+    ``_g``.  The sums combine map-side, so a value held by a large share of
+    the rows reaches the join as one row, and ``known`` is reduced to
+    distinct values: both join sides hold one row per value.
+    """
+    per_value = groups.groupBy(col).agg(F.sum("_c").alias("_c"), F.count(F.lit(1)).alias("_g"))
+    return per_value.join(known.distinct().withColumn("_known", F.lit(True)), col, "left")
 
 
 def data_quality_rules(catalog: DataFrame, storefront: DataFrame, marketplace: DataFrame, ledger: DataFrame,
