@@ -9,7 +9,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from storeloom.operators import adjustments, catalog, channels, facts, kpi, marts, reports, settlement
+from storeloom.operators import adjustments, catalog, channels, facts, kpi, marts, quality, reports, settlement
 from storeloom.plans.model import Model
 from storeloom.sources.exports import SCHEMAS
 
@@ -310,7 +310,6 @@ def test_cleaning_observations(spark):
 
 
 def test_quarantine_writes_failures_and_passes_the_rest(spark, scratch):
-    from storeloom.operators import quality
 
     social = frame(spark, "social_orders", [
         {"order_id": "1", "order_date": "01/02/2025", "currency": "CAD", "sku_id": "S8", "gross_sales": 5.0, "net_sales": 5.0},
@@ -331,3 +330,91 @@ def test_marketplace_observation(spark):
     obs = Observation("marketplace")
     out = channels.clean_marketplace(frame(spark, "marketplace_orders", rows), m.skus("Amazon"), observation=obs)
     assert out.count() == 2 and obs.get == {"rows": 4, "kept": 2, "removed": 2}
+
+
+def test_refund_rates_with_a_hot_order_match_brute_force(spark):
+    """Refund rates per product and month against a plain Python count.
+
+    One social order holds most of the lines across products and months; the
+    adjustments repeat a refund, refund an order that does not exist and add
+    a non-refund type; some statuses are NULL.
+    """
+    months = [T(2025, 1, 3), T(2025, 2, 9), None]
+    rows = [line("HOT", i % 40 + 1, months[i % 3], platform="TikTok", status="completed", product=f"P{i % 4}")
+            for i in range(900)]
+    statuses = ["paid", "refunded", "Cancelled", None, "REFUNDED"]
+    rows += [line(f"S{i}", 5, months[i % 3], status=statuses[i % 5], product=None if i % 7 == 0 else f"P{i % 3}")
+             for i in range(60)]
+    rows += [line(f"T{i}", 5, months[(i + 1) % 3], platform="TikTok", status="completed", product=f"P{i % 2}")
+             for i in range(12)]
+    orders = _orders(spark, rows)
+    refund = {"adjustment_type": "Refund", "adjustment_amount": -1.0, "currency": "USD",
+              "adjustment_date": "01/05/2025"}
+    adj = [dict(refund, adjustment_id="A1", related_order_id="HOT"),
+           dict(refund, adjustment_id="A1", related_order_id="HOT"),
+           dict(refund, adjustment_id="A2", related_order_id="T3"),
+           dict(refund, adjustment_id="A3", related_order_id="NOPE"),
+           dict(refund, adjustment_id="A4", related_order_id="T5", adjustment_type="Correction")]
+    adj_frame = frame(spark, "social_adjustments", adj)
+    refunded_social = {a["related_order_id"] for a in adj if a["adjustment_type"] == "Refund"}
+
+    def brute(grain):
+        groups = {}
+        for r in rows:
+            if grain == "product_id" and r["product_id"] is None:
+                continue
+            value = r["product_id"] if grain == "product_id" else (
+                r["order_date_utc"].strftime("%Y-%m") if r["order_date_utc"] else None)
+            hit = r["order_status"] in ("refunded", "Cancelled") or (
+                r["platform"] == "TikTok" and r["order_id"] in refunded_social)
+            per = groups.setdefault((r["platform"], value), {})
+            per[r["order_id"]] = per.get(r["order_id"], False) or hit
+        return {k: (len(v), sum(v.values())) for k, v in groups.items()}
+
+    for grain, fn in (("product_id", kpi.refund_rate_by_product), ("order_month", kpi.refund_rate_by_month)):
+        got = {(r.platform, r[grain]): (r.orders, r.refunded_orders) for r in fn(orders, adj_frame).collect()}
+        assert got == brute(grain)
+
+
+def test_reference_rules_with_a_hot_key_match_brute_force(spark):
+    """Ledger and adjustment reference rules against a plain Python count.
+
+    One known order id holds most ledger rows, with copies; an unknown id
+    has copies too; the adjustments reference a missing order and repeat a row.
+    """
+    descs = ["Principal", "Tax", "Shipping"]
+    ledger = [{"settlement_id": i % 4, "order_id": "HOT", "sku": "M-8", "amount_type": "ItemPrice",
+               "amount_description": descs[i % 3], "amount": float(i % 25)} for i in range(600)]
+    ledger += [{"settlement_id": 9, "order_id": "GHOST", "sku": "M-8", "amount_type": "ItemPrice",
+                "amount_description": "Principal", "amount": float(i % 2)} for i in range(15)]
+    ledger += [{"settlement_id": 1, "order_id": "B", "sku": "M-MUG", "amount_type": "ItemPrice",
+                "amount_description": "Principal", "amount": 3.0}]
+    market = [{"order_id": o, "purchase_date": "2025-01-01T00:00:00+00:00", "order_status": "Shipped",
+               "fulfillment_channel": "AFN", "sku": "M-8", "item_price": 1.0, "item_tax": 0.0,
+               "shipping_price": 0.0, "quantity": 1, "currency": "USD"} for o in ("HOT", "B", "C")]
+    social = [{"order_id": o, "order_date": "01/02/2025", "currency": "USD", "settlement_amount": 1.0,
+               "gross_sales": 1.0, "net_sales": 1.0, "quantity": 1, "product_name": "Mocha 8oz",
+               "seller_discount": 0.0, "referral_fee": 0.0, "transaction_fee": 0.0, "affiliate_commission": 0.0}
+              for o in ("S1", "S2")]
+    refund = {"adjustment_type": "Refund", "adjustment_amount": -1.0, "currency": "USD",
+              "adjustment_date": "01/05/2025"}
+    adj = [dict(refund, adjustment_id="A1", related_order_id="S1")] * 3 + [
+        dict(refund, adjustment_id="A2", related_order_id="GONE"),
+        dict(refund, adjustment_id="A3", related_order_id="S2")]
+    cat = frame(spark, "product_catalog", CATALOG)
+    skus = catalog.platform_skus(catalog.sku_crosswalk(cat), "TikTok")
+    out = quality.data_quality_rules(
+        cat, frame(spark, "storefront_orders", []), frame(spark, "marketplace_orders", market),
+        frame(spark, "settlement_ledger", ledger), frame(spark, "social_orders", social),
+        frame(spark, "social_adjustments", adj), skus)
+    got = {r.rule: (r.rows_checked, r.violations) for r in out.collect()}
+
+    def repeated(rows):
+        return len(rows) - len({tuple(sorted(r.items())) for r in rows})
+
+    known = {m["order_id"] for m in market}
+    assert got["ledger_row_repeated"] == (len(ledger), repeated(ledger))
+    assert got["ledger_order_unknown"] == (len(ledger), sum(r["order_id"] not in known for r in ledger))
+    social_ids = {s["order_id"] for s in social}
+    assert got["adjustment_repeated"] == (len(adj), repeated(adj))
+    assert got["adjustment_order_unknown"] == (len(adj), sum(a["related_order_id"] not in social_ids for a in adj))
