@@ -47,16 +47,24 @@ def settlement_wide(ledger: DataFrame) -> DataFrame:
 
 
 def settlement_orphans(ledger: DataFrame, marketplace_raw: DataFrame) -> DataFrame:
-    """Ledger order ids absent from the order export, with their rows, batches and amounts."""
-    known = marketplace_raw.select("order_id").distinct()
-    orphan = ledger.join(known, "order_id", "left_anti")
-    return orphan.groupBy("order_id").agg(
+    """Ledger order ids absent from the order export, with their rows, batches and amounts.
+
+    The ledger is summed per order id before the lookup (partial sums and the
+    distinct batches combine map-side), so an id holding a large share of the
+    ledger reaches the lookup as one row, against one row per known id.  The
+    lookup is a left join keeping unmatched ids: an anti join would be moved
+    below the aggregate by the optimizer, putting raw ledger rows back into
+    the join.
+    """
+    per_order = ledger.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("ledger_rows"),
         F.count_distinct("settlement_id").alias("batches"),
         F.sum(money("amount")).cast(MONEY).alias("total_amount"),
         F.coalesce(F.sum(F.when(F.col("amount_description") == "Principal", money("amount"))),
                    F.lit(0)).cast(MONEY).alias("principal"),
     )
+    known = marketplace_raw.select("order_id").distinct().withColumn("_known", F.lit(True))
+    return per_order.join(known, "order_id", "left").filter(F.col("_known").isNull()).drop("_known")
 
 
 def settlement_reconciliation(clean_marketplace: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -57,12 +57,26 @@ def test_pivot_has_no_discovery_and_one_shuffle(spark):
     assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 1
 
 
-def test_refund_lines_are_reduced_per_order_before_the_adjustment_join(spark):
-    df = jobs.refund_rate_by_product(spark, data_dir("sf0.001"))
+def _first_node_below_join(df, join_type):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         df.explain()
     lines = out.getvalue().splitlines()
-    at = next(i for i, line in enumerate(lines) if "Join" in line and "LeftOuter" in line)
+    at = next(i for i, line in enumerate(lines) if "Join" in line and join_type in line)
     below = [line for line in lines[at + 1:] if not re.search(r"[-:] (Sort|Exchange|AQEShuffleRead) ", line)]
-    assert "HashAggregate" in below[0] and "max(refund" in below[0]
+    return below[0]
+
+
+def test_refund_lines_are_reduced_per_order_before_the_adjustment_join(spark):
+    node = _first_node_below_join(jobs.refund_rate_by_product(spark, data_dir("sf0.001")), "LeftOuter")
+    assert "HashAggregate" in node and "max(refund" in node
+
+
+def test_ledger_is_summed_per_order_before_the_orphan_lookup(spark):
+    node = _first_node_below_join(jobs.settlement_orphans(spark, data_dir("sf0.001")), "LeftOuter")
+    assert "HashAggregate" in node and "count(distinct settlement_id" in node
+
+
+def test_reference_checks_sum_rows_per_key_before_the_lookup(spark):
+    node = _first_node_below_join(jobs.data_quality_rules(spark, data_dir("sf0.001")), "LeftOuter")
+    assert "HashAggregate" in node and re.search(r"sum\(_c#\d+", node)
