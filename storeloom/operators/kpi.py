@@ -147,6 +147,34 @@ def true_aov(orders: DataFrame) -> DataFrame:
     return agg.withColumn("aov", ratio_half_up("revenue", "orders").cast(MONEY))
 
 
+def discount_rate_kpi(orders: DataFrame) -> DataFrame:
+    """Discounts as a share of GMV, and the share of orders given a discount, per platform and month.
+
+    Dated lines are first reduced to one row per order (its gross, its
+    discounts, whether any line was discounted), combined map-side, so the
+    monthly totals and both order counts come from one small second
+    aggregation instead of two distinct counts over lines.
+    """
+    per_order = _dated(orders).groupBy(
+        "platform", month_key("order_date_utc").alias("order_month"), "order_id").agg(
+        F.sum("gross_sales").alias("gross"), F.sum("discount_amount").alias("disc"),
+        F.max(F.col("discount_amount") > 0).alias("discounted"))
+    agg = per_order.groupBy("platform", "order_month").agg(
+        money_sum("gross").alias("gmv"), money_sum("disc").alias("discounts"),
+        F.count(F.lit(1)).alias("orders"), F.count_if("discounted").alias("discounted_orders"))
+    return agg.select(
+        "platform", "order_month", "gmv", "discounts", percent("discounts", "gmv").alias("discount_rate_pct"),
+        "orders", "discounted_orders", percent("discounted_orders", "orders").alias("discounted_order_share_pct"))
+
+
+def sales_by_state(orders: DataFrame) -> DataFrame:
+    """Lines, orders, units and GMV per platform, UTC month and state (billing or shipping), dated lines."""
+    return _dated(orders).groupBy(
+        "platform", month_key("order_date_utc").alias("order_month"), "state").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"),
+        F.sum("quantity").cast("bigint").alias("units"), money_sum("gross_sales").alias("gmv"))
+
+
 PERIODS = {"month": ("order_month", month_key), "quarter": ("order_quarter", quarter_key)}
 
 

@@ -521,6 +521,21 @@ select *, {half_up('revenue', 'orders')} as aov from (
     cast(sum(total) as decimal(18,2)) as revenue
   from fact_orders where order_date_utc is not null group by all)""", "fact_orders")
 
+DISCOUNT_RATE_KPI = with_steps(f"""
+select platform, order_month, gmv, discounts, {pct('discounts', 'gmv')} as discount_rate_pct,
+  orders, discounted_orders, {pct('discounted_orders', 'orders')} as discounted_order_share_pct from (
+  select platform, order_month, cast(sum(gross) as decimal(18,2)) as gmv, cast(sum(disc) as decimal(18,2)) as discounts,
+    count(*) as orders, count(*) filter (where discounted) as discounted_orders
+  from (select platform, strftime(order_date_utc, '%Y-%m') as order_month, order_id, sum(gross_sales) as gross,
+          sum(discount_amount) as disc, bool_or(discount_amount > 0) as discounted
+        from fact_orders where order_date_utc is not null group by all)
+  group by all)""", "fact_orders")
+
+SALES_BY_STATE = with_steps("""
+select platform, strftime(order_date_utc, '%Y-%m') as order_month, state, count(*) as lines,
+  count(distinct order_id) as orders, cast(sum(quantity) as bigint) as units, cast(sum(gross_sales) as decimal(18,2)) as gmv
+from fact_orders where order_date_utc is not null group by all""", "fact_orders")
+
 TOP_SKUS_BY_PERIOD = with_steps("""
 select r.order_month, r.rank, r.product_id, c.product_name, r.revenue, r.units from (
   select *, cast(row_number() over (partition by order_month order by revenue desc nulls last, product_id) as integer) as rank

@@ -265,6 +265,16 @@ def true_aov(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpi.true_aov(Model(spark, base_dir).fact_orders)
 
 
+def discount_rate_kpi(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Discount share of GMV and share of discounted orders per platform and month."""
+    return kpi.discount_rate_kpi(Model(spark, base_dir).fact_orders)
+
+
+def sales_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales per platform, month and state."""
+    return kpi.sales_by_state(Model(spark, base_dir).fact_orders)
+
+
 def top_skus_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top ten products by revenue per month."""
     m = Model(spark, base_dir)

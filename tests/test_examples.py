@@ -418,3 +418,13 @@ def test_reference_rules_with_a_hot_key_match_brute_force(spark):
     social_ids = {s["order_id"] for s in social}
     assert got["adjustment_repeated"] == (len(adj), repeated(adj))
     assert got["adjustment_order_unknown"] == (len(adj), sum(a["related_order_id"] not in social_ids for a in adj))
+
+
+def test_discount_rate_counts_orders_once(spark):
+    day = T(2025, 4, 2)
+    rows = [line("A", 10, day), line("A", 30, day), line("B", 60, day), line("C", 5, None)]
+    rows[0]["discount_amount"] = D("4.00")
+    r = kpi.discount_rate_kpi(_orders(spark, rows)).collect()
+    assert len(r) == 1
+    assert (r[0].gmv, r[0].discounts, r[0].discount_rate_pct) == (D("100.00"), D("4.00"), 4.0)
+    assert (r[0].orders, r[0].discounted_orders, r[0].discounted_order_share_pct) == (2, 1, 50.0)

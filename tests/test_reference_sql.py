@@ -62,6 +62,8 @@ JOBS = {
     "refund_rate_by_month": sql.REFUND_RATE_BY_MONTH,
     "net_revenue_daily": sql.NET_REVENUE_DAILY,
     "creator_monthly_leaderboard": sql.CREATOR_MONTHLY_LEADERBOARD,
+    "discount_rate_kpi": sql.DISCOUNT_RATE_KPI,
+    "sales_by_state": sql.SALES_BY_STATE,
     "fee_ratio_kpi": sql.FEE_RATIO_KPI,
     "channel_mix": sql.CHANNEL_MIX,
     "repeat_purchase_rate": sql.REPEAT_PURCHASE_RATE,
