@@ -290,25 +290,37 @@ def creator_roi(social: DataFrame) -> DataFrame:
 
 
 def creator_monthly_leaderboard(social: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` creators per month by creator-driven GMV, with their share of the month's social GMV.
+    """Top ``k`` creators per UTC month by creator-driven social GMV, with the month's social orders and GMV.
 
     Creators are normalised handles as in :func:`creator_roi`; the month's
     social GMV counts every dated social order, organic ones included.  Ties
-    go to the smaller handle.  Both aggregates are combined in one pass over
-    the social orders; the rank filter keeps only the top ``k`` per month in
-    each task before the shuffle.
+    go to the smaller handle.  One rollup over (month, creator) gives both the
+    per-creator sums and the month totals (``grouping_id`` tells a total from
+    the organic, NULL-creator group), combined map-side.  Each month's total
+    row is ranked ahead of its creators, so the rank filter keeps the total
+    and the top ``k`` creators per month in each task before the shuffle; the
+    total is then read back by a window over at most ``k + 1`` rows, so no
+    task ever holds all creators of a month.
     """
     creator = F.lower(F.regexp_replace(F.col("affiliate_creator"), r"^\s+|\s+$", ""))
     dated = social.filter(F.col("order_date_utc").isNotNull()).withColumn("order_month", month_key("order_date_utc"))
     rows = dated.select("order_month", F.when(creator != "", creator).alias("creator"), "gross_sales")
-    per = rows.groupBy("order_month", "creator").agg(
-        F.count(F.lit(1)).alias("orders"), money_sum("gross_sales").alias("creator_gmv"))
-    month_total = F.sum("creator_gmv").over(Window.partitionBy("order_month")).cast(MONEY)
-    with_total = per.withColumn("social_gmv", month_total).filter(F.col("creator").isNotNull())
-    w = Window.partitionBy("order_month").orderBy(F.col("creator_gmv").desc_nulls_last(), F.col("creator"))
-    ranked = with_total.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-    return ranked.select("order_month", "rank", "creator", "orders", "creator_gmv", "social_gmv",
-                         percent("creator_gmv", "social_gmv").alias("share_pct"))
+    sums = rows.rollup("order_month", "creator").agg(
+        F.grouping_id().alias("_level"), F.count(F.lit(1)).alias("orders"),
+        money_sum("gross_sales").alias("creator_gmv"))
+    total = F.col("_level") == 1
+    kept = sums.filter(total | ((F.col("_level") == 0) & F.col("creator").isNotNull()))
+    w = Window.partitionBy("order_month").orderBy(
+        F.col("_level").desc(), F.col("creator_gmv").desc_nulls_last(), F.col("creator"))
+    top = kept.withColumn("_pos", F.row_number().over(w)).filter(F.col("_pos") <= k + 1)
+    month = Window.partitionBy("order_month")
+    with_totals = top.select(
+        "order_month", "_level", "_pos", "creator", "orders", "creator_gmv",
+        F.max(F.when(total, F.col("orders"))).over(month).alias("social_orders"),
+        F.max(F.when(total, F.col("creator_gmv"))).over(month).cast(MONEY).alias("social_gmv"))
+    return with_totals.filter(F.col("_level") == 0).select(
+        "order_month", (F.col("_pos") - 1).cast("int").alias("rank"), "creator", "orders", "creator_gmv",
+        "social_orders", "social_gmv", percent("creator_gmv", "social_gmv").alias("share_pct"))
 
 
 def period_over_period(orders: DataFrame) -> DataFrame:

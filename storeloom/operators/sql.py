@@ -686,11 +686,13 @@ select platform, order_month, orders, refunded_orders, {pct('refunded_orders', '
   group by o.platform, o.order_month)""", "fact_orders")
 
 CREATOR_MONTHLY_LEADERBOARD = with_steps(f"""
-select order_month, rank, creator, orders, creator_gmv, social_gmv, {pct('creator_gmv', 'social_gmv')} as share_pct
+select order_month, rank, creator, orders, creator_gmv, social_orders, social_gmv,
+  {pct('creator_gmv', 'social_gmv')} as share_pct
 from (
   select *, cast(row_number() over (partition by order_month order by creator_gmv desc nulls last, creator) as integer) as rank
   from (
     select order_month, creator, count(*) as orders, cast(sum(gross_sales) as decimal(18,2)) as creator_gmv,
+      cast(sum(count(*)) over (partition by order_month) as bigint) as social_orders,
       cast(sum(sum(gross_sales)) over (partition by order_month) as decimal(18,2)) as social_gmv
     from (select strftime(order_date_utc, '%Y-%m') as order_month, gross_sales,
             nullif(lower(regexp_replace(affiliate_creator, '^\\s+|\\s+$', '', 'g')), '') as creator

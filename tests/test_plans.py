@@ -80,3 +80,12 @@ def test_ledger_is_summed_per_order_before_the_orphan_lookup(spark):
 def test_reference_checks_sum_rows_per_key_before_the_lookup(spark):
     node = _first_node_below_join(jobs.data_quality_rules(spark, data_dir("sf0.001")), "LeftOuter")
     assert "HashAggregate" in node and re.search(r"sum\(_c#\d+", node)
+
+
+def test_creator_leaderboard_reads_social_orders_once_and_limits_before_the_shuffle(spark):
+    df = jobs.creator_monthly_leaderboard(spark, data_dir("sf0.001"))
+    assert len(re.findall(r"social_orders\.parquet", plan(df))) == 1
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    assert re.search(r"WindowGroupLimit .*row_number\(\), 11, Partial", out.getvalue())
