@@ -50,4 +50,7 @@ PROCESSING_FEE_RATE = Decimal("0.029")
 PROCESSING_FEE_FIXED = Decimal("0.30")
 
 # Largest dimension that lookups will broadcast; larger ones are shuffled.
-BROADCAST_MAX_ROWS = 1_000_000
+# A broadcast lookup row is a SKU and a product id (two short strings, about
+# 64 bytes in the hashed relation), so 250,000 rows stay near 16 MB per
+# executor; beyond it adaptive execution decides from the measured size.
+BROADCAST_MAX_ROWS = 250_000

@@ -428,3 +428,20 @@ def test_discount_rate_counts_orders_once(spark):
     assert len(r) == 1
     assert (r[0].gmv, r[0].discounts, r[0].discount_rate_pct) == (D("100.00"), D("4.00"), 4.0)
     assert (r[0].orders, r[0].discounted_orders, r[0].discounted_order_share_pct) == (2, 1, 50.0)
+
+
+def test_sku_mapping_is_the_same_without_broadcast(spark):
+    """A catalog over the broadcast bound is looked up through a shuffled join with the same result."""
+    skus = ["mocha-8", "mug", "MUG", None, "gone"] * 3
+    rows = [{"order_name": f"#{i}", "financial_status": "paid", "lineitem_sku": s, "subtotal": 1.0 + i}
+            for i, s in enumerate(skus)]
+    raw = frame(spark, "storefront_orders", rows)
+    xw = catalog.sku_crosswalk(frame(spark, "product_catalog", CATALOG))
+    small = channels.clean_storefront(raw, catalog.platform_skus(xw, "Shopify", True))
+    large = channels.clean_storefront(raw, catalog.platform_skus(xw, "Shopify", False))
+
+    def pairs(df):
+        return sorted((r.order_id, r.product_id or "") for r in df.select("order_id", "product_id").collect())
+
+    assert pairs(small) == pairs(large)
+    assert [p for _, p in pairs(large)].count("P1") == 3 and [p for _, p in pairs(large)].count("P2") == 3
