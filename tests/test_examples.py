@@ -445,3 +445,44 @@ def test_sku_mapping_is_the_same_without_broadcast(spark):
 
     assert pairs(small) == pairs(large)
     assert [p for _, p in pairs(large)].count("P1") == 3 and [p for _, p in pairs(large)].count("P2") == 3
+
+
+def test_creator_leaderboard_matches_brute_force(spark):
+    """Top three creators per month against a plain Python ranking.
+
+    One creator holds about a third of the orders; there are more creators
+    than ranks, tied GMVs, organic (blank or missing) handles and an
+    unreadable date.
+    """
+    rows, n = [], 0
+    for month in (1, 2):
+        for i in range(60):
+            handle = " Hot" if i % 3 == 0 else [f"c{i % 7}", "", None, f"C{i % 5} "][i % 4]
+            rows.append({"order_id": f"o{n}", "order_date": f"{month:02d}/{i % 28 + 1:02d}/2025", "currency": "USD",
+                         "gross_sales": float(10 + (i % 4) * 5), "affiliate_creator": handle})
+            n += 1
+    rows.append({"order_id": "bad", "order_date": "2025-01-05", "currency": "USD", "gross_sales": 99.0,
+                 "affiliate_creator": "late"})
+    skus = catalog.platform_skus(catalog.sku_crosswalk(frame(spark, "product_catalog", CATALOG)), "TikTok")
+    social = channels.clean_social(frame(spark, "social_orders", rows), skus)
+    got = [(r.order_month, r.rank, r.creator, r.orders, r.creator_gmv, r.social_orders, r.social_gmv)
+           for r in kpi.creator_monthly_leaderboard(social, k=3).collect()]
+
+    months = {}
+    for r in rows:
+        if r["order_id"] == "bad":
+            continue
+        month = f"2025-{r['order_date'][:2]}"
+        handle = (r["affiliate_creator"] or "").strip().lower() or None
+        m = months.setdefault(month, {"orders": 0, "gmv": D("0"), "creators": {}})
+        m["orders"] += 1
+        m["gmv"] += D(str(r["gross_sales"]))
+        if handle is not None:
+            c = m["creators"].setdefault(handle, [0, D("0")])
+            c[0] += 1
+            c[1] += D(str(r["gross_sales"]))
+    want = []
+    for month, m in months.items():
+        ranked = sorted(m["creators"].items(), key=lambda kv: (-kv[1][1], kv[0]))[:3]
+        want += [(month, i + 1, h, c[0], c[1], m["orders"], m["gmv"]) for i, (h, c) in enumerate(ranked)]
+    assert sorted(got) == sorted(want)

@@ -17,6 +17,8 @@ JOB_NAMES = [
     "daily_sales_summary", "product_performance", "channel_analysis", "customer_cohort", "data_quality_rules",
     "executive_summary", "net_revenue_kpi", "refund_rate_kpi", "fee_ratio_kpi", "convert_currency_dated",
     "apply_adjustments", "rows_removed", "settlement_reconciliation", "top_skus_by_period", "gmv_by_grain",
+    "refund_rate_by_product", "refund_rate_by_month", "settlement_orphans", "creator_monthly_leaderboard",
+    "discount_rate_kpi", "sales_by_state",
 ]
 
 
