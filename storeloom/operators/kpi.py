@@ -294,9 +294,10 @@ def creator_monthly_leaderboard(social: DataFrame, k: int = 10) -> DataFrame:
 
     Creators are normalised handles as in :func:`creator_roi`; the month's
     social GMV counts every dated social order, organic ones included.  Ties
-    go to the smaller handle.  One rollup over (month, creator) gives both the
-    per-creator sums and the month totals (``grouping_id`` tells a total from
-    the organic, NULL-creator group), combined map-side.  Each month's total
+    go to the smaller handle.  One aggregation over the grouping sets
+    (month, creator) and (month) gives both the per-creator sums and the month
+    totals (``grouping_id`` tells a total from the organic, NULL-creator
+    group), combined map-side.  Each month's total
     row is ranked ahead of its creators, so the rank filter keeps the total
     and the top ``k`` creators per month in each task before the shuffle; the
     total is then read back by a window over at most ``k + 1`` rows, so no
@@ -305,7 +306,7 @@ def creator_monthly_leaderboard(social: DataFrame, k: int = 10) -> DataFrame:
     creator = F.lower(F.regexp_replace(F.col("affiliate_creator"), r"^\s+|\s+$", ""))
     dated = social.filter(F.col("order_date_utc").isNotNull()).withColumn("order_month", month_key("order_date_utc"))
     rows = dated.select("order_month", F.when(creator != "", creator).alias("creator"), "gross_sales")
-    sums = rows.rollup("order_month", "creator").agg(
+    sums = rows.groupingSets([["order_month", "creator"], ["order_month"]], "order_month", "creator").agg(
         F.grouping_id().alias("_level"), F.count(F.lit(1)).alias("orders"),
         money_sum("gross_sales").alias("creator_gmv"))
     total = F.col("_level") == 1
