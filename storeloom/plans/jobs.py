@@ -320,7 +320,7 @@ def creator_roi(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def creator_monthly_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Top ten creators per month by creator-driven GMV and their share of social GMV."""
+    """Top ten creators per month by creator-driven GMV, with the month's social orders and GMV and their share of it."""
     return kpi.creator_monthly_leaderboard(Model(spark, base_dir).social)
 
 
