@@ -486,3 +486,29 @@ def test_creator_leaderboard_matches_brute_force(spark):
         ranked = sorted(m["creators"].items(), key=lambda kv: (-kv[1][1], kv[0]))[:3]
         want += [(month, i + 1, h, c[0], c[1], m["orders"], m["gmv"]) for i, (h, c) in enumerate(ranked)]
     assert sorted(got) == sorted(want)
+
+
+def test_orphan_payouts_with_a_hot_id_match_brute_force(spark):
+    """One unknown order id holds most ledger rows, with repeats across batches; a known id is left out."""
+    descs = ["Principal", "Tax", "Shipping"]
+    ledger = [{"settlement_id": i % 5, "order_id": "GHOST", "sku": "M-8", "amount_type": "ItemPrice",
+               "amount_description": descs[i % 3], "amount": float(i % 9) - 2} for i in range(500)]
+    ledger += [{"settlement_id": 1, "order_id": "KNOWN", "sku": "M-8", "amount_type": "ItemPrice",
+                "amount_description": "Principal", "amount": 4.0}] * 3
+    ledger += [{"settlement_id": 2, "order_id": "LONE", "sku": "M-8", "amount_type": "ItemPrice",
+                "amount_description": "Tax", "amount": 1.25}]
+    market = [{"order_id": "KNOWN", "purchase_date": "2025-01-01T00:00:00+00:00", "order_status": "Shipped",
+               "fulfillment_channel": "AFN", "sku": "M-8", "item_price": 4.0, "item_tax": 0.0,
+               "shipping_price": 0.0, "quantity": 1, "currency": "USD"}]
+    out = settlement.settlement_orphans(frame(spark, "settlement_ledger", ledger),
+                                        frame(spark, "marketplace_orders", market))
+    got = {r.order_id: (r.ledger_rows, r.batches, r.total_amount, r.principal) for r in out.collect()}
+    want = {}
+    for r in ledger:
+        if r["order_id"] == "KNOWN":
+            continue
+        rows, batches, total, principal = want.get(r["order_id"], (0, set(), D("0"), D("0")))
+        amount = D(str(r["amount"])).quantize(D("0.01"))
+        want[r["order_id"]] = (rows + 1, batches | {r["settlement_id"]}, total + amount,
+                               principal + (amount if r["amount_description"] == "Principal" else 0))
+    assert got == {k: (n, len(b), t, p) for k, (n, b, t, p) in want.items()}
