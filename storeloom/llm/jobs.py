@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .pieces import encode_pieces
 from .repeats import remove_repeats
 
 
@@ -22,3 +23,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words left in each document once passages of 35 or more words that stand elsewhere too are cut."""
     out = remove_repeats(table(spark, folder, "documents"), window=35)
     return out.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to, as digests."""
+    out = encode_pieces(table(spark, folder, "documents"))
+    return out.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                      F.sha2("decoded", 256).alias("decoded_sha256"))
