@@ -11,10 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import work_dir
+from .idfiles import read_ids, write_ids
 from .pieces import encode_pieces
 from .repeats import remove_repeats
 
 
+CRC32 = "crc32(ids)"  # unsigned, over little-endian 32-bit ids
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -30,3 +35,10 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     out = encode_pieces(table(spark, folder, "documents"))
     return out.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to coded files and describe each document as read back from them."""
+    files = work_dir(spark, "token-ids")
+    write_ids(table(spark, folder, "documents"), files)
+    return read_ids(spark, files).select("doc_id", "start", "n_tokens", F.expr(CRC32).alias("ids_crc32"))
