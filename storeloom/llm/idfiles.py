@@ -17,6 +17,7 @@ bits in one table.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import reliable_checkpoint
 from .chunks import total_bytes
 from .textarrays import slabs, text_bytes
 
@@ -34,6 +36,8 @@ BLOCK_BYTES = 4 << 20
 PART_BYTES = 24 << 20
 KEPT_WORDS = 400_000
 MARKS = ".,;:!?"
+LETTERS = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+").fullmatch
+PROBES = ("the", "wherever", "\u00e9t\u00e9", "stra\u00dfe", "ma\u00f1ana", "\u00e5\u00fe\u00ff")
 
 
 class WordIds:
@@ -45,6 +49,16 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.size = self.tokenizer.get_vocab_size()
         self.words: dict[str, bytes] = {"": b""}
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        rest = [i for i in range(256) if i not in plain]
+        self.letters = {i: chr(i) for i in plain} | {i: chr(256 + k) for k, i in enumerate(rest)}
+        self.direct = all(self._word(w) == self.tokenizer.encode(w, add_special_tokens=False).ids for w in PROBES)
+
+    def _word(self, word: str) -> list[int]:
+        """Ids of lower-case Latin letters, which need no normalising or splitting: only bytes written as letters."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.letters)
+        return [token.id for token in self.tokenizer.model.tokenize(word)]
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words.  A mark after a letter is a word of its own to this kind of vocabulary."""
@@ -53,6 +67,14 @@ class WordIds:
         cut = {w: stem for w, stem in ends.items() if stem != w and stem[-1:].isascii() and stem[-1:].isalpha()}
         plain = (words - cut.keys()) | set(cut.values()) | {w[len(stem):] for w, stem in cut.items()}
         plain = [w for w in plain if w not in known]
+        if self.direct:
+            rest = []
+            for w in plain:
+                if LETTERS(w):
+                    known[w] = np.array(self._word(w), "<u4").tobytes()
+                else:
+                    rest.append(w)
+            plain = rest
         for w, found in zip(plain, self.tokenizer.encode_batch(plain, add_special_tokens=False)):
             known[w] = np.array(found.ids, "<u4").tobytes()
         for w, stem in cut.items():
@@ -168,34 +190,17 @@ def write_ids(docs: DataFrame, folder: str, tokenizer: str | None = None, end: i
     """Encode every whole text, append ``end`` to each document and write ``folder``, which must not exist.
 
     ``tokenizer`` is the vocabulary file, by default ``word_bpe_49k.json`` in the folder
-    that TOKENIZER_DIR names on the executors.  A first pass counts every id of the
-    corpus; only one count per id reaches the driver, which sets the code lengths.
+    that TOKENIZER_DIR names on the executors.  Texts are encoded once, into draft
+    blocks that each have a code of their own and count their ids.  The sums of
+    these counts, one per id, reach the driver, which sets the code lengths for the
+    corpus; then the blocks change to that code.
 
     Documents are written in ascending order of ``id_col``, null ids first; rows with
     equal ids stand in the order of their texts.  A null or empty text has the end
     id alone.  An empty table gives empty files.  Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-
-    def count(batches):
-        own = _tokenizer(tokenizer)
-        total = np.zeros(max(own.size, end + 1), np.int64)
-        for batch in batches:
-            _, offsets = text_bytes(batch.column(0))
-            for first, last in slabs(offsets):
-                ids = b"".join(own.encode(batch.column(0).slice(first, last - first).to_pylist(), end))
-                total += np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
-
-    counts = rows.select("text").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
-    dense = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, np.int64)
-    dense[counts["id"]] = counts["n"]
-    lengths = code_lengths(dense)
     spark = docs.sparkSession
-    spark.createDataFrame([(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)], "id int, length int") \
-        .coalesce(1).write.parquet(f"{folder}/codes")
-    codes = canonical_codes(lengths)
 
     def encode(batches):
         own, part, block = _tokenizer(tokenizer), TaskContext.get().partitionId(), 0
@@ -203,20 +208,53 @@ def write_ids(docs: DataFrame, folder: str, tokenizer: str | None = None, end: i
             _, offsets = text_bytes(batch.column(1))
             for first, last in slabs(offsets, BLOCK_BYTES):
                 some = batch.slice(first, last - first)
-                ids = own.encode(some.column(1).to_pylist(), end)
-                bits, checkpoints = pack(np.frombuffer(b"".join(ids), "<u4"), codes, lengths)
+                texts = [own.encode(some.column(1).slice(i, j - i).to_pylist(), end)
+                         for i, j in slabs(offsets[first:last + 1])]
+                n_tokens = [len(x) // 4 for ids in texts for x in ids]
+                ids = np.frombuffer(b"".join(x for ids in texts for x in ids), "<u4")
+                counts = np.bincount(ids)
+                lengths = code_lengths(counts)
+                bits, checkpoints = pack(ids, canonical_codes(lengths), lengths)
                 yield pa.RecordBatch.from_pylist([{
-                    "part": part, "block": block, "doc_id": some.column(0).to_pylist(),
-                    "n_tokens": [len(x) // 4 for x in ids], "bits": bits, "checkpoints": checkpoints}], schema)
+                    "part": part, "block": block, "doc_id": some.column(0).to_pylist(), "n_tokens": n_tokens,
+                    "bits": bits, "checkpoints": checkpoints, "counts": counts.astype("<u4").tobytes()}], draft_schema)
                 block += 1
 
+    def count(batches):
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for cell in batch.column(0):
+                own = np.frombuffer(cell.as_py(), "<u4")
+                total = np.pad(total, (0, max(0, len(own) - len(total))))
+                total[:len(own)] += own
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
+
+    def recode(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                own = code_lengths(np.frombuffer(row.pop("counts"), "<u4"))
+                ids = unpack(row["bits"], row["checkpoints"], sum(row["n_tokens"]), reading_table(own))
+                row["bits"], row["checkpoints"] = pack(ids, codes, lengths)
+                yield pa.RecordBatch.from_pylist([row], schema)
+
     id_type = rows.schema["doc_id"].dataType.simpleString()
+    columns = f"part int, block int, doc_id array<{id_type}>, n_tokens array<long>, bits binary, checkpoints binary"
     schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("doc_id", pa.list_(_arrow_type(rows))),
                         ("n_tokens", pa.list_(pa.int64())), ("bits", pa.binary()), ("checkpoints", pa.binary())])
+    draft_schema = schema.append(pa.field("counts", pa.binary()))
     parts = max(1, total_bytes(rows) // PART_BYTES)
-    rows.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(
-        encode, f"part int, block int, doc_id array<{id_type}>, n_tokens array<long>, bits binary, checkpoints binary") \
-        .write.parquet(f"{folder}/blocks")
+    draft = reliable_checkpoint(spark, rows.repartitionByRange(parts, "doc_id").sortWithinPartitions(
+        "doc_id", "text").mapInArrow(encode, columns + ", counts binary"))
+
+    counts = draft.select("counts").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    dense = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, np.int64)
+    dense[counts["id"]] = counts["n"]
+    lengths = code_lengths(dense)
+    codes = canonical_codes(lengths)
+    spark.createDataFrame([(int(i), int(lengths[i])) for i in np.flatnonzero(lengths)], "id int, length int") \
+        .coalesce(1).write.parquet(f"{folder}/codes")
+    draft.mapInArrow(recode, columns).write.parquet(f"{folder}/blocks")
 
 
 def _arrow_type(rows: DataFrame) -> pa.DataType:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from ..session import work_dir
 from .idfiles import read_ids, write_ids
 from .pieces import encode_pieces
+from .quality import judge
 from .repeats import remove_repeats
+from .sketches import near_duplicates
 
 
 CRC32 = "crc32(ids)"  # unsigned, over little-endian 32-bit ids
@@ -42,3 +44,13 @@ def id_files(spark: SparkSession, folder: str) -> DataFrame:
     files = work_dir(spark, "token-ids")
     write_ids(table(spark, folder, "documents"), files)
     return read_ids(spark, files).select("doc_id", "start", "n_tokens", F.expr(CRC32).alias("ids_crc32"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles are at least 0.85 similar."""
+    return near_duplicates(table(spark, folder, "documents"), shingle=3, percent=85)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document and whether its language's and source's limits let it pass."""
+    return judge(table(spark, folder, "documents"))
