@@ -13,14 +13,26 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 from .idfiles import read_ids, write_ids
+from .mixing import mix_sources
+from .ngrams import score_texts
 from .pieces import encode_pieces
 from .quality import judge
 from .repeats import remove_repeats
 from .sketches import near_duplicates
+from .urls import filter_urls
 
 
 CRC32 = "crc32(ids)"  # unsigned, over little-endian 32-bit ids
 
+# Host and path rules of the page filter; the longest that fits decides.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -54,3 +66,18 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document and whether its language's and source's limits let it pass."""
     return judge(table(spark, folder, "documents"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which crawled pages to use, judged by their URLs."""
+    return filter_urls(table(spark, folder, "pages"), URL_RULES)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a language model of the documents that aren't held out."""
+    return score_texts(table(spark, folder, "documents"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document occurs in a mixture that repeats small sources at most twice."""
+    return mix_sources(table(spark, folder, "documents"), max_repeats=2.0)
