@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -40,15 +41,15 @@ LETTERS = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+").fullmatch
 PROBES = ("the", "wherever", "\u00e9t\u00e9", "stra\u00dfe", "ma\u00f1ana", "\u00e5\u00fe\u00ff")
 
 
-class WordIds:
-    """Ids of whole texts from a vocabulary that drops white space, so that each distinct word is encoded once."""
+class WordIds(dict):
+    """Ids of whole texts from a vocabulary that drops white space; each distinct word is encoded once and kept."""
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.size = self.tokenizer.get_vocab_size()
-        self.words: dict[str, bytes] = {"": b""}
+        self.model = self.tokenizer.model
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         rest = [i for i in range(256) if i not in plain]
         self.letters = {i: chr(i) for i in plain} | {i: chr(256 + k) for k, i in enumerate(rest)}
@@ -58,44 +59,33 @@ class WordIds:
         """Ids of lower-case Latin letters, which need no normalising or splitting: only bytes written as letters."""
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(self.letters)
-        return [token.id for token in self.tokenizer.model.tokenize(word)]
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words.  A mark after a letter is a word of its own to this kind of vocabulary."""
-        known = self.words
-        ends = {w: w.rstrip(MARKS) for w in words}
-        cut = {w: stem for w, stem in ends.items() if stem != w and stem[-1:].isascii() and stem[-1:].isalpha()}
-        plain = (words - cut.keys()) | set(cut.values()) | {w[len(stem):] for w, stem in cut.items()}
-        plain = [w for w in plain if w not in known]
-        if self.direct:
-            rest = []
-            for w in plain:
-                if LETTERS(w):
-                    known[w] = np.array(self._word(w), "<u4").tobytes()
-                else:
-                    rest.append(w)
-            plain = rest
-        for w, found in zip(plain, self.tokenizer.encode_batch(plain, add_special_tokens=False)):
-            known[w] = np.array(found.ids, "<u4").tobytes()
-        for w, stem in cut.items():
-            known[w] = known[stem] + known[w[len(stem):]]
+        return [token.id for token in self.model.tokenize(word)]
+
+    def __missing__(self, word: str) -> bytes:
+        """Encode a new word.  Marks after a letter are a word of their own to this kind of vocabulary."""
+        stem = word.rstrip(MARKS)
+        if stem != word and stem[-1:].isascii() and stem[-1:].isalpha():
+            ids = self[stem] + self[word[len(stem):]]
+        else:
+            found = self._word(word) if self.direct and LETTERS(word) else \
+                self.tokenizer.encode(word, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
+        self[word] = ids
+        return ids
 
     def encode(self, texts: list[str | None], end: int) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers, followed by ``end``; null is an empty text."""
-        if len(self.words) > KEPT_WORDS:
-            self.words = {"": b""}
-        split = []
+        if len(self) > KEPT_WORDS:
+            self.clear()
+        last, out = struct.pack("<I", end), []
         for text in texts:
             text = text or ""
             if "<|" not in text:  # names of special ids must keep their case
                 text = text.encode().lower().decode()
             for blank in "\t\n\v\f\r":
                 text = text.replace(blank, " ")
-            split.append(text.split(" "))
-        if new := set().union(*split) - self.words.keys():
-            self._learn(new)
-        known, last = self.words.__getitem__, np.array([end], "<u4").tobytes()
-        return [b"".join(map(known, words)) + last for words in split]
+            out.append(b"".join(map(self.__getitem__, text.split(" "))) + last)
+        return out
 
 
 @lru_cache(maxsize=2)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
+from .copies import remove_copies
 from .idfiles import read_ids, write_ids
 from .mixing import mix_sources
 from .ngrams import score_texts
@@ -81,3 +82,9 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document occurs in a mixture that repeats small sources at most twice."""
     return mix_sources(table(spark, folder, "documents"), max_repeats=2.0)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes left in each document once strings of 100 bytes that start earlier in the corpus are cut."""
+    out = remove_copies(table(spark, folder, "documents"), window=100)
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

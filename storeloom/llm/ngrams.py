@@ -19,6 +19,7 @@ the part of the automaton that its documents can reach.
 
 from __future__ import annotations
 
+import math
 import zlib
 
 import numpy as np
@@ -47,13 +48,18 @@ def tokens(texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, before[1:], END), before + np.arange(len(before))
 
 
-def contexts(words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The word before each token (a start at the beginning of a text) and the hash of both together (48 bits)."""
+def pair_bits(items: float) -> int:
+    """Whole bytes of hash that keep the share of colliding pairs near 1e-4 or below at any size of corpus."""
+    return min(64, max(40, 8 * round((math.log2(max(2.0, items)) + 13) / 8)))
+
+
+def contexts(words: np.ndarray, before: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word before each token (a start at the beginning of a text) and the leading hash bits of both together."""
     last = np.empty_like(words)
     last[1:] = words[:-1]
     last[before[:-1]] = START
     pairs = mix(last * np.uint64(0xD6E8FEB86659FD93) + words)
-    return last, pairs & np.uint64(0xFFFFFFFFFFFF0000)
+    return last, pairs >> np.uint64(64 - bits) << np.uint64(64 - bits)
 
 
 def squeezed(values: np.ndarray) -> bytes:
@@ -117,13 +123,13 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     size = total_bytes(docs, text_col)
     chunks = in_chunks(docs, size, id_col, text_col, CHUNK_BYTES)
-    bits = bucket_bits(size / 6)
+    bits, width = bucket_bits(size / 6), pair_bits(size / 6)
     n, v = vocabulary(chunks, max(0, bits - 2))
     id_type = chunks.schema["doc_id"].dataType.simpleString()
 
     def read(texts: pa.Table):
         words, before = tokens(texts["text"])
-        last, pairs = contexts(words, before)
+        last, pairs = contexts(words, before, width)
         learned = np.repeat(~held_out(texts["doc_id"].to_pylist()), np.diff(before))
         return words, before, last, pairs, learned
 
