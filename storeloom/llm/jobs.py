@@ -21,6 +21,7 @@ from .quality import judge
 from .repeats import remove_repeats
 from .sketches import near_duplicates
 from .urls import filter_urls
+from .vectors import link_vectors
 
 
 CRC32 = "crc32(ids)"  # unsigned, over little-endian 32-bit ids
@@ -88,3 +89,8 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes left in each document once strings of 100 bytes that start earlier in the corpus are cut."""
     out = remove_copies(table(spark, folder, "documents"), window=100)
     return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between embeddings of one label with a cosine of 0.93 or more, and the groups they form."""
+    return link_vectors(table(spark, folder, "embeddings"), threshold=0.93)
