@@ -143,7 +143,7 @@ def remove_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         code = answers(codes, np.uint8)
         chosen = np.flatnonzero(code == SORT)
         rows = [{"bucket": -1 - chunk % (1 << bits), "chunk": chunk, "keys": None, "data": code.tobytes()}]
-        cut = edges(own.keys[chosen], bits + 3)  # sorting takes more memory for each segment than comparing
+        cut = edges(own.keys[chosen], bits + 5)  # sorting takes more memory for each segment than comparing
         for b, (i, j) in enumerate(zip(cut[:-1], cut[1:])):
             if j > i:
                 some = chosen[i:j]
