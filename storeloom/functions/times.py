@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 with seconds and an explicit offset ('+hh:mm', '-hh:mm' or 'Z').
-ISO_OFFSET_LAYOUT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}([+-]\d{2}:\d{2}|Z)$"
-ISO_OFFSET_PATTERN = "yyyy-MM-dd'T'HH:mm:ssXXX"
+# ISO-8601 with seconds, perhaps a fraction, and an explicit offset ('+hh:mm', '-hh:mm' or 'Z').
+ISO_OFFSET_LAYOUT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?([+-]\d{2}:\d{2}|Z)$"
+ISO_OFFSET_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 # Two-digit month, two-digit day, four-digit year.
 MDY_LAYOUT = r"^\d{2}/\d{2}/\d{4}$"
 MDY_PATTERN = "MM/dd/yyyy"

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from ..config import MARKETPLACE, SOCIAL, SOCIAL_STATUS, STOREFRONT, UNKNOWN, BASE_CURRENCY
 from ..functions import MONEY
+from ..session import reliable_checkpoint
 from .catalog import map_sku
 from .common import keep_first, union_all
 from .numbering import number_within_partition
@@ -176,7 +177,8 @@ def fact_order_items(orders: DataFrame, partitions: int | None = None) -> DataFr
     ranged = (orders.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_part", F.spark_partition_id()))
     schema = T.StructType(ranged.schema.fields + [T.StructField("line_local", T.LongType(), False)])
-    local = ranged.mapInArrow(number_within_partition, schema)
+    # read twice below, for the offsets and the lines: both must see the same partitions
+    local = reliable_checkpoint(spark, ranged.mapInArrow(number_within_partition, schema))
     edges = local.groupBy("_part").agg(
         F.max(F.struct("platform", "order_id", "line_local")).alias("_last"))
     chain = edges.select("_part", F.col("_last.platform").alias("platform"), F.col("_last.order_id").alias("order_id"),

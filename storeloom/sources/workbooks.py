@@ -34,6 +34,8 @@ EXCEL_EPOCH = dt.datetime(1899, 12, 30)
 # Built-in number formats that display a date, and custom formats containing date codes.
 DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
 DATE_CODES = re.compile(r"[dmy]", re.IGNORECASE)
+# Parts of a format that hold no codes: currencies and colours in brackets, quoted and escaped text.
+FORMAT_LITERALS = re.compile(r'\[[^\]]*\]|"[^"]*"|\\.')
 
 
 def header_key(text: str) -> str:
@@ -63,7 +65,7 @@ def _date_styles(zf: zipfile.ZipFile) -> set[int]:
     dated = set()
     for i, xf in enumerate(root.iterfind("m:cellXfs/m:xf", NS)):
         fid = int(xf.get("numFmtId", "0"))
-        if fid in DATE_FORMAT_IDS or (fid in custom and DATE_CODES.search(custom[fid])):
+        if fid in DATE_FORMAT_IDS or (fid in custom and DATE_CODES.search(FORMAT_LITERALS.sub("", custom[fid]))):
             dated.add(i)
     return dated
 
@@ -119,6 +121,14 @@ def read_sheet(content: bytes, sheet: str) -> list[list]:
 
 
 def _to_type(value, typ: T.DataType):
+    """A cell as the column's type; numbers that can't be read give NULL, as in text exports."""
+    try:
+        return _converted(value, typ)
+    except (TypeError, ValueError, OverflowError):
+        return None
+
+
+def _converted(value, typ: T.DataType):
     if value is None:
         return None
     if isinstance(typ, T.StringType):

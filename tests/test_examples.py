@@ -512,3 +512,25 @@ def test_orphan_payouts_with_a_hot_id_match_brute_force(spark):
         want[r["order_id"]] = (rows + 1, batches | {r["settlement_id"]}, total + amount,
                                principal + (amount if r["amount_description"] == "Principal" else 0))
     assert got == {k: (n, len(b), t, p) for k, (n, b, t, p) in want.items()}
+
+
+def test_line_numbers_do_not_depend_on_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        test_hot_order_is_numbered_across_partitions(spark)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_iso_times_may_have_fractions(spark):
+    from storeloom.functions.times import parse_iso_utc
+    rows = spark.createDataFrame([("2025-03-01T10:00:00.123Z",), ("2025-03-01T10:00:00.5-05:00",), ("2025-03-01T10:00:00Z",)], "t string")
+    assert [str(r[0]) for r in rows.select(parse_iso_utc("t")).collect()] == [
+        "2025-03-01 10:00:00.123000", "2025-03-01 15:00:00.500000", "2025-03-01 10:00:00"]
+
+
+def test_currency_and_colour_formats_are_no_dates():
+    from storeloom.sources.workbooks import DATE_CODES, FORMAT_LITERALS
+    dated = lambda code: bool(DATE_CODES.search(FORMAT_LITERALS.sub("", code)))
+    assert not dated("[$USD] #,##0.00") and not dated("#,##0.00;[Red]-#,##0.00") and not dated('0.00" CAD"')
+    assert dated("mm/dd/yyyy") and dated("[$-409]d-mmm-yy")
