@@ -2,11 +2,11 @@
 
 Equal vectors with one label are reduced to one representative.  The others get first
 neighbours from a few random partitions of the space.  Then the graph improves itself: a
-neighbour of a neighbour is likely a neighbour, so each round compares every vector with
-the neighbours of its neighbours and keeps the best.  A list whose worst entry still reaches
+neighbour of a neighbour is likely a neighbour, so each round compares the neighbours of every
+vector with each other and keeps the best.  A list whose worst entry still reaches
 the threshold is *saturated*: more may lie beyond it, so it is enlarged.  An audit compares a
 stated set of vectors with all others of their label, and further rounds follow while
-links are missing.
+linked vectors lie in different groups.
 
 Edges that reach the threshold, and the links that the audit finds, connect vectors into
 groups.  Each vector's links are then counted exactly within its group, block by block, so
@@ -24,8 +24,9 @@ from ..session import reliable_checkpoint
 from .components import components
 
 TREES, LEAF = 6, 256
-NEIGHBOURS, ROUNDS, RECALL = 8, 6, 0.99
-AUDIT_EVERY, TILE = 50, 2048
+NEIGHBOURS, ROUNDS, RECALL = 8, 8, 0.99
+MEET, PASSED_ON, PACK = 16, 4, 1024
+AUDITED, AUDIT_BLOCK, TILE = 500, 20_000, 2048
 EDGES = "id long, other long, cosine double"
 
 
@@ -61,37 +62,51 @@ def _leaf_neighbours(table: pa.Table) -> pa.Table:
     return pa.concat_tables(out) if out else _edges(ids, *(np.zeros(0, np.int64),) * 2, np.zeros(0))
 
 
-def _keep_best(edges: DataFrame, threshold: float, keep: int) -> DataFrame:
-    """The best ``keep`` neighbours of each vector; all that reach the threshold stay, so a saturated list grows."""
-    order = Window.partitionBy("id").orderBy(F.desc("cosine"), "other")
-    return edges.distinct().withColumn("place", F.row_number().over(order)).filter(
-        (F.col("place") <= keep) | (F.col("cosine") >= threshold)).drop("place")
+def _keep_best(edges: DataFrame, threshold: float, step: int) -> DataFrame:
+    """The best neighbours of each vector, and of a saturated list twice as many links as in the step before.
+
+    Links beyond the best are chosen by hash: among them are bridges to vectors further
+    away, which the nearest ones alone would push out of the list.
+    """
+    best = Window.partitionBy("id").orderBy(F.desc("cosine"), "other")
+    mixed = Window.partitionBy("id").orderBy(F.col("cosine") < threshold, F.xxhash64("id", "other"))
+    return edges.groupBy("id", "other").agg(F.max("cosine").alias("cosine")).select(
+        "*", F.row_number().over(best).alias("place"), F.row_number().over(mixed).alias("turn")).filter(
+        (F.col("place") <= NEIGHBOURS) | (F.col("cosine") >= threshold) & (F.col("turn") <= NEIGHBOURS << step)).select(
+        "id", "other", "cosine")
 
 
-def _refine(graph: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """One round: compare every vector with the neighbours of its neighbours, in both directions of the edges.
+def _refine(graph: DataFrame, vectors: DataFrame, packs: int, threshold: float, step: int) -> DataFrame:
+    """One round: the neighbours of each vector, in both directions of the edges, are compared with each other.
 
-    At most ``2 * NEIGHBOURS`` edges of a vector lead on, the best ones, so a
-    hub is no burden; those beyond have been found already.
+    ``MEET`` neighbours of a vector meet in one round, others in the next, so a hub is no
+    burden.  Vectors are dealt into ``packs`` tasks' groups by hash.
     """
-    order = Window.partitionBy("id").orderBy(F.desc("cosine"), "other")
-    both = graph.union(graph.select(F.col("other").alias("id"), F.col("id").alias("other"), "cosine")).distinct()
-    ways = both.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= 2 * NEIGHBOURS)
-    far = ways.select(F.col("id").alias("middle"), F.col("other").alias("far"))
-    pairs = ways.select("id", F.col("other").alias("middle")).join(far, "middle").filter("id < far").select("id", "far").distinct()
-    pairs = pairs.join(both.select("id", F.col("other").alias("far")), ["id", "far"], "left_anti")
-    left = vectors.select("id", F.col("vector").alias("a"))
-    right = vectors.select(F.col("id").alias("far"), F.col("vector").alias("b"))
-
-    def compare(batches):
-        for batch in batches:
-            if batch.num_rows:
-                cosine = np.einsum("ij,ij->i", _unit(batch.column("a")), _unit(batch.column("b")))
-                yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("far"), pa.array(cosine)],
-                                                 ["id", "other", "cosine"])
-
-    found = pairs.join(left, "id").join(right, "far").select("id", "far", "a", "b").mapInArrow(compare, EDGES)
-    return _keep_best(both.union(found).union(found.select("other", "id", "cosine")), threshold, NEIGHBOURS)
+    both = graph.union(graph.select("other", "id", "cosine"))
+    chosen = Window.partitionBy("id").orderBy(F.xxhash64("id", "other", F.lit(step)), "other")
+    meeting = both.select("id", "other").distinct().withColumn("turn", F.row_number().over(chosen)).filter(F.col("turn") <= MEET)
+    meeting = meeting.select(F.col("id").alias("middle"), F.col("other").alias("id")).join(vectors.select("id", "vector"), "id")
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("middle", "ascending"), ("id", "ascending")])
+        ids, middle, rows = table["id"].to_numpy(), table["middle"].to_numpy(), _unit(table["vector"])
+        cut = np.concatenate(([0], np.flatnonzero(middle[1:] != middle[:-1]) + 1, [len(ids)]))
+        a, b, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+        for i, j in zip(cut[:-1].tolist(), cut[1:].tolist()):
+            if j - i > 1:
+                cosine = rows[i:j] @ rows[i:j].T
+                np.fill_diagonal(cosine, -2)
+                k = min(PASSED_ON, j - i - 1)
+                least = np.minimum(np.partition(cosine, -k, axis=1)[:, -k], threshold)
+                row, column = np.nonzero(cosine >= least[:, None])
+                a.append(row + i)
+                b.append(column + i)
+                found.append(cosine[row, column])
+        return _edges(ids, np.concatenate(a), np.concatenate(b), np.concatenate(found))
+
+    pack = F.pmod(F.xxhash64("middle"), F.lit(packs)).alias("pack")
+    found = meeting.select(pack, "middle", "id", "vector").groupBy("pack").applyInArrow(compare, EDGES)
+    return _keep_best(both.union(found), threshold, step)
 
 
 def _tiles(vectors: DataFrame, group: list[str], columns: list[str]) -> DataFrame:
@@ -103,11 +118,12 @@ def _tiles(vectors: DataFrame, group: list[str], columns: list[str]) -> DataFram
         *group, *columns, "own", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"))
 
 
-def _audit(vectors: DataFrame, threshold: float) -> DataFrame:
-    """All links of every ``AUDIT_EVERY``-th vector, by comparison with all others of its label."""
-    asked = vectors.filter(F.pmod(F.xxhash64("id"), F.lit(AUDIT_EVERY)) == 0)
-    tiles = vectors.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(16)))
-    asked = asked.withColumn("block", F.explode(F.expr("sequence(0L, 15L)")))
+def _audit(vectors: DataFrame, total: int, threshold: float) -> DataFrame:
+    """All links of about ``AUDITED`` vectors, chosen by hash, by comparison with all others of their label."""
+    blocks = 1 + total // AUDIT_BLOCK
+    asked = vectors.filter(F.pmod(F.xxhash64("id"), F.lit(max(1, total // AUDITED))) == 0)
+    tiles = vectors.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)))
+    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
 
     def compare(queries: pa.Table, all_rows: pa.Table) -> pa.Table:
         out = [_edges(np.zeros(0, np.int64), *(np.zeros(0, np.int64),) * 2, np.zeros(0))]
@@ -147,22 +163,24 @@ def link_vectors(rows: DataFrame, threshold: float = 0.93, id_col: str = "vec_id
         "id", "vector", "label", "copies").dropDuplicates(["id"])
     distinct = reliable_checkpoint(spark, distinct)
 
+    total = distinct.count()
     cells = distinct.groupBy("label").agg(F.ceil(F.count("*") / (LEAF * 64)).cast("int").alias("cells"))
-    trees = distinct.join(F.broadcast(cells), "label").withColumn("tree", F.explode(F.array(*map(F.lit, range(TREES)))))
+    trees = distinct.join(cells, "label").withColumn("tree", F.explode(F.array(*map(F.lit, range(TREES)))))
     # large labels are first cut by the sign pattern of a few random components
-    signs = F.expr("aggregate(transform(sequence(0, 7), k -> if(vector[pmod(hash(tree, k), size(vector))] > 0, shiftleft(1, k), 0)), 0, (a, x) -> a + x)")
+    signs = F.expr("aggregate(transform(sequence(0, 15), k -> if(vector[pmod(hash(tree, k), size(vector))] > 0, shiftleft(1, k), 0)), 0, (a, x) -> a + x)")
     trees = trees.withColumn("cell", F.pmod(signs, F.col("cells")))
-    graph = trees.groupBy("label", "tree", "cell").applyInArrow(_leaf_neighbours, EDGES)
-    graph = reliable_checkpoint(spark, _keep_best(graph, threshold, NEIGHBOURS))
-    truth = reliable_checkpoint(spark, _audit(distinct, threshold))
-    total = truth.count()
-    for _ in range(ROUNDS):
-        graph = reliable_checkpoint(spark, _refine(graph, distinct, threshold))
-        if truth.join(graph, ["id", "other"], "left_semi").count() >= RECALL * total:
+    graph = reliable_checkpoint(spark, trees.groupBy("label", "tree", "cell").applyInArrow(_leaf_neighbours, EDGES))
+    truth = reliable_checkpoint(spark, _audit(distinct, total, threshold))
+    known, links = truth.count(), F.col("cosine") >= threshold
+    for step in range(1, ROUNDS + 1):
+        graph = reliable_checkpoint(spark, _refine(graph, distinct, 1 + total // PACK, threshold, step))
+        groups = components(graph.filter(links).select("id", "other"))
+        end = groups.select(F.col("node").alias("other"), F.col("component").alias("far"))
+        joined = truth.join(groups, F.col("id") == F.col("node")).join(end, "other").filter("component = far").count()
+        if joined >= RECALL * known:
             break
-
-    links = graph.filter(F.col("cosine") >= threshold).union(truth).select("id", "other")
-    groups = components(links)
+    if joined < known:  # what the audit found on top counts too
+        groups = components(graph.filter(links).union(truth).select("id", "other"))
     members = distinct.join(groups, F.col("id") == F.col("node")).select("id", "vector", "copies", "component")
 
     def count(table: pa.Table) -> pa.Table:
