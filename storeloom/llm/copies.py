@@ -26,11 +26,12 @@ from .suffixes import common_prefixes, suffix_array
 from .textarrays import covered, hash_spans, slabs, text_bytes, text_column, window_starts
 
 GRAM = 20
+CHUNK_BYTES = 4 << 20  # finding and cutting segments takes about 60 bytes for each byte of a chunk
 NOTHING, COPY, SORT = 0, 1, 2
 
 
-def segments(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window and number of windows of every segment, and the place of its gram."""
+def segments(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """First window and number of windows of every segment, the place of its gram, and hashes of gram and content."""
     parts = []
     for first, last in slabs(offsets):
         low = offsets[first]
@@ -48,8 +49,10 @@ def segments(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.nda
             least = np.minimum(least[:span - size], least[size - span:])
         gram = (least[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
         new = np.flatnonzero(np.concatenate(([True], (gram[1:] != gram[:-1]) | (np.diff(starts) != 1))))
-        parts.append(np.stack((starts[new] + low, np.diff(np.append(new, len(starts))), gram[new] + low)))
-    return tuple(np.concatenate(parts, axis=1)) if parts else (np.zeros(0, np.int64),) * 3
+        begin, size, gram = starts[new], np.diff(np.append(new, len(starts))), gram[new]
+        parts.append((begin + low, size, gram + low, hash_spans(own, gram, gram + GRAM),
+                      hash_spans(own, begin, begin + size + window - 1)))
+    return tuple(map(np.concatenate, zip(*parts))) if parts else (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
 
 
 class Chunk:
@@ -58,9 +61,7 @@ class Chunk:
     def __init__(self, texts: pa.Table, window: int):
         self.texts = in_order(texts)
         self.data, self.offsets = text_bytes(self.texts["text"])
-        self.first, self.windows, gram = segments(self.data, self.offsets, window)
-        keys = hash_spans(self.data, gram, gram + GRAM)
-        content = hash_spans(self.data, self.first, self.first + self.windows + window - 1)
+        self.first, self.windows, gram, keys, content = segments(self.data, self.offsets, window)
         content += (gram - self.first).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         order = np.lexsort((np.arange(len(keys)), content, keys))
         new = np.ones(len(order), bool)
@@ -112,7 +113,7 @@ def remove_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     gives an empty one.
     """
     size = total_bytes(docs, text_col)
-    chunks = in_chunks(docs.withColumn(id_col, F.col(id_col).cast("long")), size, id_col, text_col)
+    chunks = in_chunks(docs.withColumn(id_col, F.col(id_col).cast("long")), size, id_col, text_col, CHUNK_BYTES)
     bits = bucket_bits(size / 40, 1 << 18)
 
     def ask(texts: pa.Table) -> pa.Table:
