@@ -48,6 +48,16 @@ def apply_adjustments(social: DataFrame, adjustments_raw: DataFrame) -> DataFram
     )
 
 
+def settlement_journal(orders: DataFrame, adjustments_raw: DataFrame) -> DataFrame:
+    """Payouts of social orders and their adjustments as dated entries, in each row's own currency."""
+    payouts = orders.select(
+        F.col("order_id").alias("entry_id"), F.lit("Order").alias("entry_type"), "order_id",
+        parse_mdy("order_date").alias("entry_date"), money("settlement_amount").alias("amount"), "currency")
+    return payouts.union(adjustments_raw.select(
+        "adjustment_id", "adjustment_type", "related_order_id", parse_mdy("adjustment_date"),
+        money("adjustment_amount"), "currency"))
+
+
 def rate_calendar(fx_rates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Daily validity of each published rate, and each currency's latest rate.
 

@@ -69,6 +69,56 @@ def social_feed_audit(raw: DataFrame, social_skus: DataFrame) -> DataFrame:
     )
 
 
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, filled values and distinct values of every column of every table.
+
+    Values are counted by column and content first, so one pass serves all
+    columns and a very common value is combined before the shuffle.  A row
+    that counts for nothing keeps the columns of an empty table.
+    """
+    parts = []
+    for name, df in tables.items():
+        cell = lambda column, value: F.struct(F.lit(column).alias("column_name"), value.cast("string").alias("value"))
+        rows = df.select(F.explode(F.array(*[cell(c, F.col(f"`{c}`")) for c in df.columns])).alias("c"), F.lit(1).alias("n"))
+        none = df.sparkSession.range(1).select(
+            F.explode(F.array(*[cell(c, F.lit(None)) for c in df.columns])).alias("c"), F.lit(0).alias("n"))
+        parts.append(rows.union(none).select(F.lit(name).alias("table_name"), "c.column_name", "c.value", "n"))
+    values = union_all(parts).groupBy("table_name", "column_name", "value").agg(F.sum("n").alias("n"))
+    return values.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("filled_count"),
+        F.count("value").alias("distinct_count"))
+
+
+def cleaning_report(raw: dict[str, DataFrame], cleaned: dict[str, DataFrame]) -> DataFrame:
+    """Per platform: rows read, removed and kept by cleaning, and what the kept rows lack or had converted.
+
+    Both arguments map a platform to a table.  The cleaned storefront lines
+    carry ``email_defaulted``.  A platform with an empty export has a row of zeros.
+    """
+    none = F.lit(False)
+    currency = F.col("original_currency")
+    counted = {  # defaulted emails, converted rows and rows without a rate, where a platform has them
+        STOREFRONT: (F.col("email_defaulted"), none, none),
+        MARKETPLACE: (none, none, none),
+        SOCIAL: (none, currency == "CAD", currency.isNull() | ~currency.isin("USD", "CAD")),
+    }
+    parts = []
+    for platform, (defaulted, converted, unconverted) in counted.items():
+        kept = cleaned[platform].agg(
+            F.count(F.lit(1)).alias("rows_kept"),
+            F.count_if(F.col("order_date_utc").isNull()).alias("undated_rows"),
+            F.count_if(F.col("product_id").isNull()).alias("unmapped_rows"),
+            F.count_if(defaulted).alias("defaulted_emails"),
+            F.count_if(converted).alias("converted_rows"),
+            F.count_if(unconverted).alias("unconverted_rows"))
+        read = raw[platform].agg(F.count(F.lit(1)).alias("rows_read"))
+        parts.append(read.crossJoin(kept).select(  # one row each
+            F.lit(platform).alias("platform"), "rows_read", (F.col("rows_read") - F.col("rows_kept")).alias("rows_removed"),
+            "rows_kept", "undated_rows", "unmapped_rows", "defaulted_emails", "converted_rows", "unconverted_rows"))
+    return union_all(parts)
+
+
 def _by_fact(combined: DataFrame, measures: dict) -> DataFrame:
     """Per platform measures of both facts from the tagged relation, one row per (fact, platform) with rows.
 

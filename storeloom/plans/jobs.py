@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import SOCIAL, STOREFRONT
-from ..operators import adjustments, channels, facts, kpi, marts, quality, reports, settlement
+from ..config import MARKETPLACE, SOCIAL, STOREFRONT
+from ..operators import adjustments, channels, customers, facts, kpi, marts, planning, quality, reports, settlement
 from ..operators.catalog import sku_crosswalk as _crosswalk
 from ..session import use_utc, work_dir
+from ..sources.deliveries import RAW_TABLES, SHEETS, delivered_exports
+from ..sources.exports import export_path
+from ..sources.sinks import write_table
 from . import layers
 from .model import Model
 
@@ -355,6 +358,93 @@ def marketplace_dedup_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return channels.marketplace_dedup_latest(Model(spark, base_dir).raw("marketplace_orders"))
 
 
+def promotion_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, sales, discount and customers won per storefront discount code."""
+    m = Model(spark, base_dir)
+    lines = channels.clean_storefront(m.raw("storefront_orders"), m.skus(STOREFRONT), extra=["discount_code"])
+    return customers.promotion_performance(lines, marts.customer_first_purchase(facts.storefront_order_lines(lines)))
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products that storefront customers buy in one order, with their lift over chance."""
+    return customers.products_bought_together(Model(spark, base_dir).storefront)
+
+
+def weekly_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly units of each product forecast for December 2025, next to what was sold."""
+    return planning.weekly_demand_forecast(Model(spark, base_dir).fact_orders)
+
+
+# jobs that write tables of their own, into a fresh folder below the session's checkpoint folder
+
+def _written(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> list[DataFrame]:
+    """Write tables below ``root`` and read them back."""
+    return [spark.read.parquet(write_table(df, root, name)) for name, df in tables.items()]
+
+
+def customer_address_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The versioned customer dimension: every address with the time it was valid, as written."""
+    history = customers.customer_address_history(Model(spark, base_dir).storefront)
+    return _written(spark, {"customer_address_history": history}, work_dir(spark, "customer_address_history"))[0]
+
+
+def dashboard_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly dashboard cards, published with the two facts as views that dashboards query by name."""
+    m, root = Model(spark, base_dir), work_dir(spark, "dashboard")
+    for name in ("fact_orders", "fact_financials"):
+        _written(spark, {name: getattr(m, name)}, root)[0].createOrReplaceTempView(name)
+    cards = planning.dashboard_cards(spark.table("fact_orders"), spark.table("fact_financials"))
+    _written(spark, {"dashboard_cards": cards}, root)[0].createOrReplaceTempView("dashboard_cards")
+    return spark.table("dashboard_cards")
+
+
+def cleaning_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What cleaning read, removed, could not read and converted per channel; cleaned tables and report are written."""
+    m, root = Model(spark, base_dir), work_dir(spark, "cleaning")
+    defaulted = (F.col("email").isNull() | (F.col("email") == "")).alias("email_defaulted")
+    raw = {STOREFRONT: "storefront_orders", MARKETPLACE: "marketplace_orders", SOCIAL: "social_orders"}
+    cleaned = dict(zip(raw, _written(spark, {
+        "clean_storefront": channels.clean_storefront(m.raw(raw[STOREFRONT]), m.skus(STOREFRONT), extra=[defaulted]),
+        "clean_marketplace": m.marketplace,
+        "clean_social": m.social}, root)))
+    report = reports.cleaning_report({p: m.raw(name) for p, name in raw.items()}, cleaned)
+    return _written(spark, {"cleaning_report": report}, root)[0]
+
+
+def raw_files_landing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land the delivered export files as five raw tables with their original headers; profile every column."""
+    found = delivered_exports(use_utc(spark), base_dir)
+    raw = {table: found[name].toDF(*headers) for name, (table, headers) in RAW_TABLES.items()}
+    return reports.column_profile(dict(zip(raw, _written(spark, raw, work_dir(spark, "raw_files")))))
+
+
+def delivery_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild all layers over the exports and a delivery of files together; the daily sales mart."""
+    root = layers.refresh_dirs(work_dir(use_utc(spark), "delivery_refresh"))
+    layers.land_delivery(spark, base_dir, delivered_exports(spark, base_dir), root["raw"])
+    layers.silver_build(spark, root["raw"], base_dir, root["silver"])
+    layers.gold_build(spark, root["silver"], root["gold"])
+    return spark.read.parquet(export_path(root["gold"], "daily_sales_summary"))
+
+
+def _workbook_sheets(spark: SparkSession, base_dir: str) -> list[DataFrame]:
+    """Both sheets of the social shop's workbooks as written typed tables: orders and adjustments."""
+    found = delivered_exports(use_utc(spark), base_dir)
+    return _written(spark, {name: found[name] for name in SHEETS}, work_dir(spark, "social_workbooks"))
+
+
+def social_workbook_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row of both workbook sheets with the sheet's table name; columns of the other sheet are NULL."""
+    orders, adjustments_ = _workbook_sheets(spark, base_dir)
+    return orders.select(F.lit("social_orders").alias("table_name"), "*").unionByName(
+        adjustments_.select(F.lit("social_adjustments").alias("table_name"), "*"), allowMissingColumns=True)
+
+
+def social_settlement_journal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payouts, refunds and corrections of the social shop's workbooks in one dated journal."""
+    return adjustments.settlement_journal(*_workbook_sheets(spark, base_dir))
+
+
 # layered builds; tables go to a fresh folder below the session's checkpoint folder
 
 def raw_landing(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -63,6 +63,11 @@ def raw_landing(spark: SparkSession, source_dir: str, raw_dir: str) -> DataFrame
     return _counts(spark, raw_dir, RAW_EXPORTS)
 
 
+def land_delivery(spark: SparkSession, source_dir: str, delivered: dict[str, DataFrame], raw_dir: str) -> None:
+    """Land the exports followed by a delivery of further rows for each; always from the exports, so never twice."""
+    _write_all({name: read_export(spark, source_dir, name).unionByName(delivered[name]) for name in RAW_EXPORTS}, raw_dir)
+
+
 def silver_model(spark: SparkSession, raw_dir: str, catalog_dir: str) -> Model:
     """The star-schema wiring over landed raw tables and the product catalog."""
     catalog = read_export(spark, catalog_dir, "product_catalog")

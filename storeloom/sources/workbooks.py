@@ -153,24 +153,25 @@ def _decoder(sheet: str, schema: T.StructType):
 
     def decode(batches):
         for pdf in batches:
-            out = []
             for content in pdf["content"]:
                 rows = read_sheet(bytes(content), sheet)
                 if not rows:
                     continue
                 header = [header_key(h) if h is not None else None for h in rows[0]]
                 pos = {name: header.index(name) for name in names if name in header}
-                for r in rows[1:]:
-                    if all(v is None for v in r):
-                        continue
-                    out.append([_to_type(r[pos[f.name]] if f.name in pos and pos[f.name] < len(r) else None,
-                                         f.dataType) for f in schema.fields])
-            frame = pd.DataFrame(out, columns=names)
-            yield frame.astype(object).where(frame.notna(), None)
+                out = [[_to_type(r[pos[f.name]] if f.name in pos and pos[f.name] < len(r) else None, f.dataType)
+                        for f in schema.fields] for r in rows[1:] if any(v is not None for v in r)]
+                frame = pd.DataFrame(out, columns=names)
+                yield frame.astype(object).where(frame.notna(), None)
 
     return decode
 
 
+def decode_workbooks(files: DataFrame, sheet: str, schema: T.StructType) -> DataFrame:
+    """Rows of sheet ``sheet`` from a table that holds one workbook per row in ``content``."""
+    return files.select("content").mapInPandas(_decoder(sheet, schema), schema)
+
+
 def scan_workbooks(spark: SparkSession, path: str, sheet: str, schema: T.StructType,
                    glob: str = "*.xlsx") -> DataFrame:
     """Rows of sheet ``sheet`` from every workbook under ``path``, typed by ``schema``.
@@ -179,8 +180,8 @@ def scan_workbooks(spark: SparkSession, path: str, sheet: str, schema: T.StructT
     one task; files are spread over the cluster by the binary-file scan.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option(
-        "recursiveFileLookup", "true").load(path).select("content")
-    return files.mapInPandas(_decoder(sheet, schema), schema)
+        "recursiveFileLookup", "true").load(path)
+    return decode_workbooks(files, sheet, schema)
 
 
 def social_workbooks(spark: SparkSession, path: str) -> dict[str, DataFrame]:
