@@ -61,7 +61,7 @@ def decode_text(files: DataFrame, schema: T.StructType, sep: str = ",", aliases:
         csv.field_size_limit(1 << 30)
         for pdf in batches:
             for content in pdf["content"]:
-                rows = csv.reader(io.StringIO((content or "").lstrip("﻿"), newline=""), delimiter=sep)
+                rows = csv.reader(io.StringIO((content or "").lstrip("\ufeff"), newline=""), delimiter=sep)
                 keys = [header_key(h) for h in next(rows, [])]
                 place = {aliases.get(key, key): k for k, key in enumerate(keys)}
                 at = [place.get(name, sys.maxsize) for name in names]
