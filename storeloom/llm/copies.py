@@ -23,17 +23,18 @@ from pyspark.sql import functions as F
 
 from .chunks import ROWS, answers, bucket_bits, edges, in_chunks, in_order, replies, rows_table, total_bytes
 from .suffixes import common_prefixes, suffix_array
-from .textarrays import covered, hash_spans, slabs, text_bytes, text_column, window_starts
+from .textarrays import count_before, covered, hash_spans, slabs, text_bytes, text_column, window_starts
 
 GRAM = 20
-CHUNK_BYTES = 4 << 20  # finding and cutting segments takes about 60 bytes for each byte of a chunk
+CHUNK_BYTES = 4 << 20
+SLAB_BYTES = 1 << 18  # finding segments takes about 100 bytes for each byte of a slab
 NOTHING, COPY, SORT = 0, 1, 2
 
 
 def segments(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """First window and number of windows of every segment, the place of its gram, and hashes of gram and content."""
     parts = []
-    for first, last in slabs(offsets):
+    for first, last in slabs(offsets, SLAB_BYTES):
         low = offsets[first]
         own = data[low:offsets[last]]
         starts = window_starts(offsets[first:last + 1] - low, window)
@@ -184,13 +185,13 @@ def remove_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         part = own.first[own.asked[some["item"]]]
         gone = covered(len(own.data), np.concatenate((own.first[whole], part + some["first"])),
                        np.concatenate((own.first[whole] + own.windows[whole] - 1, part + some["last"])) + window)
-        left = np.concatenate(([0], np.cumsum(~gone)))[own.offsets]
+        left = count_before(~gone, own.offsets)
         size = np.diff(own.offsets)
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
         inner = own.offsets[:-1][size > 0]
         begins[inner] = gone[inner]
-        spans = np.concatenate(([0], np.cumsum(begins)))[own.offsets]
+        spans = count_before(begins, own.offsets)
         return pa.table({"doc_id": own.texts["doc_id"], "kept": text_column(own.data[~gone], left, pa.large_binary()).cast(pa.binary()),
                          "n_bytes": size, "n_removed": size - np.diff(left), "n_spans": np.diff(spans)})
 

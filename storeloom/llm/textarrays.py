@@ -130,9 +130,20 @@ def runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Which of ``size`` items lie in at least one span."""
-    depth = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(depth[:size]) > 0
+    """Which of ``size`` items lie in at least one span; every span has at least one item."""
+    order = np.argsort(starts, kind="stable")
+    starts, reach = starts[order], np.maximum.accumulate(ends[order])
+    apart = np.flatnonzero(starts[1:] > reach[:-1])
+    step = np.zeros(size + 1, np.int8)  # one byte an item, as joined spans never lie over each other
+    if len(starts):
+        step[starts[np.append(0, apart + 1)]] = 1
+        step[reach[np.append(apart, len(reach) - 1)]] = -1
+    return np.cumsum(step[:size], dtype=np.int8).view(bool)
+
+
+def count_before(mask: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The number of true values before each of the ascending places ``at``, of which the first is 0."""
+    return np.cumsum([0] + [np.count_nonzero(mask[i:j]) for i, j in zip(at[:-1].tolist(), at[1:].tolist())])
 
 
 def text_column(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa.large_string()) -> pa.Array:
