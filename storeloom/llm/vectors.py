@@ -1,15 +1,17 @@
 """Near-duplicate vectors through a neighbour graph refined by NN-descent.
 
-Equal vectors with one label are reduced to one representative.  The others get first
-neighbours from a few random partitions of the space.  Then the graph improves itself: a
-neighbour of a neighbour is likely a neighbour, so each round compares the neighbours of every
-vector with each other and keeps the best.  A list whose worst entry still reaches
-the threshold is *saturated*: more may lie beyond it, so it is enlarged.  An audit compares a
-stated set of vectors with all others of their label, and further rounds follow while
-linked vectors lie in different groups.
-
-Edges that reach the threshold, and the links that the audit finds, connect vectors into
-groups.  Each vector's links are then counted exactly within its group, block by block, so
+Equal vectors with one label are reduced to one representative.  In each round the others get
+neighbours from a few new random partitions of the space.  Then the graph improves itself: a
+neighbour of a neighbour is likely a neighbour, so the neighbours of every
+vector are compared with each other and the best are kept.  A list whose worst entry still reaches
+the threshold is *saturated*: more may lie beyond it, so it is enlarged.  Edges that reach
+the threshold connect vectors into groups.
+
+An audit of each label measures the graph: it compares some vectors with all others of the label.  A label is done
+once the graph joins all audited links.  One for which further rounds would cost more than
+comparing all its vectors is compared block by block instead.
+
+Each vector's links are then counted exactly within its group, block by block, so
 pairs are never written out.
 """
 
@@ -17,16 +19,18 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import reliable_checkpoint
 from .components import components
 
-TREES, LEAF = 6, 256
-NEIGHBOURS, ROUNDS, RECALL = 8, 8, 0.99
+TREES, LEAF, CELL = 6, 256, 1 << 14
+NEIGHBOURS, ROUNDS, LARGEST_LIST = 8, 8, 2048
 MEET, PASSED_ON, PACK = 16, 4, 1024
-AUDITED, AUDIT_BLOCK, TILE = 500, 20_000, 2048
+AUDITED = 500
+BLOCK, TILE = 20_000, 2048
 EDGES = "id long, other long, cosine double"
 
 
@@ -41,8 +45,56 @@ def _edges(ids: np.ndarray, row: np.ndarray, column: np.ndarray, cosine: np.ndar
     return pa.table({"id": ids[row], "other": ids[column], "cosine": cosine})
 
 
-def _leaf_neighbours(table: pa.Table) -> pa.Table:
-    """The nearest neighbours of every vector within small cells of one random partition."""
+def _joining(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of true entries of ``near``: few, but they join everything that all true entries join."""
+    owner = np.full(near.shape[1], -1)
+    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i in np.flatnonzero(near.any(axis=1)).tolist():
+        own = np.flatnonzero(near[i])
+        free = owner[own] < 0
+        some = own[np.unique(np.where(free, -1 - own, owner[own]), return_index=True)[1]]
+        a.append(np.full(len(some), i))
+        b.append(some)
+        owner[own[free]] = i
+    return np.concatenate(a), np.concatenate(b)
+
+
+def _cells(vectors: DataFrame, largest: int, step: int) -> DataFrame:
+    """Every vector once for each random partition of this step, in a cell of about ``CELL`` vectors of its label or fewer.
+
+    Hyperplanes halve a cell at its median until it is small enough.
+    """
+    trees = range(step * TREES, (step + 1) * TREES)
+    levels = int(np.ceil(np.log2(max(1, largest / CELL))))
+    if not levels:
+        return vectors.withColumn("tree", F.explode(F.array(*map(F.lit, trees)))).withColumn("cell", F.lit(0))
+
+    def project(batches):
+        for batch in batches:
+            sizes = pc.list_value_length(batch["vector"])
+            for size in pc.unique(sizes).to_pylist():
+                some = batch.filter(pc.equal(sizes, size))
+                for tree in trees:
+                    sides = _unit(some["vector"]) @ np.random.default_rng([tree, size]).standard_normal((size, levels))
+                    yield pa.RecordBatch.from_arrays(
+                        [some["id"], pa.array(np.full(len(sides), tree, np.int32)), some["cell"], pa.array(list(sides))],
+                        ["id", "tree", "cell", "sides"])
+
+    spark = vectors.sparkSession
+    dealt = vectors.select("id", "vector", F.xxhash64("label").alias("cell")).mapInArrow(
+        project, "id long, tree int, cell long, sides array<double>")
+    dealt = reliable_checkpoint(spark, dealt)
+    for k in range(levels):
+        side = F.col("sides")[k] + F.hash("id") * F.lit(1e-18)  # parts vectors of one direction too
+        cuts = dealt.groupBy("tree", "cell").agg(F.count("*").alias("n"), F.percentile_approx(side, 0.5, 1000).alias("cut"))
+        cuts = F.broadcast(cuts.filter(F.col("n") > CELL).drop("n"))  # one row for thousands of vectors
+        dealt = reliable_checkpoint(spark, dealt.join(cuts, ["tree", "cell"], "left").select(
+            "id", "tree", F.when(F.col("cut").isNull(), F.col("cell")).otherwise(F.xxhash64("cell", side > F.col("cut"))).alias("cell"), "sides"))
+    return vectors.join(dealt.select("id", "tree", "cell"), "id")
+
+
+def _leaf_neighbours(table: pa.Table, threshold: float) -> pa.Table:
+    """The nearest neighbours of every vector within small cells of one random partition, and links that join all linked there."""
     table = table.sort_by("id")
     ids, rows = table["id"].to_numpy(), _unit(table["vector"])
     random = np.random.default_rng([table["tree"][0].as_py(), len(ids)])
@@ -59,6 +111,8 @@ def _leaf_neighbours(table: pa.Table) -> pa.Table:
             k = min(NEIGHBOURS, len(own) - 1)
             best = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
             out.append(_edges(ids, np.repeat(own, k), own[best.ravel()], np.take_along_axis(cosine, best, 1).ravel()))
+            a, b = _joining(cosine >= threshold)
+            out.append(_edges(ids, own[a], own[b], cosine[a, b]))
     return pa.concat_tables(out) if out else _edges(ids, *(np.zeros(0, np.int64),) * 2, np.zeros(0))
 
 
@@ -72,12 +126,12 @@ def _keep_best(edges: DataFrame, threshold: float, step: int) -> DataFrame:
     mixed = Window.partitionBy("id").orderBy(F.col("cosine") < threshold, F.xxhash64("id", "other"))
     return edges.groupBy("id", "other").agg(F.max("cosine").alias("cosine")).select(
         "*", F.row_number().over(best).alias("place"), F.row_number().over(mixed).alias("turn")).filter(
-        (F.col("place") <= NEIGHBOURS) | (F.col("cosine") >= threshold) & (F.col("turn") <= NEIGHBOURS << step)).select(
+        (F.col("place") <= NEIGHBOURS) | (F.col("cosine") >= threshold) & (F.col("turn") <= min(LARGEST_LIST, NEIGHBOURS << step))).select(
         "id", "other", "cosine")
 
 
-def _refine(graph: DataFrame, vectors: DataFrame, packs: int, threshold: float, step: int) -> DataFrame:
-    """One round: the neighbours of each vector, in both directions of the edges, are compared with each other.
+def _meet(graph: DataFrame, vectors: DataFrame, packs: int, threshold: float, step: int) -> DataFrame:
+    """Edges found when the neighbours of each vector, in both directions of the edges, are compared with each other.
 
     ``MEET`` neighbours of a vector meet in one round, others in the next, so a hub is no
     burden.  Vectors are dealt into ``packs`` tasks' groups by hash.
@@ -105,8 +159,7 @@ def _refine(graph: DataFrame, vectors: DataFrame, packs: int, threshold: float,
         return _edges(ids, np.concatenate(a), np.concatenate(b), np.concatenate(found))
 
     pack = F.pmod(F.xxhash64("middle"), F.lit(packs)).alias("pack")
-    found = meeting.select(pack, "middle", "id", "vector").groupBy("pack").applyInArrow(compare, EDGES)
-    return _keep_best(both.union(found), threshold, step)
+    return meeting.select(pack, "middle", "id", "vector").groupBy("pack").applyInArrow(compare, EDGES)
 
 
 def _tiles(vectors: DataFrame, group: list[str], columns: list[str]) -> DataFrame:
@@ -118,25 +171,73 @@ def _tiles(vectors: DataFrame, group: list[str], columns: list[str]) -> DataFram
         *group, *columns, "own", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"))
 
 
-def _audit(vectors: DataFrame, total: int, threshold: float) -> DataFrame:
-    """All links of about ``AUDITED`` vectors, chosen by hash, by comparison with all others of their label."""
-    blocks = 1 + total // AUDIT_BLOCK
-    asked = vectors.filter(F.pmod(F.xxhash64("id"), F.lit(max(1, total // AUDITED))) == 0)
-    tiles = vectors.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)))
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+def _compare(asked: DataFrame, vectors: DataFrame, threshold: float, chosen) -> DataFrame:
+    """Links between ``asked`` and all vectors of their label, block by block; ``chosen`` picks them from a table of truth values."""
+    blocks = lambda rows, name: rows.groupBy("label").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+    grid = blocks(asked, "high").join(blocks(vectors, "wide"), "label")
+    own = lambda count: F.pmod(F.xxhash64("id", F.lit(1)), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.expr(f"sequence(0, {count} - 1)"))
+    anew = [F.col(name).alias(name) for name in ("label", "id", "vector")]  # Spark tells the two sides apart by new columns
+    asked = asked.join(grid, "label").select(*anew, own("high").alias("a"), every("wide").alias("b"))
+    tiles = vectors.join(grid, "label").select("label", "id", "vector", own("wide").alias("b"), every("high").alias("a"))
 
     def compare(queries: pa.Table, all_rows: pa.Table) -> pa.Table:
-        out = [_edges(np.zeros(0, np.int64), *(np.zeros(0, np.int64),) * 2, np.zeros(0))]
-        if queries.num_rows and all_rows.num_rows:
-            ids, own, rows = all_rows["id"].to_numpy(), queries["id"].to_numpy(), _unit(all_rows["vector"])
-            for k in range(0, len(own), 256):
-                cosine = _unit(queries["vector"].slice(k, 256)) @ rows.T
-                a, b = np.nonzero(cosine >= threshold)
-                some = own[k + a] != ids[b]
-                out.append(pa.table({"id": own[k + a][some], "other": ids[b][some], "cosine": cosine[a, b][some]}))
+        some = queries if queries.num_rows else all_rows
+        out = [some.select(["label", "id"]).append_column("other", some["id"])[:0]]
+        if not queries.num_rows or not all_rows.num_rows:
+            return out[0]
+        ids, own, rows = all_rows["id"].to_numpy(), queries["id"].to_numpy(), _unit(all_rows["vector"])
+        for k in range(0, len(own), 256):
+            near = _unit(queries["vector"].slice(k, 256)) @ rows.T >= threshold
+            near &= own[k:k + 256, None] != ids
+            a, b = chosen(near)
+            out.append(pa.table({"label": queries["label"].take(pa.array(k + a)), "id": own[k + a], "other": ids[b]}))
         return pa.concat_tables(out)
 
-    return asked.groupBy("label", "block").cogroup(tiles.groupBy("label", "block")).applyInArrow(compare, EDGES)
+    kind = vectors.schema["label"].dataType.simpleString()
+    return asked.groupBy("label", "a", "b").cogroup(tiles.groupBy("label", "a", "b")).applyInArrow(
+        compare, f"label {kind}, id long, other long")
+
+
+def _audit(vectors: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+    """``label, id, other``: all links of about ``AUDITED`` vectors of each label, chosen by hash."""
+    asked = vectors.join(sizes, "label").filter(F.pmod(F.xxhash64("id"), F.col("size")) < AUDITED).drop("size")
+    return reliable_checkpoint(vectors.sparkSession, _compare(asked, vectors, threshold, np.nonzero))
+
+
+def _apart(truth: DataFrame, groups: DataFrame) -> DataFrame:
+    """The links of ``truth`` whose ends are in different groups or in none."""
+    near = groups.select(F.col("node").alias("id"), F.col("component").alias("near"))
+    far = groups.select(F.col("node").alias("other"), F.col("component").alias("far"))
+    return truth.join(near, "id", "left").join(far, "other", "left").filter(
+        "near is null or far is null or near != far").select("label", "id", "other")
+
+
+def _search(vectors: DataFrame, sizes: DataFrame, truth: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Groups joined by the neighbour graph, and the links of ``truth`` that it didn't join."""
+    spark, step = vectors.sparkSession, 0
+    empty = spark.createDataFrame([], EDGES)
+    graph, groups = empty, empty.select(F.col("id").alias("node"), F.col("other").alias("component"))
+    while True:
+        # after the first rounds, one more costs about as much as comparing with one block
+        labels = sizes.join(truth, "label", "left_semi").filter(F.col("size") > BLOCK * (step + 1 - ROUNDS))
+        labels = reliable_checkpoint(spark, labels)
+        total, largest = labels.agg(F.sum("size"), F.max("size")).first()
+        if not total:
+            return groups, truth
+        own = vectors.join(labels.select("label"), "label", "left_semi")
+        leaves = reliable_checkpoint(spark, _cells(own, largest, step).groupBy("label", "tree", "cell").applyInArrow(
+            lambda table: _leaf_neighbours(table, threshold), EDGES))
+        step += 1
+        graph = graph.union(leaves)
+        found = reliable_checkpoint(spark, _meet(graph, own, 1 + total // PACK, threshold, step))
+        links = leaves.union(found).filter(F.col("cosine") >= threshold).select("id", "other")
+        groups = components(links.union(groups))
+        truth = reliable_checkpoint(spark, _apart(truth, groups))
+        if truth.isEmpty():
+            return groups, truth
+        both = graph.union(graph.select("other", "id", "cosine"))
+        graph = reliable_checkpoint(spark, _keep_best(both.union(found), threshold, step))
 
 
 def link_vectors(rows: DataFrame, threshold: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -163,24 +264,13 @@ def link_vectors(rows: DataFrame, threshold: float = 0.93, id_col: str = "vec_id
         "id", "vector", "label", "copies").dropDuplicates(["id"])
     distinct = reliable_checkpoint(spark, distinct)
 
-    total = distinct.count()
-    cells = distinct.groupBy("label").agg(F.ceil(F.count("*") / (LEAF * 64)).cast("int").alias("cells"))
-    trees = distinct.join(cells, "label").withColumn("tree", F.explode(F.array(*map(F.lit, range(TREES)))))
-    # large labels are first cut by the sign pattern of a few random components
-    signs = F.expr("aggregate(transform(sequence(0, 15), k -> if(vector[pmod(hash(tree, k), size(vector))] > 0, shiftleft(1, k), 0)), 0, (a, x) -> a + x)")
-    trees = trees.withColumn("cell", F.pmod(signs, F.col("cells")))
-    graph = reliable_checkpoint(spark, trees.groupBy("label", "tree", "cell").applyInArrow(_leaf_neighbours, EDGES))
-    truth = reliable_checkpoint(spark, _audit(distinct, total, threshold))
-    known, links = truth.count(), F.col("cosine") >= threshold
-    for step in range(1, ROUNDS + 1):
-        graph = reliable_checkpoint(spark, _refine(graph, distinct, 1 + total // PACK, threshold, step))
-        groups = components(graph.filter(links).select("id", "other"))
-        end = groups.select(F.col("node").alias("other"), F.col("component").alias("far"))
-        joined = truth.join(groups, F.col("id") == F.col("node")).join(end, "other").filter("component = far").count()
-        if joined >= RECALL * known:
-            break
-    if joined < known:  # what the audit found on top counts too
-        groups = components(graph.filter(links).union(truth).select("id", "other"))
+    sizes = reliable_checkpoint(spark, distinct.groupBy("label").agg(F.count("*").alias("size")))
+    truth = _audit(distinct, sizes, threshold)
+    groups, missed = _search(distinct, sizes, truth, threshold)
+    groups = components(truth.select("id", "other").union(groups))  # what the audit found counts too
+    if not missed.isEmpty():
+        rest = distinct.join(missed, "label", "left_semi")
+        groups = components(_compare(rest, rest, threshold, _joining).select("id", "other").union(groups))
     members = distinct.join(groups, F.col("id") == F.col("node")).select("id", "vector", "copies", "component")
 
     def count(table: pa.Table) -> pa.Table:

@@ -11,6 +11,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from storeloom.llm import copies, idfiles, mixing, ngrams, pieces, quality, repeats, sketches, suffixes, urls, vectors
@@ -219,6 +220,26 @@ def test_vectors(spark):
     assert all(out[i].n_links == 0 and out[i].kept for i in range(301, 306)) and near.any()
 
 
+def few_pairs(spark, n, pairs):
+    """Unrelated vectors of one label, the first of which have a near copy each: ids k and n - 1 - k."""
+    random_ = np.random.default_rng(5)
+    rows = random_.standard_normal((n, 64))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    for k in range(pairs):
+        aside = rows[n - 1 - k] - rows[n - 1 - k] @ rows[k] * rows[k]
+        rows[n - 1 - k] = 0.94 * rows[k] + (1 - 0.94 ** 2) ** 0.5 * aside / np.linalg.norm(aside)
+    table = pa.table({"vec_id": np.arange(n), "embedding": pa.array(list(rows)), "label": np.zeros(n, np.int32)})
+    return spark.createDataFrame(table).repartition(8)
+
+
+def test_labels_the_graph_leaves_open_are_compared_whole(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "_search", lambda rows, sizes, truth, threshold: (
+        spark.createDataFrame([], "node long, component long"), truth))
+    monkeypatch.setattr(vectors, "BLOCK", 300)
+    out = vectors.link_vectors(few_pairs(spark, 2000, 50)).filter("n_links > 0").collect()
+    assert {(r.vec_id, r.component_id) for r in out} == {(i, k) for k in range(50) for i in (k, 1999 - k)}
+
+
 def test_empty_tables(spark, empty, scratch):
     for found in (repeats.remove_repeats(empty), copies.remove_copies(empty), sketches.near_duplicates(empty), quality.judge(empty),
                   ngrams.score_texts(empty), pieces.encode_pieces(empty), mixing.mix_sources(empty),
