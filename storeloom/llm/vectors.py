@@ -7,7 +7,8 @@ vector are compared with each other and the best are kept.  A list whose worst e
 the threshold is *saturated*: more may lie beyond it, so it is enlarged.  Edges that reach
 the threshold connect vectors into groups.
 
-An audit of each label measures the graph: it compares some vectors with all others of the label.  A label is done
+An audit of each label measures the graph: it compares some vectors with all others of the label,
+and takes more of them until ``ENOUGH`` have links or none is left.  A label is done
 once the graph joins all audited links.  One for which further rounds would cost more than
 comparing all its vectors is compared block by block instead.
 
@@ -29,7 +30,7 @@ from .components import components
 TREES, LEAF, CELL = 6, 256, 1 << 14
 NEIGHBOURS, ROUNDS, LARGEST_LIST = 8, 8, 2048
 MEET, PASSED_ON, PACK = 16, 4, 1024
-AUDITED = 500
+AUDITED, GROWTH, ENOUGH = 500, 8, 300
 BLOCK, TILE = 20_000, 2048
 EDGES = "id long, other long, cosine double"
 
@@ -200,9 +201,19 @@ def _compare(asked: DataFrame, vectors: DataFrame, threshold: float, chosen) ->
 
 
 def _audit(vectors: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
-    """``label, id, other``: all links of about ``AUDITED`` vectors of each label, chosen by hash."""
-    asked = vectors.join(sizes, "label").filter(F.pmod(F.xxhash64("id"), F.col("size")) < AUDITED).drop("size")
-    return reliable_checkpoint(vectors.sparkSession, _compare(asked, vectors, threshold, np.nonzero))
+    """``label, id, other``: all links of so many vectors of each label, chosen by hash, that ``ENOUGH`` of them have any, or of all."""
+    spark, truth, count = vectors.sparkSession, None, AUDITED
+    while True:
+        asked = vectors.join(sizes, "label").filter(F.pmod(F.xxhash64("id"), F.col("size")) < count).drop("size")
+        found = reliable_checkpoint(spark, _compare(asked, vectors.join(sizes.select("label"), "label", "left_semi"), threshold, np.nonzero))
+        linked = found.groupBy("label").agg(F.countDistinct("id").alias("linked"))
+        rest = sizes.join(linked, "label", "left").filter((F.col("size") > count) & (F.coalesce("linked", F.lit(0)) < ENOUGH))
+        rest = reliable_checkpoint(spark, rest.select("label", "size"))
+        done = found.join(rest, "label", "left_anti").select("label", "id", "other")
+        truth = done if truth is None else truth.union(done)
+        if rest.isEmpty():
+            return reliable_checkpoint(spark, truth)
+        sizes, count = rest, count * GROWTH
 
 
 def _apart(truth: DataFrame, groups: DataFrame) -> DataFrame:
@@ -248,6 +259,9 @@ def link_vectors(rows: DataFrame, threshold: float = 0.93, id_col: str = "vec_id
     vectors linked directly, the smallest id reached over links, itself included, and
     whether that is its own.  Ids are whole numbers, and vectors of one label have one length.
 
+    Where a label has many linked vectors, a sample of them tells that the search is complete, so up to about
+    one in a hundred may still lack links; where they are few, all are audited.
+
     Vectors that are null, empty or zero, or hold null or non-finite components, and
     those without a label or id, link with nothing and are kept.  Repeated rows are linked with each
     other.  Other columns are ignored; an empty table gives an empty one.

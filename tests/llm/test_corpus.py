@@ -232,6 +232,13 @@ def few_pairs(spark, n, pairs):
     return spark.createDataFrame(table).repartition(8)
 
 
+def test_few_linked_vectors_in_a_large_label(spark):
+    n, pairs = 40_000, 100
+    out = vectors.link_vectors(few_pairs(spark, n, pairs)).filter("n_links > 0").collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in out} == {
+        (i, 1, k) for k in range(pairs) for i in (k, n - 1 - k)}
+
+
 def test_labels_the_graph_leaves_open_are_compared_whole(spark, monkeypatch):
     monkeypatch.setattr(vectors, "_search", lambda rows, sizes, truth, threshold: (
         spark.createDataFrame([], "node long, component long"), truth))
