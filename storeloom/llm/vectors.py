@@ -279,9 +279,7 @@ def link_vectors(rows: DataFrame, threshold: float = 0.93, id_col: str = "vec_id
     distinct = reliable_checkpoint(spark, distinct)
 
     sizes = reliable_checkpoint(spark, distinct.groupBy("label").agg(F.count("*").alias("size")))
-    truth = _audit(distinct, sizes, threshold)
-    groups, missed = _search(distinct, sizes, truth, threshold)
-    groups = components(truth.select("id", "other").union(groups))  # what the audit found counts too
+    groups, missed = _search(distinct, sizes, _audit(distinct, sizes, threshold), threshold)
     if not missed.isEmpty():
         rest = distinct.join(missed, "label", "left_semi")
         groups = components(_compare(rest, rest, threshold, _joining).select("id", "other").union(groups))

@@ -239,6 +239,14 @@ def test_few_linked_vectors_in_a_large_label(spark):
         (i, 1, k) for k in range(pairs) for i in (k, n - 1 - k)}
 
 
+def test_neighbour_graph_finds_links_by_itself(spark):
+    n, pairs = 40_000, 100
+    rows = few_pairs(spark, n, pairs).withColumnsRenamed({"vec_id": "id", "embedding": "vector"})
+    truth = spark.createDataFrame([(0, k, n - 1 - k) for k in range(pairs)], "label int, id long, other long")
+    groups, missed = vectors._search(rows, spark.createDataFrame([(0, n)], "label int, size long"), truth, 0.93)
+    assert missed.isEmpty() and groups.count() == 2 * pairs
+
+
 def test_labels_the_graph_leaves_open_are_compared_whole(spark, monkeypatch):
     monkeypatch.setattr(vectors, "_search", lambda rows, sizes, truth, threshold: (
         spark.createDataFrame([], "node long, component long"), truth))
