@@ -2,8 +2,8 @@
 
 A rule names a host, which stands for all its subdomains too, and the beginning of a
 path; the longest rule that fits decides.  Where none fits, an automaton finds all
-terms of the vocabulary in the host and path in one reading.  One strict term rejects the page,
-and so do several different soft ones.  A term counts only between boundaries: next
+terms of the vocabulary in the host, path and query in one reading.  One strict term rejects the page,
+and so do several different soft ones; adult terms are strict in a host name and soft elsewhere.  A term counts only between boundaries: next
 to it stands no letter or digit, so that ``sex`` isn't found in ``essex``.
 """
 
@@ -21,45 +21,48 @@ from pyspark.sql import functions as F
 STRICT = ("porn", "porno", "xxx", "hentai", "escort", "escorts", "camgirls", "casino", "casinos", "jackpot", "viagra",
           "cialis", "pills", "warez", "keygen", "malware", "phishing", "spam", "payday")
 # Terms that reject a page only in company of others.
-SOFT = ("sex", "sexy", "nude", "adult", "dating", "girls", "bet", "bets", "betting", "poker", "slots", "win", "winner",
+SOFT = ("dating", "girls", "bet", "bets", "betting", "poker", "slots", "win", "winner",
         "free", "cheap", "bonus", "deal", "deals", "loan", "loans", "credit", "pharmacy", "drugs", "download", "torrent",
         "crack", "hack", "ads", "track", "tracker", "clicks", "farm", "promo")
 ENOUGH_SOFT = 2
+# Terms that name the subject of a whole site in its host name, but can be harmless in the address of a page.
+ADULT = ("sex", "sexy", "nude", "nudes", "adult", "adults", "erotic", "erotica", "nsfw", "milf", "fetish", "webcam")
 
-PATTERN = re.compile(r"://([^/?#]*)([^?#]*)", re.DOTALL)
+PATTERN = re.compile(r"://([^/?#]*)([^?#]*)([^#]*)", re.DOTALL)
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1)})
 
 
-def parts(url: str | None) -> tuple[str, str]:
-    """Host in lower case and path; both empty if there is no ``://``."""
+def parts(url: str | None) -> tuple[str, str, str]:
+    """Host in lower case, path and query; all empty if there is no ``://``."""
     found = PATTERN.search(url or "")
-    return (found[1].translate(LOWER), found[2]) if found else ("", "")
+    return (found[1].translate(LOWER), found[2], found[3]) if found else ("", "", "")
 
 
 class Vocabulary:
     """Finds strict and soft terms between boundaries."""
 
-    def __init__(self, strict: Iterable[str] = STRICT, soft: Iterable[str] = SOFT):
+    def __init__(self, strict: Iterable[str] = STRICT, soft: Iterable[str] = SOFT, adult: Iterable[str] = ADULT):
         self.terms = ahocorasick.Automaton()
-        for kind, terms in (("soft", soft), ("strict", strict)):
+        for kind, terms in (("soft", soft), ("adult", adult), ("strict", strict)):
             for term in terms:
                 self.terms.add_word(term, (kind, term))
         self.terms.make_automaton()
 
-    def count(self, text: str) -> tuple[int, int]:
-        """The numbers of different strict and soft terms in ``text``."""
-        found = set()
-        text = text.translate(LOWER)
+    def count(self, host: str, rest: str) -> tuple[int, int]:
+        """The numbers of different strict and soft terms in an address of ``host`` and ``rest``."""
+        found: dict[str, bool] = {}
+        text = (host + rest).translate(LOWER)
         for end, (kind, term) in self.terms.iter(text):
             start = end - len(term)
             if not (start >= 0 and text[start].isalnum()) and not text[end + 1:end + 2].isalnum():
-                found.add((kind, term))
-        strict = sum(kind == "strict" for kind, _ in found)
+                found[term] = found.get(term, False) or kind == "strict" or kind == "adult" and end < len(host)
+        strict = sum(found.values())
         return strict, len(found) - strict
 
 
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str = "page_id", url_col: str = "url",
-                strict: Iterable[str] = STRICT, soft: Iterable[str] = SOFT, enough: int = ENOUGH_SOFT) -> DataFrame:
+                strict: Iterable[str] = STRICT, soft: Iterable[str] = SOFT, enough: int = ENOUGH_SOFT,
+                adult: Iterable[str] = ADULT) -> DataFrame:
     """Judge every page by its address.
 
     ``rules`` are ``(verdict, host, path)``.  Returns ``page_id, host, path, rule,
@@ -73,22 +76,22 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str
     by_host: dict[str, list[tuple[str, str]]] = {}
     for verdict, host, path in rules:
         by_host.setdefault(host, []).append((path, verdict))
-    strict, soft = tuple(strict), tuple(soft)
+    strict, soft, adult = tuple(strict), tuple(soft), tuple(adult)
 
     def decide(vocabulary: Vocabulary, url: str | None) -> tuple:
-        host, path = parts(url)
+        host, path, query = parts(url)
         best, labels = None, host.split(".")
         for k in range(len(labels)):
             name = ".".join(labels[k:])
             for start, verdict in by_host.get(name, ()):
                 if path.startswith(start) and (best is None or len(name + start) > len(best[0])):
                     best = name + start, verdict
-        n_strict, n_soft = vocabulary.count(host + path)
+        n_strict, n_soft = vocabulary.count(host, path + query)
         own = "block" if n_strict or n_soft >= enough else "allow"
         return (host, path, *(best or (None, own)), n_strict, n_soft)
 
     def judge(batches):
-        vocabulary = Vocabulary(strict, soft)
+        vocabulary = Vocabulary(strict, soft, adult)
         for batch in batches:
             rows = [decide(vocabulary, url) for url in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(

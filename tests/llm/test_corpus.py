@@ -195,6 +195,14 @@ def test_url_filter(spark):
     assert [out[i] for i in range(len(cases))] == list(cases.values())
 
 
+def test_adult_hosts_and_queries(spark):
+    cases = {"http://blog.adult-y.org/a": "block", "http://a.org/adult/education": "allow", "http://a.org/?q=free+casino": "block",
+             "http://a.org/sex?ed=adult": "block", "http://a.org/a#casino": "allow"}
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(cases)], "page_id long, url string")
+    out = {r.page_id: r.verdict for r in urls.filter_urls(pages, []).collect()}
+    assert [out[i] for i in range(len(cases))] == list(cases.values())
+
+
 def test_mixture(docs, rows):
     tokens = {"a": 1000, "b": 100, "c": 10}
     even, size = mixing.temperature_weights(tokens, max_repeats=3)
