@@ -50,7 +50,7 @@ def tokens(texts) -> tuple[np.ndarray, np.ndarray]:
 
 def pair_bits(items: float) -> int:
     """Whole bytes of hash that keep the share of colliding pairs near 1e-4 or below at any size of corpus."""
-    return min(64, max(40, 8 * round((math.log2(max(2.0, items)) + 13) / 8)))
+    return min(64, max(40, 8 * math.ceil((math.log2(max(2.0, items)) + 13) / 8)))
 
 
 def contexts(words: np.ndarray, before: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:

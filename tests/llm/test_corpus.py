@@ -151,6 +151,10 @@ def test_language_model(docs, rows):
     assert sum(chance("kast", w) for w in one) + chance("kast", "never seen") == pytest.approx(1)
 
 
+def test_few_word_pairs_collide_at_any_size():
+    assert all(2.0 ** (k / 4) / 2.0 ** ngrams.pair_bits(2.0 ** (k / 4)) <= 2.0 ** -13 for k in range(200))
+
+
 def test_pieces_match_the_library(docs, rows):
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
