@@ -1,7 +1,9 @@
 """From raw documents to token ids: the stages of corpus preparation in order.
 
 Each stage takes a session, the documents its predecessor kept and the folder of tables, and
-returns a DataFrame.  All but the last return the columns of ``documents``.
+returns a DataFrame.  All but the last return the columns of ``documents``.  The first adds
+``row``, a number of its own for every row, by which later stages find rows again: ids can be null
+or repeated.  Its result must be written before it is used, so that the numbers stay the same.
 """
 
 from __future__ import annotations
@@ -18,29 +20,32 @@ from storeloom.session import work_dir
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return docs.join(judge(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Documents that pass the quality rules, numbered in the order of their ids."""
+    alike = docs.withColumn("alike", F.struct("doc_id", "lang", "source", F.xxhash64("text").alias("text")))  # judged alike
+    kept = judge(alike, "alike").filter("kept").select(F.col("doc_id").alias("alike"))
+    return alike.join(kept, "alike", "left_semi").select(docs.columns).orderBy(
+        "doc_id", F.xxhash64("text")).withColumn("row", F.monotonically_increasing_id())
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    kept = near_duplicates(docs, shingle=5, percent=80).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    kept = near_duplicates(docs, shingle=5, percent=80, id_col="row").filter("kept").select(F.col("doc_id").alias("row"))
+    return docs.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that others hold too; those without such passages stay as they are."""
-    cut = remove_repeats(docs).filter("n_removed > 0").select("doc_id", F.col("text").alias("cut_text"))
+    cut = remove_repeats(docs, "row").filter("n_removed > 0").select(F.col("doc_id").alias("row"), F.col("text").alias("cut_text"))
     text = F.coalesce("cut_text", "text")
-    return docs.join(cut, "doc_id", "left").withColumn("n_chars", F.when(
+    return docs.join(cut, "row", "left").withColumn("n_chars", F.when(
         F.col("cut_text").isNull(), F.col("n_chars")).otherwise(F.char_length("cut_text").cast("long"))).withColumn(
         "text", text).select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mixture of sources asks for: each at least once, small sources up to twice."""
-    copies = mix_sources(docs, max_repeats=2.0).filter("copies > 1").select("doc_id", "copies")
-    return docs.join(copies, "doc_id", "left").withColumn(
+    copies = mix_sources(docs, max_repeats=2.0, id_col="row").filter("copies > 1").select(F.col("doc_id").alias("row"), "copies")
+    return docs.join(copies, "row", "left").withColumn(
         "copy", F.explode(F.expr("sequence(1L, coalesce(copies, 1L))"))).select(docs.columns)
 
 
