@@ -41,19 +41,17 @@ UPPER, SPREADS = 0.75, 6
 SPACES = r"' \t\n\u000B\u000C\r'"
 
 # Words, and words in three-word windows that the text holds twice or more.  Windows
-# are sorted by hash with their place in the low bits, so that equal ones are neighbours.
-COUNTS = rf"""
+# are sorted by hash together with their place, so that equal ones are neighbours.
+COUNTS = r"""
 transform(array(array_remove(split(text, '[ \t-\r]'), '')), w ->
-  transform(array(length(bin(size(w)))), b ->
-    transform(array(sort_array(transform(
-        if(size(w) < 3, cast(array() as array<int>), sequence(0, size(w) - 3)),
-        i -> shiftleft(xxhash64(w[i], w[i + 1], w[i + 2]), b) | i))), s ->
-      transform(array(sort_array(transform(filter(s, (x, i) ->
-          coalesce(shiftright(x, b) = shiftright(get(s, i - 1), b), false)
-          or coalesce(shiftright(x, b) = shiftright(get(s, i + 1), b), false)),
-          x -> x & (shiftleft(1L, b) - 1)))), p ->
-        named_struct('n_words', cast(size(w) as bigint), 'word_chars', cast(char_length(array_join(w, '')) as bigint), 'n_repeat_words', aggregate(
-          transform(p, (x, i) -> least(3L, coalesce(get(p, i + 1) - x, 3L))), 0L, (a, x) -> a + x)))[0])[0])[0])[0]
+  transform(array(sort_array(transform(
+      if(size(w) < 3, cast(array() as array<int>), sequence(0, size(w) - 3)),
+      i -> named_struct('hash', xxhash64(w[i], w[i + 1], w[i + 2]), 'place', i)))), s ->
+    transform(array(sort_array(transform(filter(s, (x, i) ->
+        coalesce(x.hash = get(s, i - 1).hash, false) or coalesce(x.hash = get(s, i + 1).hash, false)),
+        x -> x.place))), p ->
+      named_struct('n_words', cast(size(w) as bigint), 'word_chars', cast(char_length(array_join(w, '')) as bigint), 'n_repeat_words', aggregate(
+        transform(p, (x, i) -> least(3L, coalesce(get(p, i + 1) - x, 3L))), 0L, (a, x) -> a + x)))[0])[0])[0]
 """
 # Lines that hold a word, with and without their repetitions.
 LINES = rf"""

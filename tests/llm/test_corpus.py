@@ -134,6 +134,13 @@ def test_quality_measures(docs, rows):
     assert out[30].kept
 
 
+def test_word_windows_with_similar_hashes_are_different(spark):
+    # the low 47 bits of both windows' hashes are equal
+    text = " ".join(["a 15044793 b", *(f"w{k}" for k in range(70_000)), "a 20196619 b"])
+    docs = spark.createDataFrame([(1, text, "en", "s")], "doc_id long, text string, lang string, source string")
+    assert quality.measured(docs).first().n_repeat_words == 0
+
+
 def test_language_model(docs, rows):
     own = {r[0]: [*words(lower(r[1])), None] for r in rows}
     learned = {i for i in own if zlib.crc32(str(i).encode()) % 7 != 2}
