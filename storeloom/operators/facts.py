@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..config import MARKETPLACE, SOCIAL, SOCIAL_STATUS, STOREFRONT, UNKNOWN, BASE_CURRENCY
 from ..functions import MONEY
-from ..session import reliable_checkpoint
 from .catalog import map_sku
 from .common import keep_first, union_all
-from .numbering import number_within_partition
+from .numbering import running, spread
 
 FACT_ORDER_COLUMNS = (
     "order_id", "platform", "order_date_utc", "product_id", "product_name", "quantity",
@@ -162,33 +160,11 @@ def fact_order_items(orders: DataFrame, partitions: int | None = None) -> DataFr
 
     Lines are numbered within their order by product, name, quantity, gross
     sales and total, then the remaining columns, NULLs last; identical lines
-    get consecutive numbers.  The lines are range-partitioned on (platform,
-    order id, line order), so even an order holding a large share of all
-    lines is spread over many tasks; each task numbers its run of lines, and
-    an order continuing from earlier partitions adds their line counts.
-    Those offsets come from one edge row per partition (its last order and
-    that order's count there), a table bounded by the partition count and
-    broadcast on that bound.
+    get consecutive numbers.  An order that holds a large share of all lines is spread over many tasks.
     """
-    spark = orders.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col("platform").asc_nulls_last(), F.col("order_id").asc_nulls_last()] + [
-        F.col(c).asc_nulls_last() for c in line_sort_columns()]
-    ranged = (orders.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_part", F.spark_partition_id()))
-    schema = T.StructType(ranged.schema.fields + [T.StructField("line_local", T.LongType(), False)])
-    # read twice below, for the offsets and the lines: both must see the same partitions
-    local = reliable_checkpoint(spark, ranged.mapInArrow(number_within_partition, schema))
-    edges = local.groupBy("_part").agg(
-        F.max(F.struct("platform", "order_id", "line_local")).alias("_last"))
-    chain = edges.select("_part", F.col("_last.platform").alias("platform"), F.col("_last.order_id").alias("order_id"),
-                         F.col("_last.line_local").alias("_count"))
-    running = F.sum("_count").over(Window.partitionBy("platform", "order_id").orderBy("_part")
-                                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    offsets = chain.select((F.col("_part") + 1).alias("_part"), "platform", "order_id", running.alias("_offset"))
-    numbered = local.join(F.broadcast(offsets), ["_part", "platform", "order_id"], "left").withColumn(
-        "line_number", (F.col("line_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int"))
-    return numbered.select(*ORDER_ITEM_COLUMNS)
+    order, lines = ("platform", "order_id"), [F.col(c).asc_nulls_last() for c in line_sort_columns()]
+    numbered = running(spread(orders, order, lines, partitions), order, lines, {"line_number": ("sum", "1")})
+    return numbered.withColumn("line_number", F.col("line_number").cast("int")).select(*ORDER_ITEM_COLUMNS)
 
 
 COMBINED_COLUMNS = (

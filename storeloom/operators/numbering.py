@@ -1,47 +1,53 @@
-"""Per-partition line numbering run inside ``mapInArrow``.
+"""Running totals within groups of any size.
 
-Kept in its own small module, shipped to executors by value, so tasks need
-only pyarrow and numpy, not this package.  Only the two key columns are
-read into NumPy; every other column passes through as Arrow data.
+A window over a group puts the whole group in one task.  Here the rows are sorted
+across tasks instead: ``spread`` cuts them into ranges, so a group with a
+large share of all rows lies in many of them, and ``running`` adds up each range by itself and
+then carries the totals of a group's earlier ranges into the later ones.
 """
 
 from __future__ import annotations
 
-import sys
+from functools import reduce
 
-from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from ..session import reliable_checkpoint
 
+RANGE = "_range"
 
-def number_within_partition(batches):
-    """Running line number per (platform, order_id) within one sorted range partition.
+COMBINE = {"sum": lambda a, b: a + b, "bit_xor": lambda a, b: a.bitwiseXOR(b)}
 
-    Input batches arrive in partition order; the key and count of the order
-    seen last are carried across batches, so a partition is numbered in one
-    pass.
+
+def spread(df: DataFrame, group, order, ranges: int | None = None) -> DataFrame:
+    """``df`` sorted into ranges by ``group`` and ``order``, with the number of each row's range.
+
+    ``group`` holds column names, ``order`` sort expressions such as ``F.col("turn").asc_nulls_last()``.
+    Written to the shared checkpoint folder, as later steps must all see the same ranges.
+    """
+    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(c).asc() for c in group], *order)
+    return reliable_checkpoint(df.sparkSession, ranged.withColumn(RANGE, F.spark_partition_id()))
+
+
+def running(df: DataFrame, group, order, totals: dict[str, tuple[str, str]]) -> DataFrame:
+    """Add running totals to the rows of :func:`spread`, called with the same ``group`` and ``order``.
+
+    ``totals`` maps each new column to an aggregate, ``sum`` or ``bit_xor``, and an SQL expression that
+    is never null.  A row's total covers its group up to and including the row; rows that are equal in ``order``
+    follow each other in any order.  Null values in ``group`` form a group of their own.
     """
-    import numpy as np
-    import pyarrow as pa
-
-    carry_key, carry_count = None, 0
-    for rb in batches:
-        n = rb.num_rows
-        if n == 0:
-            yield pa.RecordBatch.from_arrays(rb.columns + [pa.array([], pa.int64())],
-                                             names=rb.schema.names + ["line_local"])
-            continue
-        platform = rb.column(rb.schema.get_field_index("platform")).to_numpy(zero_copy_only=False)
-        order = rb.column(rb.schema.get_field_index("order_id")).to_numpy(zero_copy_only=False)
-        change = np.empty(n, dtype=bool)
-        change[1:] = (platform[1:] != platform[:-1]) | (order[1:] != order[:-1])
-        continues = carry_key is not None and (platform[0], order[0]) == carry_key
-        change[0] = not continues
-        idx = np.arange(n)
-        starts = np.maximum.accumulate(np.where(change, idx, 0))
-        local = idx - starts + 1
-        if continues:
-            local[np.cumsum(change) == 0] += carry_count
-        carry_key, carry_count = (platform[-1], order[-1]), int(local[-1])
-        yield pa.RecordBatch.from_arrays(rb.columns + [pa.array(local, pa.int64())],
-                                         names=rb.schema.names + ["line_local"])
+    here = Window.partitionBy(RANGE, *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*group).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    per_range = df.groupBy(RANGE, *group).agg(*[F.expr(f"{how}({value})").alias(name) for name, (how, value) in totals.items()])
+    carried = per_range.select(
+        *[F.col(c).alias(f"_at_{c}") for c in (RANGE, *group)],
+        *[F.expr(f"{how}({name})").over(earlier).alias(f"_before_{name}") for name, (how, _) in totals.items()],
+    ).filter(F.col(f"_before_{next(iter(totals))}").isNotNull())
+    # only a range's first group can have begun earlier: at most one row a range is broadcast
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_at_{c}")) for c in (RANGE, *group)])
+    local = df.select("*", *[F.expr(f"{how}({value})").over(here).alias(name) for name, (how, value) in totals.items()])
+    return local.join(F.broadcast(carried), same, "left").select(*df.columns, *[
+        F.coalesce(COMBINE[how](F.col(name), F.col(f"_before_{name}")), F.col(name)).alias(name)
+        for name, (how, _) in totals.items()])
