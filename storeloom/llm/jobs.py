@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..session import work_dir
 from .copies import remove_copies
 from .idfiles import read_ids, write_ids
+from .languages import identify, learn
 from .mixing import mix_sources
 from .ngrams import score_texts
 from .pieces import encode_pieces
@@ -22,6 +23,7 @@ from .repeats import remove_repeats
 from .sketches import near_duplicates
 from .urls import filter_urls
 from .vectors import link_vectors
+from .whitening import whiten
 
 
 CRC32 = "crc32(ids)"  # unsigned, over little-endian 32-bit ids
@@ -94,3 +96,19 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links between embeddings of one label with a cosine of 0.93 or more, and the groups they form."""
     return link_vectors(table(spark, folder, "embeddings"), threshold=0.93)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of every embedding along the four strongest components, of unit variance.
+
+    ``deviation`` is null where it exceeds a long, which takes some ten million distinct vectors.
+    """
+    return whiten(table(spark, folder, "embeddings")).withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a quarter of the labelled ones is held out from learning."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    found = identify(docs, learn(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
