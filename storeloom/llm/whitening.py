@@ -88,7 +88,7 @@ def components(fit: DataFrame, n: int, mean: np.ndarray, most: int) -> tuple[np.
         whole = triangle @ whole
     _, sizes, axes = np.linalg.svd(whole)
     values = sizes ** 2 / n
-    real = int(np.sum(values > values[0] * dims * 1e-12))
+    real = int(np.sum(sizes > sizes[0] * 1e-11))  # what lies below is rounding
     return axes[:min(real, most)].T, values[:min(real, most)], float(values.sum())
 
 
