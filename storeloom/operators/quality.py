@@ -115,15 +115,6 @@ def social_quarantine(social: DataFrame, social_skus: DataFrame) -> DataFrame:
         "order_id", "order_date", "sku_id", "currency", "gross_sales", "reasons")
 
 
-def quarantine_social(social: DataFrame, social_skus: DataFrame, table: str) -> DataFrame:
-    """Write the failing social orders with their reasons to ``table``; return the passing raw rows.
-
-    The passing rows go on to :func:`storeloom.operators.channels.clean_social`.
-    """
-    social_quarantine(social, social_skus).write.mode("overwrite").parquet(table)
-    return social_passing(social, social_skus)
-
-
 def social_passing(social: DataFrame, social_skus: DataFrame) -> DataFrame:
     """Social orders passing every check, in their raw columns, for the cleaning step."""
     checks = social_checks(social, social_skus)

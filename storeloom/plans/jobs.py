@@ -1,13 +1,14 @@
 """Named jobs: each takes a session and a folder of exports and returns a DataFrame.
 
 A folder holds one Parquet file per export (``storefront_orders.parquet``
-and so on).  Jobs are lazy: nothing runs until the caller acts on the
-result, and each job is a single plan Catalyst can optimise end to end.
+and so on).  Reports are lazy: nothing runs until the caller acts on the
+result, a single plan Catalyst can optimise end to end.  Jobs named for a table publish it in the folder's
+database and return it as written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import MARKETPLACE, SOCIAL, STOREFRONT
@@ -15,25 +16,45 @@ from ..operators import adjustments, channels, customers, facts, kpi, marts, pla
 from ..operators.catalog import sku_crosswalk as _crosswalk
 from ..session import use_utc, work_dir
 from ..sources.deliveries import RAW_TABLES, SHEETS, delivered_exports
-from ..sources.exports import export_path
-from ..sources.sinks import write_table
+from ..sources.exports import read_export
+from ..sources.published import Tables
 from . import layers
 from .model import Model
 
 
+def _published(spark: SparkSession, base_dir: str, tables: dict[str, DataFrame], part: str = "") -> list[DataFrame]:
+    """Publish ``tables`` under their names and read them back."""
+    return list(Tables(spark, base_dir, part).publish(tables).values())
+
+
+def _cleaned(spark: SparkSession, base_dir: str, name: str, columns, clean) -> DataFrame:
+    """Publish what ``clean(observation)`` gives as ``name``, and the counts it made on the way as ``name_counts``."""
+    counts = Observation(name)
+    cleaned = _published(spark, base_dir, {name: clean(counts).select(*columns)})[0]
+    found = {k: v or 0 for k, v in counts.get.items()}  # sums over no rows are null
+    _published(spark, base_dir, {f"{name}_counts": spark.createDataFrame([found], ", ".join(f"{k} long" for k in found))})
+    return cleaned
+
+
 def clean_storefront(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned storefront lines (voided and status-less lines removed)."""
-    return Model(spark, base_dir).storefront.select(*channels.STOREFRONT_COLUMNS)
+    """Cleaned storefront lines; counts the voided and status-less lines removed."""
+    m = Model(spark, base_dir)
+    return _cleaned(spark, base_dir, "clean_storefront", channels.STOREFRONT_COLUMNS, lambda counts: channels.clean_storefront(
+        m.raw("storefront_orders"), m.skus(STOREFRONT), observation=counts))
 
 
 def clean_marketplace(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Marketplace orders deduplicated to the earliest purchase per order id."""
-    return Model(spark, base_dir).marketplace.select(*channels.MARKETPLACE_COLUMNS)
+    """Marketplace orders deduplicated to the earliest purchase per order id; counts the rows removed."""
+    m = Model(spark, base_dir)
+    return _cleaned(spark, base_dir, "clean_marketplace", channels.MARKETPLACE_COLUMNS, lambda counts: channels.clean_marketplace(
+        m.raw("marketplace_orders"), m.skus(MARKETPLACE), observation=counts))
 
 
 def clean_social(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Social-shop orders with strict dates, USD amounts and product ids."""
-    return Model(spark, base_dir).social.select(*channels.SOCIAL_COLUMNS)
+    """Social-shop orders with strict dates, USD amounts and product ids; counts what could not be read or mapped."""
+    m = Model(spark, base_dir)
+    return _cleaned(spark, base_dir, "clean_social", channels.SOCIAL_COLUMNS, lambda counts: channels.clean_social(
+        m.raw("social_orders"), m.skus(SOCIAL), observation=counts))
 
 
 def settlement_wide(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,22 +69,22 @@ def sku_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dim_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """The product dimension."""
-    return Model(spark, base_dir).dim_products
+    return _published(spark, base_dir, {"dim_products": Model(spark, base_dir).dim_products})[0]
 
 
 def dim_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """The customer dimension: one row per known storefront email."""
-    return Model(spark, base_dir).dim_customers
+    return _published(spark, base_dir, {"dim_customers": Model(spark, base_dir).dim_customers})[0]
 
 
 def fact_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """The order-line fact of all three channels."""
-    return Model(spark, base_dir).fact_orders
+    return _published(spark, base_dir, {"fact_orders": Model(spark, base_dir).fact_orders})[0]
 
 
 def fact_financials(spark: SparkSession, base_dir: str) -> DataFrame:
     """The financial fact of all three channels."""
-    return Model(spark, base_dir).fact_financials
+    return _published(spark, base_dir, {"fact_financials": Model(spark, base_dir).fact_financials})[0]
 
 
 def fact_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,13 +94,13 @@ def fact_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily sales mart per platform."""
-    return marts.daily_sales_summary(Model(spark, base_dir).fact_orders)
+    return _published(spark, base_dir, {"daily_sales_summary": marts.daily_sales_summary(Model(spark, base_dir).fact_orders)})[0]
 
 
 def product_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product mart per platform and month."""
     m = Model(spark, base_dir)
-    return marts.product_performance(m.fact_orders, m.dim_products, m.catalog_small)
+    return _published(spark, base_dir, {"product_performance": marts.product_performance(m.fact_orders, m.dim_products, m.catalog_small)})[0]
 
 
 def product_refund_rate_null_safe(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,12 +110,12 @@ def product_refund_rate_null_safe(spark: SparkSession, base_dir: str) -> DataFra
 
 def channel_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Channel margin mart per month."""
-    return marts.channel_analysis(Model(spark, base_dir).fact_financials)
+    return _published(spark, base_dir, {"channel_analysis": marts.channel_analysis(Model(spark, base_dir).fact_financials)})[0]
 
 
 def customer_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly acquisition cohorts of storefront customers."""
-    return marts.customer_cohort(Model(spark, base_dir).fact_orders)
+    return _published(spark, base_dir, {"customer_cohort": marts.customer_cohort(Model(spark, base_dir).fact_orders)})[0]
 
 
 def customer_first_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,11 +197,12 @@ def data_quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def social_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Social orders set aside with the reasons they fail validation, as the written quarantine table."""
+    """Social orders set aside with the reasons they fail validation; those that pass are cleaned and published."""
     m = Model(spark, base_dir)
-    table = f"{work_dir(spark, 'social_quarantine')}/quarantine"
-    quality.quarantine_social(m.raw("social_orders"), m.skus(SOCIAL), table)
-    return spark.read.parquet(table)
+    raw, skus = m.raw("social_orders"), m.skus(SOCIAL)
+    return _published(spark, base_dir, {
+        "social_quarantine": quality.social_quarantine(raw, skus),
+        "social_passed": channels.clean_social(quality.social_passing(raw, skus), skus)})[0]
 
 
 def monthly_gmv(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -375,62 +397,64 @@ def weekly_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return planning.weekly_demand_forecast(Model(spark, base_dir).fact_orders)
 
 
-# jobs that write tables of their own, into a fresh folder below the session's checkpoint folder
-
-def _written(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> list[DataFrame]:
-    """Write tables below ``root`` and read them back."""
-    return [spark.read.parquet(write_table(df, root, name)) for name, df in tables.items()]
-
+# jobs that publish tables of their own
 
 def customer_address_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """The versioned customer dimension: every address with the time it was valid, as written."""
     history = customers.customer_address_history(Model(spark, base_dir).storefront)
-    return _written(spark, {"customer_address_history": history}, work_dir(spark, "customer_address_history"))[0]
+    return _published(spark, base_dir, {"customer_address_history": history})[0]
 
 
 def dashboard_cards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Weekly dashboard cards, published with the two facts as views that dashboards query by name."""
-    m, root = Model(spark, base_dir), work_dir(spark, "dashboard")
-    for name in ("fact_orders", "fact_financials"):
-        _written(spark, {name: getattr(m, name)}, root)[0].createOrReplaceTempView(name)
-    cards = planning.dashboard_cards(spark.table("fact_orders"), spark.table("fact_financials"))
-    _written(spark, {"dashboard_cards": cards}, root)[0].createOrReplaceTempView("dashboard_cards")
-    return spark.table("dashboard_cards")
+    """Weekly dashboard cards, published with the two facts as tables that dashboards query by name."""
+    m = Model(spark, base_dir)
+    orders, financials = _published(spark, base_dir, {"fact_orders": m.fact_orders, "fact_financials": m.fact_financials})
+    return _published(spark, base_dir, {"dashboard_cards": planning.dashboard_cards(orders, financials)})[0]
 
 
 def cleaning_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """What cleaning read, removed, could not read and converted per channel; cleaned tables and report are written."""
-    m, root = Model(spark, base_dir), work_dir(spark, "cleaning")
+    m = Model(spark, base_dir)
     defaulted = (F.col("email").isNull() | (F.col("email") == "")).alias("email_defaulted")
     raw = {STOREFRONT: "storefront_orders", MARKETPLACE: "marketplace_orders", SOCIAL: "social_orders"}
-    cleaned = dict(zip(raw, _written(spark, {
+    cleaned = dict(zip(raw, _published(spark, base_dir, {
         "clean_storefront": channels.clean_storefront(m.raw(raw[STOREFRONT]), m.skus(STOREFRONT), extra=[defaulted]),
         "clean_marketplace": m.marketplace,
-        "clean_social": m.social}, root)))
+        "clean_social": m.social})))
     report = reports.cleaning_report({p: m.raw(name) for p, name in raw.items()}, cleaned)
-    return _written(spark, {"cleaning_report": report}, root)[0]
+    return _published(spark, base_dir, {"cleaning_report": report})[0]
 
 
 def raw_files_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the delivered export files as five raw tables with their original headers; profile every column."""
     found = delivered_exports(use_utc(spark), base_dir)
     raw = {table: found[name].toDF(*headers) for name, (table, headers) in RAW_TABLES.items()}
-    return reports.column_profile(dict(zip(raw, _written(spark, raw, work_dir(spark, "raw_files")))))
+    return reports.column_profile(dict(zip(raw, _published(spark, base_dir, raw))))
+
+
+def _with_delivery(spark: SparkSession, base_dir: str) -> Tables:
+    """All layers rebuilt over the exports and a delivery of files together, apart from those without the delivery."""
+    tables = Tables(use_utc(spark), base_dir, "delivered")
+    raw = layers.with_delivery(layers.exports(spark, base_dir), delivered_exports(spark, base_dir))
+    layers.refresh(raw, read_export(spark, base_dir, "product_catalog"), tables)
+    return tables
 
 
 def delivery_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild all layers over the exports and a delivery of files together; the daily sales mart."""
-    root = layers.refresh_dirs(work_dir(use_utc(spark), "delivery_refresh"))
-    layers.land_delivery(spark, base_dir, delivered_exports(spark, base_dir), root["raw"])
-    layers.silver_build(spark, root["raw"], base_dir, root["silver"])
-    layers.gold_build(spark, root["silver"], root["gold"])
-    return spark.read.parquet(export_path(root["gold"], "daily_sales_summary"))
+    return _with_delivery(spark, base_dir).read("daily_sales_summary")
+
+
+def delivery_change_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a delivery of files changes: rows added, removed and kept per table; the changed rows are published too."""
+    weekly_refresh(spark, base_dir)
+    return layers.change_report(Tables(spark, base_dir), _with_delivery(spark, base_dir), Tables(spark, base_dir, "changes"))
 
 
 def _workbook_sheets(spark: SparkSession, base_dir: str) -> list[DataFrame]:
     """Both sheets of the social shop's workbooks as written typed tables: orders and adjustments."""
     found = delivered_exports(use_utc(spark), base_dir)
-    return _written(spark, {name: found[name] for name in SHEETS}, work_dir(spark, "social_workbooks"))
+    return _published(spark, base_dir, {name: found[name] for name in SHEETS}, "workbooks")
 
 
 def social_workbook_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -445,30 +469,31 @@ def social_settlement_journal(spark: SparkSession, base_dir: str) -> DataFrame:
     return adjustments.settlement_journal(*_workbook_sheets(spark, base_dir))
 
 
-# layered builds; tables go to a fresh folder below the session's checkpoint folder
+# layered builds
 
 def raw_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land the five raw exports and report their row counts."""
-    root = layers.refresh_dirs(work_dir(use_utc(spark), "raw_landing"))
-    return layers.raw_landing(spark, base_dir, root["raw"])
+    return layers.raw_landing(layers.exports(use_utc(spark), base_dir), Tables(spark, base_dir))
 
 
 def silver_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build and write the star schema from the exports; report rows written."""
-    root = layers.refresh_dirs(work_dir(use_utc(spark), "silver_build"))
-    return layers.silver_build(spark, base_dir, base_dir, root["silver"], root["reports"])
+    """Build and publish the star schema from the exports; report rows written."""
+    return layers.silver_build(layers.exports(use_utc(spark), base_dir), read_export(spark, base_dir, "product_catalog"),
+                               Tables(spark, base_dir), Tables(spark, base_dir, "reports"))
 
 
 def gold_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build the star schema, then the four marts from it; report mart rows written."""
-    root = layers.refresh_dirs(work_dir(use_utc(spark), "gold_build"))
-    layers.silver_build(spark, base_dir, base_dir, root["silver"])
-    return layers.gold_build(spark, root["silver"], root["gold"], root["reports"])
+    """Build the four marts from the published star schema, which is built first if there is none; report rows written."""
+    tables = Tables(use_utc(spark), base_dir)
+    if not tables.has(*layers.SILVER_TABLES):
+        silver_build(spark, base_dir)
+    return layers.gold_build(tables, Tables(spark, base_dir, "reports"))
 
 
 def weekly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw, silver and gold layers in order; one row per table written."""
-    return layers.weekly_refresh(use_utc(spark), base_dir, work_dir(spark, "weekly_refresh"))
+    return layers.refresh(layers.exports(use_utc(spark), base_dir), read_export(spark, base_dir, "product_catalog"),
+                          Tables(spark, base_dir), Tables(spark, base_dir, "reports"))
 
 
 # streaming jobs: each run processes everything available, keeping its

@@ -1,7 +1,7 @@
-"""Layered refresh: raw landing, silver star schema, gold marts.
+"""Layered refresh: raw landing, silver star schema, gold marts, all published by name.
 
-Every layer replaces its tables in full, so running a layer again, or
-restarting after a failure, leaves the same tables as one clean run.  Each
+Every layer replaces its tables in full and only once all of them are written, so running a layer
+again, or restarting after a failure, leaves the same tables as one clean run.  Each
 layer returns a DataFrame of the row counts of the tables it wrote, read
 back from storage.  The later layers read the tables the earlier ones wrote,
 which also cuts the lineage between layers.
@@ -9,137 +9,128 @@ which also cuts the lineage between layers.
 
 from __future__ import annotations
 
-import os
-from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import marts, reports
-from ..operators.facts import stack_facts
 from ..operators.common import union_all
-from ..sources.exports import RAW_EXPORTS, SCHEMAS, export_path, read_export
-from ..sources.sinks import write_table
-from ..session import reliable_checkpoint
+from ..operators.facts import stack_facts
+from ..session import work_dir
+from ..sources.exports import RAW_EXPORTS, read_export
+from ..sources.published import Tables
 from .model import Model
 
 SILVER_TABLES = ("dim_products", "dim_customers", "fact_orders", "fact_financials")
 GOLD_TABLES = ("daily_sales_summary", "product_performance", "channel_analysis", "customer_cohort")
 
-
-def _table_file(root: str, name: str) -> str:
-    # Tables are folders named like the export files, so a layer folder can
-    # be read exactly like a folder of exports.
-    return export_path(root, name)
-
-
-def _write(df: DataFrame, root: str, name: str) -> str:
-    return write_table(df, root, f"{name}.parquet")
-
-
-def _write_all(tables: dict[str, DataFrame], root: str) -> None:
-    """Write independent tables as concurrent Spark jobs; the first failure is raised.
-
-    Small tables do not fill a cluster on their own, so their jobs share the
-    executors; a failed write stops the layer before anything later runs.
-    """
-    if len(tables) == 1:
-        (name, df), = tables.items()
-        _write(df, root, name)
-        return
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        futures = [pool.submit(_write, df, root, name) for name, df in tables.items()]
-        for f in futures:
-            f.result()
+# The ledger and its orders are stored by hash of the order id, so that dating the ledger needs no shuffle.
+BY_ORDER = ("settlement_ledger", "marketplace_orders")
+ROWS_A_BUCKET = 20_000_000  # about 1 GB of ledger lines
+FEWEST_BUCKETS = 8
 
 
-def _counts(spark: SparkSession, root: str, names, layer: str | None = None) -> DataFrame:
+def _counts(tables: Tables, names, layer: str | None = None) -> DataFrame:
     """Row counts of tables as written, read back from storage."""
-    return reports.table_row_counts({n: spark.read.parquet(_table_file(root, n)) for n in names}, layer)
+    return reports.table_row_counts({n: tables.read(n) for n in names}, layer)
 
 
-def raw_landing(spark: SparkSession, source_dir: str, raw_dir: str) -> DataFrame:
-    """Land the five channel exports unchanged (declared schemas, every row kept)."""
-    _write_all({name: read_export(spark, source_dir, name) for name in RAW_EXPORTS}, raw_dir)
-    return _counts(spark, raw_dir, RAW_EXPORTS)
+def exports(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The five channel exports with declared schemas."""
+    return {name: read_export(spark, source_dir, name) for name in RAW_EXPORTS}
 
 
-def land_delivery(spark: SparkSession, source_dir: str, delivered: dict[str, DataFrame], raw_dir: str) -> None:
-    """Land the exports followed by a delivery of further rows for each; always from the exports, so never twice."""
-    _write_all({name: read_export(spark, source_dir, name).unionByName(delivered[name]) for name in RAW_EXPORTS}, raw_dir)
+def raw_landing(raw: dict[str, DataFrame], tables: Tables) -> DataFrame:
+    """Publish the five channel exports unchanged, every row kept."""
+    buckets = max(FEWEST_BUCKETS, ceil(raw["settlement_ledger"].count() / ROWS_A_BUCKET))
+    tables.publish({name: df.repartition(buckets, "order_id") if name in BY_ORDER else df for name, df in raw.items()},
+                   {name: (buckets, "order_id") for name in BY_ORDER})
+    return _counts(tables, RAW_EXPORTS)
 
 
-def silver_model(spark: SparkSession, raw_dir: str, catalog_dir: str) -> Model:
-    """The star-schema wiring over landed raw tables and the product catalog."""
-    catalog = read_export(spark, catalog_dir, "product_catalog")
-    frames = {n: spark.read.schema(SCHEMAS[n]).parquet(_table_file(raw_dir, n)) for n in RAW_EXPORTS}
-    return Model(spark, None, product_catalog=catalog, **frames)
+def with_delivery(raw: dict[str, DataFrame], delivered: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The exports followed by a delivery of further rows for each."""
+    return {name: df.unionByName(delivered[name]) for name, df in raw.items()}
 
 
-def silver_build(spark: SparkSession, raw_dir: str, catalog_dir: str, silver_dir: str,
-                 reports_dir: str | None = None) -> DataFrame:
-    """Write the product and customer dimensions, then the two facts; report rows written.
+def silver_build(raw: dict[str, DataFrame], catalog: DataFrame, tables: Tables, checks: Tables | None = None) -> DataFrame:
+    """Publish the product and customer dimensions, then the two facts; report rows written.
 
-    When ``reports_dir`` is given, the per-platform validation report over
-    the written facts is stored there too.
+    With ``checks`` the per-platform validation report over the written facts is published there.
     """
-    m = silver_model(spark, raw_dir, catalog_dir)
-    # The cleaned channels feed several tables: compute each once.
+    spark = catalog.sparkSession
+    m, staging = Model(spark, None, product_catalog=catalog, **raw), work_dir(spark, "silver")
+    # The cleaned channels feed several tables: compute each once, stored by column so that each table reads what it needs.
     for name in ("storefront", "marketplace", "social"):
-        setattr(m, name, reliable_checkpoint(spark, getattr(m, name)))
-    _write_all({name: getattr(m, name) for name in SILVER_TABLES[:2]}, silver_dir)
-    _write_all({name: getattr(m, name) for name in SILVER_TABLES[2:]}, silver_dir)
-    if reports_dir is not None:
-        orders = spark.read.parquet(_table_file(silver_dir, "fact_orders"))
-        fin = spark.read.parquet(_table_file(silver_dir, "fact_financials"))
-        _write(reports.silver_validation_report(stack_facts(orders, fin)), reports_dir, "silver_validation_report")
-    return _counts(spark, silver_dir, SILVER_TABLES)
+        getattr(m, name).write.parquet(f"{staging}/{name}")
+        setattr(m, name, spark.read.parquet(f"{staging}/{name}"))
+    tables.publish({name: getattr(m, name) for name in SILVER_TABLES[:2]})
+    tables.publish({name: getattr(m, name) for name in SILVER_TABLES[2:]})
+    if checks is not None:
+        checks.publish({"silver_validation_report": reports.silver_validation_report(
+            stack_facts(tables.read("fact_orders"), tables.read("fact_financials")))})
+    return _counts(tables, SILVER_TABLES)
 
 
-def gold_build(spark: SparkSession, silver_dir: str, gold_dir: str, reports_dir: str | None = None) -> DataFrame:
-    """Aggregate the written star schema into the four marts; report rows written.
+def gold_build(tables: Tables, checks: Tables | None = None) -> DataFrame:
+    """Aggregate the published star schema into the four marts; report rows written.
 
     The marts read only the silver tables, so rebuilding gold alone gives
-    identical marts.  With ``reports_dir`` the printed gold reports (monthly
-    GMV, top products, channel margins, early retention) are stored too.
+    identical marts.  With ``checks`` the gold reports (monthly
+    GMV, top products, channel margins, early retention) are published there.
     """
-    def silver(name):
-        return spark.read.parquet(_table_file(silver_dir, name))
-
-    orders, fin, products = silver("fact_orders"), silver("fact_financials"), silver("dim_products")
-    built = {
+    orders, fin, products = (tables.read(name) for name in ("fact_orders", "fact_financials", "dim_products"))
+    gold = tables.publish({
         "daily_sales_summary": marts.daily_sales_summary(orders),
         "product_performance": marts.product_performance(orders, products),
         "channel_analysis": marts.channel_analysis(fin),
         "customer_cohort": marts.customer_cohort(orders),
-    }
-    _write_all(built, gold_dir)
-    if reports_dir is not None:
-        def gold(name):
-            return spark.read.parquet(_table_file(gold_dir, name))
-        _write_all({
-            "monthly_gmv": reports.monthly_gmv(gold("daily_sales_summary")),
-            "top_products_by_name": reports.top_products_by_name(gold("product_performance")),
-            "channel_margin_summary": reports.channel_margin_summary(gold("channel_analysis")),
-            "early_retention": reports.early_retention(gold("customer_cohort")),
-        }, reports_dir)
-    return _counts(spark, gold_dir, GOLD_TABLES)
+    })
+    if checks is not None:
+        checks.publish({
+            "monthly_gmv": reports.monthly_gmv(gold["daily_sales_summary"]),
+            "top_products_by_name": reports.top_products_by_name(gold["product_performance"]),
+            "channel_margin_summary": reports.channel_margin_summary(gold["channel_analysis"]),
+            "early_retention": reports.early_retention(gold["customer_cohort"]),
+        })
+    return _counts(tables, GOLD_TABLES)
+
+
+def refresh(raw: dict[str, DataFrame], catalog: DataFrame, tables: Tables, checks: Tables | None = None) -> DataFrame:
+    """Raw landing, then silver, then gold; an exception in a layer stops the later ones.
+
+    Returns one row per table written: (layer, table_name, row_count).
+    """
+    raw_landing(raw, tables)
+    silver_build({name: tables.read(name) for name in RAW_EXPORTS}, catalog, tables, checks)
+    gold_build(tables, checks)
+    return union_all([_counts(tables, names, layer) for layer, names in LAYERS.items()])
 
 
-def refresh_dirs(root: str) -> dict[str, str]:
-    return {layer: os.path.join(root, layer) for layer in ("raw", "silver", "gold", "reports")}
+LAYERS = {"raw": RAW_EXPORTS, "silver": SILVER_TABLES, "gold": GOLD_TABLES}
 
 
-def weekly_refresh(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    """Raw landing, then silver, then gold; an exception in a layer stops the later ones.
+def changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of ``after`` that are not in ``before`` and the reverse: the table's columns, ``change`` and ``copies``.
 
-    Returns one row per table written: (layer, table_name, row_count).
+    Repeated rows are paired one to one, so a row that stands three times before and once after is removed twice.
     """
-    d = refresh_dirs(root)
-    raw_landing(spark, source_dir, d["raw"])
-    silver_build(spark, d["raw"], source_dir, d["silver"], d["reports"])
-    gold_build(spark, d["silver"], d["gold"], d["reports"])
-    return union_all([
-        _counts(spark, d["raw"], RAW_EXPORTS, "raw"),
-        _counts(spark, d["silver"], SILVER_TABLES, "silver"),
-        _counts(spark, d["gold"], GOLD_TABLES, "gold"),
-    ])
+    sides = before.withColumn("_more", F.lit(-1)).unionByName(after.withColumn("_more", F.lit(1)))
+    moved = sides.groupBy(*[F.col(f"`{c}`") for c in before.columns]).agg(F.sum("_more").alias("_more")).filter("_more != 0")
+    return moved.select(*[F.col(f"`{c}`") for c in before.columns], F.when(F.col("_more") > 0, "added").otherwise("removed").alias("change"),
+                        F.abs("_more").alias("copies"))
+
+
+def change_report(before: Tables, after: Tables, log: Tables) -> DataFrame:
+    """Publish in ``log`` which rows of every table changed; one row per table with the numbers."""
+    names = [name for layer in LAYERS.values() for name in layer]
+    moved = log.publish({name: changes(before.read(name), after.read(name)) for name in names})
+    def counted(layer, name):
+        side = lambda change: F.coalesce(F.sum(F.when(F.col("change") == change, F.col("copies"))), F.lit(0)).alias(f"rows_{change}")
+        return moved[name].agg(side("added"), side("removed")).crossJoin(  # one row each
+            before.read(name).agg(F.count("*").alias("rows_before"))).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "rows_before",
+            (F.col("rows_before") + F.col("rows_added") - F.col("rows_removed")).alias("rows_after"),
+            (F.col("rows_before") - F.col("rows_removed")).alias("rows_kept"), "rows_added", "rows_removed")
+    return union_all([counted(layer, name) for layer, names in LAYERS.items() for name in names])

@@ -3,8 +3,8 @@
 * Times are UTC: exports are parsed into UTC instants and calendar keys are
   UTC days and months, so the session time zone is pinned to UTC.
 * Jobs that write tables or cut lineage use the cluster's shared checkpoint
-  folder (``spark.checkpoint.dir``).  Only when the session names none, as
-  in local runs and tests, is a private folder created and registered.
+  folder (``spark.checkpoint.dir``).  Only a local session may leave it unset;
+  it gets a private folder.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="storeloom-checkpoints-")
     sc.setCheckpointDir(local)
     return local

@@ -1,9 +1,10 @@
 """Readers for the channel exports and writers for published tables."""
 
 from .exports import SCHEMAS, read_export, read_exports, scan_csv, scan_tsv
-from .sinks import write_table, read_table, land_raw, publish
+from .published import Tables
+from .sinks import write_table
 
 __all__ = [
     "SCHEMAS", "read_export", "read_exports", "scan_csv", "scan_tsv",
-    "write_table", "read_table", "land_raw", "publish",
+    "Tables", "write_table",
 ]

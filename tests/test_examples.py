@@ -309,15 +309,15 @@ def test_cleaning_observations(spark):
     assert obs2.get == {"date_failures": 1, "cad_rows": 1, "unmapped_skus": 1}
 
 
-def test_quarantine_writes_failures_and_passes_the_rest(spark, scratch):
+def test_quarantine_sets_failures_aside_and_passes_the_rest(spark):
 
     social = frame(spark, "social_orders", [
         {"order_id": "1", "order_date": "01/02/2025", "currency": "CAD", "sku_id": "S8", "gross_sales": 5.0, "net_sales": 5.0},
         {"order_id": "2", "order_date": "13/45/2025", "currency": "MXN", "sku_id": None, "gross_sales": -1.0}])
     m = Model(spark, None, product_catalog=frame(spark, "product_catalog", CATALOG))
-    passing = quality.quarantine_social(social, m.skus("TikTok"), f"{scratch}/q")
+    passing = quality.social_passing(social, m.skus("TikTok"))
     assert [r.order_id for r in passing.collect()] == ["1"]
-    bad = spark.read.parquet(f"{scratch}/q").collect()
+    bad = quality.social_quarantine(social, m.skus("TikTok")).collect()
     assert [(r.order_id, r.reasons) for r in bad] == [("2", "bad_date,unknown_currency,unmapped_sku,negative_amount")]
 
 

@@ -1,11 +1,16 @@
 """Delimited-text readers and the raw landing: declared schemas, original headers, reruns."""
 
 import os
+import shutil
+
+import pytest
 
 from compare import diff, rows_of_spark
 from conftest import data_dir
-from storeloom.plans import layers
+from storeloom.plans import jobs, layers
+from storeloom.plans.model import Model
 from storeloom.sources.exports import RAW_EXPORTS, SCHEMAS, read_export, scan_text_export, scan_tsv
+from storeloom.sources.published import Tables
 
 
 def test_csv_with_original_headers(spark, scratch):
@@ -32,22 +37,65 @@ def test_tsv_round_trip_of_an_export(spark, scratch):
     assert not a and not b
 
 
-def test_raw_landing_keeps_every_row_and_reruns_identically(spark, scratch):
-    raw = os.path.join(scratch, "raw")
-    first = {r.table_name: r.row_count for r in layers.raw_landing(spark, data_dir("odd"), raw).collect()}
-    again = {r.table_name: r.row_count for r in layers.raw_landing(spark, data_dir("odd"), raw).collect()}
-    assert first == again and set(first) == set(RAW_EXPORTS)
+def test_raw_landing_keeps_every_row_and_reruns_identically(spark):
+    folder = data_dir("odd")
+    counts = [{r.table_name: r.row_count for r in jobs.raw_landing(spark, folder).collect()} for _ in range(2)]
+    assert counts[0] == counts[1] and set(counts[0]) == set(RAW_EXPORTS)
     for name in RAW_EXPORTS:
-        landed = spark.read.parquet(os.path.join(raw, f"{name}.parquet"))
-        a, b = diff(rows_of_spark(landed), rows_of_spark(read_export(spark, data_dir("odd"), name)))
+        landed = Tables(spark, folder).read(name)
+        a, b = diff(rows_of_spark(landed), rows_of_spark(read_export(spark, folder, name)))
         assert not a and not b, name
 
 
-def test_weekly_refresh_rerun_gives_same_tables(spark, scratch):
-    root = os.path.join(scratch, "refresh")
-    first = sorted(tuple(r) for r in layers.weekly_refresh(spark, data_dir("sf0.001"), root).collect())
-    gold = rows_of_spark(spark.read.parquet(os.path.join(root, "gold", "customer_cohort.parquet")))
-    second = sorted(tuple(r) for r in layers.weekly_refresh(spark, data_dir("sf0.001"), root).collect())
-    assert first == second and len(first) == 13
-    again = rows_of_spark(spark.read.parquet(os.path.join(root, "gold", "customer_cohort.parquet")))
-    assert not any(diff(gold, again))
+def test_refreshing_twice_leaves_one_set_of_tables_for_every_session(spark, scratch):
+    folder = os.path.join(scratch, "shop")
+    shutil.copytree(data_dir("sf0.001"), folder)
+    tables = Tables(spark, folder)
+    listed = lambda session: {r.tableName for r in session.sql(f"SHOW TABLES IN {tables.database}").collect()}
+    first = sorted(tuple(r) for r in jobs.weekly_refresh(spark, folder).collect())
+    gold = rows_of_spark(tables.read("customer_cohort"))
+    second = sorted(tuple(r) for r in jobs.weekly_refresh(spark, folder).collect())
+    assert first == second and len(first) == 13 == len(listed(spark))
+    other = spark.newSession()
+    assert listed(other) == {name for _, name, _ in first}
+    assert not any(diff(gold, rows_of_spark(other.table(tables.name("customer_cohort")))))
+
+
+def test_a_failed_write_leaves_every_table_as_it_was(spark, scratch):
+    tables = Tables(spark, scratch)
+    tables.publish({"a": spark.range(3), "b": spark.range(4)}, {"b": (2, "id")})
+    broken = spark.range(5).selectExpr("id", "raise_error('stopped') as x")
+    with pytest.raises(Exception, match="stopped"):
+        tables.publish({"a": spark.range(9), "b": broken}, {"b": (2, "id")})
+    assert (tables.read("a").count(), tables.read("b").count()) == (3, 4)
+    assert spark.sql(f"SHOW TABLES IN {tables.database}").count() == 2
+
+
+def test_dating_the_ledger_needs_no_shuffle_where_both_tables_lie_in_matching_buckets(spark):
+    folder = data_dir("sf0.001")
+    jobs.raw_landing(spark, folder)
+    tables = Tables(spark, folder)
+    m = Model(spark, None, **{name: tables.read(name) for name in layers.BY_ORDER})
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = m.settlement_wide.join(m.marketplace_dates, "order_id", "left")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Join" in plan and "Exchange" not in plan
+
+
+def test_changed_rows_are_paired_one_to_one(spark):
+    shape = "`a b` string, n double"
+    before = spark.createDataFrame([("x", 1.0), ("x", 1.0), ("x", 1.0), (None, None), ("y", 2.0)], shape)
+    after = spark.createDataFrame([("x", 1.0), (None, None), (None, None), ("y", 2.5)], shape)
+    assert {tuple(r) for r in layers.changes(before, after).collect()} == {
+        ("x", 1.0, "removed", 2), (None, None, "added", 1), ("y", 2.0, "removed", 1), ("y", 2.5, "added", 1)}
+
+
+def test_a_delivery_only_adds_to_raw_tables(spark):
+    report = {r["table_name"]: r for r in jobs.delivery_change_report(spark, data_dir("sf0.001")).collect()}
+    assert len(report) == 13
+    for r in report.values():
+        assert r["rows_kept"] + r["rows_removed"] == r["rows_before"] and r["rows_kept"] + r["rows_added"] == r["rows_after"]
+        assert r["layer"] != "raw" or (r["rows_removed"] == 0 and r["rows_added"] > 0)
+    assert report["dim_products"]["rows_added"] == 0 < report["daily_sales_summary"]["rows_added"]
