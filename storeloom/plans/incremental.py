@@ -7,36 +7,39 @@ an append:
 
 * storefront lines are appended;
 * a marketplace order id keeps its earliest purchase, chosen among the kept
-  row and the batch's rows with :func:`keep_first`;
+  row and the batch's rows;
 * a social order id is replaced by its newest export row;
 * a customer keeps the attributes of its earliest line.
 
-Only the order keys a batch touches are renumbered; all other item rows are
-carried over unchanged.  Each merge writes a new version folder and never
-overwrites a table the same plan reads.
+The tables lie in slices by hash of their key.  A merge reads and rewrites only slices that the
+batch has keys in, so a small batch costs little however long the history is.  Appended lines carry the
+name of their batch, and merging a batch again, as after a stop, replaces them.
 """
 
 from __future__ import annotations
 
-import os
-from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import MARKETPLACE, SOCIAL, STOREFRONT
 from ..operators import channels, facts
 from ..operators.catalog import platform_skus, sku_crosswalk
 from ..operators.common import fits_broadcast, keep_first, union_all
-from ..sources.sinks import write_table
+from ..session import work_dir
+from ..sources.published import SLICE, Tables, slice_of
 
-ORDER_STATE = ("storefront_lines", "marketplace_kept", "social_orders", "order_items")
+ORDER_STATE = ("storefront_lines", "marketplace_kept", "social_kept")
 CUSTOMER_STATE_COLUMNS = ("customer_email", "order_date_utc", "order_id", "billing_zip", "billing_name",
                           "billing_city", "state")
 
+ROWS_A_SLICE = 5_000_000
+FEWEST_SLICES = 8
 
-def _version_dir(root: str, version: int) -> str:
-    return os.path.join(root, f"v{version:06d}")
+
+def _slices(rows: int) -> int:
+    return max(FEWEST_SLICES, ceil(rows / ROWS_A_SLICE))
 
 
 def _skus(catalog: DataFrame):
@@ -45,65 +48,60 @@ def _skus(catalog: DataFrame):
     return {p: platform_skus(xw, p, small) for p in (STOREFRONT, MARKETPLACE, SOCIAL)}
 
 
-def _clean_batch(batch: dict[str, DataFrame], skus) -> dict[str, DataFrame]:
-    return {
-        "storefront_lines": channels.clean_storefront(batch["storefront_orders"], skus[STOREFRONT]),
+def _clean_batch(batch: dict[str, DataFrame], skus, name: str) -> dict[str, DataFrame]:
+    """The batch's cleaned rows, one table for each of :data:`ORDER_STATE`, written as they are read more than once."""
+    spark = batch["storefront_orders"].sparkSession
+    staging = work_dir(spark, "merge")
+    cleaned = {
+        "storefront_lines": channels.clean_storefront(batch["storefront_orders"], skus[STOREFRONT]).withColumn("batch", F.lit(name)),
         "marketplace_kept": channels.dedup_marketplace(channels.marketplace_typed(batch["marketplace_orders"])),
-        "social_orders": channels.clean_social(batch["social_orders"], skus[SOCIAL]),
+        "social_kept": channels.clean_social(batch["social_orders"], skus[SOCIAL]),
     }
+    for table, df in cleaned.items():
+        df.write.parquet(f"{staging}/{table}")
+    return {table: spark.read.schema(df.schema).parquet(f"{staging}/{table}") for table, df in cleaned.items()}
 
 
-def _items_for(state: dict[str, DataFrame], skus, keys: DataFrame | None) -> DataFrame:
-    """Numbered order items of the orders in ``keys`` (all orders when ``keys`` is None)."""
-    def only(df, platform):
-        if keys is None:
-            return df
-        k = keys.filter(F.col("platform") == platform).select("order_id").distinct()
-        return df.join(k, "order_id", "left_semi")
-
-    sf = only(state["storefront_lines"], STOREFRONT)
-    mp = channels.conform_marketplace(only(state["marketplace_kept"], MARKETPLACE), skus[MARKETPLACE])
-    so = only(state["social_orders"], SOCIAL)
-    return facts.fact_order_items(facts.fact_orders(sf, mp, so))
+def _items(state: dict[str, DataFrame], skus) -> DataFrame:
+    """Numbered order items of all orders in ``state``."""
+    return facts.fact_order_items(facts.fact_orders(
+        state["storefront_lines"], channels.conform_marketplace(state["marketplace_kept"], skus[MARKETPLACE]), state["social_kept"]))
 
 
-def _write_state(spark: SparkSession, root: str, version: int, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write one version of the state tables as concurrent jobs and read them back."""
-    vdir = _version_dir(root, version)
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        paths = {name: pool.submit(write_table, df, vdir, name) for name, df in tables.items()}
-        return {name: spark.read.parquet(f.result()) for name, f in paths.items()}
+def _touched(tables: Tables, table: str, keys: list[DataFrame], key: str) -> list[int]:
+    """Slices of ``table`` in which the batch has keys; at most as many as there are slices."""
+    found = union_all([df.select(slice_of(key, tables.slices(table)).alias(SLICE)).distinct() for df in keys]).distinct()
+    return [r[SLICE] for r in found.collect()]
 
 
-def load_orders(spark: SparkSession, root: str, batch: dict[str, DataFrame], catalog: DataFrame) -> dict[str, DataFrame]:
-    """Build version 1 of the order state and the order-item table from a first batch."""
+def load_orders(tables: Tables, batch: dict[str, DataFrame], name: str, catalog: DataFrame) -> DataFrame:
+    """Build the order state and the order-item table from a first batch; the order items."""
     skus = _skus(catalog)
-    state = _clean_batch(batch, skus)
-    state["order_items"] = _items_for(state, skus, None)
-    return _write_state(spark, root, 1, state)
+    state = _clean_batch(batch, skus, name)
+    slices = _slices(sum(df.count() for df in state.values()))
+    for table, df in state.items():
+        tables.publish_slices(table, df, "order_id", slices)
+    tables.publish_slices("order_items", _items(state, skus), "order_id", slices)
+    return tables.read("order_items").drop(SLICE)
 
 
-def merge_orders(spark: SparkSession, root: str, state: dict[str, DataFrame], version: int,
-                 batch: dict[str, DataFrame], catalog: DataFrame) -> dict[str, DataFrame]:
-    """Merge a batch into ``state`` (version ``version``) and write version ``version + 1``."""
+def merge_orders(tables: Tables, batch: dict[str, DataFrame], name: str, catalog: DataFrame) -> DataFrame:
+    """Merge a batch called ``name`` into the tables of :func:`load_orders`; the order items."""
     skus = _skus(catalog)
-    new = _clean_batch(batch, skus)
-    mp_all = union_all([state["marketplace_kept"], new["marketplace_kept"]])
-    so_kept = state["social_orders"].join(new["social_orders"].select("order_id"), "order_id", "left_anti")
+    new = _clean_batch(batch, skus, name)
+    touched = _touched(tables, "order_items", list(new.values()), "order_id")
+    old = {table: tables.read(table).filter(F.col(SLICE).isin(touched)).drop(SLICE) for table in ORDER_STATE}
     merged = {
-        "storefront_lines": union_all([state["storefront_lines"], new["storefront_lines"]]),
-        "marketplace_kept": channels.dedup_marketplace(mp_all),
-        "social_orders": union_all([so_kept, new["social_orders"]]),
+        "storefront_lines": union_all([old["storefront_lines"].filter(F.col("batch") != name), new["storefront_lines"]]),
+        "marketplace_kept": channels.dedup_marketplace(union_all([old["marketplace_kept"], new["marketplace_kept"]])),
+        "social_kept": union_all([
+            old["social_kept"].join(new["social_kept"].select("order_id"), "order_id", "left_anti"), new["social_kept"]]),
     }
-    touched = union_all([
-        new["storefront_lines"].select(F.lit(STOREFRONT).alias("platform"), "order_id"),
-        new["marketplace_kept"].select(F.lit(MARKETPLACE).alias("platform"), "order_id"),
-        new["social_orders"].select(F.lit(SOCIAL).alias("platform"), "order_id"),
-    ]).distinct()
-    kept_items = state["order_items"].join(touched, ["platform", "order_id"], "left_anti")
-    merged["order_items"] = union_all([kept_items, _items_for(merged, skus, touched)]).select(
-        *facts.ORDER_ITEM_COLUMNS)
-    return _write_state(spark, root, version + 1, merged)
+    for table, df in merged.items():
+        tables.replace_slices(table, df, "order_id")
+    state = {table: tables.read(table).filter(F.col(SLICE).isin(touched)).drop(SLICE) for table in ORDER_STATE}
+    tables.replace_slices("order_items", _items(state, skus), "order_id")
+    return tables.read("order_items").drop(SLICE)
 
 
 def customer_state(storefront_clean: DataFrame) -> DataFrame:
@@ -119,18 +117,19 @@ def customer_dimension(state: DataFrame) -> DataFrame:
                         F.col("billing_city").alias("city"), "state", F.col("billing_zip").alias("zip_code"))
 
 
-def load_customers(spark: SparkSession, root: str, storefront_batch: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Version 1 of the customer state from a first batch of storefront export rows."""
-    skus = _skus(catalog)
-    state = customer_state(channels.clean_storefront(storefront_batch, skus[STOREFRONT]))
-    return spark.read.parquet(write_table(state, _version_dir(root, 1), "customers"))
+def load_customers(tables: Tables, storefront_batch: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Build the customer state from a first batch of storefront export rows; the customer dimension."""
+    state = customer_state(channels.clean_storefront(storefront_batch, _skus(catalog)[STOREFRONT]))
+    tables.publish_slices("customers", state, "customer_email", _slices(storefront_batch.count()))
+    return customer_dimension(tables.read("customers"))
 
 
-def upsert_customers(spark: SparkSession, root: str, state: DataFrame, version: int,
-                     storefront_batch: DataFrame, catalog: DataFrame) -> DataFrame:
+def upsert_customers(tables: Tables, storefront_batch: DataFrame, catalog: DataFrame) -> DataFrame:
     """Upsert a batch by email: new emails are inserted, a customer changes only for an earlier line."""
-    skus = _skus(catalog)
-    batch_state = customer_state(channels.clean_storefront(storefront_batch, skus[STOREFRONT]))
-    both = union_all([state.select(*CUSTOMER_STATE_COLUMNS), batch_state.select(*CUSTOMER_STATE_COLUMNS)])
-    merged = keep_first(both, ["customer_email"], facts.customer_order_rule(), list(CUSTOMER_STATE_COLUMNS[1:]))
-    return spark.read.parquet(write_table(merged, _version_dir(root, version + 1), "customers"))
+    new = customer_state(channels.clean_storefront(storefront_batch, _skus(catalog)[STOREFRONT]))
+    touched = _touched(tables, "customers", [new], "customer_email")
+    old = tables.read("customers").filter(F.col(SLICE).isin(touched))
+    both = union_all([old.select(*CUSTOMER_STATE_COLUMNS), new.select(*CUSTOMER_STATE_COLUMNS)])
+    tables.replace_slices("customers", keep_first(
+        both, ["customer_email"], facts.customer_order_rule(), list(CUSTOMER_STATE_COLUMNS[1:])), "customer_email")
+    return customer_dimension(tables.read("customers"))

@@ -2,9 +2,8 @@
 
 from .exports import SCHEMAS, read_export, read_exports, scan_csv, scan_tsv
 from .published import Tables
-from .sinks import write_table
 
 __all__ = [
     "SCHEMAS", "read_export", "read_exports", "scan_csv", "scan_tsv",
-    "Tables", "write_table",
+    "Tables",
 ]

@@ -16,7 +16,16 @@ import uuid
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+SLICE = "_slice"
+
+
+def slice_of(key: str, slices: int) -> Column:
+    """The slice in which rows with this ``key`` are stored."""
+    return F.pmod(F.xxhash64(key), F.lit(slices)).cast("int")
 
 
 def _quoted(name: str) -> str:
@@ -68,6 +77,35 @@ class Tables:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.name(f'{table}_{version}')}")  # the name only; files stay
         return {table: self.read(table) for table in tables}
 
+    def publish_slices(self, table: str, df: DataFrame, key: str, slices: int) -> None:
+        """Store ``df`` in ``slices`` parts by hash of ``key``, which :meth:`replace_slices` can exchange one by one."""
+        path = self._write_slices(table, df, key, slices)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        self.spark.sql(f"CREATE TABLE {self.name(table)} ({fields}, {SLICE} INT) USING parquet PARTITIONED BY ({SLICE}) "
+                       f"LOCATION '{path}' TBLPROPERTIES ('slices' = '{slices}')")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+
+    def slices(self, table: str) -> int:
+        """Number of slices ``table`` was stored in."""
+        return int(self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)} ('slices')").first()["value"])
+
+    def replace_slices(self, table: str, df: DataFrame, key: str) -> None:
+        """Exchange the slices that ``df`` has rows of, given with all their rows; the files of others aren't touched."""
+        path = self._write_slices(table, df, key, self.slices(table))
+        stored = {r["partition"] for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()}
+        written = self.spark.read.schema(f"_ int, {SLICE} int").parquet(path).inputFiles()
+        for part in sorted({re.search(rf"{SLICE}=\d+", file)[0] for file in written}):
+            change = "PARTITION ({0}) SET LOCATION '{1}/{0}'" if part in stored else "ADD PARTITION ({0}) LOCATION '{1}/{0}'"
+            self.spark.sql(f"ALTER TABLE {self.name(table)} {change.format(part, path)}")
+        self.spark.catalog.refreshTable(self.name(table))
+
+    def _write_slices(self, table: str, df: DataFrame, key: str, slices: int) -> str:
+        path = f"{self.location}/{table}/{uuid.uuid4().hex}"
+        # rebalancing writes about one file a slice, but more for a slice that a hot key makes large
+        df.withColumn(SLICE, slice_of(key, slices)).hint("rebalance", SLICE).write.partitionBy(SLICE).parquet(path)
+        return path
+
     def _point(self, table: str, path: str, bucketed: str | None) -> None:
         layout = self._layout(bucketed) if bucketed else [
             (f.name, f.dataType.simpleString(), False) for f in self.spark.read.parquet(path).schema]

@@ -1,11 +1,14 @@
 """Incremental merges equal a full rebuild for any split of the exports into batches."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from compare import diff, rows_of_spark
 from conftest import data_dir
 from storeloom.plans import incremental, jobs
 from storeloom.sources.exports import read_export
+from storeloom.sources.published import SLICE, Tables
 
 NAMES = ("storefront_orders", "marketplace_orders", "social_orders")
 
@@ -21,23 +24,37 @@ def batches(spark, base, n):
     return out
 
 
+def files(tables, table):
+    """Stored files of each slice."""
+    found = {}
+    for file in tables.read(table).inputFiles():
+        found.setdefault(re.search(rf"{SLICE}=(\d+)", file)[1], set()).add(file)
+    return found
+
+
 def test_order_items_merge_equals_rebuild(spark, scratch):
-    base = data_dir("odd")
+    base, tables = data_dir("odd"), Tables(spark, scratch)
     catalog = read_export(spark, base, "product_catalog")
     parts = batches(spark, base, 3)
-    state = incremental.load_orders(spark, scratch, parts[0], catalog)
-    for version, part in enumerate(parts[1:], start=1):
-        state = incremental.merge_orders(spark, scratch, state, version, part, catalog)
-    a, b = diff(rows_of_spark(state["order_items"]), rows_of_spark(jobs.fact_order_items(spark, base)))
+    items = incremental.load_orders(tables, parts[0], "0", catalog)
+    for name in (1, 2, 2):  # a batch that is merged again adds nothing
+        items = incremental.merge_orders(tables, parts[name], str(name), catalog)
+    a, b = diff(rows_of_spark(items), rows_of_spark(jobs.fact_order_items(spark, base)))
     assert not a and not b, (a, b)
 
+    before = files(tables, "order_items")
+    one = {n: df.limit(1) if n == "social_orders" else df.limit(0) for n, df in parts[0].items()}
+    incremental.merge_orders(tables, one, "one", catalog)
+    after = files(tables, "order_items")
+    assert sum(before[s] != after[s] for s in before) == 1 and set(before) == set(after)
+
 
 def test_customer_upsert_equals_rebuild(spark, scratch):
-    base = data_dir("odd")
+    base, tables = data_dir("odd"), Tables(spark, scratch)
     catalog = read_export(spark, base, "product_catalog")
     parts = [p["storefront_orders"] for p in batches(spark, base, 3)]
-    state = incremental.load_customers(spark, scratch, parts[0], catalog)
-    for version, part in enumerate(parts[1:], start=1):
-        state = incremental.upsert_customers(spark, scratch, state, version, part, catalog)
-    a, b = diff(rows_of_spark(incremental.customer_dimension(state)), rows_of_spark(jobs.dim_customers(spark, base)))
+    customers = incremental.load_customers(tables, parts[0], catalog)
+    for part in parts[1:]:
+        customers = incremental.upsert_customers(tables, part, catalog)
+    a, b = diff(rows_of_spark(customers), rows_of_spark(jobs.dim_customers(spark, base)))
     assert not a and not b, (a, b)
