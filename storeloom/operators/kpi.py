@@ -60,12 +60,11 @@ def category_revenue(orders: DataFrame, products: DataFrame, products_small: boo
     cats = bounded_broadcast(products.select("product_id", "category"), products_small)
     if platform is not None:
         orders = orders.filter(F.col("platform") == platform)
-    return orders.filter(F.col("product_id").isNotNull()).join(cats, "product_id", "left").groupBy(
-        "category", "platform").agg(
-        money_sum("gross_sales").alias("gmv"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.count(F.lit(1)).alias("lines"),
-    )
+    # summed by product first, so that a best-seller meets the catalog as one row a channel
+    sums = orders.filter(F.col("product_id").isNotNull()).groupBy("product_id", "platform").agg(
+        money_sum("gross_sales").alias("gmv"), F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines"))
+    return sums.join(cats, "product_id", "left").groupBy("category", "platform").agg(
+        money_sum("gmv").alias("gmv"), F.sum("units").cast("bigint").alias("units"), F.sum("lines").alias("lines"))
 
 
 def reporting_window(orders: DataFrame, start: dt.datetime = REPORTING_START,

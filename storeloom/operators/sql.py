@@ -700,3 +700,19 @@ from (
     group by order_month, creator)
   where creator is not null)
 where rank <= 10""", "clean_social")
+
+DASHBOARD_CUBE = f"""
+with fact_orders as ({FACT_ORDERS}),
+lines as (
+  select strftime(o.order_date_utc, '%Y-%m') as month, o.platform, coalesce(p.category, 'unmapped') as category, o.order_id,
+    nullif(o.customer_email, 'unknown') as customer_email, o.quantity, o.gross_sales
+  from fact_orders o left join product_catalog p on o.product_id = p.product_id
+  where o.order_date_utc is not null),
+levels as (
+  select unnest([month, month[:4] || '-Q' || cast(ceil(cast(month[6:] as integer) / 3) as integer), month[:4], 'all']) as period, *
+  from lines)
+select period, p as platform, c as category, count(*) as lines, count(distinct (platform, order_id)) as orders,
+  count(distinct customer_email) as customers, cast(sum(quantity) as bigint) as units, cast(sum(gross_sales) as decimal(18,2)) as gmv
+from (select *, unnest([platform, 'all']) as p from levels) a, lateral (select unnest([a.category, 'all']) as c) b
+group by 1, 2, 3
+"""

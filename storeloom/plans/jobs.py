@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import MARKETPLACE, SOCIAL, STOREFRONT
-from ..operators import adjustments, channels, customers, facts, kpi, marts, planning, quality, reports, settlement
+from ..operators import adjustments, channels, cube, customers, facts, kpi, marts, planning, quality, reports, settlement
 from ..operators.catalog import sku_crosswalk as _crosswalk
 from ..session import use_utc, work_dir
 from ..sources.deliveries import RAW_TABLES, SHEETS, delivered_exports
@@ -412,6 +412,14 @@ def dashboard_cards(spark: SparkSession, base_dir: str) -> DataFrame:
     return _published(spark, base_dir, {"dashboard_cards": planning.dashboard_cards(orders, financials)})[0]
 
 
+def dashboard_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One table for every dashboard filter: sales by period, platform and category, with exact orders and customers."""
+    m = Model(spark, base_dir)
+    lines = cube.with_category(m.fact_orders, m.dim_products, m.catalog_small)
+    visits = _published(spark, base_dir, {"daily_visits": cube.daily_visits(lines)})[0]
+    return _published(spark, base_dir, {"dashboard_cube": cube.dashboard_cube(lines, visits)})[0]
+
+
 def cleaning_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """What cleaning read, removed, could not read and converted per channel; cleaned tables and report are written."""
     m = Model(spark, base_dir)

@@ -129,9 +129,6 @@ def read_settlement(spark: SparkSession, table: str) -> DataFrame:
 # daily sales mart
 
 MART_KEYS = ["order_date", "platform"]
-# Files written per order month by one micro-batch: spreads a busy month over
-# several writers without creating a file per month in every task.
-LINE_FILES_PER_MONTH = 4
 
 
 def _lines_dir(root: str, platform: str) -> str:
@@ -169,9 +166,8 @@ def _append_lines_job(spark: SparkSession, stream: DataFrame, root: str, platfor
 
     def process(batch: DataFrame, batch_id: int) -> None:
         lines = clean(batch).withColumn("order_month", month_key("order_date_utc"))
-        # a few files per month instead of one per (month, task)
-        spread = F.pmod(F.xxhash64(*lines.columns), F.lit(LINE_FILES_PER_MONTH))
-        versioned.write_batch(lines.repartition("order_month", spread), lines_root, batch_id,
+        # about one file a month, and more for a month too large for one task
+        versioned.write_batch(lines.hint("rebalance", "order_month"), lines_root, batch_id,
                               partition_by=["order_month"])
         touched = spark.read.parquet(versioned.batch_path(lines_root, batch_id)).filter(
             F.col("order_date_utc").isNotNull()).select(day_key("order_date_utc").alias("order_date")).distinct()
@@ -233,8 +229,3 @@ def read_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     cols = ["order_date", "platform", "order_count", "unique_orders", "gmv", "total_discounts", "total_revenue",
             "avg_order_value", "units_sold", "order_month"]
     return versioned.current(spark, _mart_dir(root), MART_KEYS).select(*cols)
-
-
-def mart_columns() -> list[str]:
-    return ["order_date", "platform", "order_count", "unique_orders", "gmv", "total_discounts", "total_revenue",
-            "avg_order_value", "units_sold", "order_month"]
