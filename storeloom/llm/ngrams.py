@@ -143,13 +143,13 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     def add_up(table: pa.Table) -> pa.Table:
         total, _, counts = _add_up(table)
         at = np.concatenate(([0], np.cumsum(counts)))
-        return rows_table([{"bucket": b, "chunk": c, "keys": None, "data": squeezed(total[i:j].astype(np.uint32))}
+        return rows_table([{"bucket": b, "chunk": c, "keys": None, "data": squeezed(total[i:j])}
                            for b, c, i, j in zip(table["bucket"].to_pylist(), table["chunk"].to_pylist(), at[:-1], at[1:])])
 
     def traverse(texts: pa.Table, answers: pa.Table) -> pa.Table:
         words, before, last, pairs, _ = read(texts)
         keys = np.unique(np.concatenate((words, pairs, np.full(1, START))))
-        counts = np.concatenate([restored(x, np.uint32) for x in answers.sort_by("bucket")["data"].to_pylist()])
+        counts = np.concatenate([restored(x, np.int64) for x in answers.sort_by("bucket")["data"].to_pylist()])
         count = lambda asked: counts[np.searchsorted(keys, asked)].astype(np.float64)
         own, state, followed = count(words), count(last), count(pairs)
         root = (own + 1) / (n + v + 1)

@@ -7,9 +7,9 @@ document is rejected only if it stands far outside its group.
 Quantiles come from sketches that are tables of counts: a measure falls into
 a bucket of a logarithmic scale, and a sketch holds the number of documents in each
 bucket.  Sketches merge by addition, in any order and with one result, so a source with
-a third of all documents is counted where its rows are, and a group too small to
-judge takes the sketch of its language or of the whole corpus, which are sums of the
-same counts.  A quantile read from a sketch is within 10 % of the exact one.
+a third of all documents is counted where its rows are.  To a group's own documents come a fixed
+number spread like those of its language, and to a language's as many spread like the whole corpus: a small group
+is judged mostly by its language, and the larger it is, the more by itself.  A quantile read from a sketch is within 10 % of the exact one.
 
 Everything here is made of SQL functions.
 """
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from ..session import reliable_checkpoint
 
-# Number of documents below which a group takes the limits of its language, or of the corpus.
-ENOUGH = 200
+# Number of documents that a group borrows from its language's sketch, and a language from the corpus.
+BORROWED = 200
 # Width of a bucket as a ratio, and the smallest value told apart from zero.
 RATIO, SMALLEST = 1.1, 0.001
 
@@ -77,28 +77,30 @@ def limits(counts: DataFrame) -> DataFrame:
                          for name, (share, _) in MEASURES.items()])
     sketches = counts.filter("n_words > 0").select("lang", "source", F.explode(measures).alias("m")) \
         .groupBy("lang", "source", "m.measure", "m.bucket").count()
-    # the same counts once for the group, once for its language and once for the corpus
-    level = sketches.select("measure", "bucket", "count", F.explode(F.array(
-        F.struct(F.lit(0).alias("level"), "lang", "source"),
-        F.struct(F.lit(1).alias("level"), "lang", F.lit(None).cast("string").alias("source")),
-        F.struct(F.lit(2).alias("level"), F.lit(None).cast("string").alias("lang"),
-                 F.lit(None).cast("string").alias("source")))).alias("g"))
-    level = level.groupBy("g.level", "g.lang", "g.source", "measure", "bucket").agg(F.sum("count").alias("n"))
-    group = Window.partitionBy("level", "lang", "source", "measure")
-    level = level.select("*", F.sum("n").over(group.orderBy("bucket")).alias("upto"), F.sum("n").over(group).alias("total"))
+    sketches = reliable_checkpoint(counts.sparkSession, sketches)  # a few counts a group, read several times
+
+    def summed(*keys):
+        return sketches.groupBy(*keys, "measure", "bucket").agg(F.sum("count").alias("n"))
+
+    def borrowing(own, keys, wider, shared):
+        """Counts of ``own`` plus ``BORROWED`` documents spread as in ``wider``, the sketches by ``shared`` keys."""
+        each = Window.partitionBy(*shared, "measure")
+        lent = wider.select(*[F.col(k).alias(f"of_{k}") for k in (*shared, "measure")], "bucket",
+                            (BORROWED * F.col("n") / F.sum("n").over(each)).alias("n"))
+        same = [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in (*shared, "measure")]
+        lent = own.select(*keys, "measure").distinct().join(lent, same)
+        columns = [*keys, "measure", "bucket"]
+        return own.select(*columns, "n").union(lent.select(*columns, "n")).groupBy(*columns).agg(F.sum("n").alias("n"))
+
+    group = ["lang", "source"]
+    spread = borrowing(summed(*group), group, borrowing(summed("lang"), ["lang"], summed(), []), ["lang"])
+    each = Window.partitionBy(*group, "measure")
+    spread = spread.select("*", F.sum("n").over(each.orderBy("bucket")).alias("upto"), F.sum("n").over(each).alias("total"))
     at = lambda q: F.lit(SMALLEST) * F.pow(F.lit(RATIO), F.min(F.when(F.col("upto") >= q * F.col("total"), F.col("bucket"))))
     slack = F.create_map(*[F.lit(x) for name, (_, least) in MEASURES.items() for x in (name, least)])
-    found = level.groupBy("level", "lang", "source", "measure").agg(
-        at(0.5).alias("middle"), at(UPPER).alias("upper"), F.max("total").alias("total")).select(
-        "level", "lang", "source", "total", "measure",
-        (F.col("upper") + F.greatest(SPREADS * (F.col("upper") - F.col("middle")), slack[F.col("measure")])).alias("limit"))
-    found = found.groupBy("level", "lang", "source").agg(
-        F.max("total").alias("total"), *[F.max(F.when(F.col("measure") == m, F.col("limit"))).alias(m) for m in MEASURES])
-    own, lang, whole = (found.filter(F.col("level") == k).alias(f"l{k}") for k in range(3))
-    picked = own.join(lang, F.col("l0.lang").eqNullSafe(F.col("l1.lang"))).crossJoin(F.broadcast(whole))  # one row
-    pick = lambda m: F.when(F.col("l0.total") >= ENOUGH, F.col(f"l0.{m}")).when(
-        F.col("l1.total") >= ENOUGH, F.col(f"l1.{m}")).otherwise(F.col(f"l2.{m}"))
-    return picked.select("l0.lang", "l0.source", *[pick(m).alias(m) for m in MEASURES])
+    found = spread.groupBy(*group, "measure").agg(at(0.5).alias("middle"), at(UPPER).alias("upper")).select(*group, "measure", (
+        F.col("upper") + F.greatest(SPREADS * (F.col("upper") - F.col("middle")), slack[F.col("measure")])).alias("limit"))
+    return found.groupBy(*group).agg(*[F.max(F.when(F.col("measure") == m, F.col("limit"))).alias(m) for m in MEASURES])
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -39,6 +39,7 @@ def _unit(column) -> np.ndarray:
     """Vectors scaled to length one, a row each."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     rows = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)  # squares of very large or small components would leave double precision
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -264,7 +265,7 @@ def link_vectors(rows: DataFrame, threshold: float = 0.93, id_col: str = "vec_id
 
     Vectors that are null, empty or zero, or hold null or non-finite components, and
     those without a label or id, link with nothing and are kept.  Repeated rows are linked with each
-    other.  Other columns are ignored; an empty table gives an empty one.
+    other, and different vectors under one id keep their own links.  Other columns are ignored; an empty table gives an empty one.
     """
     spark = rows.sparkSession
     own = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"), F.col(label_col).alias("label"))
@@ -273,9 +274,10 @@ def link_vectors(rows: DataFrame, threshold: float = 0.93, id_col: str = "vec_id
                   "and exists(vector, x -> x != 0)")
     own = own.withColumn("content", F.when(F.coalesce(good, F.lit(False)), F.xxhash64("vector", "label")))
     usable = own.filter("content is not null")
-    same = usable.groupBy("content").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    distinct = usable.join(same, (usable["content"] == same["content"]) & (F.col("id") == F.col("first"))).select(
-        "id", "vector", "label", "copies").dropDuplicates(["id"])
+    same = usable.groupBy(F.col("content").alias("key")).agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    # from here on a vector goes by its content, as ids may be shared
+    distinct = usable.join(same, (F.col("content") == F.col("key")) & (F.col("id") == F.col("first"))).select(
+        F.col("key").alias("id"), "vector", "label", "copies").dropDuplicates(["id"])
     distinct = reliable_checkpoint(spark, distinct)
 
     sizes = reliable_checkpoint(spark, distinct.groupBy("label").agg(F.count("*").alias("size")))
@@ -302,9 +304,11 @@ def link_vectors(rows: DataFrame, threshold: float = 0.93, id_col: str = "vec_id
 
     tiles = _tiles(members, ["component"], ["id", "vector", "copies"])
     counted = tiles.groupBy("component", "low", "high").applyInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    known = same.join(counted, F.col("first") == F.col("id"), "left").join(groups, F.col("first") == F.col("node"), "left").select(
-        F.col("content").alias("c"), (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"),
-        F.coalesce("component", "first").alias("component_id"))
+    known = same.join(counted, F.col("key") == F.col("id"), "left").join(groups, F.col("key") == F.col("node"), "left").select(
+        F.col("key").alias("c"), (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"), "component", "first")
+    smallest = known.filter("component is not null").groupBy(F.col("component").alias("group")).agg(F.min("first").alias("smallest"))
+    known = known.join(smallest, F.col("component") == F.col("group"), "left").select(
+        "c", "n_links", F.coalesce("smallest", "first").alias("component_id"))
     return own.join(known, F.col("content") == F.col("c"), "left").select(
         F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id")).withColumn(

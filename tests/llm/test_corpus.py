@@ -291,3 +291,28 @@ def test_null_ids_and_repeated_rows(spark):
                   ngrams.score_texts(docs), pieces.encode_pieces(docs), mixing.mix_sources(docs)):
         assert found.count() == 3
     assert hashlib.sha256(b"".join(bytes(r.kept) for r in copies.remove_copies(docs).collect())).hexdigest() == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_vectors_under_one_id_keep_their_own_links(spark):
+    a, b = [1.0, 0.0, 0.02], [0.0, 1.0, 0.0]
+    rows = [(1, a, 1), (1, b, 1), (2, [1.0, 0.01, 0.0], 1), (3, [0.01, 1.0, 0.0], 1), (4, [1e200, 0.0, 1e198], 1), (5, [1e-200, 0.0, 0.0], 1)]
+    got = vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted((r["vec_id"], r["n_links"], r["component_id"]) for r in got) == [
+        (1, 1, 1), (1, 3, 1), (2, 3, 1), (3, 1, 1), (4, 3, 1), (5, 3, 1)]
+
+
+def test_counts_beyond_32_bits_come_back_whole():
+    counts = np.array([3, 2**32 + 5, 2**40], np.int64)
+    assert ngrams.restored(ngrams.squeezed(counts), np.int64).tolist() == counts.tolist()
+
+
+def test_limits_follow_a_growing_group_without_a_jump(spark):
+    """A source of long words among ordinary ones: alone it takes its language's limit, later one of its own."""
+    def limit(size):
+        rows = [("en", "plain", 100, 450 + i % 90, 0, 0, 0, 5) for i in range(1000)] + [
+            ("en", "long", 100, 1800 + i % 300, 0, 0, 0, 5) for i in range(size)]
+        counts = spark.createDataFrame(rows, "lang string, source string, n_words long, word_chars long, n_symbols long, "
+                                             "n_dup_lines long, n_repeat_words long, n_lines int")
+        return quality.limits(counts).filter("source = 'long'").first()["word_length"]
+    assert limit(1) < 12 and limit(2000) > 20
+    assert abs(limit(199) - limit(201)) < 0.1 * limit(200)
