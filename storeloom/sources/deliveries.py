@@ -1,27 +1,19 @@
 """Original export files delivered as rows of a table: comma- and tab-separated text, and workbooks.
 
-Each row holds one file in ``content``.  Files are decoded where their row
-lies, one at a time, so neither the driver nor a task holds a whole delivery.
+Each row holds one file in ``content``.  Text is split by SQL functions, workbooks by a small decoder, both where the
+file's row lies, one at a time, so neither the driver nor a task holds a whole delivery.
 Columns are matched by header and typed as declared; a number that can't be
 read and an empty field are NULL.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .exports import HEADER_ALIASES, SCHEMAS, export_path
-from .workbooks import decode_workbooks, header_key
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from .workbooks import decode_workbooks
 
 # Table of delivered text files and separator of each export.
 TEXT_FILES = {
@@ -54,22 +46,26 @@ RAW_TABLES = {
 
 
 def decode_text(files: DataFrame, schema: T.StructType, sep: str = ",", aliases: dict[str, str] | None = None) -> DataFrame:
-    """Data rows of delimited files with a header row, typed by ``schema``."""
-    names, aliases = [f.name for f in schema.fields], aliases or {}
-
-    def decode(batches):
-        csv.field_size_limit(1 << 30)
-        for pdf in batches:
-            for content in pdf["content"]:
-                rows = csv.reader(io.StringIO((content or "").lstrip("\ufeff"), newline=""), delimiter=sep)
-                keys = [header_key(h) for h in next(rows, [])]
-                place = {aliases.get(key, key): k for k, key in enumerate(keys)}
-                at = [place.get(name, sys.maxsize) for name in names]
-                yield pd.DataFrame([[row[k] or None if k < len(row) else None for k in at] for row in rows if row],
-                                   columns=names, dtype=object)
+    """Data rows of delimited files with a header row, typed by ``schema``.
 
-    text = files.select("content").mapInPandas(decode, T.StructType([T.StructField(n, T.StringType()) for n in names]))
-    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    Separators, line breaks and doubled quotation marks may stand within quotation marks.
+    """
+    whole = r'(?:[^"{0}]++|"[^"]*+")'
+    lines = F.regexp_extract_all("content", F.lit(whole.format(r"\r\n") + "++"), F.lit(0))
+    fields = lambda line: F.transform(
+        F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(f"{sep}({whole.format(sep)}*+)"), F.lit(1)),
+        lambda x: F.nullif(F.when(x.startswith('"'), F.replace(
+            F.substring(x, F.lit(2), F.char_length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x), F.lit("")))
+    read = files.select(F.regexp_replace("content", "^\ufeff", "").alias("content")).select(lines.alias("lines")).filter("size(lines) > 1")
+    names = F.transform(fields(F.col("lines")[0]), lambda h: F.call_function(
+        "btrim", F.regexp_replace(F.lower(F.btrim(h)), "[^0-9a-z]+", "_"), F.lit("_")))
+    if aliases:
+        known = F.create_map(*[F.lit(x) for pair in aliases.items() for x in pair])
+        names = F.transform(names, lambda name: F.coalesce(known[name], name))
+    read = read.select("lines", names.alias("names")).select("lines", F.struct(*[
+        (F.array_position("names", f.name) - 1).cast("int").alias(f.name) for f in schema.fields]).alias("at"))
+    rows = read.select("at", F.explode(F.expr("slice(lines, 2, size(lines) - 1)")).alias("line")).select("at", fields(F.col("line")).alias("found"))
+    return rows.select(*[F.get("found", F.col(f"at.{f.name}")).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def delivered_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

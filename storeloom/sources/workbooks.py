@@ -4,7 +4,8 @@ Workbooks are read as binary files and decoded inside ``mapInPandas``, so
 files are spread over the executors and no workbook passes through the
 driver.  Decoding uses only the standard library (``zipfile`` and
 ``xml.etree``): shared and inline strings, numbers, booleans, skipped
-cells and Excel serial dates are understood.  Header cells are matched to
+cells and Excel serial dates are understood.  Sheets are read row by row and passed on in frames of
+``FRAME`` rows, so memory holds a workbook's file and its shared strings but never a whole sheet.  Header cells are matched to
 the declared schema in snake_case (``Order ID`` -> ``order_id``); values are
 cast to the declared types and missing cells become NULL.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import itertools
 import re
 import sys
 import zipfile
@@ -27,6 +29,8 @@ from pyspark.sql import types as T
 # library and pandas, so workbooks can be read where this package is not installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+FRAME = 10_000
+
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}Relationship"
@@ -38,6 +42,13 @@ DATE_CODES = re.compile(r"[dmy]", re.IGNORECASE)
 FORMAT_LITERALS = re.compile(r'\[[^\]]*\]|"[^"]*"|\\.')
 
 
+class DateNumber(float):
+    """A number that its cell's format displays as a date: a date in date and text columns, a number in others."""
+
+    def moment(self) -> dt.datetime:
+        return EXCEL_EPOCH + dt.timedelta(days=self)
+
+
 def header_key(text: str) -> str:
     """Snake_case form of a header cell: lower case, runs of other characters become '_'."""
     return re.sub(r"[^0-9a-z]+", "_", str(text).strip().lower()).strip("_")
@@ -81,43 +92,52 @@ def _sheet_path(zf: zipfile.ZipFile, sheet: str) -> str | None:
     return None
 
 
-def read_sheet(content: bytes, sheet: str) -> list[list]:
-    """Cell values of one sheet as rows of Python values (header row included)."""
+def _elements(stream, tag: str):
+    """Elements called ``tag`` one after another, each forgotten before the next is read."""
+    events = ET.iterparse(stream, events=("start", "end"))
+    parents = []
+    for event, node in events:
+        if event == "start":
+            parents.append(node)
+            continue
+        parents.pop()
+        if node.tag == f"{{{NS['m']}}}{tag}":
+            yield node
+            parents[-1].remove(node)
+
+
+def read_sheet(content: bytes, sheet: str):
+    """Yield the rows of one sheet as lists of Python values, the header row first."""
     zf = zipfile.ZipFile(io.BytesIO(content))
     path = _sheet_path(zf, sheet)
     if path is None:
-        return []
+        return
     shared = []
     if "xl/sharedStrings.xml" in zf.namelist():
-        sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-        shared = [_text(si) for si in sst.iterfind("m:si", NS)]
+        with zf.open("xl/sharedStrings.xml") as stream:
+            shared = [_text(si) for si in _elements(stream, "si")]
     dated = _date_styles(zf)
-    rows = []
-    for row in ET.fromstring(zf.read(path)).iterfind("m:sheetData/m:row", NS):
-        values = {}
-        for pos, c in enumerate(row.iterfind("m:c", NS)):
-            idx = _col_index(c.get("r")) if c.get("r") else pos
-            kind = c.get("t", "n")
-            v = c.find("m:v", NS)
-            if kind == "inlineStr":
-                values[idx] = _text(c)
-            elif v is None:
-                continue
-            elif kind == "s":
-                values[idx] = shared[int(v.text)]
-            elif kind == "b":
-                values[idx] = v.text == "1"
-            elif kind in ("str", "e"):
-                values[idx] = v.text
-            else:
-                num = float(v.text)
-                if int(c.get("s", "0")) in dated:
-                    values[idx] = EXCEL_EPOCH + dt.timedelta(days=num)
+    with zf.open(path) as stream:
+        for row in _elements(stream, "row"):
+            values = {}
+            for pos, c in enumerate(row.iterfind("m:c", NS)):
+                idx = _col_index(c.get("r")) if c.get("r") else pos
+                kind = c.get("t", "n")
+                v = c.find("m:v", NS)
+                if kind == "inlineStr":
+                    values[idx] = _text(c)
+                elif v is None:
+                    continue
+                elif kind == "s":
+                    values[idx] = shared[int(v.text)]
+                elif kind == "b":
+                    values[idx] = v.text == "1"
+                elif kind in ("str", "e"):
+                    values[idx] = v.text
                 else:
-                    values[idx] = num
-        width = max(values) + 1 if values else 0
-        rows.append([values.get(i) for i in range(width)])
-    return rows
+                    values[idx] = (DateNumber if int(c.get("s", "0")) in dated else float)(v.text)
+            width = max(values) + 1 if values else 0
+            yield [values.get(i) for i in range(width)]
 
 
 def _to_type(value, typ: T.DataType):
@@ -132,8 +152,8 @@ def _converted(value, typ: T.DataType):
     if value is None:
         return None
     if isinstance(typ, T.StringType):
-        if isinstance(value, dt.datetime):
-            return value.strftime("%m/%d/%Y")
+        if isinstance(value, DateNumber):
+            return value.moment().strftime("%m/%d/%Y")
         if isinstance(value, float):
             return str(int(value)) if value.is_integer() else repr(value)
         return str(value)
@@ -144,7 +164,7 @@ def _converted(value, typ: T.DataType):
     if isinstance(typ, T.BooleanType):
         return bool(value)
     if isinstance(typ, T.DateType):
-        return value.date() if isinstance(value, dt.datetime) else value
+        return value.moment().date() if isinstance(value, DateNumber) else None
     return value
 
 
@@ -155,14 +175,14 @@ def _decoder(sheet: str, schema: T.StructType):
         for pdf in batches:
             for content in pdf["content"]:
                 rows = read_sheet(bytes(content), sheet)
-                if not rows:
-                    continue
-                header = [header_key(h) if h is not None else None for h in rows[0]]
+                header = [header_key(h) if h is not None else None for h in next(rows, [])]
                 pos = {name: header.index(name) for name in names if name in header}
-                out = [[_to_type(r[pos[f.name]] if f.name in pos and pos[f.name] < len(r) else None, f.dataType)
-                        for f in schema.fields] for r in rows[1:] if any(v is not None for v in r)]
-                frame = pd.DataFrame(out, columns=names)
-                yield frame.astype(object).where(frame.notna(), None)
+                filled = (r for r in rows if any(v is not None for v in r))
+                while some := list(itertools.islice(filled, FRAME)):
+                    out = [[_to_type(r[pos[f.name]] if f.name in pos and pos[f.name] < len(r) else None, f.dataType)
+                            for f in schema.fields] for r in some]
+                    frame = pd.DataFrame(out, columns=names)
+                    yield frame.astype(object).where(frame.notna(), None)
 
     return decode
 
