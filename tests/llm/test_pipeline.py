@@ -4,13 +4,13 @@ import random
 
 import corpus_pipeline
 
-DOCS = "doc_id long, text string, lang string, source string, n_chars long"
+DOCS = "doc_id long, text string, lang string, source string, n_chars long, cut_text string, copies int, rest string, times int"
 
 
 def test_stages_keep_rows_with_null_and_repeated_ids(spark, scratch):
     pick = random.Random(11)
     texts = [" ".join(f"{pick.choice('bdfgk')}{pick.choice('aeiou')}{pick.randrange(10 ** 5)}" for _ in range(120)) for _ in range(5)]
-    rows = [(i, t, "en", "s", len(t)) for i, t in [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[2]), (8, texts[3]), (8, texts[4])]]
+    rows = [(i, t, "en", "s", len(t), "x", 9, "y", 9) for i, t in [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[2]), (8, texts[3]), (8, texts[4])]]
     docs, seen = spark.createDataFrame(rows, DOCS), []
     for k, (_, stage) in enumerate(corpus_pipeline.STAGES[:4]):
         stage(spark, docs, scratch).write.parquet(f"{scratch}/{k}")
