@@ -35,18 +35,19 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages that others hold too; those without such passages stay as they are."""
-    cut = remove_repeats(docs, "row").filter("n_removed > 0").select(F.col("doc_id").alias("row"), F.col("text").alias("cut_text"))
-    text = F.coalesce("cut_text", "text")
-    return docs.join(cut, "row", "left").withColumn("n_chars", F.when(
-        F.col("cut_text").isNull(), F.col("n_chars")).otherwise(F.char_length("cut_text").cast("long"))).withColumn(
-        "text", text).select(docs.columns)
+    cut = remove_repeats(docs, "row").filter("n_removed > 0").select(F.col("doc_id").alias("cut_row"), F.col("text").alias("rest"))
+    changed = {"text": F.coalesce(cut["rest"], docs["text"]), "n_chars": F.when(
+        cut["rest"].isNull(), docs["n_chars"]).otherwise(F.char_length(cut["rest"]).cast("long"))}
+    return docs.join(cut, docs["row"] == cut["cut_row"], "left").select(*[changed.get(c, docs[c]).alias(c) for c in docs.columns])
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mixture of sources asks for: each at least once, small sources up to twice."""
-    copies = mix_sources(docs, max_repeats=2.0, id_col="row").filter("copies > 1").select(F.col("doc_id").alias("row"), "copies")
-    return docs.join(copies, "row", "left").withColumn(
-        "copy", F.explode(F.expr("sequence(1L, coalesce(copies, 1L))"))).select(docs.columns)
+    copies = mix_sources(docs, max_repeats=2.0, id_col="row").filter("copies > 1").select(
+        F.col("doc_id").alias("mixed_row"), F.col("copies").alias("times"))
+    turn = "turn of " + "_".join(docs.columns)  # longer than any column's name, so it clashes with none
+    return docs.join(copies, docs["row"] == copies["mixed_row"], "left").select(*[docs[c].alias(c) for c in docs.columns], F.explode(
+        F.sequence(F.lit(1), F.coalesce(copies["times"], F.lit(1)).cast("int"))).alias(turn)).drop(turn)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from ..config import MARKETPLACE, SOCIAL, STOREFRONT
 from ..operators import adjustments, channels, cube, customers, facts, kpi, marts, planning, quality, reports, settlement
 from ..operators.catalog import sku_crosswalk as _crosswalk
-from ..session import use_utc, work_dir
+from ..session import checkpoint_root, use_utc
 from ..sources.deliveries import RAW_TABLES, SHEETS, delivered_exports
 from ..sources.exports import read_export
-from ..sources.published import Tables
+from ..sources.published import Tables, database_of
 from . import layers
 from .model import Model
 
@@ -504,8 +504,12 @@ def weekly_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
                           Tables(spark, base_dir), Tables(spark, base_dir, "reports"))
 
 
-# streaming jobs: each run processes everything available, keeping its
-# progress under a fresh folder below the session's checkpoint folder
+# streaming jobs: each run processes what has arrived since the last one, whose progress and table
+# it finds in the stream's own folder below the session's checkpoint folder
+
+def _stream_root(spark: SparkSession, base_dir: str, name: str) -> str:
+    return f"{checkpoint_root(use_utc(spark))}/storeloom/streams/{database_of(base_dir)}/{name}"
+
 
 def _stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     from ..streaming import jobs as streaming
@@ -517,7 +521,7 @@ def storefront_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned storefront lines appended by a streaming query; the committed table."""
     from ..streaming import jobs as streaming
 
-    root = work_dir(use_utc(spark), "storefront_stream_ingest")
+    root = _stream_root(spark, base_dir, "storefront_stream_ingest")
     m = Model(spark, base_dir)
     table, ckpt = f"{root}/table", f"{root}/checkpoint"
     streaming.ingest_storefront(spark, _stream(spark, base_dir, "storefront_orders"), m.raw("product_catalog"),
@@ -529,7 +533,7 @@ def marketplace_stream_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per marketplace order id maintained by a streaming query."""
     from ..streaming import jobs as streaming
 
-    root = work_dir(use_utc(spark), "marketplace_stream_dedup")
+    root = _stream_root(spark, base_dir, "marketplace_stream_dedup")
     m = Model(spark, base_dir)
     table, ckpt = f"{root}/table", f"{root}/checkpoint"
     streaming.dedup_marketplace(spark, _stream(spark, base_dir, "marketplace_orders"), m.raw("product_catalog"),
@@ -541,7 +545,7 @@ def settlement_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The widened ledger maintained by a streaming query."""
     from ..streaming import jobs as streaming
 
-    root = work_dir(use_utc(spark), "settlement_stream_upsert")
+    root = _stream_root(spark, base_dir, "settlement_stream_upsert")
     table, ckpt = f"{root}/table", f"{root}/checkpoint"
     streaming.widen_settlement(spark, _stream(spark, base_dir, "settlement_ledger"), table, ckpt)
     return streaming.read_settlement(spark, table)
@@ -551,7 +555,7 @@ def daily_sales_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily sales mart kept current by streaming queries over the three order exports."""
     from ..streaming import jobs as streaming
 
-    root = work_dir(use_utc(spark), "daily_sales_stream")
+    root = _stream_root(spark, base_dir, "daily_sales_stream")
     m = Model(spark, base_dir)
     streams = {n: _stream(spark, base_dir, n) for n in ("storefront_orders", "marketplace_orders", "social_orders")}
     streaming.daily_sales(spark, streams, m.raw("product_catalog"), root)

@@ -32,13 +32,19 @@ def _quoted(name: str) -> str:
     return f"`{name}`"
 
 
+def database_of(source_dir: str, part: str = "") -> str:
+    """Name of the database that belongs to a folder of exports."""
+    source_dir = source_dir.rstrip("/")
+    folder = re.sub(r"\W+", "_", os.path.basename(source_dir)).lower()
+    return "_".join(filter(None, ["retail", folder, f"{zlib.crc32(source_dir.encode()):08x}", part]))
+
+
 class Tables:
     """The published tables of one folder of exports; ``part`` sets up a separate database beside the main one."""
 
     def __init__(self, spark: SparkSession, source_dir: str, part: str = ""):
         self.spark = spark
-        folder = re.sub(r"\W+", "_", os.path.basename(source_dir.rstrip("/"))).lower()
-        self.database = "_".join(filter(None, ["retail", folder, f"{zlib.crc32(source_dir.rstrip('/').encode()):08x}", part]))
+        self.database = database_of(source_dir, part)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)}")
         self.location = spark.catalog.getDatabase(self.database).locationUri
 

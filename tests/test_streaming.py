@@ -95,3 +95,9 @@ def test_snapshots_keep_reads_exact(spark, scratch):
             os.path.join(root, "table"), os.path.join(root, "ckpt"))
         assert os.path.isdir(os.path.join(root, "table_snapshots"))
         assert_same(read(spark, os.path.join(root, "table")), expected(spark, data_dir(FOLDER)))
+
+
+@pytest.mark.parametrize("job", [jobs.storefront_stream_ingest, jobs.daily_sales_stream])
+def test_running_a_stream_job_again_reads_nothing_twice(spark, job):
+    first, again = (rows_of_spark(job(spark, data_dir("sf0.001"))) for _ in range(2))
+    assert first and not any(diff(first, again))
