@@ -22,6 +22,13 @@ JOB_NAMES = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def unwritten(monkeypatch):
+    """Jobs return the plans of their tables instead of writing them."""
+    monkeypatch.setattr(jobs, "_published", lambda spark, folder, tables, part="": list(tables.values()))
+    monkeypatch.setattr(jobs, "_cleaned", lambda spark, folder, name, columns, clean: clean(None).select(*columns))
+
+
 def plan(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
