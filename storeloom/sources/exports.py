@@ -77,10 +77,6 @@ def read_export(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(export_path(base_dir, name))
 
 
-def read_exports(spark: SparkSession, base_dir: str, names=None) -> dict[str, DataFrame]:
-    return {n: read_export(spark, base_dir, n) for n in (names or SCHEMAS)}
-
-
 def header_key(text: str) -> str:
     """Snake_case form of an export header: lower case, runs of other characters become '_'."""
     return re.sub(r"[^0-9a-z]+", "_", str(text).strip().lower()).strip("_")

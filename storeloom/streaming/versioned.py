@@ -55,11 +55,6 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def has_batches(spark: SparkSession, root: str) -> bool:
-    fs, jpath = _fs(spark, root)
-    return fs.exists(jpath)
-
-
 def _snapshots(spark: SparkSession, root: str) -> list[int]:
     """Batch ids of the complete snapshots (those with a commit marker), ascending."""
     fs, jpath = _fs(spark, snapshot_root(root))

@@ -7,9 +7,10 @@ import pytest
 
 from compare import diff, rows_of_spark
 from conftest import data_dir
+from storeloom.operators.common import ordered
 from storeloom.plans import jobs, layers
 from storeloom.plans.model import Model
-from storeloom.sources.exports import RAW_EXPORTS, SCHEMAS, read_export, scan_text_export, scan_tsv
+from storeloom.sources.exports import RAW_EXPORTS, SCHEMAS, catalog_from_rows, read_export, scan_text_export, scan_tsv
 from storeloom.sources.published import Tables
 
 
@@ -99,3 +100,11 @@ def test_a_delivery_only_adds_to_raw_tables(spark):
         assert r["rows_kept"] + r["rows_removed"] == r["rows_before"] and r["rows_kept"] + r["rows_added"] == r["rows_after"]
         assert r["layer"] != "raw" or (r["rows_removed"] == 0 and r["rows_added"] > 0)
     assert report["dim_products"]["rows_added"] == 0 < report["daily_sales_summary"]["rows_added"]
+
+
+def test_catalog_given_inline_and_shown_in_order(spark):
+    rows = [(p, "made up", "Bundle", s, s, None, 9.5, 3) for p, s in (("P2", "b"), (None, "c"), ("P1", "a"))]
+    catalog = catalog_from_rows(spark, rows)
+    assert catalog.schema == SCHEMAS["product_catalog"]
+    assert [r.product_id for r in ordered(catalog, ["product_id"]).collect()] == ["P1", "P2", None]
+    assert [r.product_id for r in ordered(catalog, ["product_id"], 1).collect()] == ["P1"]
