@@ -25,6 +25,11 @@ def default_blank(c, default: str) -> Column:
     return F.when(c.isNull() | (c == ""), F.lit(default)).otherwise(c)
 
 
+def folded(c) -> Column:
+    """Text as people compare it: without surrounding white space, in lower case."""
+    return F.lower(F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", ""))
+
+
 def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """Whether ``dim`` holds at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
     return dim.limit(max_rows + 1).count() <= max_rows

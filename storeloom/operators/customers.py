@@ -1,12 +1,14 @@
-"""Storefront customers: what discount codes bring, which products sell together, where customers live."""
+"""Storefront customers: what discount codes bring, which products sell together, who customers are and where they live."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import UNKNOWN
 from ..functions import money_sum, month_index, percent
-from .common import default_blank
+from .common import default_blank, folded
+from .components import components
 from .facts import known_customers
 
 NO_CODE = "none"
@@ -80,3 +82,46 @@ def customer_address_history(lines: DataFrame) -> DataFrame:
     following = F.lead("valid_from").over(Window.partitionBy("customer_email").orderBy("version"))
     return versions.select("customer_email", "version", "address.city", "address.state", "address.zip_code",
                            "valid_from", following.alias("valid_to"), "order_count")
+
+
+def customer_identities(lines: DataFrame) -> DataFrame:
+    """The person behind each storefront order, with the orders and emails that person has.
+
+    Two orders are one person's if they share the email, or both the billing name and the first five
+    characters of the ZIP code; case and surrounding spaces don't count, and missing values link nothing.
+    Links chain.  Every order is linked only with the smallest order that shares its value, so an
+    account with very many orders adds one link an order.  Lines without an order id are left out.
+    """
+    email, name, area = folded("customer_email"), folded("billing_name"), F.substring("billing_zip", 1, 5)
+    rows = lines.filter(F.col("order_id").isNotNull()).select(
+        "order_id", F.when(~email.isin("", UNKNOWN), email).alias("email"),
+        F.when((name != "") & (area != ""), F.struct(name.alias("name"), area.alias("area"))).alias("home")).distinct()
+    links = []
+    for shared in ("email", "home"):
+        having = rows.filter(F.col(shared).isNotNull()).select("order_id", shared).distinct()
+        first = having.groupBy(shared).agg(F.min("order_id").alias("first"))
+        links.append(having.join(first, shared).select("order_id", "first"))
+    people = components(links[0].union(links[1])).select(F.col("node").alias("order_id"), F.col("component").alias("person"))
+    found = rows.join(people, "order_id", "left").withColumn("person_id", F.coalesce("person", "order_id"))
+    persons = found.groupBy("person_id").agg(
+        F.count_distinct("order_id").alias("person_orders"), F.count_distinct("email").alias("person_emails"))
+    return found.select("order_id", "person_id").distinct().join(persons, "person_id").select(
+        "order_id", "person_id", "person_orders", "person_emails")
+
+
+PERSONAL_COLUMNS = ("email", "billing_name", "billing_city", "billing_zip", "shipping_name", "shipping_city", "shipping_zip")
+
+
+def without_personal_data(orders: DataFrame, requests: DataFrame) -> DataFrame:
+    """The storefront export with the personal columns emptied for everyone who asked for it.
+
+    ``requests`` has a column ``email``; its spelling may differ from the export's in case and
+    surrounding spaces.  All lines of an order on which a requested email stands are emptied, as they show the
+    same person's name and address.  Rows, amounts and all other columns stay as they are.
+    """
+    asked = requests.select(folded("email").alias("asked")).filter("asked != ''").distinct()
+    theirs = orders.select("order_name", folded("email").alias("asked")).join(asked, "asked", "left_semi").select(
+        F.col("order_name").alias("_order"), F.lit(True).alias("_erase")).distinct()
+    marked = orders.join(theirs, F.col("order_name").eqNullSafe(F.col("_order")), "left")
+    return marked.select(*[F.when(F.col("_erase").isNull(), F.col(c)).alias(c) if c in PERSONAL_COLUMNS else F.col(c)
+                           for c in orders.columns])

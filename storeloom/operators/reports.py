@@ -196,19 +196,25 @@ def silver_validation_report(combined: DataFrame) -> DataFrame:
     )
 
 
-def unmapped_skus(storefront: DataFrame, marketplace: DataFrame, social: DataFrame) -> DataFrame:
-    """Raw channel SKUs that mapped to no product, with their lines, units and sales.
+def unmapped_lines(storefront: DataFrame, marketplace: DataFrame, social: DataFrame) -> DataFrame:
+    """Order lines whose channel SKU mapped to no product.
 
     ``storefront`` and ``social`` are cleaned lines carrying their raw SKU as
     ``raw_sku``; marketplace lines carry it as ``sku``.
     """
+    rest = ("product_id", "product_name", "quantity")
     parts = [
-        storefront.select(F.lit(STOREFRONT).alias("platform"), "raw_sku", "product_id", "quantity", "gross_sales"),
-        marketplace.select(F.lit(MARKETPLACE).alias("platform"), F.col("sku").alias("raw_sku"), "product_id",
-                           "quantity", F.col("item_price").alias("gross_sales")),
-        social.select(F.lit(SOCIAL).alias("platform"), "raw_sku", "product_id", "quantity", "gross_sales"),
+        storefront.select(F.lit(STOREFRONT).alias("platform"), "raw_sku", *rest, "gross_sales"),
+        marketplace.select(F.lit(MARKETPLACE).alias("platform"), F.col("sku").alias("raw_sku"), *rest,
+                           F.col("item_price").alias("gross_sales")),
+        social.select(F.lit(SOCIAL).alias("platform"), "raw_sku", *rest, "gross_sales"),
     ]
-    return union_all(parts).filter(F.col("product_id").isNull()).groupBy("platform", "raw_sku").agg(
+    return union_all(parts).filter(F.col("product_id").isNull()).drop("product_id")
+
+
+def unmapped_skus(lines: DataFrame) -> DataFrame:
+    """Raw channel SKUs among :func:`unmapped_lines`, with their lines, units and sales."""
+    return lines.groupBy("platform", "raw_sku").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("quantity").cast("bigint").alias("units"),
         money_sum("gross_sales").alias("gross_sales"),

@@ -716,3 +716,58 @@ select period, p as platform, c as category, count(*) as lines, count(distinct (
 from (select *, unnest([platform, 'all']) as p from levels) a, lateral (select unnest([a.category, 'all']) as c) b
 group by 1, 2, 3
 """
+
+PRODUCT_EARNINGS = with_steps("""
+select platform, product_id, cast(sum(revenue) as decimal(18,2)) as revenue, sum(fees) as fees,
+  cast(sum(refunds) as decimal(18,2)) as refunds, cast(sum(revenue) - sum(refunds) as double) + sum(fees) as earnings,
+  100 * (cast(sum(revenue) - sum(refunds) as double) + sum(fees)) / nullif(cast(sum(revenue) as double), 0) as earnings_pct
+from (
+  select 'Shopify' as platform, product_id, revenue, case when order_status = 'refunded' then revenue else 0 end as refunds,
+    case when order_status <> 'paid' then 0
+      when paid = 0 then fee / lines else fee * cast(total as double) / cast(paid as double) end as fees
+  from (
+    select *, gross_sales - discount_amount + shipping as revenue,
+      count(*) filter (where order_status = 'paid') over (partition by order_id) as lines,
+      sum(total) filter (where order_status = 'paid') over (partition by order_id) as paid,
+      -cast(round(cast(sum(total) filter (where order_status = 'paid') over (partition by order_id) as decimal(18,2)) * 0.029 + 0.30, 2)
+        as double) as fee
+    from clean_storefront)
+  union all
+  select 'Amazon', x.product_id, w.item_revenue + w.shipping_revenue, 0, cast(w.referral_fee + w.fba_fee as double)
+  from settlement_wide w left join xw x on x.platform = 'Amazon' and x.sku = w.sku
+  union all
+  select 'TikTok', s.product_id, coalesce(s.net_sales, 0), -coalesce(a.refunds, 0),
+    cast(coalesce(s.transaction_fee, 0) + coalesce(s.referral_fee, 0) + coalesce(s.affiliate_commission, 0) as double)
+  from clean_social s left join (
+    select order_id, max(refund_total + correction_total) as refunds from apply_adjustments group by order_id) a on a.order_id = s.order_id
+) group by platform, product_id""", "xw", "clean_storefront", "settlement_wide", "clean_social", "apply_adjustments")
+
+FEE_OVERCHARGES = with_steps("""
+select *, cast(charged - allowed as decimal(18,2)) as excess from (
+  select 'Amazon' as platform, order_id, 'referral' as fee,
+    cast(-coalesce(sum(cast(amount as decimal(18,2))) filter (where amount_description = 'Commission'), 0) as decimal(18,2)) as charged,
+    cast(round(coalesce(sum(cast(amount as decimal(18,2))) filter (where amount_description = 'Principal'), 0) * 0.15, 2)
+      as decimal(18,2)) as allowed
+  from settlement_ledger group by order_id
+  union all
+  select 'Amazon', l.order_id, 'fulfillment', l.charged, cast(m.units * 6.50 as decimal(18,2))
+  from (select order_id, cast(-sum(cast(amount as decimal(18,2))) as decimal(18,2)) as charged from settlement_ledger
+        where amount_description = 'FBAPerUnitFulfillmentFee' group by order_id) l
+  join (select order_id, sum(quantity) as units from marketplace_orders group by order_id) m on m.order_id = l.order_id
+  union all select 'TikTok', order_id, 'transaction', -transaction_fee, cast(round(net_sales * 0.02, 2) as decimal(18,2)) from clean_social
+  union all select 'TikTok', order_id, 'referral', -referral_fee, cast(round(net_sales * 0.05, 2) as decimal(18,2)) from clean_social
+  union all select 'TikTok', order_id, 'creator', -affiliate_commission, cast(round(net_sales * 0.20, 2) as decimal(18,2)) from clean_social
+) where charged - allowed > 0.01""", "clean_social")
+
+SKU_MAPPING_PROPOSALS = with_steps(f"""
+select platform, raw_sku, proposed_product_id, count(*) as line_count, cast(sum(gross_sales) as decimal(18,2)) as gross_sales,
+  {half_up("100 * count(*)", "any_value(all_lines)", out="double")} as share_pct
+from (
+  select *, count(*) over (partition by platform, raw_sku) as all_lines, (
+    select arg_min(c.product_id, (-length(c.product_name), c.product_id)) from product_catalog c
+    where contains(lower(lines.product_name), lower(c.product_name))) as proposed_product_id
+  from (
+    select 'Shopify' as platform, raw_sku, product_name, gross_sales from clean_storefront where product_id is null
+    union all select 'Amazon', sku, product_name, item_price from clean_marketplace where product_id is null
+    union all select 'TikTok', raw_sku, product_name, gross_sales from clean_social where product_id is null) lines
+) group by platform, raw_sku, proposed_product_id""", "clean_storefront", "clean_marketplace", "clean_social")

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import MARKETPLACE, SOCIAL, STOREFRONT
-from ..operators import adjustments, channels, cube, customers, facts, kpi, marts, planning, quality, reports, settlement
-from ..operators.catalog import sku_crosswalk as _crosswalk
+from ..operators import (
+    adjustments, catalog, channels, cube, customers, earnings, facts, kpi, marts, planning, quality, reports, settlement)
 from ..session import checkpoint_root, use_utc
 from ..sources.deliveries import RAW_TABLES, SHEETS, delivered_exports
 from ..sources.exports import read_export
@@ -64,7 +64,7 @@ def settlement_wide(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sku_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per channel SKU pointing at its catalog product."""
-    return _crosswalk(Model(spark, base_dir).raw("product_catalog"))
+    return catalog.sku_crosswalk(Model(spark, base_dir).raw("product_catalog"))
 
 
 def dim_products(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,13 +167,22 @@ def silver_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.silver_validation_report(Model(spark, base_dir).combined_facts)
 
 
-def unmapped_skus(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw SKUs that mapped to no product."""
-    m = Model(spark, base_dir)
+def _unmapped_lines(m: Model) -> DataFrame:
     sf = channels.clean_storefront(m.raw("storefront_orders"), m.skus(STOREFRONT),
                                    extra=[F.col("lineitem_sku").alias("raw_sku")])
     so = channels.clean_social(m.raw("social_orders"), m.skus(SOCIAL), extra=[F.col("sku_id").alias("raw_sku")])
-    return reports.unmapped_skus(sf, m.marketplace, so)
+    return reports.unmapped_lines(sf, m.marketplace, so)
+
+
+def unmapped_skus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw SKUs that mapped to no product."""
+    return reports.unmapped_skus(_unmapped_lines(Model(spark, base_dir)))
+
+
+def sku_mapping_proposals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog products proposed for SKUs that mapped to none, from the names they were sold under."""
+    m = Model(spark, base_dir)
+    return catalog.sku_mapping_proposals(_unmapped_lines(m), m.raw("product_catalog"))
 
 
 def settlement_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -397,6 +406,28 @@ def weekly_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return planning.weekly_demand_forecast(Model(spark, base_dir).fact_orders)
 
 
+def customer_identities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which storefront orders belong to one person, despite other emails or addresses."""
+    return customers.customer_identities(Model(spark, base_dir).storefront)
+
+
+def customer_value_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each storefront customer is expected to spend in the last quarter of 2025, next to what they spent."""
+    return planning.customer_value_forecast(facts.storefront_order_lines(Model(spark, base_dir).storefront))
+
+
+def product_earnings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each product earns per platform after discounts, refunds and fees."""
+    m = Model(spark, base_dir)
+    return earnings.product_earnings(m.storefront, m.settlement_wide, m.skus(MARKETPLACE), m.social, m.raw("social_adjustments"))
+
+
+def fee_overcharges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders charged more than the agreed fees, to claim the difference back."""
+    m = Model(spark, base_dir)
+    return earnings.fee_overcharges(m.raw("settlement_ledger"), m.raw("marketplace_orders"), m.social)
+
+
 # jobs that publish tables of their own
 
 def customer_address_history(spark: SparkSession, base_dir: str) -> DataFrame:

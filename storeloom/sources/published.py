@@ -83,6 +83,14 @@ class Tables:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.name(f'{table}_{version}')}")  # the name only; files stay
         return {table: self.read(table) for table in tables}
 
+    def superseded(self, *tables: str) -> DataFrame:
+        """``path, length`` of the files that earlier versions of ``tables`` left in storage."""
+        current = [os.path.basename(self.spark.sql(f"DESCRIBE FORMATTED {self.name(table)}").filter(
+            "col_name = 'Location'").first()["data_type"]) for table in tables]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
+            [f"{self.location}/{table}" for table in tables]).select("path", "length")  # the contents aren't read
+        return files.filter(~F.element_at(F.split("path", "/"), -2).isin(current))
+
     def publish_slices(self, table: str, df: DataFrame, key: str, slices: int) -> None:
         """Store ``df`` in ``slices`` parts by hash of ``key``, which :meth:`replace_slices` can exchange one by one."""
         path = self._write_slices(table, df, key, slices)

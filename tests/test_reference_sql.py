@@ -72,6 +72,9 @@ JOBS = {
     "storefront_processing_fee": sql.STOREFRONT_PROCESSING_FEE,
     "convert_currency_dated": sql.CONVERT_CURRENCY_DATED,
     "marketplace_dedup_latest": sql.MARKETPLACE_DEDUP_LATEST,
+    "product_earnings": sql.PRODUCT_EARNINGS,
+    "fee_overcharges": sql.FEE_OVERCHARGES,
+    "sku_mapping_proposals": sql.SKU_MAPPING_PROPOSALS,
     "raw_landing": sql.RAW_LANDING,
     "silver_build": sql.SILVER_BUILD,
     "gold_build": sql.GOLD_BUILD,
