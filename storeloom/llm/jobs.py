@@ -83,7 +83,7 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each document occurs in a mixture that repeats small sources at most twice."""
+    """The order in which to read documents so that small sources count more, none being read more than twice."""
     return mix_sources(table(spark, folder, "documents"), max_repeats=2.0)
 
 

@@ -27,8 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.components import components
 from ..session import reliable_checkpoint
-from .components import components
 from .textarrays import LOWER, hash_spans, mix, slabs, text_bytes, window_hashes, window_starts, word_hashes
 
 BAND, BANDS = 5, 24

@@ -24,8 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.components import components
 from ..session import reliable_checkpoint
-from .components import components
 
 TREES, LEAF, CELL = 6, 256, 1 << 14
 NEIGHBOURS, ROUNDS, LARGEST_LIST = 8, 8, 2048

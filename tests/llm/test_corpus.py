@@ -214,14 +214,40 @@ def test_adult_hosts_and_queries(spark):
     assert [out[i] for i in range(len(cases))] == list(cases.values())
 
 
-def test_mixture(docs, rows):
+def test_mixture_weights():
     tokens = {"a": 1000, "b": 100, "c": 10}
     even, size = mixing.temperature_weights(tokens, max_repeats=3)
     assert max(even[s] * size / tokens[s] for s in tokens) == pytest.approx(3)
     flat, _ = mixing.temperature_weights(tokens, entropy=1.0)
     assert -sum(w * math.log2(w) for w in flat.values()) == pytest.approx(1.0)
-    out = by_id(mixing.mix_sources(docs, max_repeats=2.0))
-    assert len(out) == len(rows) and {r.copies for r in out.values()} <= {1, 2}
+    for impossible in ({"entropy": 0.2}, {"entropy": 1.6}, {"max_repeats": 2, "budget": 5000}, {"max_repeats": 0.5}):
+        with pytest.raises(ValueError):
+            mixing.temperature_weights(tokens, **impossible)
+
+
+@pytest.mark.parametrize("budget", [None, 9000, 1500])
+def test_mixture_order(spark, budget):
+    """Passes, quotas and positions follow from the order in which each source's documents are read."""
+    sizes = {"web": 3000, "books": 700, None: 60}
+    rows = [(k, "a\nb  c\t" * (k % 7) + "d" * (k % 2), source, 1) for source, n in sizes.items() for k in range(n // 10)]
+    rows += [(None, None, "web", 1), (None, "x", "web", 1), (None, "x", "web", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, pass int")
+    out = mixing.mix_sources(docs, max_repeats=4.0, budget=budget, block_tokens=50).collect()
+    count = lambda text: max(1, len((text or "").split()))
+    own = {s: collections.Counter((r[0], count(r[1])) for r in rows if r[2] == s) for s in sizes}
+    tokens = {s: sum(n * c for (_, n), c in own[s].items()) for s in sizes}
+    weights, size = mixing.temperature_weights(tokens, 4.0, None, budget)
+    for source in sizes:
+        read = sorted((r for r in out if r.source == source), key=lambda r: r.position)
+        quota, used = int(weights[source] * size * (1 + 1e-12)), 0
+        for r in read:
+            assert r.position == pytest.approx(used / quota) and r["pass"] == used // tokens[source]
+            assert r.weight == pytest.approx(weights[source])
+            used += r.n_tokens
+        assert quota - max(n for _, n in own[source]) < used <= quota
+        passes = [[(r.doc_id, r.n_tokens) for r in read if r["pass"] == p] for p in range(quota // tokens[source] + 1)]
+        assert all(collections.Counter(p) == own[source] for p in passes[:-1]) and collections.Counter(passes[-1]) <= own[source]
+        assert len(passes) < 3 or passes[0] != passes[1]
 
 
 def test_vectors(spark):
