@@ -42,12 +42,13 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mixture of sources asks for: each at least once, small sources up to twice."""
-    copies = mix_sources(docs, max_repeats=2.0, id_col="row").filter("copies > 1").select(
-        F.col("doc_id").alias("mixed_row"), F.col("copies").alias("times"))
-    turn = "turn of " + "_".join(docs.columns)  # longer than any column's name, so it clashes with none
-    return docs.join(copies, docs["row"] == copies["mixed_row"], "left").select(*[docs[c].alias(c) for c in docs.columns], F.explode(
-        F.sequence(F.lit(1), F.coalesce(copies["times"], F.lit(1)).cast("int"))).alias(turn)).drop(turn)
+    """Documents as often as the mixture of sources asks for: each at least once, small sources up to twice.
+
+    Every file of the result is a sample of the whole mixture in its order, so copies of a document stand far apart.
+    """
+    reads = mix_sources(docs, max_repeats=2.0, id_col="row").select(F.col("doc_id").alias("read_row"), "position")
+    return docs.join(reads, docs["row"] == reads["read_row"]).sortWithinPartitions(reads["position"]).select(
+        *[docs[c] for c in docs.columns])
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
