@@ -2,31 +2,42 @@
 
 A rule names a host, which stands for all its subdomains too, and the beginning of a
 path; the longest rule that fits decides.  Where none fits, an automaton finds all
-terms of the vocabulary in the host, path and query in one reading.  One strict term rejects the page,
-and so do several different soft ones; adult terms are strict in a host name and soft elsewhere.  A term counts only between boundaries: next
-to it stands no letter or digit, so that ``sex`` isn't found in ``essex``.
+terms of the vocabulary in the host, path and query in one reading.  A term is worth more in a host name, which
+tells what a whole site is about, than in the address of one page: ``casino`` names a betting site there, and a
+building here.  A page is rejected at a weight of two: by one strict term, or by two different soft ones.  A term counts
+only between boundaries: next to it stands no letter or digit, so that ``sex`` isn't found in ``essex``.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Mapping
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Terms that reject a page by themselves.
-STRICT = ("porn", "porno", "xxx", "hentai", "escort", "escorts", "camgirls", "casino", "casinos", "jackpot", "viagra",
-          "cialis", "pills", "warez", "keygen", "malware", "phishing", "spam", "payday")
-# Terms that reject a page only in company of others.
-SOFT = ("dating", "girls", "bet", "bets", "betting", "poker", "slots", "win", "winner",
-        "free", "cheap", "bonus", "deal", "deals", "loan", "loans", "credit", "pharmacy", "drugs", "download", "torrent",
-        "crack", "hack", "ads", "track", "tracker", "clicks", "farm", "promo")
-ENOUGH_SOFT = 2
-# Terms that name the subject of a whole site in its host name, but can be harmless in the address of a page.
-ADULT = ("sex", "sexy", "nude", "nudes", "adult", "adults", "erotic", "erotica", "nsfw", "milf", "fetish", "webcam")
+STRICT, SOFT = 2, 1
+# Terms by their weights in a host name and elsewhere.  Extend or replace them with a file, see read_terms.
+TERMS = {
+    # pornography, prostitution, stolen software, fraud: strict everywhere
+    (STRICT, STRICT): "porn porno pornos pornstar xxx hentai milf camgirl camgirls sexcam blowjob bukkake gangbang creampie upskirt "
+                      "warez keygen keygens crackz nulled carding fullz cvv2 phishing botnet",
+    # subjects of a site that other pages mention too: sex, gambling, medicine without prescription, loans at any price, junk mail
+    (STRICT, SOFT): "sex sexy sexo adult adults erotic erotica erotik nude nudes naked nsfw fetish bdsm escort escorts webcam webcams stripper "
+                    "casino casinos kasino poker roulette blackjack baccarat jackpot slots betting bets bookie bookmaker lottery lotto "
+                    "viagra cialis levitra tramadol xanax steroids pills payday spam malware torrent torrents pirate cracked cracks",
+    # signs of such sites that are harmless alone
+    (SOFT, SOFT): "hot girls girlfriend singles dating hookup swingers lingerie bet wager gambling odds gamble "
+                  "kratom vape weed cannabis detox crack serials hack hacks hacked cheats proxy",
+    # bait in the names of sites made for clicks; ordinary pages use these words too often to count
+    (SOFT, 0): "free cheap cheapest best top win winner winners prize prizes gift gifts bonus bonuses deal deals discount coupon coupons promo promos "
+               "offer offers cash money rich earn profit profits crypto bitcoin forex loan loans credit debt ads ad adserver adserv click "
+               "clicks clk track tracker tracking traffic banner banners popup popups redirect affiliate affiliates seo backlinks "
+               "rank farm followers likes replica replicas rolex download downloads pharmacy drugs meds pharma diet",
+}
+DEFAULT_TERMS = {term: weights for weights, terms in TERMS.items() for term in terms.split()}
 
 PATTERN = re.compile(r"://([^/?#]*)([^?#]*)([^#]*)", re.DOTALL)
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(ord("A"), ord("Z") + 1)})
@@ -38,45 +49,53 @@ def parts(url: str | None) -> tuple[str, str, str]:
     return (found[1].translate(LOWER), found[2], found[3]) if found else ("", "", "")
 
 
+def read_terms(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """A vocabulary from a text file with a term, its weight in host names and its weight elsewhere in each line.
+
+    Empty lines and lines that begin with ``#`` are skipped.  A vocabulary is held by every task, so it should stay below some 100,000 terms.
+    """
+    lines = [r.value.split() for r in spark.read.text(path).collect()]
+    return {line[0].translate(LOWER): (int(line[1]), int(line[2])) for line in lines if line and not line[0].startswith("#")}
+
+
 class Vocabulary:
-    """Finds strict and soft terms between boundaries."""
+    """Finds weighted terms between boundaries."""
 
-    def __init__(self, strict: Iterable[str] = STRICT, soft: Iterable[str] = SOFT, adult: Iterable[str] = ADULT):
+    def __init__(self, terms: Mapping[str, tuple[int, int]]):
         self.terms = ahocorasick.Automaton()
-        for kind, terms in (("soft", soft), ("adult", adult), ("strict", strict)):
-            for term in terms:
-                self.terms.add_word(term, (kind, term))
-        self.terms.make_automaton()
+        for term, weights in terms.items():
+            self.terms.add_word(term, (term, weights))
+        if terms:
+            self.terms.make_automaton()
 
     def count(self, host: str, rest: str) -> tuple[int, int]:
         """The numbers of different strict and soft terms in an address of ``host`` and ``rest``."""
-        found: dict[str, bool] = {}
+        found: dict[str, int] = {}
         text = (host + rest).translate(LOWER)
-        for end, (kind, term) in self.terms.iter(text):
+        for end, (term, weights) in self.terms.iter(text) if len(self.terms) else ():
             start = end - len(term)
             if not (start >= 0 and text[start].isalnum()) and not text[end + 1:end + 2].isalnum():
-                found[term] = found.get(term, False) or kind == "strict" or kind == "adult" and end < len(host)
-        strict = sum(found.values())
-        return strict, len(found) - strict
+                found[term] = max(found.get(term, 0), weights[end >= len(host)])
+        weights = list(found.values())
+        return sum(w >= STRICT for w in weights), weights.count(SOFT)
 
 
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str = "page_id", url_col: str = "url",
-                strict: Iterable[str] = STRICT, soft: Iterable[str] = SOFT, enough: int = ENOUGH_SOFT,
-                adult: Iterable[str] = ADULT) -> DataFrame:
+                terms: Mapping[str, tuple[int, int]] = DEFAULT_TERMS) -> DataFrame:
     """Judge every page by its address.
 
-    ``rules`` are ``(verdict, host, path)``.  Returns ``page_id, host, path, rule,
+    ``rules`` are ``(verdict, host, path)``; ``terms`` gives each term's weights in host names and elsewhere.  Returns ``page_id, host, path, rule,
     verdict, n_strict, n_soft``: the deciding rule as host and path together, or null, and
     ``allow`` or ``block``.
 
     A null URL and one without ``://`` have an empty host and path, which no rule fits
-    and which are allowed.  Rows are judged one by one, so repeated rows and null ids
+    and which are allowed.  Very long URLs are read whole.  Rows are judged one by one, so repeated rows and null ids
     come back as they are; other columns are ignored; an empty table gives an empty one.
     """
     by_host: dict[str, list[tuple[str, str]]] = {}
     for verdict, host, path in rules:
         by_host.setdefault(host, []).append((path, verdict))
-    strict, soft, adult = tuple(strict), tuple(soft), tuple(adult)
+    terms = dict(terms)
 
     def decide(vocabulary: Vocabulary, url: str | None) -> tuple:
         host, path, query = parts(url)
@@ -87,11 +106,11 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str
                 if path.startswith(start) and (best is None or len(name + start) > len(best[0])):
                     best = name + start, verdict
         n_strict, n_soft = vocabulary.count(host, path + query)
-        own = "block" if n_strict or n_soft >= enough else "allow"
+        own = "block" if STRICT * n_strict + SOFT * n_soft >= STRICT else "allow"
         return (host, path, *(best or (None, own)), n_strict, n_soft)
 
     def judge(batches):
-        vocabulary = Vocabulary(strict, soft, adult)
+        vocabulary = Vocabulary(terms)
         for batch in batches:
             rows = [decide(vocabulary, url) for url in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(

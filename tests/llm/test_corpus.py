@@ -206,14 +206,41 @@ def test_url_filter(spark):
     assert [out[i] for i in range(len(cases))] == list(cases.values())
 
 
-def test_adult_hosts_and_queries(spark):
-    cases = {"http://blog.adult-y.org/a": "block", "http://a.org/adult/education": "allow", "http://a.org/?q=free+casino": "block",
-             "http://a.org/sex?ed=adult": "block", "http://a.org/a#casino": "allow"}
+def test_terms_weigh_more_in_host_names(spark):
+    cases = {"http://blog.adult-y.org/a": "block", "http://a.org/adult/education": "allow", "http://a.org/?q=porn": "block",
+             "http://a.org/sex?ed=adult": "block", "http://a.org/a#porn": "allow", "http://free-loans.org/": "block",
+             "http://a.org/free-loans": "allow", "http://a.org/casino": "allow", "http://a.org/" + "x/" * 50000 + "porn": "block"}
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(cases)], "page_id long, url string")
     out = {r.page_id: r.verdict for r in urls.filter_urls(pages, []).collect()}
     assert [out[i] for i in range(len(cases))] == list(cases.values())
 
 
+def test_ordinary_addresses_pass(spark):
+    """Addresses made up for the test in the manner of public bodies, shops, news and reference sites."""
+    ordinary = """extension.org/farm-loans library.org/free-download bank.org/credit/loans nhs.example/sexual-health/contraception
+        visit-monaco.example/sights/casino news.example/2021/05/lottery-winner-gives-prize museum.example/art/nude-in-the-bath
+        help.mail.example/report-spam docs.example/security/malware-removal shop.example/deals/cheap-flights wiki.example/wiki/Poker_face
+        school.example/adult-education/evening-classes essex.example/middlesex/council pharmacy.example/opening-hours
+        github.example/tracker/issues/12 sport.example/football/odds-and-ends farm.example/visit weather.example/top-stories
+        university.example/credit-transfer city.example/parking?payment=credit&offer=free garden.example/weed-control
+        cooking.example/hot-chocolate drugs-agency.example/medicines/ travel.example/best-beaches/top-10-free-things-to-do""".split()
+    pages = spark.createDataFrame([(i, f"https://www.{u}") for i, u in enumerate(ordinary)], "page_id long, url string")
+    assert [ordinary[r.page_id] for r in urls.filter_urls(pages, []).collect() if r.verdict == "block"] == []
+
+
+def test_url_terms_from_a_file_and_odd_rows(spark, scratch):
+    with open(f"{scratch}/terms.txt", "w") as file:
+        file.write("# term, weight in host names, weight elsewhere\n\nRed 2 1\nblue 1 1\n")
+    terms = urls.read_terms(spark, f"{scratch}/terms.txt")
+    assert terms == {"red": (2, 1), "blue": (1, 1)}
+    rows = [(None, "http://red.org", "x"), (None, "http://red.org", "x"), (1, "http://a.org/red", None), (1, "http://a.org/red/BLUE", None), (2, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, verdict string")
+    assert sorted((r.page_id or 0, r.verdict, r.n_strict, r.n_soft) for r in urls.filter_urls(pages, [], terms=terms).collect()) == [
+        (0, "block", 1, 0), (0, "block", 1, 0), (1, "allow", 0, 1), (1, "block", 0, 2), (2, "allow", 0, 0)]
+    assert {r.verdict for r in urls.filter_urls(pages, [], terms={}).collect()} == {"allow"}
+    assert urls.filter_urls(pages.limit(0), []).count() == 0
+
+
 def test_mixture_weights():
     tokens = {"a": 1000, "b": 100, "c": 10}
     even, size = mixing.temperature_weights(tokens, max_repeats=3)
