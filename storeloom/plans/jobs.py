@@ -16,7 +16,7 @@ from ..operators import (
     adjustments, catalog, channels, cube, customers, earnings, facts, kpi, marts, planning, quality, reports, settlement)
 from ..session import checkpoint_root, use_utc
 from ..sources.deliveries import RAW_TABLES, SHEETS, delivered_exports
-from ..sources.exports import read_export
+from ..sources.exports import export_path, read_export
 from ..sources.published import Tables, database_of
 from . import layers
 from .model import Model
@@ -545,7 +545,8 @@ def _stream_root(spark: SparkSession, base_dir: str, name: str) -> str:
 def _stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     from ..streaming import jobs as streaming
 
-    return streaming.read_stream(spark, base_dir, name, glob=f"{name}.parquet")
+    # A stream takes a single file only by a pattern; the same pattern finds an export that is a folder of files.
+    return streaming.read_stream(spark, export_path(base_dir, f"{{{name}}}"), name)
 
 
 def storefront_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

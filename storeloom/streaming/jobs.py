@@ -38,16 +38,12 @@ from . import versioned
 COMPACT_EVERY = 20
 
 
-def read_stream(spark: SparkSession, path: str, name: str, glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """An export as a file stream with its declared schema.
 
-    ``path`` is a folder that receives export files; ``glob`` restricts the
-    file names (for a folder shared by several exports).
+    ``path`` is a folder that receives export files, or a pattern of files and folders.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

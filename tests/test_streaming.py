@@ -101,3 +101,12 @@ def test_snapshots_keep_reads_exact(spark, scratch):
 def test_running_a_stream_job_again_reads_nothing_twice(spark, job):
     first, again = (rows_of_spark(job(spark, data_dir("sf0.001"))) for _ in range(2))
     assert first and not any(diff(first, again))
+
+
+@pytest.mark.parametrize("job, expected", [
+    (jobs.daily_sales_stream, jobs.daily_sales_summary),
+])
+def test_stream_jobs_read_exports_that_are_folders_of_files(spark, scratch, job, expected):
+    for name in ("storefront_orders", "marketplace_orders", "social_orders", "settlement_ledger", "product_catalog"):
+        read_export(spark, data_dir("sf0.001"), name).repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    assert_same(job(spark, scratch), expected(spark, data_dir("sf0.001")))
