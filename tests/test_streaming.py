@@ -107,6 +107,7 @@ def test_running_a_stream_job_again_reads_nothing_twice(spark, job):
     (jobs.daily_sales_stream, jobs.daily_sales_summary),
     (jobs.marketplace_stream_dedup, jobs.clean_marketplace),
     (jobs.settlement_stream_upsert, jobs.settlement_wide),
+    (jobs.storefront_stream_ingest, jobs.clean_storefront),
 ])
 def test_stream_jobs_read_exports_that_are_folders_of_files(spark, scratch, job, expected):
     for name in ("storefront_orders", "marketplace_orders", "social_orders", "settlement_ledger", "product_catalog"):
