@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import MARKETPLACE, SOCIAL, SOCIAL_STATUS, STOREFRONT, UNKNOWN, BASE_CURRENCY
@@ -155,6 +155,10 @@ def line_sort_columns() -> list[str]:
     return list(LINE_ORDER_FIRST) + rest
 
 
+def _line_order() -> list:
+    return [F.col(c).asc_nulls_last() for c in line_sort_columns()]
+
+
 def fact_order_items(orders: DataFrame, partitions: int | None = None) -> DataFrame:
     """``fact_orders`` plus a line number making (platform, order id, line) a key.
 
@@ -162,11 +166,20 @@ def fact_order_items(orders: DataFrame, partitions: int | None = None) -> DataFr
     sales and total, then the remaining columns, NULLs last; identical lines
     get consecutive numbers.  An order that holds a large share of all lines is spread over many tasks.
     """
-    order, lines = ("platform", "order_id"), [F.col(c).asc_nulls_last() for c in line_sort_columns()]
+    order, lines = ("platform", "order_id"), _line_order()
     numbered = running(spread(orders, order, lines, partitions), order, lines, {"line_number": ("sum", "1")})
     return numbered.withColumn("line_number", F.col("line_number").cast("int")).select(*ORDER_ITEM_COLUMNS)
 
 
+def order_items_within(orders: DataFrame, part: str) -> DataFrame:
+    """:func:`fact_order_items` for orders that lie whole in the parts that column ``part`` names; the column is kept.
+
+    Rows already dealt out by ``part`` aren't shuffled again, but all lines of an order are numbered in one task.
+    """
+    lines = Window.partitionBy(part, "platform", "order_id").orderBy(*_line_order())
+    return orders.withColumn("line_number", F.row_number().over(lines)).select(*ORDER_ITEM_COLUMNS, part)
+
+
 COMBINED_COLUMNS = (
     "platform", "order_id", "order_date_utc", "product_id", "order_row", "fin_row", "gross_sales", "total",
     "order_status", "gross_revenue", "platform_fee", "fulfillment_fee", "affiliate_commission", "net_revenue",

@@ -28,6 +28,11 @@ def slice_of(key: str, slices: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(slices)).cast("int")
 
 
+def in_slices(df: DataFrame, key: str, slices: int) -> DataFrame:
+    """``df`` with the slice of each row, every slice in one task: work on ``key`` and writing then need no further shuffle."""
+    return df.withColumn(SLICE, slice_of(key, slices)).repartitionById(slices, F.col(SLICE))
+
+
 def _quoted(name: str) -> str:
     return f"`{name}`"
 
@@ -92,10 +97,13 @@ class Tables:
         return files.filter(~F.element_at(F.split("path", "/"), -2).isin(current))
 
     def publish_slices(self, table: str, df: DataFrame, key: str, slices: int) -> None:
-        """Store ``df`` in ``slices`` parts by hash of ``key``, which :meth:`replace_slices` can exchange one by one."""
+        """Store ``df`` in ``slices`` parts by hash of ``key``, which :meth:`replace_slices` can exchange one by one.
+
+        Both methods write rows that come from :func:`in_slices` as they lie.
+        """
         path = self._write_slices(table, df, key, slices)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != SLICE)
         self.spark.sql(f"CREATE TABLE {self.name(table)} ({fields}, {SLICE} INT) USING parquet PARTITIONED BY ({SLICE}) "
                        f"LOCATION '{path}' TBLPROPERTIES ('slices' = '{slices}')")
         self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
@@ -116,8 +124,10 @@ class Tables:
 
     def _write_slices(self, table: str, df: DataFrame, key: str, slices: int) -> str:
         path = f"{self.location}/{table}/{uuid.uuid4().hex}"
-        # rebalancing writes about one file a slice, but more for a slice that a hot key makes large
-        df.withColumn(SLICE, slice_of(key, slices)).hint("rebalance", SLICE).write.partitionBy(SLICE).parquet(path)
+        if SLICE not in df.columns:
+            # rebalancing writes about one file a slice, but more for a slice that a hot key makes large
+            df = df.withColumn(SLICE, slice_of(key, slices)).hint("rebalance", SLICE)
+        df.write.partitionBy(SLICE).parquet(path)
         return path
 
     def _point(self, table: str, path: str, bucketed: str | None) -> None:

@@ -49,6 +49,28 @@ def test_order_items_merge_equals_rebuild(spark, scratch):
     assert sum(before[s] != after[s] for s in before) == 1 and set(before) == set(after)
 
 
+def test_orders_of_more_rows_than_a_slice_merge_like_others(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "_slices", lambda rows: 4)
+    monkeypatch.setattr(incremental, "ROWS_A_SLICE", 1)  # every order with a second row counts as large
+    base, tables = data_dir("odd"), Tables(spark, scratch)
+    catalog = read_export(spark, base, "product_catalog")
+    parts = batches(spark, base, 2)
+    incremental.load_orders(tables, parts[0], "0", catalog)
+    items = incremental.merge_orders(tables, parts[1], "1", catalog)
+    assert incremental._large(items) and not any(diff(rows_of_spark(items), rows_of_spark(jobs.fact_order_items(spark, base))))
+
+
+def test_merged_order_items_are_shuffled_once(spark, scratch):
+    """Numbering lines and writing them by slice both use the slices that the rows were dealt out by."""
+    base, tables, written = data_dir("sf0.001"), Tables(spark, scratch), {}
+    tables.publish_slices = lambda table, df, *how: (written.update({table: df}), Tables.publish_slices(tables, table, df, *how))
+    catalog = read_export(spark, base, "product_catalog")
+    incremental.load_orders(tables, batches(spark, base, 1)[0], "0", catalog)
+    for table in ("order_items", "marketplace_kept"):
+        plan = written[table]._jdf.queryExecution().executedPlan().toString().split("Union")[0]  # below are lookups of products
+        assert SLICE in written[table].columns and len(re.findall(r"(?<!Broadcast)Exchange (?!SinglePartition)", plan)) == 1, plan
+
+
 def test_customer_upsert_equals_rebuild(spark, scratch):
     base, tables = data_dir("odd"), Tables(spark, scratch)
     catalog = read_export(spark, base, "product_catalog")
