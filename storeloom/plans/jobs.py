@@ -471,23 +471,24 @@ def raw_files_landing(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.column_profile(dict(zip(raw, _published(spark, base_dir, raw))))
 
 
-def _with_delivery(spark: SparkSession, base_dir: str) -> Tables:
-    """All layers rebuilt over the exports and a delivery of files together, apart from those without the delivery."""
+def delivery_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild all layers over the exports and a delivery of files together; the daily sales mart."""
     tables = Tables(use_utc(spark), base_dir, "delivered")
     raw = layers.with_delivery(layers.exports(spark, base_dir), delivered_exports(spark, base_dir))
     layers.refresh(raw, read_export(spark, base_dir, "product_catalog"), tables)
-    return tables
-
-
-def delivery_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rebuild all layers over the exports and a delivery of files together; the daily sales mart."""
-    return _with_delivery(spark, base_dir).read("daily_sales_summary")
+    return tables.read("daily_sales_summary")
 
 
 def delivery_change_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """What a delivery of files changes: rows added, removed and kept per table; the changed rows are published too."""
     weekly_refresh(spark, base_dir)
-    return layers.change_report(Tables(spark, base_dir), _with_delivery(spark, base_dir), Tables(spark, base_dir, "changes"))
+    before, after = Tables(spark, base_dir), Tables(spark, base_dir, "delivered")
+    # The history is published by order already: only the delivery is shuffled, into as many buckets, so that both versions match.
+    history = {name: before.read(name) for name in layers.RAW_EXPORTS}
+    buckets = layers.bucket_count(history)
+    raw = layers.with_delivery(history, layers.by_order(delivered_exports(spark, base_dir), buckets))
+    layers.refresh(raw, read_export(spark, base_dir, "product_catalog"), after, buckets=buckets)
+    return layers.change_report(before, after, Tables(spark, base_dir, "changes"))
 
 
 def _workbook_sheets(spark: SparkSession, base_dir: str) -> list[DataFrame]:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from ..operators import marts, reports
 from ..operators.common import union_all
 from ..operators.facts import stack_facts
-from ..session import work_dir
 from ..sources.exports import RAW_EXPORTS, read_export
 from ..sources.published import Tables
 from .model import Model
@@ -25,9 +24,10 @@ from .model import Model
 SILVER_TABLES = ("dim_products", "dim_customers", "fact_orders", "fact_financials")
 GOLD_TABLES = ("daily_sales_summary", "product_performance", "channel_analysis", "customer_cohort")
 
-# The ledger and its orders are stored by hash of the order id, so that dating the ledger needs no shuffle.
-BY_ORDER = ("settlement_ledger", "marketplace_orders")
-ROWS_A_BUCKET = 20_000_000  # about 1 GB of ledger lines
+# Exports stored by hash of the order id, with its column; facts built from them are stored alike.  Dating the ledger,
+# counting a day's orders and comparing two versions of a table then need no shuffle.
+BY_ORDER = {"storefront_orders": "order_name", "marketplace_orders": "order_id", "settlement_ledger": "order_id", "social_orders": "order_id"}
+ROWS_A_BUCKET = 2_000_000  # ledger lines; a task compares one bucket of both versions in memory
 FEWEST_BUCKETS = 8
 
 
@@ -41,11 +41,25 @@ def exports(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {name: read_export(spark, source_dir, name) for name in RAW_EXPORTS}
 
 
-def raw_landing(raw: dict[str, DataFrame], tables: Tables) -> DataFrame:
-    """Publish the five channel exports unchanged, every row kept."""
-    buckets = max(FEWEST_BUCKETS, ceil(raw["settlement_ledger"].count() / ROWS_A_BUCKET))
-    tables.publish({name: df.repartition(buckets, "order_id") if name in BY_ORDER else df for name, df in raw.items()},
-                   {name: (buckets, "order_id") for name in BY_ORDER})
+def bucket_count(raw: dict[str, DataFrame]) -> int:
+    """Number of buckets for tables stored by order id."""
+    return max(FEWEST_BUCKETS, ceil(raw["settlement_ledger"].count() / ROWS_A_BUCKET))
+
+
+def by_order(raw: dict[str, DataFrame], buckets: int) -> dict[str, DataFrame]:
+    """The exports with each order's rows in one task, so that a bucket is written as one file."""
+    return {name: df.repartition(buckets, BY_ORDER[name]) if name in BY_ORDER else df for name, df in raw.items()}
+
+
+def raw_landing(raw: dict[str, DataFrame], tables: Tables, buckets: int | None = None) -> DataFrame:
+    """Publish the five channel exports unchanged, every row kept.
+
+    With ``buckets``, ``raw`` lies by order already and is written without a shuffle.
+    """
+    if buckets is None:
+        buckets = bucket_count(raw)
+        raw = by_order(raw, buckets)
+    tables.publish(raw, {name: (buckets, column) for name, column in BY_ORDER.items()})
     return _counts(tables, RAW_EXPORTS)
 
 
@@ -54,19 +68,18 @@ def with_delivery(raw: dict[str, DataFrame], delivered: dict[str, DataFrame]) ->
     return {name: df.unionByName(delivered[name]) for name, df in raw.items()}
 
 
-def silver_build(raw: dict[str, DataFrame], catalog: DataFrame, tables: Tables, checks: Tables | None = None) -> DataFrame:
+def silver_build(raw: dict[str, DataFrame], catalog: DataFrame, tables: Tables, checks: Tables | None = None,
+                 buckets: int | None = None) -> DataFrame:
     """Publish the product and customer dimensions, then the two facts; report rows written.
 
     With ``checks`` the per-platform validation report over the written facts is published there.
+    ``buckets`` is the number of buckets by order id in which ``raw`` is stored; the facts are then stored in as many.
     """
-    spark = catalog.sparkSession
-    m, staging = Model(spark, None, product_catalog=catalog, **raw), work_dir(spark, "silver")
-    # The cleaned channels feed several tables: compute each once, stored by column so that each table reads what it needs.
-    for name in ("storefront", "marketplace", "social"):
-        getattr(m, name).write.parquet(f"{staging}/{name}")
-        setattr(m, name, spark.read.parquet(f"{staging}/{name}"))
+    # Cleaning works row by row or within an order, so each table cleans what it reads: cheaper than storing cleaned channels.
+    m = Model(catalog.sparkSession, None, product_catalog=catalog, **raw)
     tables.publish({name: getattr(m, name) for name in SILVER_TABLES[:2]})
-    tables.publish({name: getattr(m, name) for name in SILVER_TABLES[2:]})
+    tables.publish({name: getattr(m, name) for name in SILVER_TABLES[2:]},
+                   {name: (buckets, "order_id") for name in SILVER_TABLES[2:]} if buckets else None)
     if checks is not None:
         checks.publish({"silver_validation_report": reports.silver_validation_report(
             stack_facts(tables.read("fact_orders"), tables.read("fact_financials")))})
@@ -97,13 +110,17 @@ def gold_build(tables: Tables, checks: Tables | None = None) -> DataFrame:
     return _counts(tables, GOLD_TABLES)
 
 
-def refresh(raw: dict[str, DataFrame], catalog: DataFrame, tables: Tables, checks: Tables | None = None) -> DataFrame:
+def refresh(raw: dict[str, DataFrame], catalog: DataFrame, tables: Tables, checks: Tables | None = None,
+            buckets: int | None = None) -> DataFrame:
     """Raw landing, then silver, then gold; an exception in a layer stops the later ones.
 
-    Returns one row per table written: (layer, table_name, row_count).
+    ``buckets`` is for :func:`raw_landing`.  Returns one row per table written: (layer, table_name, row_count).
     """
-    raw_landing(raw, tables)
-    silver_build({name: tables.read(name) for name in RAW_EXPORTS}, catalog, tables, checks)
+    if buckets is None:
+        buckets = bucket_count(raw)
+        raw = by_order(raw, buckets)
+    raw_landing(raw, tables, buckets)
+    silver_build({name: tables.read(name) for name in RAW_EXPORTS}, catalog, tables, checks, buckets)
     gold_build(tables, checks)
     return union_all([_counts(tables, names, layer) for layer, names in LAYERS.items()])
 
@@ -116,10 +133,12 @@ def changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
     Repeated rows are paired one to one, so a row that stands three times before and once after is removed twice.
     """
-    sides = before.withColumn("_more", F.lit(-1)).unionByName(after.withColumn("_more", F.lit(1)))
-    moved = sides.groupBy(*[F.col(f"`{c}`") for c in before.columns]).agg(F.sum("_more").alias("_more")).filter("_more != 0")
-    return moved.select(*[F.col(f"`{c}`") for c in before.columns], F.when(F.col("_more") > 0, "added").otherwise("removed").alias("change"),
-                        F.abs("_more").alias("copies"))
+    names, numbers = [f"`{c}`" for c in before.columns], [str(i) for i in range(len(before.columns))]
+    # Under new names Spark sees that both versions lie in the same buckets, where they do, and shuffles neither.
+    side = lambda df, more: df.select(*names).toDF(*numbers).withColumn("_more", F.lit(more))
+    moved = side(before, -1).union(side(after, 1)).groupBy(*numbers).agg(F.sum("_more").alias("_more")).filter("_more != 0")
+    return moved.select(*[F.col(n).alias(c) for n, c in zip(numbers, before.columns)],
+                        F.when(F.col("_more") > 0, "added").otherwise("removed").alias("change"), F.abs("_more").alias("copies"))
 
 
 def change_report(before: Tables, after: Tables, log: Tables) -> DataFrame:

@@ -102,6 +102,15 @@ def test_a_delivery_only_adds_to_raw_tables(spark):
     assert report["dim_products"]["rows_added"] == 0 < report["daily_sales_summary"]["rows_added"]
 
 
+def test_comparing_versions_of_tables_stored_by_order_needs_no_shuffle(spark):
+    folder = data_dir("sf0.001")
+    jobs.delivery_change_report(spark, folder)
+    before, after = Tables(spark, folder), Tables(spark, folder, "delivered")
+    for name in [*layers.BY_ORDER, "fact_orders", "fact_financials"]:
+        plan = layers.changes(before.read(name), after.read(name))._jdf.queryExecution().executedPlan().toString()
+        assert "Union" in plan and "Exchange" not in plan, name
+
+
 def test_catalog_given_inline_and_shown_in_order(spark):
     rows = [(p, "made up", "Bundle", s, s, None, 9.5, 3) for p, s in (("P2", "b"), (None, "c"), ("P1", "a"))]
     catalog = catalog_from_rows(spark, rows)
